@@ -1,0 +1,72 @@
+"""An export: a lake's contents as plain Parquet tables in one folder.
+
+``raw_<dataset>.parquet`` holds delivered fields, ``stored_<dataset>.parquet`` the typed layer,
+``landing_lines.parquet`` delivered files line by line and ``load_state.parquet`` the finished
+batches. Reports read an export directly. Jobs that change tables run on a lake restored from it,
+so an export is never written to.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallylake.concurrency import run_together
+from tallylake.schemas import FEEDS, Feed
+from tallylake.sources import files
+from tallylake.sources.lake import Lake, TypedLayer
+
+# What a restored ledger names as the run that finished its batches.
+RESTORED_RUN = "earlier"
+
+
+@dataclass(frozen=True)
+class Export:
+    spark: SparkSession
+    folder: str
+
+    def raw(self, feed: Feed) -> DataFrame:
+        return self._read(f"raw_{feed.name}", feed.raw.ddl)
+
+    def stored(self, feed: Feed) -> DataFrame:
+        return self._read(f"stored_{feed.name}", feed.typed.ddl)
+
+    def typed_layer(self) -> TypedLayer:
+        return TypedLayer(**{feed.name: self.stored(feed) for feed in FEEDS})
+
+    def landing_lines(self) -> DataFrame:
+        return self._read("landing_lines", "file_path string, line_no bigint, line_text string")
+
+    def finished_batches(self, job: str) -> list[str]:
+        """The batches that a job had finished, oldest first: at most one per delivery day."""
+        state = self._read("load_state", "job string, ingest_date string")
+        return sorted({entry.ingest_date for entry in state.where(F.col("job") == job).collect()})
+
+    def restore(
+        self,
+        lake: Lake,
+        raw: Sequence[Feed] = (),
+        typed: Sequence[Feed] = (),
+        jobs: Sequence[str] = (),
+    ) -> Lake:
+        """Fill a new lake with the named deliveries, typed tables and ledgers, and return it."""
+        if files.subfolders(self.spark, lake.base):
+            raise FileExistsError(f"{lake.base} is not empty; restore into a new folder")
+        run_together(
+            self.spark,
+            *(partial(lake.typed(feed).replace, self.stored(feed)) for feed in typed),
+            *(partial(lake.landing.repack, feed, self.raw(feed)) for feed in raw),
+            *(partial(self._restore_ledger, lake, job) for job in jobs),
+        )
+        return lake
+
+    def _restore_ledger(self, lake: Lake, job: str) -> None:
+        entries = [{"ingest_date": batch} for batch in self.finished_batches(job)]
+        lake.ledger(job).record(entries, RESTORED_RUN)
+
+    def _read(self, table: str, ddl: str) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(files.literal(f"{self.folder}/{table}.parquet"))
