@@ -1,6 +1,6 @@
 -- Every batch after a load that was stopped at its second pending batch and then restarted.
 WITH finished AS (
-    SELECT ingest_date FROM load_state WHERE job = 'transactions'
+    SELECT DISTINCT ingest_date FROM load_state WHERE job = 'transactions'
 ), pending AS (
     SELECT ingest_date FROM raw_transactions EXCEPT SELECT ingest_date FROM finished
 ), recorded AS (
