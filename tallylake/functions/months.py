@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -54,6 +55,15 @@ class Period:
         if date(*self.first, 1) > date(*self.last, 1):
             raise ValueError(f"a period cannot start in {self.first} and end in {self.last}")
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """A year (``2026``), a month (``2026-03``) or a span of either (``2025-10..2026``)."""
+        span = re.fullmatch(r"(\d{4})(?:-(\d\d))?(?:\.\.(\d{4})(?:-(\d\d))?)?", text)
+        if not span:
+            raise ValueError(f"{text!r} is not a period")
+        last_year, last_month = span.group(3, 4) if span[3] else span.group(1, 2)
+        return cls((int(span[1]), int(span[2] or 1)), (int(last_year), int(last_month or 12)))
+
     def by_partition(self) -> Column:
         """Select the period by ``year`` and ``month``, in comparisons a metastore can prune by."""
         year, month = F.col("year"), F.col("month")

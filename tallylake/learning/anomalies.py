@@ -7,7 +7,7 @@ kinds add up to one score.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_debit
@@ -35,14 +35,13 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
     learned = lookup(learned, _merchant_surprises(debits), ["customer_id", "merchant"])
     kinds = ("amount", "merchant", "timing")
     surprises = [F.col(f"{kind}_surprise") for kind in kinds]
-    largest = F.greatest(*surprises)
-    return learned.withColumns(
-        {"amount_surprise": _amount_surprise(), "timing_surprise": _timing_surprise()}
-    ).select(
-        *("txn_id", "txn_date", "customer_id", "category", "merchant", "amount"),
-        *surprises,
-        sum(surprises).alias("score"),
-        F.coalesce(*(F.when(s == largest, k) for k, s in zip(kinds, surprises))).alias("main_cause"),
+    causes = (F.when(s == F.greatest(*surprises), kind) for kind, s in zip(kinds, surprises))
+    shown = ["txn_id", "txn_date", "customer_id", "category", "merchant", "amount"]
+    return (
+        learned.withColumn("amount_surprise", _amount_surprise())
+        .withColumn("timing_surprise", _timing_surprise())
+        .select(*shown, *surprises)
+        .withColumns({"score": sum(surprises), "main_cause": F.coalesce(*causes)})
     )
 
 
@@ -82,7 +81,9 @@ def _timing_surprise() -> Column:
 
 def _merchant_surprises(debits: DataFrame) -> DataFrame:
     """Per customer and merchant, how much less likely it is than the customer's typical choice."""
-    visits = materialize(debits.groupBy("customer_id", "merchant").agg(F.count("*").alias("visits")))
+    visits = materialize(
+        debits.groupBy("customer_id", "merchant").agg(F.count("*").alias("visits"))
+    )
     all_visits = visits.agg(F.sum("visits")).scalar()
     popularity = visits.groupBy("merchant").agg(F.sum("visits").alias("at_merchant"))
     activity = visits.groupBy("customer_id").agg(F.sum("visits").alias("by_customer"))

@@ -13,7 +13,7 @@ from tallylake.functions.money import is_debit
 from tallylake.operators.joins import lookup
 from tallylake.schemas import MONTH
 from tallylake.sources.scratch import materialize
-from tallylake.sources.tables import literal_rows
+from tallylake.sources.tables import no_rows
 
 _BASKET = ["customer_id", *MONTH]
 
@@ -29,16 +29,17 @@ def frequent_category_sets(fact: DataFrame, min_support: Fraction = Fraction(1,
     all_baskets = items.select(*_BASKET).distinct().count()
     if not all_baskets:
         ddl = "categories array<string>, baskets bigint, support double"
-        return literal_rows(fact.sparkSession, [], ddl)
+        return no_rows(fact.sparkSession, ddl)
     needed = math.ceil(min_support * all_baskets)
 
     common = items.groupBy("category").count().where(F.col("count") >= needed)
     # A basket of rare categories stays, empty, because it still counts towards the share.
     kept = F.when(F.col("count").isNotNull(), F.col("category"))
-    baskets = (
+    baskets = materialize(
         lookup(items, common, ["category"], "left")
         .groupBy(*_BASKET)
         .agg(F.collect_list(kept).alias("items"))
+        .select("items")
     )
     # Half a basket below the threshold, so that floating point cannot move it.
     model = FPGrowth(minSupport=(needed - 0.5) / all_baskets).fit(baskets)

@@ -53,13 +53,15 @@ def predict(model: DataFrame, transactions: DataFrame) -> DataFrame:
     overall, with_shape = counts("overall"), counts("shape", *_SHAPE)
     cases = rows.where(F.col("merchant").isNotNull()).select(*_FEATURES).distinct()
     candidates = cases.join(counts("with_merchant", "merchant"), "merchant")
-    candidates = lookup(lookup(candidates, with_shape, [*_SHAPE, "category"], "left"), overall, ["category"])
+    candidates = lookup(candidates, with_shape, [*_SHAPE, "category"], "left")
+    candidates = lookup(candidates, overall, ["category"])
     shape_likelihood = (F.zeroifnull("shape") + _SHAPE_PRIOR) / (F.col("overall") + _CATEGORY_PRIOR)
     scored = candidates.withColumn("posterior", F.col("with_merchant") * shape_likelihood)
 
-    guessed = lookup(rows, best(scored, _FEATURES, "posterior"), _FEATURES, "left")
-    guessed = lookup(guessed, best(with_shape, _SHAPE, "shape"), _SHAPE, "left")
-    prediction = F.coalesce("by_posterior", "by_shape", best(overall, [], "overall").scalar())
+    guessed = lookup(rows, materialize(best(scored, _FEATURES, "posterior")), _FEATURES, "left")
+    guessed = lookup(guessed, materialize(best(with_shape, _SHAPE, "shape")), _SHAPE, "left")
+    commonest = overall.orderBy(F.desc("overall"), "category").limit(1).select("category")
+    prediction = F.coalesce("by_posterior", "by_shape", commonest.scalar())
     return guessed.select(*transactions.columns, prediction.alias("predicted_category"))
 
 

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,19 +38,23 @@ def _category_mixes(fact: DataFrame) -> DataFrame:
     debits = fact.where(is_debit() & F.col("category").isNotNull())
     counts = materialize(debits.groupBy("customer_id", "category").count())
     axes = number_rows(counts.select("category").distinct(), [], ["category"], "axis")
-    mixes = (
+    shares = "transform(sort_array(counts), c -> (c.axis - 1 AS axis, c.count / txns AS share))"
+    vector = _sparse_vector(F.col("axis_total"), F.col("mix.axis"), F.col("mix.share"))
+    return (
         lookup(counts, axes, ["category"])
         .groupBy("customer_id", "axis_total")
         .agg(F.sum("count").alias("txns"), F.expr("collect_list(struct(axis, count)) AS counts"))
-        .withColumn(
-            "mix",
-            F.expr("transform(sort_array(counts), c -> (c.axis - 1 AS axis, c.count / txns AS share))"),
-        )
+        .withColumn("mix", F.expr(shares))
+        .select("customer_id", "txns", "mix", vector.alias("features"))
     )
-    # Parsing a vector's JSON form is the one way to build a sparse vector without leaving the JVM.
-    sparse = "(0 AS type, axis_total AS size, mix.axis AS indices, mix.share AS `values`) AS vector"
-    vector = F.from_json(F.to_json(F.struct(F.expr(sparse))), StructType().add("vector", VectorUDT()))
-    return mixes.select("customer_id", "txns", "mix", vector["vector"].alias("features"))
+
+
+def _sparse_vector(size: Column, indices: Column, values: Column) -> Column:
+    # Parsing a vector's JSON form is the one way to build a sparse one without leaving the JVM.
+    fields = {"type": F.lit(0), "size": size, "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    holder = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), holder)["vector"]
 
 
 def _with_distance(assigned: DataFrame) -> DataFrame:
@@ -58,7 +62,9 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
     shares = assigned.select("customer_id", "txns", "cluster", F.inline("mix"))
     sizes = assigned.groupBy("cluster").agg(F.count("*").alias("members"))
     sums = shares.groupBy("cluster", "axis").agg(F.sum("share").alias("share"))
-    means = lookup(sums, sizes, ["cluster"]).selectExpr("cluster", "axis", "share / members AS mean")
+    means = lookup(sums, sizes, ["cluster"]).selectExpr(
+        "cluster", "axis", "share / members AS mean"
+    )
     extents = means.groupBy("cluster").agg(
         F.count("*").alias("axes"), F.expr("sum(mean * mean) AS length2")
     )
@@ -74,7 +80,9 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
 def _without_empty_clusters(assigned: DataFrame, clusters: int) -> DataFrame:
     """Number the clusters without gaps, splitting mixed ones while k-means left too few."""
     while True:
-        found = assigned.groupBy("cluster").agg(F.min("mix").alias("one"), F.max("mix").alias("other"))
+        found = assigned.groupBy("cluster").agg(
+            F.min("mix").alias("one"), F.max("mix").alias("other")
+        )
         mixed = dict(found.selectExpr("cluster", "one != other").collect())
         if len(mixed) == clusters or not any(mixed.values()):
             place = F.array_position(F.lit(sorted(mixed)), F.col("cluster"))

@@ -7,21 +7,24 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.sources.scratch import materialize
 
 HORIZON_MONTHS = 3
 
-# Signs of an account falling silent. Each rises with the risk, and the model is held to that, so
-# a few odd accounts cannot teach it that activity predicts silence.
-_WARNING_SIGNS = (
-    "log1p(idle_days)",
-    "log1p(idle_days * txns / age_days)",
-    "-log1p(recent_txns)",
-    "-ln(txns / (age_days + 30))",
-)
+# Signs of an account falling silent, the most telling first, each with the least weight that the
+# model may give it. So a few odd accounts cannot teach it that idleness is harmless, or that
+# activity predicts silence.
+_WARNING_SIGNS = {
+    "log1p(idle_days)": 0.1,
+    "-log1p(recent_txns)": 0.0,
+    "log1p(idle_days * txns / age_days)": 0.0,
+    "-ln(txns / (age_days + 30))": 0.0,
+}
+# The usual rule against overfitting: ten accounts with the rarer outcome for each sign used.
+_ACCOUNTS_PER_SIGN = 10
 
 
 def account_histories(transactions: DataFrame, cutoff: date) -> DataFrame:
@@ -45,24 +48,27 @@ def account_histories(transactions: DataFrame, cutoff: date) -> DataFrame:
 def score_inactivity(transactions: DataFrame, learn_at: date, score_at: date) -> DataFrame:
     """Learn from the quarter after one date, and give each account its risk at a later date.
 
-    Rows from `score_at` on decide ``inactive`` but have no bearing on ``score``. If the training
-    quarter shows only one outcome there is nothing to fit, and the score follows idle time alone.
+    Rows from `score_at` on decide ``inactive`` but have no bearing on ``score``.
     """
     known = transactions.where(F.col("txn_date") < score_at)
-    signs = [F.expr(sign) for sign in _WARNING_SIGNS]
-    features, label = array_to_vector(F.array(*signs)), F.col("inactive").cast("double")
-    examples = materialize(
-        account_histories(known, learn_at).select(features.alias("features"), label.alias("label"))
-    )
-    if examples.select("label").distinct().count() == 2:
-        non_negative = Matrices.dense(1, len(signs), [0.0] * len(signs))
-        learner = LogisticRegression(
-            regParam=0.01, maxIter=30, tol=1e-4, lowerBoundsOnCoefficients=non_negative
-        )
-        model = learner.fit(examples)
-        terms = (sign * float(weight) for sign, weight in zip(signs, model.coefficients))
-        score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    else:
-        score = F.col("idle_days") / (F.col("idle_days") + 30 * HORIZON_MONTHS)
+    score = _learn_risk(materialize(account_histories(known, learn_at)))
     accounts = account_histories(transactions, score_at)
     return accounts.select("account_id", "idle_days", "inactive", score.alias("score"))
+
+
+def _learn_risk(histories: DataFrame) -> Column:
+    """The fitted probability as an expression. With only one outcome, it follows idle time."""
+    outcomes = [count for _, count in histories.groupBy("inactive").count().collect()]
+    if len(outcomes) < 2:
+        return F.col("idle_days") / (F.col("idle_days") + 30 * HORIZON_MONTHS)
+    signs = list(_WARNING_SIGNS)[: max(1, min(outcomes) // _ACCOUNTS_PER_SIGN)]
+    examples = histories.select(
+        array_to_vector(F.array(*map(F.expr, signs))).alias("features"),
+        F.col("inactive").cast("double").alias("label"),
+    )
+    least_weights = Matrices.dense(1, len(signs), [_WARNING_SIGNS[sign] for sign in signs])
+    model = LogisticRegression(
+        regParam=0.01, maxIter=30, tol=1e-4, lowerBoundsOnCoefficients=least_weights
+    ).fit(examples)
+    terms = (F.expr(sign) * float(weight) for sign, weight in zip(signs, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

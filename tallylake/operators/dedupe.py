@@ -8,29 +8,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup
+from tallylake.sources.scratch import materialize
 
 
-def sort_key(columns: Sequence[str]) -> Column:
-    """One comparable struct that orders rows by some columns, ascending with nulls last."""
-    parts = (f"`{name}` IS NULL AS `no_{name}`, `{name}`" for name in columns)
-    return F.expr(f"struct({', '.join(parts)})")
+def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """Per key, the least row by `order_by`, with nulls last. Null keys form one group.
 
+    If `order_by` covers every column in which copies can differ, the survivor never depends on
+    task timing. Every task drops its own surplus copies first, so a flood of them is harmless.
+    """
+    # Ids tend to share their first characters, which is all that Spark's sort looks at before it
+    # falls back to comparing whole rows. Leading with a hash avoids that fallback.
+    group_by = [F.xxhash64(*keys), *keys]
+    ascending = [F.asc_nulls_last(column) for column in order_by]
+    return top_per_group(rows, group_by, ascending, 1).drop("position")
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Per key, the first row by `order_by` (nulls last) and the number of ``copies`` it stands for.
 
-    Only the named columns are kept, so the survivor never depends on task timing. Null keys form
-    one group. Every task reduces its own copies before the shuffle, so a flood of them is harmless.
-    """
-    return (
-        rows.groupBy(*keys)
-        .agg(F.min(sort_key(order_by)).alias("survivor"), F.count("*").alias("copies"))
-        .selectExpr(*keys, *(f"survivor.`{name}`" for name in order_by), "copies")
-    )
+def sort_key(order_by: Sequence[Column]) -> Column:
+    """One comparable value that orders rows the way `keep_first` does."""
+    return F.struct(*(F.struct(c.isNull().alias("missing"), c.alias("value")) for c in order_by))
 
 
 def top_per_group(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], count: int
+    rows: DataFrame,
+    group_by: Sequence[Column | str],
+    order_by: Sequence[Column | str],
+    count: int,
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in ``position``.
 
@@ -42,6 +45,6 @@ def top_per_group(
 
 
 def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs more than once. Counting them shuffles nothing but the keys."""
+    """The rows whose key occurs more than once. If those keys are few, only keys are shuffled."""
     repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    return lookup(rows, repeated, keys, "left_semi")
+    return lookup(rows, materialize(repeated), keys, "left_semi")

@@ -1,4 +1,4 @@
-"""Many-to-one joins that survive a hot key."""
+"""Lookup joins that survive a hot key and broadcast nothing of unchecked size."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most keys that a sieve is built from. At eight bytes each, they make 4 MB.
+SIEVE_CAPACITY = 500_000
+
 
 def lookup(
     rows: DataFrame,
@@ -15,19 +18,19 @@ def lookup(
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """Join each row to its entry in a table that has at most one entry per key and `where`.
+    """Join rows to the entries of a table that holds one entry per key, or at most a few.
 
     A null key is a value like any other; leave it out of the table if it should match nothing.
 
-    The table is broadcast if all that it is computed from fits the session's broadcast threshold.
-    Otherwise both sides are shuffled and adaptive execution splits the partitions of hot keys.
-    Spark only does that to a join that sits directly on its own two shuffles and whose
-    partitioning nothing reuses. A plain equality next to an aggregation on the same key fails
-    that test. A null-safe one always passes, as it partitions by expressions of its own.
+    The table is broadcast if it `fits_broadcast`. Otherwise both sides are shuffled and adaptive
+    execution splits the partitions of hot keys. Spark only does that to a join that sits directly
+    on its own two shuffles and whose partitioning nothing reuses. A plain equality next to an
+    aggregation on the same key fails that test. A null-safe one always passes, as it partitions
+    by expressions of its own.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     entries = table.withColumnsRenamed(aliases)
-    if _has_small_inputs(table):
+    if fits_broadcast(table):
         entries = F.broadcast(entries)
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     if where is not None:
@@ -42,8 +45,20 @@ def flag_known(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFr
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
-def _has_small_inputs(table: DataFrame) -> bool:
-    """Whether the inputs of a table, and so the entries it can have, are small enough to broadcast.
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:
+    """Thin out rows ahead of a join with `wanted`, so that the hopeless ones are not shuffled.
+
+    Every row with a wanted key stays. Only hashes are broadcast, and only if the caller's count of
+    `wanted_rows` is within `SIEVE_CAPACITY`; beyond that the join has to do all the work.
+    """
+    if wanted_rows > SIEVE_CAPACITY:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether all that a lookup table is computed from is within the broadcast threshold.
 
     Spark estimates a join as the product of its sides, so by itself it would shuffle all the rows
     before it noticed that a table made of two small dimensions is small too.

@@ -48,7 +48,8 @@ def running_totals(
 
     # Only its first and its last group can reach beyond a slice: two rows per slice at most.
     carried = F.broadcast(_sums_across_slices(sliced, group_by, terms))
-    return lookup(sliced, carried, part, "left").select(
+    one_task_each = sliced.repartitionById(len(sliced.inputFiles()), _SLICE)
+    return lookup(one_task_each, carried, part, "left").select(
         *rows.columns, *(value.alias(name) for name, value in sums.items())
     )
 

@@ -1,7 +1,7 @@
 """Keep lifetime account totals current by folding in new batches, without rereading history.
 
-This suits a typed layer that only grows. Corrections replace rows that are already counted, so
-start the totals afresh after loading any.
+This suits a typed layer whose batches never change once loaded. Start the totals afresh after
+loading corrections or releasing orphans.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallylake.plans import marts
 from tallylake.schemas import LIFETIME_TYPES, TableSchema
 from tallylake.sources.lake import Lake, TypedLayer
-from tallylake.sources.ledger import batches_in
+from tallylake.sources.ledger import batches_in, of_batches
 
 ACCOUNT_TOTALS = TableSchema(
     "account_totals", {"account_id": "string", **LIFETIME_TYPES, "added_txns": "bigint"}
@@ -63,6 +63,5 @@ def fold_account_totals(
 
 
 def _totals_of(typed: TypedLayer, batches: list[str]) -> DataFrame:
-    rows = typed.transactions.where(F.col("ingest_date").isin(batches))
-    summary = marts.account_summary(rows, marts.owners_of(typed))
+    summary = marts.account_summary(of_batches(typed.transactions, batches), marts.owners_of(typed))
     return summary.select("account_id", *LIFETIME_TYPES)

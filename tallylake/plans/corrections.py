@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.concurrency import run_together
-from tallylake.functions.months import in_months
 from tallylake.operators.dedupe import top_per_group
+from tallylake.operators.joins import lookup, sieve
+from tallylake.plans.merge import swap_rows
 from tallylake.plans.transactions import load_transactions
 from tallylake.quality.reconciliation import Reconciliation
-from tallylake.schemas import MONTH, TRANSACTIONS
+from tallylake.schemas import MONTH, TRANSACTION_KEY, TRANSACTIONS
 from tallylake.sources.lake import Lake
+from tallylake.sources.ledger import rows_per_batch
 from tallylake.sources.scratch import staged
 
 
@@ -22,6 +24,28 @@ def load_corrections(spark: SparkSession, base: str) -> list[Reconciliation]:
     return load_transactions(spark, base, merge=upsert_rows)
 
 
+def upsert_rows(lake: Lake, clean: DataFrame, batches: Sequence[str]) -> Mapping[str, int]:
+    """Replace the stored rows that clean rows correct, add the others, and log each decision.
+
+    A correction may move a row from any month, so all are searched, but by their ids alone. Whole
+    rows are read only from the months that turn out to hold one of the ids.
+    """
+    table = lake.typed(TRANSACTIONS)
+    keys = sieve(table.read().select(*TRANSACTION_KEY), clean, ["txn_id"], clean.count())
+    with staged(keys.join(clean.select("txn_id"), "txn_id", "left_semi")) as resent:
+        months = table.read_partitions(table.partitions_of(resent))
+        old_rows = lookup(months, resent, TRANSACTION_KEY, "left_semi")
+        with staged(decide_corrections(clean, old_rows)) as decisions:
+            changes = decisions.where(F.col("action") != "unchanged")
+            written, _ = run_together(
+                lake.spark,
+                lambda: rows_per_batch(changes),
+                lambda: lake.correction_log().append(decisions),
+            )
+            swap_rows(table, decisions.select("txn_id", F.inline("old_months")), changes)
+    return {batch: written[batch] for batch in batches}
+
+
 def decide_corrections(clean: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest clean row of each id, with its ``action`` and the ``old_months`` it replaces.
 
@@ -30,39 +54,13 @@ def decide_corrections(clean: DataFrame, stored: DataFrame) -> DataFrame:
     stored month, so no group here can be large.
     """
     values = F.struct(*TRANSACTIONS.fields)
-    winners = top_per_group(clean, ["txn_id"], [F.desc("ingest_date")], 1).drop("position")
-    known = (
-        stored.select("txn_id", values.alias("old_values"), F.struct(*MONTH).alias("old_month"))
-        .join(winners, "txn_id")
-        .groupBy("txn_id")
-        .agg(
-            F.collect_list("old_month").alias("old_months"),
-            F.bool_and(F.col("old_values").eqNullSafe(values)).alias("same"),
-        )
+    winners = top_per_group(clean, ["txn_id"], [F.desc("ingest_date")], 1)
+    known = stored.groupBy("txn_id").agg(
+        F.collect_list(values).alias("old_values"), F.collect_list(F.struct(*MONTH)).alias("months")
+    )
+    same = F.col("old_values") == F.array(values)
+    return winners.join(known, "txn_id", "left").select(
+        *clean.columns,
+        F.when(same, "unchanged").when(~same, "update").otherwise("insert").alias("action"),
+        F.when(~same, F.col("months")).alias("old_months"),
     )
-    same = F.col("same")
-    action = F.when(same, "unchanged").when(~same, "update").otherwise("insert")
-    outcome = {"action": action, "old_months": F.when(~same, F.col("old_months"))}
-    return winners.join(known, "txn_id", "left").withColumns(outcome).drop("same")
-
-
-def upsert_rows(lake: Lake, clean: DataFrame, batches: Sequence[str]) -> dict[str, int]:
-    """Rewrite the months that lose a row, append to those that only gain, and log each decision.
-
-    After a stop between the two writes, a moved row stands in both months until the next run
-    finds it there twice and replaces both.
-    """
-    table = lake.typed(TRANSACTIONS)
-    with staged(decide_corrections(clean, table.read())) as decisions:
-        changes = table.schema.conform(decisions.where(F.col("action") != "unchanged"))
-        losing, written, _ = run_together(
-            lake.spark,
-            lambda: table.partitions_of(decisions.select(F.inline("old_months"))),
-            lambda: dict(changes.groupBy("ingest_date").count().collect()),
-            lambda: lake.correction_log().append(decisions),
-        )
-        table.append(changes.where(~in_months(losing)))
-        replaced = decisions.where(F.col("action") == "update").select("txn_id")
-        staying = table.read_partitions(losing).join(replaced, "txn_id", "left_anti")
-        table.replace_partitions(staying.unionByName(changes.where(in_months(losing))), losing)
-    return {batch: written.get(batch, 0) for batch in batches}

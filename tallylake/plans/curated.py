@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.concurrency import run_together
-from tallylake.functions.money import total
 from tallylake.functions.months import Month, in_months
+from tallylake.operators.joins import fits_broadcast
 from tallylake.plans import marts
 from tallylake.schemas import (
     ACCOUNT_SUMMARY,
@@ -21,20 +20,17 @@ from tallylake.schemas import (
     FACT,
     MONTH,
     PORTFOLIO_SUMMARY,
+    SNAPSHOT_FEEDS,
+    TRANSACTIONS,
+    TableSchema,
 )
 from tallylake.sources.lake import Lake, TypedLayer
-from tallylake.sources.ledger import CURATED_JOB
+from tallylake.sources.ledger import CURATED_JOB, LOAD_JOB, batches_in, of_batches
 
 log = logging.getLogger(__name__)
 
-# Per curated table: how many transactions or trades a row stands for, and how much money.
-_CONTROL_FIGURES = (
-    (FACT, "1", "amount"),
-    (CUSTOMER_MONTHS, "txn_count", "total_debit + total_credit"),
-    (CATEGORY_MONTHS, "txn_count", "total_amount"),
-    (ACCOUNT_SUMMARY, "txn_count", "total_debit + total_credit"),
-    (PORTFOLIO_SUMMARY, "num_trades", "total_invested"),
-)
+# Subtotals of the account summary, so that a build never rereads the years that did not change.
+ACCOUNT_YEARS = TableSchema("account_years", {**ACCOUNT_SUMMARY.types, "year": "int"}, ("year",))
 
 
 @dataclass(frozen=True)
@@ -71,7 +67,12 @@ class CuratedBuild:
 
 
 def build_curated(
-    spark: SparkSession, base: str, until: str | None = None, source: TypedLayer | None = None
+    spark: SparkSession,
+    base: str,
+    until: str | None = None,
+    *,
+    full: bool = False,
+    source: TypedLayer | None = None,
 ) -> CuratedBuild:
     """Bring the curated layer of the lake at `base` up to date with the batches up to `until`.
 
@@ -80,122 +81,113 @@ def build_curated(
     run left half done is redone by the next. Transactions of unknown accounts make the join check
     fail, which is reported but does not stop the build.
 
-    `source` replaces the lake's own typed layer as the input, for example with an export.
+    `full` treats every batch as pending, which carries changed accounts and customers into old
+    months. `source` replaces the lake's own typed layer as the input, for example with an export.
     """
     lake = Lake(spark, base)
-    typed = source or lake.typed_layer()
-    ledger = lake.ledger(CURATED_JOB)
-    corrections = lake.correction_log().read()
-    stale = sorted(stale_months(typed.transactions, ledger.finished(), until, corrections).collect())
-    if not stale:
+    typed, ledger = source or _loaded_layer(lake), lake.ledger(CURATED_JOB)
+    built = set() if full else ledger.finished()
+    available = batches_in(typed.transactions) if source else _loaded_batches(lake, not built)
+    batches = sorted(b for b in available if b not in built and (until is None or b <= until))
+    if not batches:
         log.info("no batch is pending for the curated layer")
         return CuratedBuild()
 
-    fact_rows = rebuild(lake, typed, [_month(row) for row in stale])
-    build = CuratedBuild(
-        sorted({batch for row in stale for batch in row.pending_batches}),
-        [JoinCheck(*_month(row), row.transactions, fact_rows.get(_month(row), 0)) for row in stale],
-    )
+    gained = of_batches(typed.transactions, batches).select(*MONTH)
+    lost = of_batches(lake.correction_log().read(), batches).select(F.inline("old_months"))
+    months = lake.curated(FACT).partitions_of(gained.union(lost))
+    build = CuratedBuild(batches, rebuild(lake, typed, months))
     build.report()
-    ledger.record([{"ingest_date": batch} for batch in build.batches])
+    ledger.record([{"ingest_date": batch} for batch in batches])
     return build
 
 
-def stale_months(
-    transactions: DataFrame,
-    built: set[str],
-    until: str | None = None,
-    corrections: DataFrame | None = None,
-) -> DataFrame:
-    """One row per month that the next build has to redo.
+def preview_build(transactions: DataFrame, built: Sequence[str]) -> DataFrame:
+    """One row per month that the next build would redo, given the batches that are built.
 
-    It holds the month's ``transactions``, its ``pending_rows`` and the sorted ``pending_batches``
-    that added rows to it or, going by the log of `corrections`, took rows from it.
+    It holds the month's ``transactions``, which is what the rebuild costs, and the
+    ``pending_rows`` and ``pending_batches`` that cause it. No table changes.
     """
-    changes = transactions.selectExpr(*MONTH, "ingest_date", "1 AS stored")
-    if corrections is not None:
-        changes = changes.union(corrections.selectExpr("inline(old_months)", "ingest_date", "0"))
-    batch = F.col("ingest_date")
-    pending = ~batch.isin(sorted(built)) & (F.lit(True) if until is None else batch <= until)
+    pending = ~F.col("ingest_date").isin(list(built))
+    batches = F.sort_array(F.collect_list(F.when(pending, F.col("ingest_date"))))
     return (
-        changes.groupBy(*MONTH, "ingest_date")
-        .agg(F.sum("stored").alias("stored"))
+        transactions.groupBy(*MONTH, "ingest_date")
+        .count()
         .groupBy(*MONTH)
         .agg(
-            F.sum("stored").alias("transactions"),
-            F.sum(F.when(pending, F.col("stored"))).alias("pending_rows"),
-            F.sort_array(F.collect_list(F.when(pending, batch))).alias("pending_batches"),
+            F.sum("count").alias("transactions"),
+            F.sum(F.when(pending, F.col("count"))).alias("pending_rows"),
+            F.array_join(batches, ",").alias("pending_batches"),
         )
-        .where(F.size("pending_batches") > 0)
+        .where(F.col("pending_rows") > 0)
     )
 
 
-def rebuild(lake: Lake, typed: TypedLayer, months: Sequence[Month]) -> dict[Month, int]:
-    """Rewrite some months and both lifetime tables, whatever the ledger says.
-
-    Returns the number of fact rows in each of those months that has any.
-    """
+def rebuild(lake: Lake, typed: TypedLayer, months: Sequence[Month]) -> list[JoinCheck]:
+    """Rewrite some months and both lifetime tables, whatever the ledger says."""
     portfolio = marts.portfolio_summary(typed.investments, typed.customers)
-    fact_rows, _ = run_together(
+    fact_rows, transactions, _ = run_together(
         lake.spark,
         lambda: _rebuild_from_transactions(lake, typed, months),
+        lambda: lake.curated(FACT).partition_sizes(typed.transactions.where(in_months(months))),
         lambda: lake.curated(PORTFOLIO_SUMMARY).replace(portfolio),
     )
-    return fact_rows
+    return [JoinCheck(*m, transactions.get(m, 0), fact_rows.get(m, 0)) for m in months]
+
+
+def write_fact(lake: Lake, typed: TypedLayer, months: Sequence[Month] | None = None) -> None:
+    """Replace some months of the fact table, or all of it."""
+    table, owners = lake.curated(FACT), marts.owners_of(typed)
+    # A broadcast join leaves the transactions grouped by month, as they were read.
+    clustered = fits_broadcast(owners)
+    fact = marts.fact_transactions(typed.transactions, owners)
+    if months is None:
+        table.replace(fact, clustered)
+    else:
+        table.replace_partitions(fact.where(in_months(months)), months, clustered)
 
 
 def _rebuild_from_transactions(
     lake: Lake, typed: TypedLayer, months: Sequence[Month]
 ) -> dict[Month, int]:
-    fact = lake.curated(FACT)
-    owners = marts.owners_of(typed)
-    transactions = typed.transactions.where(in_months(months))
-    fact.replace_partitions(marts.fact_transactions(transactions, owners), months)
-
+    write_fact(lake, typed, months)
     # The aggregates each read a few columns of the written fact instead of repeating the join.
-    rebuilt = fact.read_partitions(months)
+    rebuilt = lake.curated(FACT).read_partitions(months)
     by_customer, by_category = lake.curated(CUSTOMER_MONTHS), lake.curated(CATEGORY_MONTHS)
-    counts, *_ = run_together(
+    *_, fact_rows = run_together(
         lake.spark,
-        lambda: rebuilt.groupBy(*MONTH).count().collect(),
+        lambda: _refresh_account_summary(lake, months),
         lambda: by_customer.replace_partitions(marts.monthly_spend_by_customer(rebuilt), months),
         lambda: by_category.replace_partitions(marts.category_summary_monthly(rebuilt), months),
-        lambda: lake.curated(ACCOUNT_SUMMARY).replace(marts.account_summary_from_fact(fact.read())),
+        lambda: lake.curated(FACT).partition_sizes(rebuilt),
     )
-    return {_month(row): row["count"] for row in counts}
+    return fact_rows
 
 
-def control_totals(lake: Lake) -> DataFrame:
-    """Per written curated table: its rows, the source rows that they cover and the money in them."""
-    figures = (
-        lake.curated(schema)
-        .read()
-        .agg(
-            F.lit(schema.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            total(F.expr(covered), "bigint").alias("source_rows"),
-            total(F.expr(money), "decimal(38,2)").alias("control_total"),
-        )
-        for schema, covered, money in _CONTROL_FIGURES
-    )
-    return reduce(DataFrame.unionByName, figures)
+def _refresh_account_summary(lake: Lake, months: Sequence[Month]) -> None:
+    fact, subtotals = lake.curated(FACT), lake.table("state", ACCOUNT_YEARS)
+    missing = {(year,) for year, _ in fact.partitions()} - set(subtotals.partitions())
+    years = sorted({(year,) for year, _ in months} | missing)
+    yearly = marts.account_totals(fact.read_partitions(years), "year", *marts.ACCOUNT_ATTRIBUTES)
+    subtotals.replace_partitions(yearly, years, clustered=True)
+    lake.curated(ACCOUNT_SUMMARY).replace(marts.account_summary_from_subtotals(subtotals.read()))
 
 
-def month_totals(lake: Lake) -> DataFrame:
-    """Per written month: its rows in the three monthly tables and the fact table's total amount."""
-    marks = (
-        lake.curated(FACT).read().selectExpr(*MONTH, "1 AS fact_rows", "amount"),
-        lake.curated(CUSTOMER_MONTHS).read().selectExpr(*MONTH, "1 AS customer_rows"),
-        lake.curated(CATEGORY_MONTHS).read().selectExpr(*MONTH, "1 AS category_rows"),
-    )
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marks)
-    return stacked.groupBy(*MONTH).agg(
-        F.count("fact_rows").alias("fact_rows"),
-        total("amount").alias("total_amount"),
-        F.count("customer_rows").alias("customer_rows"),
-        F.count("category_rows").alias("category_rows"),
-    )
+def _loaded_layer(lake: Lake) -> TypedLayer:
+    """The lake's typed layer. Without its snapshots, a build would record empty months as done."""
+    if missing := [feed.name for feed in SNAPSHOT_FEEDS if not lake.typed(feed).exists()]:
+        raise FileNotFoundError(f"load the snapshots first: {lake.base} has no typed {missing}")
+    return lake.typed_layer()
 
 
-def _month(row: Row) -> Month:
-    return row.year, row.month
+def _loaded_batches(lake: Lake, search_table: bool) -> set[str]:
+    """The batches that stand completely in the typed layer.
+
+    The load's ledger names them without any scan. Searching the table as well finds batches that
+    were put there by other means. One that is delivered but not recorded may be half written.
+    """
+    recorded = lake.ledger(LOAD_JOB).finished()
+    if not search_table:
+        return recorded
+    stored = set(batches_in(lake.typed(TRANSACTIONS).read()))
+    return recorded | (stored - set(lake.landing.batches(TRANSACTIONS.name)))

@@ -14,6 +14,7 @@ from tallylake.quality.reconciliation import Reconciliation, reconcile
 from tallylake.schemas import ACCOUNTS, CUSTOMERS, INVESTMENTS, Feed
 from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import staged
+from tallylake.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -34,22 +35,24 @@ def load_dimensions(
 def load_snapshot(lake: Lake, feed: Feed, ingest_date: str | None = None) -> Reconciliation:
     """Replace one typed table and its quarantine, and reconcile against what was written.
 
-    If nothing was ever delivered, the table stays as it is.
+    If nothing was ever delivered, an existing table stays as it is.
     """
+    table, quarantine = lake.typed(feed), lake.quarantine(feed)
     snapshot = _newest_snapshot(lake, feed, ingest_date or date.today().isoformat())
     if snapshot is None:
         log.warning("no snapshot of %s has been delivered", feed.name)
+        if not table.exists():
+            table.replace(no_rows(lake.spark, feed.typed.ddl))
         return Reconciliation(feed.name, None)
     label, raw = snapshot
     customers = None if feed is CUSTOMERS else lake.typed(CUSTOMERS).read()
-    table, quarantine = lake.typed(feed), lake.quarantine(feed)
     with staged(validation.validate(feed, raw, customers)) as checked:
         run_together(
             lake.spark,
             lambda: table.replace(validation.accepted(feed, checked)),
-            lambda: quarantine.replace(validation.rejected(feed, checked)),
+            lambda: quarantine.replace(validation.rejected(feed, checked).hint("rebalance")),
         )
-        counts = reconcile(raw, checked, table.read(), quarantine.read()).collect()
+    counts = reconcile(feed, raw, table.read(), quarantine.read()).collect()
     result = Reconciliation(feed.name, **(counts[0].asDict() if counts else {"ingest_date": label}))
     result.report()
     return result

@@ -11,6 +11,8 @@ from tallylake.plans.curated import CuratedBuild, build_curated
 from tallylake.plans.dimensions import load_dimensions
 from tallylake.plans.transactions import load_transactions
 from tallylake.quality.reconciliation import Reconciliation
+from tallylake.sources.catalog import Catalog
+from tallylake.sources.lake import Lake
 
 
 class ReconciliationError(RuntimeError):
@@ -19,6 +21,8 @@ class ReconciliationError(RuntimeError):
 
 @dataclass(frozen=True)
 class LakeRun:
+    """What the loads counted and what the curated build did."""
+
     reconciliations: Sequence[Reconciliation]
     curated: CuratedBuild
 
@@ -30,11 +34,17 @@ def require_reconciled(results: Sequence[Reconciliation]) -> Sequence[Reconcilia
     return results
 
 
-def raw_to_curated(spark: SparkSession, base: str, ingest_date: str | None = None) -> LakeRun:
+def raw_to_curated(
+    spark: SparkSession, base: str, ingest_date: str | None = None, database: str | None = None
+) -> LakeRun:
     """Load the snapshots, then the transactions, then build the curated layer.
 
-    Each job reads what the one before wrote, and starts only if that one reconciled.
+    Each job reads what the one before wrote, and starts only if that one reconciled. With a
+    `database`, the curated tables and their new months are then registered in the catalog.
     """
     snapshots = require_reconciled(load_dimensions(spark, base, ingest_date))
     batches = require_reconciled(load_transactions(spark, base))
-    return LakeRun([*snapshots, *batches], build_curated(spark, base))
+    build = build_curated(spark, base)
+    if database:
+        Catalog(Lake(spark, base), database).register()
+    return LakeRun([*snapshots, *batches], build)

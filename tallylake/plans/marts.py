@@ -17,6 +17,8 @@ from tallylake.schemas import (
 )
 from tallylake.sources.lake import TypedLayer
 
+ACCOUNT_ATTRIBUTES = ("customer_id", "account_type", "account_status")
+
 
 def account_owners(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per account whose customer is known, with the attributes of both.
@@ -81,16 +83,14 @@ def account_summary(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     return ACCOUNT_SUMMARY.conform(with_owner(account_totals(transactions), owners))
 
 
-def account_summary_from_fact(fact: DataFrame) -> DataFrame:
-    """Each account's lifetime totals from a written fact table.
+def account_summary_from_subtotals(subtotals: DataFrame) -> DataFrame:
+    """Each account's lifetime totals from `account_totals` of parts of a written fact table.
 
     Months that were built at different times may describe an account differently. It still gets
     one row, with the attributes of its latest transaction.
     """
-    attributes = ("customer_id", "account_type", "account_status")
-    latest = F.max_by(F.struct(*attributes), "last_txn_date").alias("latest")
-    per_description = account_totals(fact, *attributes)
-    totals = per_description.groupBy("account_id").agg(latest, *combined_account_totals())
+    latest = F.max_by(F.struct(*ACCOUNT_ATTRIBUTES), "last_txn_date").alias("latest")
+    totals = subtotals.groupBy("account_id").agg(latest, *combined_account_totals())
     return ACCOUNT_SUMMARY.conform(totals.select("*", "latest.*"))
 
 
@@ -107,6 +107,7 @@ def portfolio_summary(investments: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def owners_of(typed: TypedLayer) -> DataFrame:
+    """The `account_owners` of a typed layer."""
     return account_owners(typed.accounts, typed.customers)
 
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.concurrency import run_together
 from tallylake.operators.joins import lookup
+from tallylake.plans.known_accounts import known_accounts
+from tallylake.plans.merge import add_new_rows
 from tallylake.quality import validation
 from tallylake.schemas import MONTH, TRANSACTIONS, TableSchema
 from tallylake.sources.lake import Lake
-from tallylake.sources.scratch import materialize
+from tallylake.sources.ledger import CURATED_JOB, batches_in, of_batches
+from tallylake.sources.scratch import materialize, staged
 
 RELEASED = TableSchema(
     "released_transactions", {**TRANSACTIONS.typed.types, "released_on": "string"}, MONTH
@@ -18,6 +23,24 @@ RELEASED = TableSchema(
 STILL_HELD = TableSchema("orphan_transactions", TRANSACTIONS.rejected.types, ("ingest_date",))
 
 
+def release_orphans(spark: SparkSession, base: str) -> Mapping[str, int]:
+    """Move the quarantined rows whose account has since been delivered into the typed layer.
+
+    Returns the rows added per batch. Those batches become pending for the curated build again. The
+    rows leave the quarantine last, so a run that stopped midway is completed by the next.
+    """
+    lake = Lake(spark, base)
+    quarantine = lake.quarantine(TRANSACTIONS)
+    with staged(validation.check(TRANSACTIONS, quarantine.read(), known_accounts(lake))) as checked:
+        clean = validation.accepted(TRANSACTIONS, checked)
+        batches = batches_in(clean)
+        added = add_new_rows(lake, clean, batches)
+        lake.ledger(CURATED_JOB).reopen(batches)
+        still_invalid = of_batches(validation.rejected(TRANSACTIONS, checked), batches)
+        quarantine.replace_partitions(still_invalid, [(batch,) for batch in batches])
+    return added
+
+
 def held_transactions(
     raw: DataFrame, raw_accounts: DataFrame, stored_accounts: DataFrame
 ) -> DataFrame:
@@ -27,7 +50,9 @@ def held_transactions(
     """
     checked = validation.validate(TRANSACTIONS, raw, stored_accounts)
     orphans = checked.where("reject_reason = 'orphan_account' AND account_id IS NOT NULL")
-    first_listed = raw_accounts.groupBy("account_id").agg(F.min("ingest_date").alias("released_on"))
+    # As a date, the least value comes from a hash table; as text it would take a sort.
+    first_day = F.min(F.col("ingest_date").cast("date")).cast("string")
+    first_listed = raw_accounts.groupBy("account_id").agg(first_day.alias("released_on"))
     dated = lookup(orphans, first_listed, ["account_id"], "left")
     return dated.where("released_on IS NULL OR released_on > ingest_date")
 
@@ -35,7 +60,7 @@ def held_transactions(
 def replay_orphans(
     lake: Lake, raw: DataFrame, raw_accounts: DataFrame, stored_accounts: DataFrame
 ) -> DataFrame:
-    """Sort the held rows into two tables of a lake, and return all of them typed.
+    """Work out from past deliveries which rows were held and until when, and return them typed.
 
     Released rows go to ``transformed/released_transactions``, ready to be merged. The others go to
     ``rejected/orphan_transactions`` with their delivered text. Each run replaces both tables.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import total
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import fits_broadcast, lookup
 from tallylake.schemas import CUSTOMER_MONTHS, CUSTOMERS, FACT, MONTH
 from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import materialize, staged
@@ -24,13 +24,13 @@ def restate_segments(spark: SparkSession, base: str) -> DataFrame:
     lake = Lake(spark, base)
     fact, monthly = lake.curated(FACT), lake.curated(CUSTOMER_MONTHS)
     current = lake.typed(CUSTOMERS).read().selectExpr("customer_id", "segment AS new_segment")
-    outdated = _outdated(monthly.read(), current).select(*MONTH, *current.columns)
-    with staged(outdated) as outdated:
+    with staged(_outdated(monthly.read(), current).select(*MONTH, *current.columns)) as outdated:
         months = monthly.partitions_of(outdated)
         moved = outdated.select(*current.columns).distinct()
         moves = materialize(segment_moves(fact.read_partitions(months), moved))
         for table in (fact, monthly):
-            table.replace_partitions(_restated(table.read_partitions(months), moved), months)
+            restated = _restated(table.read_partitions(months), moved)
+            table.replace_partitions(restated, months, clustered=fits_broadcast(moved))
     return moves
 
 

@@ -3,59 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallylake.concurrency import run_together
-from tallylake.operators.dedupe import top_per_group
+from tallylake.plans.known_accounts import known_accounts
+from tallylake.plans.merge import Merge, add_new_rows, new_rows
 from tallylake.quality import validation
 from tallylake.quality.reconciliation import Reconciliation, reconcile
-from tallylake.schemas import ACCOUNTS, TRANSACTION_KEY, TRANSACTIONS
+from tallylake.schemas import TRANSACTIONS
 from tallylake.sources.lake import Lake
 from tallylake.sources.ledger import LOAD_JOB
 from tallylake.sources.scratch import materialize, staged
 
 log = logging.getLogger(__name__)
 
-# Puts the clean rows of some batches into a lake and returns how many of each batch it wrote.
-Merge = Callable[[Lake, DataFrame, Sequence[str]], Mapping[str, int]]
-
-
-def new_rows(clean: DataFrame, stored: DataFrame) -> DataFrame:
-    """The clean rows whose id does not stand in their month yet, stored or in an earlier batch.
-
-    A key occurs at most once per batch, so it cannot be hot, and both steps share one shuffle.
-    """
-    earliest = top_per_group(clean, TRANSACTION_KEY, ["ingest_date"], 1).drop("position")
-    return earliest.join(stored.select(*TRANSACTION_KEY), list(TRANSACTION_KEY), "left_anti")
-
-
-def add_new_rows(lake: Lake, clean: DataFrame, batches: Sequence[str]) -> dict[str, int]:
-    """The usual merge: the first delivery of an id in a month wins and is never updated.
-
-    Since stored rows never change, new ones are appended as files of their own. A late row costs
-    a scan of its month's ids instead of a rewrite of the month, and a replay finds nothing to add.
-    """
-    table = lake.typed(TRANSACTIONS)
-    months = table.partitions_of(clean)
-    if not months:
-        return {}
-
-    def rows_per_batch(rows: DataFrame) -> Counter[str]:
-        # The filter reaches Parquet's statistics, which rule out the files of older batches.
-        of_batches = rows.where(F.col("ingest_date").isin(list(batches)))
-        return Counter(dict(of_batches.groupBy("ingest_date").count().collect()))
-
-    stored = table.read_partitions(months)
-    before, _ = run_together(
-        lake.spark, lambda: rows_per_batch(stored), lambda: table.append(new_rows(clean, stored))
-    )
-    return rows_per_batch(table.read_partitions(months)) - before
-
 
 def pending_batches(lake: Lake) -> list[str]:
     """The delivered batches that the next load takes, oldest first."""
@@ -85,10 +49,13 @@ def load_transactions(
     if not pending:
         log.info("no transaction batch is pending")
         return []
+    accounts = known_accounts(lake)
     step = batches_per_commit or len(pending)
     loaded = []
     for start in range(0, len(pending), step):
-        results = load_batches(lake, pending[start : start + step], merge)
+        results = _load_batches(lake, pending[start : start + step], accounts, merge)
+        for result in results:
+            result.report()
         if gate:
             gate(results)
         lake.ledger(LOAD_JOB).record([asdict(r) for r in results if r.passed], run_name)
@@ -96,28 +63,32 @@ def load_transactions(
     return loaded
 
 
-def load_batches(
-    lake: Lake, batches: Sequence[str], merge: Merge = add_new_rows
-) -> list[Reconciliation]:
-    """Validate, quarantine, merge and reconcile some batches, whether pending or not.
+def preview_load(raw: DataFrame, accounts: DataFrame, stored: DataFrame) -> DataFrame:
+    """What loading some batches would do to a table, as counts per batch. No table changes."""
+    checked = materialize(validation.validate(TRANSACTIONS, raw, accounts))
+    clean = validation.accepted(TRANSACTIONS, checked)
+    rejects = validation.rejected(TRANSACTIONS, checked)
+    counts = reconcile(TRANSACTIONS, raw, clean, rejects, new_rows=new_rows(clean, stored))
+    return counts.selectExpr("* EXCEPT (status)", "valid - new_rows AS already_present", "status")
 
-    An account is known if any delivered snapshot lists it, so that a transaction is not rejected
-    for a fault in its account's row.
-    """
+
+def _load_batches(
+    lake: Lake, batches: Sequence[str], accounts: DataFrame, merge: Merge
+) -> list[Reconciliation]:
     raw = lake.landing.read(TRANSACTIONS, batches)
     quarantine, folders = lake.quarantine(TRANSACTIONS), [(batch,) for batch in batches]
-    with staged(validation.validate(TRANSACTIONS, raw, lake.landing.read_all(ACCOUNTS))) as checked:
+    with staged(validation.validate(TRANSACTIONS, raw, accounts)) as checked:
         clean = validation.accepted(TRANSACTIONS, checked)
 
         def quarantine_and_count() -> dict[str, dict]:
             quarantine.replace_partitions(validation.rejected(TRANSACTIONS, checked), folders)
-            counts = reconcile(raw, checked, clean, quarantine.read_partitions(folders))
+            counts = reconcile(TRANSACTIONS, raw, clean, quarantine.read_partitions(folders))
             return {batch.ingest_date: batch.asDict() for batch in counts.collect()}
 
         written, counts = run_together(
             lake.spark, lambda: merge(lake, clean, batches), quarantine_and_count
         )
-    results = [
+    return [
         Reconciliation(
             TRANSACTIONS.name,
             **counts.get(batch, {"ingest_date": batch}),
@@ -125,15 +96,3 @@ def load_batches(
         )
         for batch in batches
     ]
-    for result in results:
-        result.report()
-    return results
-
-
-def preview_load(raw: DataFrame, accounts: DataFrame, stored: DataFrame) -> DataFrame:
-    """What loading some batches would do to a table, as counts per batch. No table changes."""
-    checked = materialize(validation.validate(TRANSACTIONS, raw, accounts))
-    clean = validation.accepted(TRANSACTIONS, checked)
-    rejects = validation.rejected(TRANSACTIONS, checked)
-    counts = reconcile(raw, checked, clean, rejects, new_rows=new_rows(clean, stored))
-    return counts.selectExpr("* EXCEPT (status)", "valid - new_rows AS already_present", "status")

@@ -14,7 +14,7 @@ from tallylake.schemas import CUSTOMERS, TRANSACTIONS, Feed
 from tallylake.sources.lake import Lake
 from tallylake.sources.landing import BATCH_PREFIX
 from tallylake.sources.ledger import LOAD_JOB
-from tallylake.sources.tables import literal_rows
+from tallylake.sources.tables import no_rows
 
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
 
@@ -25,18 +25,17 @@ def batch_inventory(lake: Lake) -> DataFrame:
     A transaction batch is pending until the ledger lists it. Of any other dataset, only the newest
     snapshot is.
     """
-    landing = lake.landing
-    lines = [
-        literal_rows(
-            lake.spark, [], "dataset string, ingest_date string, source_file string, pending boolean"
-        )
-    ]
-    for dataset in landing.datasets():
-        if batches := landing.batches(dataset):
+    ddl = "dataset string, ingest_date string, source_file string, pending boolean"
+    lines = [no_rows(lake.spark, ddl)]
+    for dataset in lake.landing.datasets():
+        if batches := lake.landing.batches(dataset):
             incremental = dataset == TRANSACTIONS.name
             pending = lake.ledger(LOAD_JOB).pending(batches) if incremental else batches[-1:]
-            labels = F.lit(dataset), "ingest_date", "source_file", F.col("ingest_date").isin(pending)
-            lines.append(landing.lines(dataset, batches).select(*labels))
+            lines.append(
+                lake.landing.lines(dataset, batches).select(
+                    F.lit(dataset), "ingest_date", "source_file", F.col("ingest_date").isin(pending)
+                )
+            )
     return (
         reduce(DataFrame.union, lines)
         .groupBy("dataset", "ingest_date")
@@ -58,7 +57,8 @@ def audit_csv_files(lines: DataFrame, feed: Feed = TRANSACTIONS) -> DataFrame:
     text, width = F.col("line_text"), len(feed.fields)
     batch = F.regexp_extract("file_path", rf"\Araw/{feed.name}/{BATCH_PREFIX}([^/]+)/[^/]+\z", 1)
     commas = F.regexp_count(F.regexp_replace(text, _QUOTED_FIELD, ""), F.lit(","))
-    measured = lines.withColumns({"ingest_date": batch, "width": F.when(~is_blank(text), commas + 1)})
+    fields = F.when(~is_blank(text), commas + 1)
+    measured = lines.withColumns({"ingest_date": batch, "width": fields})
     filled = F.col("width").isNotNull()
 
     def of_header(holds: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Test validation at full volume: corrupt good rows with labelled faults and see what it catches."""
+"""Test validation at full volume: give good rows labelled faults and see which it catches."""
 
 from __future__ import annotations
 
@@ -102,20 +102,20 @@ def detection_score(transactions: DataFrame, accounts: DataFrame, seed: int = 0)
     batch = corrupt(labelled, accounts).select(*TRANSACTIONS.fields).withColumns(origin)
 
     checked = validation.validate(TRANSACTIONS, batch, accounts)
-    outcomes = validation.RULES[TRANSACTIONS.name].typed(checked)
+    outcomes = (
+        validation.RULES[TRANSACTIONS.name]
+        .typed(checked)
+        .selectExpr("txn_id", "true AS judged", "reject_reason", "category AS loaded_category")
+    )
     expected_reason = F.coalesce(
         *(F.when(F.col("fault") == fault, reason) for fault, reason in EXPECTED_REASONS.items())
     )
     right = F.col("reject_reason").eqNullSafe(expected_reason)
     right &= F.col("loaded_category").eqNullSafe(title_case(F.col("category")))
     per_row = (
-        labelled.join(
-            outcomes.selectExpr("txn_id", "copies", "reject_reason", "category AS loaded_category"),
-            "txn_id",
-            "left",
-        )
+        labelled.join(outcomes, "txn_id", "left")
         .groupBy("txn_id", "fault")
-        .agg(((F.count("copies") == 1) & F.bool_and(right)).alias("handled"))
+        .agg(((F.count("judged") == 1) & F.bool_and(right)).alias("handled"))
     )
     score = _per_fault(per_row, injected=F.count("*"), detected=F.count_if("handled"))
     return score.withColumn("missed", F.col("injected") - F.col("detected"))
@@ -127,7 +127,8 @@ def _per_fault(rows: DataFrame, **counts: Column) -> DataFrame:
         *(count.alias(name) for name, count in counts.items())
     )
     names = [{"fault": fault} for fault in (*FAULT_RATES, NO_FAULT)]
-    return literal_rows(rows.sparkSession, names, "fault string").join(counted, "fault", "left").fillna(0)
+    every_fault = literal_rows(rows.sparkSession, names, "fault string")
+    return every_fault.join(counted, "fault", "left").fillna(0)
 
 
 def _draw(purpose: str, outcomes: int) -> Column:

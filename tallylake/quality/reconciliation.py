@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,31 +36,29 @@ class Reconciliation:
 
 
 def reconcile(
-    read: DataFrame, kept: DataFrame, valid: DataFrame, rejected: DataFrame, **others: DataFrame
+    feed: Feed, raw: DataFrame, valid: DataFrame, rejected: DataFrame, **others: DataFrame
 ) -> DataFrame:
     """Per ``ingest_date``, the row counts of a load and whether they add up.
 
     Each figure is counted on its own input rather than derived from the others, so a step that
-    loses or multiplies rows shows as ``FAIL``. `kept` is the deduplicated rows with their
-    ``copies``. Further inputs are counted under their names.
+    loses or multiplies rows shows as ``FAIL``. In particular, ``duplicates`` comes from the ids in
+    the delivery, not from what deduplication left. Further inputs are counted under their names.
     """
-    counted = {"rows_read": read, "duplicates": kept, "valid": valid, "rejected": rejected} | others
-    weights = {"duplicates": "copies - 1"}
-    marks = (
-        rows.selectExpr("ingest_date", f"{weights.get(name, '1L')} AS {name}")
-        for name, rows in counted.items()
-    )
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marks)
+    ids = raw.groupBy("ingest_date", feed.key).count()
+    stacked = ids.selectExpr("ingest_date", "count AS rows_read", "count - 1 AS duplicates")
+    for name, rows in {"valid": valid, "rejected": rejected, **others}.items():
+        marks = rows.selectExpr("ingest_date", f"1L AS {name}")
+        stacked = stacked.unionByName(marks, allowMissingColumns=True)
     adds_up = F.expr("rows_read = valid + rejected + duplicates")
     return (
         stacked.groupBy("ingest_date")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counted))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in stacked.columns[1:]))
         .withColumn("status", F.when(adds_up, "PASS").otherwise("FAIL"))
     )
 
 
 def reject_profile(checked: DataFrame) -> DataFrame:
-    """Per batch and reason: the rejects, the files that they came in and their share of the batch."""
+    """Per batch and reason: the rejects, their files and their share of the batch."""
     outcomes = checked.groupBy("ingest_date", "reject_reason").agg(
         F.count("*").alias("rejected"), F.count_distinct("source_file").alias("files")
     )

@@ -31,8 +31,9 @@ def run_checks(typed: TypedLayer) -> DataFrame:
     ids = typed.transactions.groupBy("txn_id").count()
 
     def customer_check(rows: DataFrame, name: str) -> DataFrame:
-        owned = flag_known(rows.groupBy("customer_id").count(), typed.customers, "customer_id", "ok")
-        return _tally(owned, {name: "ok"}, F.col("count"))
+        per_owner = rows.groupBy("customer_id").count()
+        owned = flag_known(per_owner, typed.customers, "customer_id", "owner_known")
+        return _tally(owned, {name: "owner_known"}, F.col("count"))
 
     tallies = (
         _tally(lookup(typed.transactions, accounts, ["account_id"], "left"), _TRANSACTION_CHECKS),

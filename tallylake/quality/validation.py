@@ -72,8 +72,8 @@ def precedence(feed: Feed) -> list[str]:
 
 
 def deduplicate(feed: Feed, raw: DataFrame) -> DataFrame:
-    """One row per batch and id, with the number of ``copies`` delivered. Null ids count as one."""
-    return keep_first(raw, [feed.key, "ingest_date"], precedence(feed))
+    """One row per batch and id. All null ids of a batch count as copies of one."""
+    return keep_first(feed.raw.conform(raw), [feed.key, "ingest_date"], precedence(feed))
 
 
 def check(feed: Feed, raw: DataFrame, parents: DataFrame | None = None) -> DataFrame:

@@ -32,12 +32,12 @@ def clean_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def conflicting_duplicates(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The transaction ids whose copies within a batch disagree, so that deduplication loses data."""
+    """The ids whose copies within a batch disagree, so that deduplication loses data."""
     return deliveries.conflicting_duplicates(Export(spark, export_dir).raw(TRANSACTIONS))
 
 
 def customer_snapshot_changes(spark: SparkSession, export_dir: str) -> DataFrame:
-    """What the newest customer snapshot would add to, remove from and change in the stored table."""
+    """What the newest customer snapshot would add, remove and change in the stored table."""
     export = Export(spark, export_dir)
     checked = validation.validate(CUSTOMERS, newest_batch(export.raw(CUSTOMERS)))
     return deliveries.snapshot_changes(checked, export.stored(CUSTOMERS))

@@ -7,12 +7,12 @@ from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallylake.concurrency import run_together
 from tallylake.plans import account_history as history
 from tallylake.plans import account_totals, curated, dimensions, marts, restatement
-from tallylake.queries.inputs import fact_rows, typed_layer
+from tallylake.quality.curated import control_totals, month_totals
+from tallylake.queries.inputs import fact_rows, lake_with_fact, typed_layer
 from tallylake.schemas import (
     ACCOUNT_SUMMARY,
     ACCOUNTS,
@@ -23,18 +23,19 @@ from tallylake.schemas import (
     FACT,
     MONTH,
     PORTFOLIO_SUMMARY,
+    TRANSACTIONS,
     TableSchema,
 )
 from tallylake.sources.catalog import Catalog
 from tallylake.sources.export import Export
 from tallylake.sources.lake import Lake
-from tallylake.sources.ledger import CURATED_JOB
+from tallylake.sources.ledger import CURATED_JOB, of_batches
 from tallylake.sources.tables import literal_rows
 
 
 def fact_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
     """Every transaction with its account's and customer's attributes, written by month."""
-    return _written(FACT, fact_rows(spark, export_dir))
+    return lake_with_fact(spark, export_dir).curated(FACT).read()
 
 
 def monthly_spend_by_customer(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def category_summary_monthly(spark: SparkSession, export_dir: str) -> DataFrame:
 def account_summary(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each account's lifetime count, debits, credits and first and last transaction date."""
     typed = typed_layer(spark, export_dir)
-    return _written(ACCOUNT_SUMMARY, marts.account_summary(typed.transactions, marts.owners_of(typed)))
+    summary = marts.account_summary(typed.transactions, marts.owners_of(typed))
+    return _written(ACCOUNT_SUMMARY, summary)
 
 
 def portfolio_summary(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def build_curated(spark: SparkSession, export_dir: str) -> DataFrame:
     """Build all five curated tables from scratch and return their control totals."""
     lake = Lake.in_scratch(spark)
     curated.build_curated(spark, lake.base, source=typed_layer(spark, export_dir))
-    return curated.control_totals(lake)
+    return control_totals(lake)
 
 
 def refresh_curated(spark: SparkSession, export_dir: str, until: str = "2026-05-31") -> DataFrame:
@@ -74,16 +76,16 @@ def refresh_curated(spark: SparkSession, export_dir: str, until: str = "2026-05-
     """
     export, lake = Export(spark, export_dir), Lake.in_scratch(spark)
     typed = export.typed_layer()
-    built = typed.transactions.where(F.col("ingest_date").isin(export.finished_batches(CURATED_JOB)))
+    built = of_batches(typed.transactions, export.finished_batches(CURATED_JOB))
     curated.build_curated(spark, lake.base, source=typed._replace(transactions=built))
-    refresh = curated.build_curated(spark, lake.base, until, typed)
+    refresh = curated.build_curated(spark, lake.base, until, source=typed)
 
     checks = literal_rows(
         spark,
         [asdict(month) for month in refresh.months],
         "year int, month int, transactions bigint, fact_rows bigint",
     ).selectExpr(*MONTH, "transactions - fact_rows AS lost_rows")
-    totals = curated.month_totals(lake)
+    totals = month_totals(lake)
     figures = [name for name in totals.columns if name not in MONTH]
     return (
         totals.join(checks, list(MONTH), "full")
@@ -95,9 +97,7 @@ def refresh_curated(spark: SparkSession, export_dir: str, until: str = "2026-05-
 def affected_months(spark: SparkSession, export_dir: str) -> DataFrame:
     """The months that the next curated build will redo, the batches that cause it and the cost."""
     export = Export(spark, export_dir)
-    built = set(export.finished_batches(CURATED_JOB))
-    stale = curated.stale_months(export.typed_layer().transactions, built)
-    return stale.withColumn("pending_batches", F.array_join("pending_batches", ","))
+    return curated.preview_build(export.stored(TRANSACTIONS), export.finished_batches(CURATED_JOB))
 
 
 def register_catalog_tables(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -139,8 +139,8 @@ def account_summary_incremental(spark: SparkSession, export_dir: str) -> DataFra
     The newest batch is then offered a second time, as a retry would, which must change nothing.
     """
     export, lake = Export(spark, export_dir), Lake.in_scratch(spark)
-    typed = export.typed_layer()
-    account_totals.start_account_totals(spark, lake.base, export.finished_batches(CURATED_JOB), typed)
+    typed, built = export.typed_layer(), export.finished_batches(CURATED_JOB)
+    account_totals.start_account_totals(spark, lake.base, built, typed)
     fold = partial(account_totals.fold_account_totals, spark, lake.base, source=typed)
     folded = fold()
     fold(batches=folded[-1:])
@@ -150,14 +150,14 @@ def account_summary_incremental(spark: SparkSession, export_dir: str) -> DataFra
 def restate_segments(spark: SparkSession, export_dir: str) -> DataFrame:
     """The volume that moves between segments when old months get the newest snapshot's segments."""
     export = Export(spark, export_dir)
-    lake = export.restore(Lake.in_scratch(spark), raw=[CUSTOMERS])
-
-    def write_old_months() -> None:
-        fact = lake.curated(FACT)
-        fact.replace(marts.fact_of(export.typed_layer()))
-        lake.curated(CUSTOMER_MONTHS).replace(marts.monthly_spend_by_customer(fact.read()))
-
-    run_together(spark, write_old_months, lambda: dimensions.load_snapshot(lake, CUSTOMERS))
+    lake, typed = export.restore(Lake.in_scratch(spark), raw=[CUSTOMERS]), export.typed_layer()
+    old_months = marts.monthly_spend_by_customer(marts.fact_of(typed))
+    run_together(
+        spark,
+        lambda: curated.write_fact(lake, typed),
+        lambda: lake.curated(CUSTOMER_MONTHS).replace(old_months),
+        lambda: dimensions.load_snapshot(lake, CUSTOMERS),
+    )
     return restatement.restate_segments(spark, lake.base)
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.plans import marts
+from tallylake.plans import curated, marts
 from tallylake.schemas import TRANSACTIONS
 from tallylake.sources.export import Export
-from tallylake.sources.lake import TypedLayer
+from tallylake.sources.lake import Lake, TypedLayer
 
 
 def typed_layer(spark: SparkSession, export_dir: str) -> TypedLayer:
@@ -25,4 +25,12 @@ def fact_rows(spark: SparkSession, export_dir: str) -> DataFrame:
 def owned_totals(spark: SparkSession, export_dir: str, *split_by: str) -> DataFrame:
     """The fact rows summed per account. Summing first leaves the join one row per account."""
     typed = typed_layer(spark, export_dir)
-    return marts.with_owner(marts.account_totals(typed.transactions, *split_by), marts.owners_of(typed))
+    totals = marts.account_totals(typed.transactions, *split_by)
+    return marts.with_owner(totals, marts.owners_of(typed))
+
+
+def lake_with_fact(spark: SparkSession, export_dir: str) -> Lake:
+    """A new lake that holds nothing but the written fact table."""
+    lake = Lake.in_scratch(spark)
+    curated.write_fact(lake, typed_layer(spark, export_dir))
+    return lake

@@ -20,8 +20,8 @@ def account_status_as_of(spark: SparkSession, export_dir: str) -> DataFrame:
     export = Export(spark, export_dir)
     snapshots = export.raw(ACCOUNTS)
     checked = validation.validate(TRANSACTIONS, export.raw(TRANSACTIONS), snapshots)
-    valid = validation.accepted(TRANSACTIONS, checked)
-    return with_status_as_of(valid.select("ingest_date", "txn_id", "account_id", "txn_date"), snapshots)
+    shown = ["ingest_date", "txn_id", "account_id", "txn_date"]
+    return with_status_as_of(validation.accepted(TRANSACTIONS, checked).select(shown), snapshots)
 
 
 def account_running_balance(spark: SparkSession, export_dir: str) -> DataFrame:

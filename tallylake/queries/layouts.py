@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.months import Period
 from tallylake.plans import marts
-from tallylake.queries.inputs import fact_rows
+from tallylake.queries.inputs import fact_rows, lake_with_fact
 from tallylake.reports import periods
 from tallylake.reports.periods import PeriodQuestion
 from tallylake.schemas import CUSTOMER_MONTHS, FACT, FLAT_FACT
@@ -32,12 +32,12 @@ QUESTIONS = (QUARTER, NINE_MONTHS, HALF_YEAR)
 
 def quarter_category_spend(spark: SparkSession, export_dir: str) -> DataFrame:
     """Debit spending by category in January to March 2026, from those months of the fact table."""
-    return QUARTER.answer(_lake_with_fact(spark, export_dir))
+    return QUARTER.answer(lake_with_fact(spark, export_dir))
 
 
 def period_top_customers(spark: SparkSession, export_dir: str) -> DataFrame:
     """The top ten spenders of October 2025 to June 2026, from those months of the fact table."""
-    return NINE_MONTHS.answer(_lake_with_fact(spark, export_dir))
+    return NINE_MONTHS.answer(lake_with_fact(spark, export_dir))
 
 
 def period_top_customers_from_summary(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -50,12 +50,12 @@ def period_top_customers_from_summary(spark: SparkSession, export_dir: str) -> D
 
 def half_year_segment_spend(spark: SparkSession, export_dir: str) -> DataFrame:
     """Monthly debits by segment in July to December 2025, from those months of the fact table."""
-    return HALF_YEAR.answer(_lake_with_fact(spark, export_dir))
+    return HALF_YEAR.answer(lake_with_fact(spark, export_dir))
 
 
 def flat_fact_copy(spark: SparkSession, export_dir: str) -> DataFrame:
     """Copy the fact table into an unpartitioned catalog table and compare the two."""
-    catalog = Catalog(_lake_with_fact(spark, export_dir), f"lake_{uuid.uuid4().hex}")
+    catalog = Catalog(lake_with_fact(spark, export_dir), f"lake_{uuid.uuid4().hex}")
     catalog.register(FACT)
     catalog.create_flat_fact()
     partitioned = periods.fact_fingerprint(catalog.table(FACT), "partitioned")
@@ -72,13 +72,7 @@ def scan_report(spark: SparkSession, export_dir: str) -> DataFrame:
     return periods.scan_report(_lake_with_layouts(spark, export_dir), QUESTIONS)
 
 
-def _lake_with_fact(spark: SparkSession, export_dir: str) -> Lake:
-    lake = Lake.in_scratch(spark)
-    lake.curated(FACT).replace(fact_rows(spark, export_dir))
-    return lake
-
-
 def _lake_with_layouts(spark: SparkSession, export_dir: str) -> Lake:
-    lake = Lake.in_scratch(spark)
-    periods.write_layouts(lake, fact_rows(spark, export_dir))
+    lake = lake_with_fact(spark, export_dir)
+    periods.write_other_layouts(lake)
     return lake

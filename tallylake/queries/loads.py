@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import total
-from tallylake.plans import corrections, dimensions, end_to_end, orphans, transactions
+from tallylake.plans import compaction, corrections, dimensions, end_to_end, orphans, transactions
 from tallylake.quality import validation
 from tallylake.quality.reconciliation import Reconciliation, explain_rejects
 from tallylake.reports.business import segment_months
@@ -21,13 +21,15 @@ from tallylake.schemas import (
     CUSTOMERS,
     FEEDS,
     INVESTMENTS,
+    MONTH,
     SNAPSHOT_FEEDS,
     TRANSACTIONS,
     Feed,
 )
-from tallylake.sources.export import Export
+from tallylake.sources.export import RESTORED_RUN, Export
 from tallylake.sources.lake import Lake
-from tallylake.sources.ledger import LOAD_JOB, batches_in
+from tallylake.sources.ledger import LOAD_JOB, ROW_COUNTS, batches_in
+from tallylake.sources.scratch import materialize
 from tallylake.sources.tables import literal_rows
 
 
@@ -38,6 +40,28 @@ def load_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
     return lake.typed(TRANSACTIONS).read()
 
 
+def load_ledger(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The audit trail that a load leaves: each batch's row counts as its ledger records them."""
+    lake = _lake_before_load(spark, export_dir)
+    transactions.load_transactions(spark, lake.base)
+    entries = lake.ledger(LOAD_JOB).entries()
+    return entries.where(F.col("recorded_by") != RESTORED_RUN).select("ingest_date", *ROW_COUNTS)
+
+
+def compact_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each month's files and rows before and after merging the small files that a load leaves."""
+    lake = _lake_before_load(spark, export_dir)
+
+    def measure(moment: str) -> DataFrame:
+        layout = compaction.file_layout(lake.typed(TRANSACTIONS))
+        return layout.selectExpr(*MONTH, f"files AS files_{moment}", f"row_count AS rows_{moment}")
+
+    transactions.load_transactions(spark, lake.base)
+    before = materialize(measure("before"))
+    compaction.compact_transactions(spark, lake.base)
+    return before.join(measure("after"), list(MONTH), "full")
+
+
 def load_customers(spark: SparkSession, export_dir: str) -> DataFrame:
     """The typed customers of the newest snapshot."""
     return _load_snapshots(spark, export_dir, CUSTOMERS)
@@ -123,15 +147,15 @@ def upsert_transaction_corrections(spark: SparkSession, export_dir: str) -> Data
     """
     lake = _lake_before_load(spark, export_dir)
     corrections.load_corrections(spark, lake.base)
-    actions = lake.correction_log().read().select("txn_id", "action")
-    return lake.typed(TRANSACTIONS).read().join(actions, "txn_id", "left").fillna({"action": "kept"})
+    table, log = lake.typed(TRANSACTIONS).read(), lake.correction_log().read()
+    return table.join(log.select("txn_id", "action"), "txn_id", "left").fillna({"action": "kept"})
 
 
 def replay_orphan_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
     """The transactions held for an unknown account, and the snapshot that releases each."""
-    export = Export(spark, export_dir)
+    export, lake = Export(spark, export_dir), Lake.in_scratch(spark)
     held = orphans.replay_orphans(
-        Lake.in_scratch(spark), export.raw(TRANSACTIONS), export.raw(ACCOUNTS), export.stored(ACCOUNTS)
+        lake, export.raw(TRANSACTIONS), export.raw(ACCOUNTS), export.stored(ACCOUNTS)
     )
     return held.select("ingest_date", "txn_id", "account_id", "txn_date", "amount", "released_on")
 

@@ -42,7 +42,8 @@ def segment_profile(spark: SparkSession, export_dir: str) -> DataFrame:
 def portfolio_by_segment(spark: SparkSession, export_dir: str) -> DataFrame:
     """The investment products of each segment, ranked by money invested."""
     typed = typed_layer(spark, export_dir)
-    return business.portfolio_by_segment(marts.portfolio_summary(typed.investments, typed.customers))
+    holdings = marts.portfolio_summary(typed.investments, typed.customers)
+    return business.portfolio_by_segment(holdings)
 
 
 def outlier_transactions(spark: SparkSession, export_dir: str, year: int = 2026) -> DataFrame:

@@ -23,8 +23,8 @@ def has_statement(name: str) -> bool:
 
 
 def _with_inputs(name: str) -> list[str]:
-    selected = re.findall(r"\b(?:FROM|JOIN) (\w+)", _texts()[name])
-    return [*(s for source in selected if has_statement(source) for s in _with_inputs(source)), name]
+    sources = filter(has_statement, re.findall(r"\b(?:FROM|JOIN) (\w+)", _texts()[name]))
+    return [*(step for source in sources for step in _with_inputs(source)), name]
 
 
 @cache

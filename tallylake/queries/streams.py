@@ -1,4 +1,4 @@
-"""Replay an export through the streaming jobs, with a restart on the way, and return their tables."""
+"""Replay an export through the streaming jobs, with a restart midway, and return their tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tallylake.reports.outliers import categorized_debits
 from tallylake.schemas import ACCOUNTS, TRANSACTIONS
 from tallylake.sources.export import Export
 from tallylake.sources.lake import Lake
-from tallylake.streaming import alerts, load, totals
+from tallylake.streaming import alerts, load, refunds, totals
 from tallylake.streaming.runner import replay
 
 
@@ -36,14 +36,15 @@ def stream_daily_segment_volume(spark: SparkSession, export_dir: str) -> DataFra
     """The running daily totals per customer segment, late rows included."""
     typed, lake = typed_layer(spark, export_dir), Lake.in_scratch(spark)
     job = partial(totals.daily_segment_volume, lake=lake, owners=lambda: marts.owners_of(typed))
-    replay(typed.transactions, job)
+    replay(typed.transactions.drop("txn_id", "category", "merchant"), job)
     return lake.rolling(totals.DAILY_SEGMENT_VOLUME).read()
 
 
 def stream_account_totals(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each account's running net flow and latest transaction."""
     lake = Lake.in_scratch(spark)
-    replay(stored_transactions(spark, export_dir), partial(totals.account_flows, lake=lake))
+    movements = stored_transactions(spark, export_dir).drop("category", "merchant")
+    replay(movements, partial(totals.account_flows, lake=lake))
     return lake.curated(totals.ACCOUNT_FLOWS).read().drop("shard")
 
 
@@ -58,5 +59,6 @@ def stream_outlier_alerts(spark: SparkSession, export_dir: str, year: int = 2026
 def stream_refund_matches(spark: SparkSession, export_dir: str) -> DataFrame:
     """The pairs of a credit and a debit that it may refund, whichever arrived first."""
     lake = Lake.in_scratch(spark)
-    replay(stored_transactions(spark, export_dir), partial(alerts.refund_matches, lake=lake))
-    return lake.curated(alerts.REFUND_MATCHES).read()
+    payments = stored_transactions(spark, export_dir).drop("category")
+    replay(payments, partial(refunds.refund_matches, lake=lake))
+    return lake.curated(refunds.REFUND_MATCHES).read().drop("micro_batch")

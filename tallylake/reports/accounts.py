@@ -25,22 +25,22 @@ def statement_lines(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     rows = movements.unionByName(accounts.select("account_id", "balance"), allowMissingColumns=True)
     is_line = F.col("txn_id").isNotNull()
+    newest_first = [F.desc_nulls_first("txn_date"), F.desc("txn_id")]
     terms = {
-        "line_no": is_line.cast("int"),
-        "moved": F.coalesce("signed_amount", F.lit(0)),
-        "closing": F.col("balance"),
+        "lines": is_line.cast("int"),
+        "balances": (~is_line).cast("int"),
+        "balance_before": F.coalesce("balance", -F.col("signed_amount")),
     }
-    balance_after = F.col("closing_total") - F.col("moved_total") + F.col("moved")
     return (
-        running_totals(rows, ["account_id"], ["txn_date", "txn_id"], terms)
-        .where(is_line & F.col("closing_total").isNotNull())
+        running_totals(rows, ["account_id"], newest_first, terms)
+        .where(is_line & (F.col("balances") > 0))
         .select(
             "account_id",
-            "line_no",
+            (F.col("lines_total") - F.col("lines") + 1).alias("line_no"),
             "txn_id",
             "txn_date",
             "signed_amount",
-            balance_after.cast(NET).alias("balance_after"),
+            (F.col("balance_before") + F.col("signed_amount")).cast(NET).alias("balance_after"),
         )
     )
 

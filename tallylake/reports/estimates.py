@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_debit
@@ -63,17 +63,18 @@ def frequent_values(rows: DataFrame, columns: list[str], min_share: float = 0.00
     cutoff = min_share - 3.5 / _TRACKED_VALUES
     if cutoff < 1 / _TRACKED_VALUES:
         raise ValueError(f"a share of {min_share} is below what the sketch can resolve")
-    partial = rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
-    sketches = partial.agg(
-        F.count("*").alias("row_count"),
-        *(F.expr(f"approx_top_k_accumulate(`{c}`, {_TRACKED_VALUES})").alias(c) for c in columns),
-    ).agg(
-        F.sum("row_count").alias("row_count"),
-        *(F.expr(f"approx_top_k_combine(`{c}`, {_TRACKED_VALUES})").alias(c) for c in columns),
-    )
+
+    def sketched(grouped: GroupedData, row_count: Column, step: str) -> DataFrame:
+        sketches = (F.expr(f"{step}(`{c}`, {_TRACKED_VALUES})").alias(c) for c in columns)
+        return grouped.agg(row_count.alias("row_count"), *sketches)
+
+    groups = rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
+    parts = sketched(groups, F.count("*"), "approx_top_k_accumulate")
+    # Spark cannot combine zero sketches. Grouping by a constant gives no row in that case.
+    whole = sketched(parts.groupBy(F.lit("all")), F.sum("row_count"), "approx_top_k_combine")
     leaders = f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / cutoff)}))"
     return (
-        sketches.unpivot("row_count", columns, "key_column", "sketch")
+        whole.unpivot("row_count", columns, "key_column", "sketch")
         .selectExpr("row_count", "key_column", f"{leaders} AS (key_value, est_txns)")
         .where(F.col("key_value").isNotNull() & (F.col("est_txns") >= F.col("row_count") * cutoff))
         .drop("row_count")
@@ -81,7 +82,7 @@ def frequent_values(rows: DataFrame, columns: list[str], min_share: float = 0.00
 
 
 def column_profile(raw: DataFrame, feed: Feed = TRANSACTIONS) -> DataFrame:
-    """Per batch and field: exact counts of rows and nulls, the longest value, and distinct values."""
+    """Per batch and field: rows, nulls and greatest length exactly, distinct values roughly."""
     profiles = (
         F.struct(
             F.lit(field).alias("column_name"),

@@ -18,9 +18,10 @@ SIGMAS = 3
 FENCE_SPREADS = 3
 
 
-def categorized_debits(transactions: DataFrame, year: int) -> DataFrame:
-    """The debits of one year that have a category: the input of every rule here."""
-    return transactions.where((F.col("year") == year) & is_debit() & F.col("category").isNotNull())
+def categorized_debits(transactions: DataFrame, year: int | None = None) -> DataFrame:
+    """The debits that have a category, of one year or of all: the input of every rule here."""
+    debits = transactions.where(is_debit() & F.col("category").isNotNull())
+    return debits if year is None else debits.where(F.col("year") == year)
 
 
 def category_baselines(debits: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def sigma_outliers(debits: DataFrame, count: int = 20) -> DataFrame:
     """The fact rows that lie furthest beyond three deviations, by z-score to one decimal."""
     shown = ["txn_id", "customer_id", "category", "amount"]
     return (
-        beyond_baseline(debits, category_baselines(debits))
+        beyond_baseline(debits, materialize(category_baselines(debits)))
         .select(*shown, F.round("z_score", 1).alias("z_score"))
         .orderBy(F.desc("z_score"), F.desc("amount"), "txn_id", "customer_id", "category")
         .limit(count)
@@ -55,7 +56,7 @@ def quartile_outliers(debits: DataFrame) -> DataFrame:
     quartiles = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
     fence = F.col("q3") + FENCE_SPREADS * (F.col("q3") - F.col("q1"))
     fences = exact_quantiles(debits, ["category"], "amount", quartiles)
-    fences = fences.withColumn("fence", fence.cast(BALANCE))
+    fences = materialize(fences.withColumn("fence", fence.cast(BALANCE)))
     shown = debits.select("txn_id", "txn_date", "customer_id", "category", "amount")
     return lookup(shown, fences, ["category"], where=F.col("amount") > F.col("fence"))
 

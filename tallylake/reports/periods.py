@@ -86,9 +86,8 @@ class PeriodQuestion:
         return self.from_fact(rows.where(self.period.by_date()) if layout == "flat" else rows)
 
 
-def write_layouts(lake: Lake, fact: DataFrame) -> None:
-    """Write fact rows in all three layouts. The join behind them runs once."""
-    lake.curated(FACT).replace(fact)
+def write_other_layouts(lake: Lake) -> None:
+    """Derive the flat and the summary layout from a lake's partitioned fact table."""
     written = lake.curated(FACT).read()
     run_together(
         lake.spark,
@@ -131,7 +130,7 @@ def compare_layouts(lake: Lake, questions: Sequence[PeriodQuestion]) -> DataFram
 def scan_report(lake: Lake, questions: Sequence[PeriodQuestion]) -> DataFrame:
     """Per question and layout: the rows, files and bytes in scope, and the saving against flat.
 
-    Sizes are those of the written files. Only their footers are read.
+    Sizes are those of the written files, of which no column is read.
     """
     inventories = {layout: lake.curated(schema).data_files() for layout, schema in LAYOUTS.items()}
     scopes = (

@@ -11,6 +11,7 @@ from tallylake.operators.dedupe import top_per_group
 from tallylake.operators.joins import lookup
 from tallylake.plans import marts
 from tallylake.schemas import MONTH
+from tallylake.sources.scratch import materialize
 
 
 def spend_cube(transactions: DataFrame, owners: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def spend_cube(transactions: DataFrame, owners: DataFrame) -> DataFrame:
 def top_merchants(transactions: DataFrame, count: int = 5) -> DataFrame:
     """The leading merchants of each month and category, with their share of its debit spending."""
     market = [*MONTH, "category"]
-    merchants = (
+    merchants = materialize(
         transactions.where(is_debit())
         .dropna(subset=["category", "merchant"])
         .groupBy(*market, "merchant")

@@ -34,13 +34,14 @@ class Catalog:
         home = _string(f"{self._lake.base}/catalog")
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {home}")
         for schema in schemas or CURATED:
-            name, folders = self.name(schema), ", ".join(schema.partition_by)
+            name, table = self.name(schema), self._lake.curated(schema)
+            folders = ", ".join(schema.partition_by)
             self._spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({schema.ddl}) USING PARQUET "
                 + (f"PARTITIONED BY ({folders}) " if folders else "")
-                + f"LOCATION {_string(self._lake.curated(schema).path)}"
+                + f"LOCATION {_string(table.path)}"
             )
-            if folders:
+            if folders and table.exists():
                 self._spark.catalog.recoverPartitions(name)
             else:
                 self._spark.catalog.refreshTable(name)

@@ -58,12 +58,15 @@ class Export:
             raise FileExistsError(f"{lake.base} is not empty; restore into a new folder")
         run_together(
             self.spark,
-            *(partial(lake.typed(feed).replace, self.stored(feed)) for feed in typed),
+            *(partial(self._restore_table, lake, feed) for feed in typed),
             *(partial(lake.landing.repack, feed, self.raw(feed)) for feed in raw),
             *(partial(self._restore_ledger, lake, job) for job in jobs),
         )
         return lake
 
+    def _restore_table(self, lake: Lake, feed: Feed) -> None:
+        lake.typed(feed).replace(self.stored(feed), clustered=True)
+
     def _restore_ledger(self, lake: Lake, job: str) -> None:
         entries = [{"ingest_date": batch} for batch in self.finished_batches(job)]
         lake.ledger(job).record(entries, RESTORED_RUN)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -64,6 +65,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path below `parent` whose content is removed at the end of the block."""
+    folder = f"{parent}/tallylake-temporary-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        store, location = resolve(spark, folder)
+        store.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that is either complete or absent, whenever the job stops."""
     draft = f"{path}.{uuid.uuid4().hex}"

@@ -6,7 +6,7 @@
     transformed/<dataset>/             the typed layer: valid, standardized rows
     rejected/<dataset>/                the quarantine: invalid rows and why
     curated/<table>/                   the fact table and its aggregates
-    state/<job>/                       the batches that each job has finished
+    state/                             the batches that each job has finished, and its indexes
 """
 
 from __future__ import annotations
@@ -65,8 +65,8 @@ class Lake:
     def curated(self, schema: TableSchema) -> ParquetTable:
         return self.table("curated", schema)
 
-    def rolling(self, schema: TableSchema) -> RollingTable:
-        return RollingTable(self.spark, f"{self.base}/curated/{schema.name}", schema)
+    def rolling(self, schema: TableSchema, layer: str = "curated") -> RollingTable:
+        return RollingTable(self.spark, f"{self.base}/{layer}/{schema.name}", schema)
 
     def ledger(self, job: str) -> Ledger:
         return Ledger(self.spark, f"{self.base}/state", job)

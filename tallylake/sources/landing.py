@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallylake.functions.text import is_blank
 from tallylake.schemas import Feed
 from tallylake.sources import files
-from tallylake.sources.tables import literal_rows
+from tallylake.sources.tables import no_rows
 
 BATCH_PREFIX = "ingest_date="
 
@@ -33,6 +33,8 @@ CSV_OPTIONS = {
 # its file. Batches that Spark repacked are known to be well formed and may hold line breaks.
 _REPACKED_MARKER = "_REPACKED"
 _REPACKED_OPTIONS = {**CSV_OPTIONS, "multiLine": True, "lineSep": "\n"}
+# Such a file cannot be split between tasks, so none is allowed to grow large.
+_REPACKED_ROWS_PER_FILE = 200_000
 
 
 @dataclass(frozen=True)
@@ -82,11 +84,6 @@ class LandingZone:
     def has_flat_files(self, feed: Feed) -> bool:
         return files.any_data_file(self.spark, self._folder(feed.name)) is not None
 
-    def read_all(self, feed: Feed) -> DataFrame:
-        """Everything that was ever delivered for a feed."""
-        batches = self.batches(feed.name)
-        return self.read(feed, batches) if batches else self.read_flat(feed, None)
-
     def read_stream(self, feed: Feed, reader: DataStreamReader) -> DataFrame:
         """Like `read`, for the files of all present and future batches as they arrive."""
         pattern = f"{files.literal(self._folder(feed.name))}/{BATCH_PREFIX}*"
@@ -104,8 +101,8 @@ class LandingZone:
         Spark chooses the files, so that even a huge delivery is written and read in parallel. A
         transaction keeps the name of its original file in a trailing column.
         """
-        writer = feed.raw.conform(rows).hint("rebalance", "ingest_date").write
-        writer = writer.partitionBy("ingest_date")
+        writer = feed.raw.conform(rows).write.partitionBy("ingest_date")
+        writer = writer.option("maxRecordsPerFile", _REPACKED_ROWS_PER_FILE)
         if feed.file_format == "json":
             writer.json(self._folder(feed.name))
             return
@@ -157,7 +154,7 @@ class LandingZone:
 
     def _no_rows(self, feed: Feed) -> DataFrame:
         ddl = f"{_all_text(feed.fields)}, malformed boolean, source_file string, ingest_date string"
-        return literal_rows(self.spark, [], ddl)
+        return no_rows(self.spark, ddl)
 
     def _folder(self, dataset: str) -> str:
         return f"{self.base}/raw/{dataset}"

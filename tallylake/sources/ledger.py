@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -16,18 +17,20 @@ from tallylake.sources.tables import ParquetTable, literal_rows
 LOAD_JOB = "transactions"
 CURATED_JOB = "curated"
 
+ROW_COUNTS = ("rows_read", "duplicates", "valid", "rejected", "new_rows")
 ENTRIES = TableSchema(
     "ledger",
     {
         **text_columns("ingest_date", "recorded_by"),
         "recorded_at": "timestamp",
-        **dict.fromkeys(("rows_read", "duplicates", "valid", "rejected", "new_rows"), "bigint"),
+        "reopened": "boolean",
+        **dict.fromkeys(ROW_COUNTS, "bigint"),
     },
 )
 
 
 class Ledger:
-    """An append-only table with one row per finished batch, so at most one per delivery day.
+    """An append-only table with one row per finished batch, so about one per delivery day.
 
     Entries are never rewritten, so a stop while recording cannot lose earlier ones. A lake that
     is taken over with work already done may list those batches in ``<job>_processed.json``
@@ -43,18 +46,27 @@ class Ledger:
         return self._table.read()
 
     def finished(self) -> set[str]:
+        """The batches that were recorded and not reopened since."""
         note = files.read_note(self._spark, self._taken_over)
-        taken_over = json.loads(note)["processed_ingest_dates"] if note else []
-        recorded = self.entries().select("ingest_date").collect() if self._table.exists() else []
-        return {*taken_over, *(entry.ingest_date for entry in recorded)}
+        reopened = dict.fromkeys(json.loads(note)["processed_ingest_dates"] if note else (), False)
+        if self._table.exists():
+            history = self.entries().select(F.unix_micros("recorded_at"), "ingest_date", "reopened")
+            reopened |= {entry.ingest_date: entry.reopened for entry in sorted(history.collect())}
+        return {batch for batch, is_open in reopened.items() if not is_open}
 
-    def pending(self, available: Iterable[str], until: str | None = None) -> list[str]:
-        """The available batches that are not finished, oldest first, up to and including a date."""
-        unfinished = set(available) - self.finished()
-        return sorted(batch for batch in unfinished if until is None or batch <= until)
+    def pending(self, available: Iterable[str]) -> list[str]:
+        """The available batches that are not finished, oldest first."""
+        return sorted(set(available) - self.finished())
 
     def record(self, entries: Sequence[Mapping[str, Any]], run_name: str | None = None) -> None:
         """Mark batches as finished. An entry holds ``ingest_date`` and any row counts known."""
+        self._append([{**entry, "reopened": False} for entry in entries], run_name)
+
+    def reopen(self, batches: Iterable[str], run_name: str | None = None) -> None:
+        """Make finished batches pending again, because their rows have changed."""
+        self._append([{"ingest_date": batch, "reopened": True} for batch in batches], run_name)
+
+    def _append(self, entries: Sequence[Mapping[str, Any]], run_name: str | None) -> None:
         if not entries:
             return
         stamp = {
@@ -64,9 +76,19 @@ class Ledger:
         self._table.append(literal_rows(self._spark, entries, ENTRIES.ddl).withColumns(stamp))
 
 
+def rows_per_batch(rows: DataFrame) -> Counter[str]:
+    """How many of some rows came in each batch: at most one entry per delivery day."""
+    return Counter(dict(rows.groupBy("ingest_date").count().collect()))
+
+
 def batches_in(rows: DataFrame) -> list[str]:
-    """The batches that some rows came in, oldest first: at most one per delivery day."""
-    return sorted(row.ingest_date for row in rows.select("ingest_date").distinct().collect())
+    """The batches that some rows came in, oldest first."""
+    return sorted(rows_per_batch(rows))
+
+
+def of_batches(rows: DataFrame, batches: Iterable[str]) -> DataFrame:
+    """The rows of some batches. Parquet's statistics rule out the files of all others."""
+    return rows.where(F.col("ingest_date").isin(sorted(batches)))
 
 
 def newest_batch(rows: DataFrame) -> DataFrame:

@@ -17,9 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.sources import files
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The session's working space. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallylake-"))
+    return context.getCheckpointDir()
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared working space that nothing else uses."""
-    return f"{_shared_root(spark).rstrip('/')}/tallylake-{label}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/tallylake-{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,25 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the working table is removed at the end of the block."""
-    folder = new_folder(rows.sparkSession, "stage")
-    try:
+    spark = rows.sparkSession
+    with files.temporary_folder(spark, shared_root(spark)) as folder:
         yield _write_and_read(rows, folder)
-    finally:
-        store, location = files.resolve(rows.sparkSession, folder)
-        store.delete(location, True)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallylake-"))
-    return context.getCheckpointDir()

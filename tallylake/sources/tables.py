@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.schemas import TableSchema
@@ -16,6 +18,9 @@ from tallylake.sources import files
 
 Partition = tuple[Any, ...]
 
+# The characters that Spark percent-encodes in the name of a partition's folder.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A few bookkeeping records as a DataFrame, without starting Python workers."""
@@ -23,49 +28,86 @@ def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, Any]], ddl:
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return literal_rows(spark, [], ddl).limit(0)
+
+
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Snappy Parquet files. A table that was never written reads as empty."""
+    """A folder of Snappy Parquet files. A table that was never written reads as empty.
+
+    Rows for a partitioned table are rebalanced, which gathers a small partition into one file and
+    spreads a large one over many tasks. A caller whose tasks already hold few partitions each,
+    such as after a plain scan of another monthly table, passes `clustered` to save that shuffle.
+    """
 
     spark: SparkSession
     path: str
     schema: TableSchema
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+        """Whether a write has ever been completed, as opposed to only begun."""
+        if self.schema.partition_by:
+            return bool(self.partitions())
+        return files.any_data_file(self.spark, self.path) is not None
 
     def read(self) -> DataFrame:
         """The table as it is now; read it again after a write."""
-        return self._read_folders([self.path])
+        return self.read_partitions([()])
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        """Some partitions, without even listing the files of the others."""
-        return self._read_folders([self._folder(partition) for partition in partitions])
+        """Some partitions, without even listing the others. ``(2026,)`` means all its months."""
+        folders = map(self._folder, partitions)
+        present = [files.literal(folder) for folder in folders if files.exists(self.spark, folder)]
+        if not present:
+            return no_rows(self.spark, self.schema.ddl)
+        reader = self.spark.read.schema(self.schema.ddl).option("basePath", self.path)
+        return reader.parquet(*present).selectExpr(*self.schema.columns)
+
+    def partitions(self) -> list[Partition]:
+        """The partitions that have a folder, sorted."""
+        found: list[Partition] = [()]
+        for column in self.schema.partition_by:
+            parse = unquote if self.schema.types[column] == "string" else int
+            found = [
+                (*parent, parse(name.removeprefix(f"{column}=")))
+                for parent in found
+                for name in files.subfolders(self.spark, self._folder(parent))
+                if name.startswith(f"{column}=")
+            ]
+        return sorted(found)
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that some rows fall into, sorted."""
+        return sorted(self.partition_sizes(rows))
+
+    def partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
+        """How many of some rows fall into each partition: one entry for each folder."""
+        counts = rows.groupBy(*self.schema.partition_by).count().collect()
+        return {tuple(partition): count for *partition, count in counts}
 
     def data_files(self) -> DataFrame:
-        """Each file that holds rows: its partition, ``file_path``, ``file_size`` and ``row_count``."""
+        """Each file with rows: its partition, ``file_path``, ``file_size`` and ``row_count``."""
         metadata = ["_metadata.file_path", "_metadata.file_size"]
         file = metadata if self.exists() else ["'' AS file_path", "0L AS file_size"]
         rows = self.read().selectExpr(*self.schema.partition_by, *file)
         return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that some rows fall into, sorted: one entry for each folder."""
-        return sorted(map(tuple, rows.select(*self.schema.partition_by).distinct().collect()))
-
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the whole table. The rows must not be read from it."""
-        self._save(self._arrange(rows).write.option("partitionOverwriteMode", "static"), "overwrite")
+        self._write(rows, clustered, "overwrite", {"partitionOverwriteMode": "static"})
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add rows in new files, touching no existing file."""
         # A killed application leaves finished task output under _temporary/<attempt>, and the
         # next write with the same attempt number would publish it along with its own.
         attempt = 1 + secrets.randbelow(2**31 - 1)
-        writer = self._arrange(rows).write.option("mapreduce.job.application.attempt.id", attempt)
-        self._save(writer, "append")
+        self._write(rows, clustered, "append", {"mapreduce.job.application.attempt.id": attempt})
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Sequence[Partition], clustered: bool = False
+    ) -> None:
         """Make the given partitions hold exactly these rows, and leave all others untouched.
 
         The rows must fall into those partitions and may be read from them: the old files go only
@@ -73,37 +115,26 @@ class ParquetTable:
         """
         if not partitions:
             return
-        folders = map(self._folder, partitions) if self.exists() else ()
+        folders = map(self._folder, partitions) if files.exists(self.spark, self.path) else ()
         old_files = {folder: files.any_data_file(self.spark, folder) for folder in folders}
-        writer = self._arrange(rows).write.option("partitionOverwriteMode", "dynamic")
-        self._save(writer, "overwrite")
+        self._write(rows, clustered, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        # Spark passes over a partition without new rows, which shows in its old files remaining.
         for folder, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
-                self._no_rows().drop(*self.schema.partition_by).write.parquet(folder, "overwrite")
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers a small partition into one file and splits a large one over many
-        # tasks, where repartitioning would send a whole month through one task.
-        return self.schema.conform(rows).hint("rebalance", *self.schema.partition_by)
+                nothing = no_rows(self.spark, self.schema.ddl).drop(*self.schema.partition_by)
+                nothing.write.parquet(folder, "overwrite")
 
-    def _save(self, writer: DataFrameWriter, mode: str) -> None:
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-            self.path, mode, list(self.schema.partition_by) or None, "snappy"
-        )
+    def _write(self, rows: DataFrame, clustered: bool, mode: str, options: dict[str, Any]) -> None:
+        rows, folders = self.schema.conform(rows), list(self.schema.partition_by)
+        if folders and not clustered:
+            rows = rows.hint("rebalance", *folders)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.options(**options).parquet(self.path, mode, folders or None, "snappy")
 
     def _folder(self, partition: Partition) -> str:
-        levels = zip(self.schema.partition_by, partition, strict=True)
-        return "/".join([self.path, *(f"{column}={value}" for column, value in levels)])
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        present = [files.literal(folder) for folder in folders if files.exists(self.spark, folder)]
-        if not present:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema.ddl).option("basePath", self.path)
-        return reader.parquet(*present).selectExpr(*self.schema.columns)
-
-    def _no_rows(self) -> DataFrame:
-        return literal_rows(self.spark, [], self.schema.ddl).limit(0)
+        values = (_ESCAPED_IN_FOLDERS.sub(_percent_encoded, str(value)) for value in partition)
+        levels = (f"{column}={value}" for column, value in zip(self.schema.partition_by, values))
+        return "/".join([self.path, *levels])
 
 
 @dataclass(frozen=True)
@@ -147,3 +178,7 @@ class RollingTable:
             key=lambda note: note["version"],
             default={"version": 0, "progress": None},
         )
+
+
+def _percent_encoded(character: re.Match[str]) -> str:
+    return f"%{ord(character[0]):02X}"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
@@ -20,32 +19,28 @@ def write_text_files(lines: DataFrame, base: str) -> None:
 
     The executors write the text, each file as one stream through a sort that spills to disk, and
     Spark's commit protocol makes retries safe. Spark cannot name its output files, so they are
-    renamed afterwards; only their names leave the cluster for that.
+    renamed afterwards; only their names leave the executors for that, a few at a time.
     """
-    spark = lines.sparkSession
-    holding = f"{base}/_incoming-{uuid.uuid4().hex}"
-    keyed = lines.withColumn("file_key", F.sha2("file_path", 256))
-
-    def put_in_place(file: Row) -> None:
-        written = files.any_data_file(spark, f"{holding}/file_key={file.file_key}")
-        files.move(spark, written, f"{base}/{_inside(file.file_path)}")
-
-    try:
+    spark, file_key = lines.sparkSession, F.md5("file_path").alias("file_key")
+    with files.temporary_folder(spark, base) as holding:
         (
-            keyed.repartition("file_key")
+            lines.select(file_key, "line_no", "line_text")
+            .repartition("file_key")
             .sortWithinPartitions("file_key", "line_no")
-            .select("file_key", "line_text")
+            .drop("line_no")
             .write.option("maxRecordsPerFile", 0)
             .partitionBy("file_key")
             .text(holding, compression="none")
         )
-        names = keyed.select("file_key", "file_path").distinct().toLocalIterator()
+
+        def put_in_place(file: Row) -> None:
+            written = files.any_data_file(spark, f"{holding}/file_key={file.file_key}")
+            files.move(spark, written, f"{base}/{_inside(file.file_path)}")
+
+        names = lines.select("file_path").distinct().select(file_key, "file_path").toLocalIterator()
         with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
             while some := list(islice(names, _RENAMES_IN_FLIGHT)):
                 list(pool.map(put_in_place, some))
-    finally:
-        store, location = files.resolve(spark, holding)
-        store.delete(location, True)
 
 
 def _inside(relative_path: str) -> str:

@@ -1,12 +1,12 @@
-"""Findings that are appended to a table as soon as the rows behind them arrive, each once."""
+"""Alerts on unusually large debits, appended to a table as soon as they arrive, each once."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallylake.functions.money import is_debit, is_plain_credit
+from tallylake.functions.money import is_debit
 from tallylake.quality.validation import RULES
 from tallylake.reports.outliers import beyond_baseline, category_baselines
 from tallylake.schemas import AMOUNT, TRANSACTIONS, TableSchema, text_columns
@@ -18,21 +18,10 @@ ALERT_BASELINES = TableSchema(
 OUTLIER_ALERTS = TableSchema(
     "outlier_alerts", {**text_columns("txn_id", "category"), "amount": AMOUNT, "z_score": "double"}
 )
-REFUND_MATCHES = TableSchema(
-    "refund_matches",
-    {
-        "credit_txn_id": "string",
-        "credit_date": "date",
-        "debit_txn_id": "string",
-        "debit_date": "date",
-        **text_columns("account_id", "merchant"),
-        "amount": AMOUNT,
-    },
-)
 
 
 def publish_baselines(lake: Lake, debits: DataFrame) -> None:
-    """Fix the category baselines that `outlier_alerts` uses from its next start."""
+    """Fix the category baselines for `outlier_alerts`. Call it while that job is stopped."""
     lake.curated(ALERT_BASELINES).replace(category_baselines(debits))
 
 
@@ -41,50 +30,15 @@ def outlier_alerts(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
 
     Date and account are not checked, so a debit that the load would reject still alerts. A row may
     be sent again at any time, so alerts are remembered for good; the state grows with the alerts,
-    not with the traffic.
+    not with the traffic. Spark's file sink logs what it commits, so a replay is never seen twice.
     """
     typed = RULES[TRANSACTIONS.name].convert(arrivals)
     debits = typed.where(F.col("txn_id").isNotNull() & is_debit())
     alert = ["txn_id", "category", "amount"]
     unusual = beyond_baseline(debits.select(*alert), lake.curated(ALERT_BASELINES).read())
-    return _append_to(lake, OUTLIER_ALERTS, unusual.dropDuplicates(alert))
-
-
-def refund_matches(
-    arrivals: DataFrame, lake: Lake, refund_days: int = 30, max_lag_days: int = 35
-) -> DataStreamWriter:
-    """Pair credits with the debits of the same account, merchant and amount in the days before.
-
-    Batches must arrive in order of ``ingest_date``. Rows dated after their batch, or more than
-    `max_lag_days` before it, are ignored. That makes the watermark safe: it never drops a row that
-    counts, and lets the join forget rows that nothing can match any more.
-    """
-    lag = F.datediff(F.col("ingest_date").cast("date"), "txn_date")
-    on_time = arrivals.where(lag.between(0, max_lag_days) & F.col("merchant").isNotNull())
-    # Event time is midnight UTC, so that a day has 24 hours in any session time zone.
-    day = F.unix_date("txn_date").cast("bigint")
-    shared = ["account_id", "merchant", "amount"]
-
-    def side(name: str, rows: DataFrame, stretch: Column) -> DataFrame:
-        return rows.select(
-            *shared,
-            stretch.alias("stretch"),
-            F.col("txn_id").alias(f"{name}_txn_id"),
-            F.col("txn_date").alias(f"{name}_date"),
-            F.timestamp_seconds(day * 86_400).alias(f"{name}_time"),
-        ).withWatermark(f"{name}_time", f"{max_lag_days + 1} days")
-
-    # Time is cut into stretches of one refund period and made part of the key, which spreads a
-    # payment that repeats endlessly. A credit looks into its own stretch and the one before.
-    own, earliest = (F.floor((day - back) / (refund_days + 1)) for back in (0, refund_days))
-    debits = side("debit", on_time.where(is_debit()), own)
-    credits = side("credit", on_time.where(is_plain_credit()), F.explode(F.sequence(earliest, own)))
-    in_time = f"credit_time BETWEEN debit_time AND debit_time + INTERVAL {refund_days * 24} HOURS"
-    return _append_to(lake, REFUND_MATCHES, credits.join(debits, [*shared, "stretch"]).where(in_time))
-
-
-def _append_to(lake: Lake, schema: TableSchema, rows: DataFrame) -> DataStreamWriter:
-    """Spark's file sink lists its committed files in a log, so readers never see a replay twice."""
-    return schema.conform(rows).writeStream.format("parquet").options(
-        path=lake.curated(schema).path, checkpointLocation=lake.stream_checkpoint(schema.name)
+    return (
+        OUTLIER_ALERTS.conform(unusual.dropDuplicates(alert))
+        .writeStream.format("parquet")
+        .option("path", lake.curated(OUTLIER_ALERTS).path)
+        .option("checkpointLocation", lake.stream_checkpoint(OUTLIER_ALERTS.name))
     )

@@ -4,25 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallylake.concurrency import run_together
-from tallylake.functions.months import in_months
 from tallylake.operators.dedupe import keep_first, sort_key
+from tallylake.plans.merge import stored_rivals, swap_rows
 from tallylake.quality import validation
 from tallylake.schemas import MONTH, TRANSACTION_KEY, TRANSACTIONS, TableSchema, text_columns
 from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import staged
 from tallylake.sources.tables import ParquetTable
 
-# A stored row keeps its delivered text, to be ranked against copies that arrive later.
-_DELIVERED = {f"delivered_{field}": field for field in validation.precedence(TRANSACTIONS)}
-_PRECEDENCE = ["ingest_date", *_DELIVERED]
+# A stored row has to be ranked against copies that arrive later, so it keeps its file and any
+# delivered text that differs from the typed value. Nearly all of these columns are null.
+_DELIVERED = {field: f"delivered_{field}" for field in TRANSACTIONS.fields[1:]}
 
 STREAMED = TableSchema(
-    "streamed_transactions", {**TRANSACTIONS.typed.types, **text_columns(*_DELIVERED)}, MONTH
+    "streamed_transactions",
+    {**TRANSACTIONS.typed.types, **text_columns("source_file", *_DELIVERED.values())},
+    MONTH,
 )
 STREAMED_REJECTS = TableSchema(
     STREAMED.name, {**TRANSACTIONS.rejected.types, "micro_batch": "bigint"}, ("micro_batch",)
@@ -38,39 +40,45 @@ def load_transactions(
     delivered text, whichever arrived first. `accounts` is asked for the known accounts at every
     micro-batch, so a running job sees new snapshots.
     """
-    table, quarantine = lake.table("transformed", STREAMED), lake.table("rejected", STREAMED_REJECTS)
+    table = lake.table("transformed", STREAMED)
+    quarantine = lake.table("rejected", STREAMED_REJECTS)
 
     def load(raw: DataFrame, micro_batch: int) -> None:
         with staged(validation.check(TRANSACTIONS, raw, accounts())) as checked:
             rejects = validation.rejected(TRANSACTIONS, checked)
             rejects = rejects.withColumn("micro_batch", F.lit(micro_batch))
-            with_text = checked.withColumns({kept: F.col(f) for kept, f in _DELIVERED.items()})
             run_together(
                 lake.spark,
                 lambda: quarantine.replace_partitions(rejects, [(micro_batch,)]),
-                lambda: _merge(table, validation.accepted(TRANSACTIONS, with_text)),
+                lambda: _merge(table, _accepted_with_text(checked)),
             )
 
     writer = arrivals.writeStream.foreachBatch(load)
     return writer.option("checkpointLocation", lake.stream_checkpoint(STREAMED.name))
 
 
+def _accepted_with_text(checked: DataFrame) -> DataFrame:
+    texts = {kept: F.col(field) for field, kept in _DELIVERED.items()}
+    differences = {kept: F.nullif(kept, value.cast("string")) for kept, value in texts.items()}
+    clean = validation.accepted(TRANSACTIONS, checked.withColumns(texts))
+    return STREAMED.conform(clean.withColumns(differences))
+
+
+def _precedence() -> list[Column]:
+    texts = (F.coalesce(kept, F.col(field).cast("string")) for field, kept in _DELIVERED.items())
+    return [F.col("ingest_date"), F.col("source_file"), *texts]
+
+
 def _merge(table: ParquetTable, clean: DataFrame) -> None:
-    """Append unseen keys, and rewrite only the months in which a stored row is outranked."""
-    months, key = table.partitions_of(clean), list(TRANSACTION_KEY)
-    if not months:
+    """Add unseen keys, and replace the stored rows that a newcomer outranks."""
+    sizes, key = table.partition_sizes(clean), list(TRANSACTION_KEY)
+    candidates = keep_first(clean, key, _precedence())
+    if sizes.keys().isdisjoint(table.partitions()):
+        table.append(candidates)
         return
-    candidates = keep_first(clean, key, [*_PRECEDENCE, *TRANSACTIONS.fields[1:]])
-    rank = sort_key(_PRECEDENCE)
-    stored = table.read_partitions(months).select(*key, rank.alias("stored_rank"))
-    winners = (
-        candidates.join(stored, key, "left")
-        .where(F.col("stored_rank").isNull() | (rank < F.col("stored_rank")))
-        .select(*STREAMED.columns, F.col("stored_rank").isNotNull().alias("outranks"))
-    )
-    with staged(winners) as winners:
-        contested = table.partitions_of(winners.where("outranks"))
-        rows = winners.drop("outranks")
-        table.append(rows.where(~in_months(contested)))
-        staying = table.read_partitions(contested).join(winners.where("outranks"), key, "left_anti")
-        table.replace_partitions(staying.unionByName(rows.where(in_months(contested))), contested)
+    rank = sort_key(_precedence())
+    rivals = stored_rivals(table, clean, sizes).select(*key, rank.alias("stored_rank"))
+    unseen = F.col("stored_rank").isNull()
+    ahead = candidates.join(rivals, key, "left").where(unseen | (rank < F.col("stored_rank")))
+    with staged(ahead) as winners:
+        swap_rows(table, winners.where(~unseen), winners)

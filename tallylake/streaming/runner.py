@@ -10,10 +10,19 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from tallylake.sources import files
 from tallylake.sources.ledger import batches_in
-from tallylake.sources.scratch import new_folder
+from tallylake.sources.scratch import shared_root
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# RocksDB lets state outgrow the executors' memory. Counting its rows for the progress report would
+# cost a read per write, and no job here has output that waits for a micro-batch without data.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def file_reader(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
     """A reader of arriving files, taking up to `max_bytes` of them per micro-batch.
@@ -28,14 +37,10 @@ def file_reader(spark: SparkSession, max_bytes: int | None = None) -> DataStream
 def start(spark: SparkSession, job: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     """Start a job that runs at an interval, or else ends once it has taken all that has arrived.
 
-    Unless the session says otherwise, state is kept in RocksDB, where it can outgrow the
-    executors' memory, and in one partition per core.
+    Unless the session says otherwise, the job gets `STATE_SETTINGS` and one partition per core.
     """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A query copies the session's settings when it starts, so they can be put back at once.
@@ -49,19 +54,20 @@ def start(spark: SparkSession, job: DataStreamWriter, every: str | None = None)
 
 
 def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], waves: int = 2) -> None:
-    """Backfill a streaming job from a table, in order of ``ingest_date``.
+    """Run a new streaming job over a table's rows as if they arrived in order of ``ingest_date``.
 
     The batches arrive in a number of waves. The job is started for each wave, resumes from its
-    checkpoint and stops again, as it would under a scheduler. More waves mean less work at risk
-    and less state for a job with a watermark.
+    checkpoint and stops again, as it would under a scheduler. The rows are copied on the way, so
+    pass only the columns that the job reads.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
-    batches = batches_in(rows)
-    firsts = {batches[len(batches) * wave // waves] for wave in range(waves)} if batches else ()
-    wave = sum(((F.col("ingest_date") >= first).cast("int") for first in firsts), F.lit(0))
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waiting")
-    for number in range(1, len(firsts) + 1):
-        files.move(spark, f"{folder}/waiting/wave={number}", f"{folder}/arrived/{number}")
-        reader = file_reader(spark).schema(rows.schema).option("recursiveFileLookup", True)
-        start(spark, job(reader.parquet(f"{folder}/arrived"))).awaitTermination()
+    spark, batches = rows.sparkSession, batches_in(rows)
+    if not batches:
+        return
+    firsts = {batches[len(batches) * wave // waves] for wave in range(waves)}
+    wave = sum((F.col("ingest_date") >= first).cast("int") for first in firsts)
+    with files.temporary_folder(spark, shared_root(spark)) as folder:
+        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waiting")
+        for number in range(1, len(firsts) + 1):
+            files.move(spark, f"{folder}/waiting/wave={number}", f"{folder}/arrived/{number}")
+            reader = file_reader(spark).schema(rows.schema).option("recursiveFileLookup", True)
+            start(spark, job(reader.parquet(f"{folder}/arrived"))).awaitTermination()

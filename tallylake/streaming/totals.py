@@ -88,7 +88,8 @@ def _accumulate(
         if micro_batch != (0 if covered is None else covered + 1):
             raise RuntimeError(f"{table.path} and its stream's checkpoint do not belong together")
         sums = (F.sum(name).alias(name) for name in schema.columns if name not in keys)
-        table.publish(table.read().unionByName(summarize(rows)).groupBy(*keys).agg(*sums), micro_batch)
+        old_and_new = table.read().unionByName(summarize(rows))
+        table.publish(old_and_new.groupBy(*keys).agg(*sums), micro_batch)
 
     writer = arrivals.writeStream.foreachBatch(add)
     return writer.option("checkpointLocation", lake.stream_checkpoint(schema.name))
