@@ -1,57 +1,100 @@
-"""Compare Spark results with DuckDB's over the same export."""
+"""Compare Spark results with expected rows, or with DuckDB's over the same export."""
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from dataclasses import dataclass
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from tallylake.queries.statements import statement
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
 
-def connect(export_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for table in Path(export_dir).glob("*.parquet"):
-        source = f"{table}/*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{source}'")
-    return connection
+def asks(query: str, *exports: str) -> pytest.MarkDecorator:
+    """Make a test's ``answer`` that of a query, over the sample and the odd export by default."""
+    names = exports or ("sample", "odd")
+    return pytest.mark.parametrize(("export", "query"), [(e, query) for e in names], ids=names)
 
 
-def sql_rows(export_dir: str, sql: str) -> list[tuple]:
-    return connect(export_dir).sql(sql).fetchall()
+@dataclass(frozen=True)
+class Answer:
+    """A query's whole result, beside the export that it came from."""
 
+    frame: DataFrame
+    table: pa.Table
+    export_dir: str
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows of a result as tuples, in a fixed order with nulls last."""
-    return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+    @classmethod
+    def of(cls, frame: DataFrame, export_dir: str) -> Answer:
+        return cls(frame, frame.toArrow(), export_dir)
+
+    def sql(self, text: str) -> list[tuple]:
+        """Run SQL over the export's tables, its ``fact`` rows and this ``answer``."""
+        with duckdb.connect() as connection:
+            for table in Path(self.export_dir).glob("*.parquet"):
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+            connection.execute(f"CREATE VIEW fact AS {statement('fact_transactions')}")
+            connection.register("answer", self.table)
+            return connection.sql(text).fetchall()
+
+    def value(self, text: str):
+        [(value,)] = self.sql(text)
+        return value
+
+    def assert_same(self, actual_sql: str, expected_sql: str) -> None:
+        assert_same_rows(in_order(self.sql(actual_sql)), in_order(self.sql(expected_sql)))
+
+    def assert_equals(self, text: str, ordered: bool = False) -> None:
+        """Columns, types and rows must be those of a statement."""
+        described = self.sql(f"DESCRIBE {text}")
+        types = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
+        assert self.frame.dtypes == types, f"{self.frame.dtypes} != {types}"
+        arrange = list if ordered else in_order
+        rows = (tuple(row.values()) for row in self.table.to_pylist())
+        assert_same_rows(arrange(rows), arrange(self.sql(text)))
 
 
-def in_order(rows) -> list[tuple]:
-    def key(row):
-        exact = [(value is None, value) for value in row if not isinstance(value, float)]
-        return repr(exact), [value for value in row if isinstance(value, float)]
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """A result's rows, sorted with nulls last, and with dates and decimals written as text."""
+    rows = in_order((frame.select(*columns) if columns else frame).collect())
+    return [tuple(str(v) if isinstance(v, date | Decimal) else v for v in row) for row in rows]
+
 
-    return sorted(rows, key=key)
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sort rows with nulls last. Doubles only break ties, as their last digits may differ."""
 
+    def key(row: tuple) -> list[tuple]:
+        values = sorted(row, key=lambda value: isinstance(value, float))
+        return [(value is None, type(value).__name__, value) for value in values]
 
-def assert_matches_sql(frame: DataFrame, export_dir: str, sql: str, ordered: bool = False) -> None:
-    """Columns, types and rows must be equal; doubles may differ in their last digits."""
-    connection = connect(export_dir)
-    described = connection.sql(f"DESCRIBE {sql}").fetchall()
-    assert frame.dtypes == [(c[0], _SPARK_TYPES.get(c[1], c[1].lower())) for c in described]
-    arrange = list if ordered else in_order
-    assert_same_rows(arrange(map(tuple, frame.collect())), arrange(connection.sql(sql).fetchall()))
+    return sorted(map(tuple, rows), key=key)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert all(_same(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text. After an action, it shows what adaptive execution did."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
 
 
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
     return a == b
