@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.sizing import fits_broadcast
+
 # The most keys that a sieve is built from. At eight bytes each, they make 4 MB.
 SIEVE_CAPACITY = 500_000
 
@@ -55,15 +57,3 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows:
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all that a lookup table is computed from is within the broadcast threshold.
-
-    Spark estimates a join as the product of its sides, so by itself it would shuffle all the rows
-    before it noticed that a table made of two small dimensions is small too.
-    """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-    return sum(sizes) <= threshold

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallylake.concurrency import run_together
 from tallylake.functions.months import Month, in_months
-from tallylake.operators.joins import fits_broadcast
 from tallylake.plans import marts
 from tallylake.schemas import (
     ACCOUNT_SUMMARY,
@@ -24,6 +23,7 @@ from tallylake.schemas import (
     TRANSACTIONS,
     TableSchema,
 )
+from tallylake.sizing import fits_broadcast
 from tallylake.sources.lake import Lake, TypedLayer
 from tallylake.sources.ledger import CURATED_JOB, LOAD_JOB, batches_in, of_batches
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import total
-from tallylake.operators.joins import fits_broadcast, lookup
+from tallylake.operators.joins import lookup
 from tallylake.schemas import CUSTOMER_MONTHS, CUSTOMERS, FACT, MONTH
+from tallylake.sizing import fits_broadcast
 from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import materialize, staged
 

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.schemas import TableSchema
+from tallylake.sizing import input_bytes
 from tallylake.sources import files
 
 Partition = tuple[Any, ...]
 
+# Less input than this is read by so few tasks that a shuffle speeds the write up.
+_ALWAYS_REBALANCED_BYTES = 16 * 1024 * 1024
+
 # The characters that Spark percent-encodes in the name of a partition's folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
@@ -126,7 +130,7 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, clustered: bool, mode: str, options: dict[str, Any]) -> None:
         rows, folders = self.schema.conform(rows), list(self.schema.partition_by)
-        if folders and not clustered:
+        if folders and (not clustered or input_bytes(rows) < _ALWAYS_REBALANCED_BYTES):
             rows = rows.hint("rebalance", *folders)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.options(**options).parquet(self.path, mode, folders or None, "snappy")
