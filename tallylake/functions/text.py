@@ -18,7 +18,7 @@ def lower_case(text: Column) -> Column:
 
 def title_case(text: Column) -> Column:
     """Lower case with a capital at the start of each space-separated word."""
-    return F.initcap(F.trim(text))
+    return F.initcap(lower_case(text))
 
 
 def is_blank(text: Column) -> Column:

@@ -30,13 +30,14 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
     customer seldom spends in that category in that part of the month.
     """
     part = F.least(F.floor((F.dayofmonth("txn_date") - 1) / 5), F.lit(MONTH_PARTS - 1))
-    debits = fact.where(is_debit()).withColumns({"size": F.log1p("amount"), "part": part})
+    shown = ["txn_id", "txn_date", "customer_id", "category", "merchant", "amount"]
+    debits = materialize(fact.where(is_debit()).select(*shown))
+    debits = debits.withColumns({"size": F.log1p("amount"), "part": part})
     learned = lookup(debits, _category_habits(debits), ["customer_id", "category"])
     learned = lookup(learned, _merchant_surprises(debits), ["customer_id", "merchant"])
     kinds = ("amount", "merchant", "timing")
     surprises = [F.col(f"{kind}_surprise") for kind in kinds]
     causes = (F.when(s == F.greatest(*surprises), kind) for kind, s in zip(kinds, surprises))
-    shown = ["txn_id", "txn_date", "customer_id", "category", "merchant", "amount"]
     return (
         learned.withColumn("amount_surprise", _amount_surprise())
         .withColumn("timing_surprise", _timing_surprise())

@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_debit
-from tallylake.operators.dedupe import top_per_group
+from tallylake.operators.dedupe import quick_to_sort, top_per_group
 from tallylake.operators.joins import lookup
 from tallylake.operators.running import number_rows
+from tallylake.sizing import fits_broadcast, shuffle_partitions
 from tallylake.sources.scratch import materialize
 
 FAVOURITES = 3
 # Every circle is given this many imaginary members with everyone's habits, to steady small ones.
 PRIOR_MEMBERS = 10
 
+# Circles go by number: the hash of their merchant or city, or this one.
+_EVERYONE = 0
+
 
 def recommend_merchants(fact: DataFrame, count: int = 5) -> DataFrame:
     """Each paying customer's best-scoring merchants among those that they have not paid yet.
@@ -28,50 +32,67 @@ def recommend_merchants(fact: DataFrame, count: int = 5) -> DataFrame:
     The result is exact. A customer who has paid n merchants can strike at most n from a circle's
     ranking, so their best lie within the first n + `count` of one of their circles.
     """
+    city = F.when(F.col("city").isNotNull(), F.xxhash64(F.lit("city"), "city"))
     paid = materialize(
         fact.where(is_debit() & F.col("merchant").isNotNull())
         .groupBy("customer_id", "merchant")
-        .agg(F.count("*").alias("payments"), F.max("city").alias("city"))
+        .agg(F.count("*").alias("payments"), F.max(city).alias("city_circle"))
     )
-    members = materialize(_memberships(paid))
-    rankings = _rank_merchants(paid, members)
+    customers = materialize(_customer_circles(paid))
+    rankings = materialize(_rank_merchants(paid, customers))
 
-    places = F.explode(F.sequence(F.lit(1), F.col("merchants_paid") + count)).alias("place")
-    offers = lookup(members.select("customer_id", "circle", places), rankings, ["circle", "place"])
+    offers = _offers(customers, rankings, count)
+    known = paid.select("customer_id", "merchant", F.lit(None).alias("share"))
     new = (
-        offers.groupBy("customer_id", "merchant")
-        .agg(F.max("share").alias("score"))
-        .join(paid, ["customer_id", "merchant"], "left_anti")
+        offers.unionByName(known)
+        .groupBy("customer_id", "merchant")
+        .agg(F.max("share").alias("score"), F.bool_or(F.isnull("share")).alias("is_paid"))
+        .where("NOT is_paid")
     )
-    best = top_per_group(new, ["customer_id"], [F.desc("score"), "merchant"], count)
+    best = top_per_group(new, quick_to_sort(["customer_id"]), [F.desc("score"), "merchant"], count)
     return best.select("customer_id", "position", "merchant")
 
 
-def _memberships(paid: DataFrame) -> DataFrame:
-    """One row per customer and ``circle``, with the number of merchants that the customer paid."""
-    favourites = top_per_group(paid, ["customer_id"], [F.desc("payments"), "merchant"], FAVOURITES)
-    regular_at = favourites.groupBy("customer_id").agg(
-        F.collect_list(F.concat(F.lit("regulars:"), "merchant")).alias("regular_at")
+def _offers(customers: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """The head of each circle's ranking for each member, long enough to hold `count` new ones."""
+    # Spark's size estimates ignore that exploding multiplies rows. Left alone, it would give the
+    # work to a few tasks and might even broadcast the outcome.
+    if not fits_broadcast(rankings):
+        rankings = rankings.hint("merge")
+    wanted = (
+        customers.repartition(shuffle_partitions(customers.sparkSession), "customer_id")
+        .withColumn("circle", F.explode("circles"))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("merchants_paid") + count)))
+    )
+    return lookup(wanted, rankings, ["circle", "place"]).select("customer_id", "merchant", "share")
+
+
+def _customer_circles(paid: DataFrame) -> DataFrame:
+    """Each customer's few ``circles``, and the number of merchants that they have paid."""
+    by_habit = [F.desc("payments"), "merchant"]
+    regulars = (
+        top_per_group(paid, ["customer_id"], by_habit, FAVOURITES)
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.xxhash64("merchant")).alias("regular_at"))
     )
     customers = paid.groupBy("customer_id").agg(
-        F.count("*").alias("merchants_paid"), F.max("city").alias("city")
+        F.count("*").alias("merchants_paid"), F.max("city_circle").alias("city_circle")
     )
-    circles = F.expr("array_compact(regular_at || array('city:' || city, 'everyone'))")
-    return customers.join(regular_at, "customer_id").select(
-        "customer_id", "merchants_paid", F.explode(circles).alias("circle")
+    circles = F.array_compact(F.concat("regular_at", F.array("city_circle", F.lit(_EVERYONE))))
+    return customers.join(regulars, "customer_id").select(
+        "customer_id", "merchants_paid", circles.alias("circles")
     )
 
 
-def _rank_merchants(paid: DataFrame, members: DataFrame) -> DataFrame:
+def _rank_merchants(paid: DataFrame, customers: DataFrame) -> DataFrame:
     """Every merchant that a circle pays, with its smoothed ``share`` and its ``place`` from 1."""
-    sizes = members.groupBy("circle").agg(F.count("*").alias("size"))
-    customers = sizes.where("circle = 'everyone'").select("size").scalar()
+    circle, population = F.explode("circles").alias("circle"), customers.agg(F.count("*")).scalar()
+    sizes = customers.select(circle).groupBy("circle").agg(F.count("*").alias("size"))
     reach = paid.groupBy("merchant").count()
-    reach = reach.select("merchant", (F.col("count") / customers).alias("reach"))
-    circles = members.groupBy("customer_id").agg(F.collect_list("circle").alias("circles"))
+    reach = reach.select("merchant", (F.col("count") / population).alias("reach"))
     payers = (
-        lookup(paid, circles, ["customer_id"])
-        .select(F.explode("circles").alias("circle"), "merchant")
+        lookup(paid, customers, ["customer_id"])
+        .select(circle, "merchant")
         .groupBy("circle", "merchant")
         .count()
     )
@@ -79,4 +100,5 @@ def _rank_merchants(paid: DataFrame, members: DataFrame) -> DataFrame:
     shares = lookup(lookup(payers, sizes, ["circle"]), reach, ["merchant"]).select(
         "circle", "merchant", share.alias("share")
     )
-    return number_rows(shares, ["circle"], [F.desc("share"), "merchant"], "place")
+    ranked = number_rows(shares, ["circle"], [F.desc("share"), "merchant"], "place")
+    return ranked.drop("place_total")

@@ -17,11 +17,17 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
     If `order_by` covers every column in which copies can differ, the survivor never depends on
     task timing. Every task drops its own surplus copies first, so a flood of them is harmless.
     """
-    # Ids tend to share their first characters, which is all that Spark's sort looks at before it
-    # falls back to comparing whole rows. Leading with a hash avoids that fallback.
-    group_by = [F.xxhash64(*keys), *keys]
     ascending = [F.asc_nulls_last(column) for column in order_by]
-    return top_per_group(rows, group_by, ascending, 1).drop("position")
+    return top_per_group(rows, quick_to_sort(keys), ascending, 1).drop("position")
+
+
+def quick_to_sort(keys: Sequence[str]) -> list[Column | str]:
+    """The same groups as `keys` give, for a window to partition by.
+
+    Ids tend to share their first characters, which is all that Spark's sort looks at before it
+    falls back to comparing whole rows. Leading with a hash avoids that fallback.
+    """
+    return [F.xxhash64(*keys), *keys]
 
 
 def sort_key(order_by: Sequence[Column]) -> Column:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.sizing import fits_broadcast
+from tallylake.sizing import fits_broadcast, fits_per_partition
 
 # The most keys that a sieve is built from. At eight bytes each, they make 4 MB.
 SIEVE_CAPACITY = 500_000
+# Hot keys are found by counting rows in this many buckets of keys.
+_BUCKETS = 2048
 
 
 def lookup(
@@ -25,10 +28,9 @@ def lookup(
     A null key is a value like any other; leave it out of the table if it should match nothing.
 
     The table is broadcast if it `fits_broadcast`. Otherwise both sides are shuffled and adaptive
-    execution splits the partitions of hot keys. Spark only does that to a join that sits directly
-    on its own two shuffles and whose partitioning nothing reuses. A plain equality next to an
-    aggregation on the same key fails that test. A null-safe one always passes, as it partitions
-    by expressions of its own.
+    execution splits the partitions that are large in bytes. Spark only does that to a join that
+    sits directly on its own two shuffles. A plain equality next to an aggregation on the same key
+    does not; a null-safe one does, as it partitions by expressions of its own.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     entries = table.withColumnsRenamed(aliases)
@@ -40,6 +42,40 @@ def lookup(
     return rows.join(entries, condition, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    *,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """Like `lookup`, but splitting hot keys by their rows instead of their bytes.
+
+    Narrow rows of one key compress so well that adaptive execution overlooks them. So, unless the
+    table is broadcast, the rows are first counted per bucket of keys, which is cheap if they come
+    straight from Parquet. Each crowded bucket is cut into pieces by the `spread_by` columns and
+    its entries are copied to every piece, which adds about half of the table at most.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, how, where)
+    if fits_per_partition(table):
+        # Hashing the entries saves sorting the rows, but only a sort could spill to disk.
+        table = table.hint("shuffle_hash")
+    bucket = F.pmod(F.hash(*keys), F.lit(_BUCKETS))
+    crowded = _pieces_of_crowded_buckets(rows, bucket)
+    if not crowded:
+        return lookup(rows, table, keys, how, where)
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"{keys} must have the same types on both sides to hash alike")
+    per_bucket = F.expr(f"map({', '.join(f'{b}, {n}' for b, n in crowded.items())})")
+    pieces = F.coalesce(F.try_element_at(per_bucket, bucket), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return lookup(salted, copied, [*keys, "_salt"], how, where).drop("_salt")
+
+
 def flag_known(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
     """Add whether each row's key occurs in `known`, which may repeat it. Null is never known."""
     ids = known.select(key).where(F.col(key).isNotNull()).distinct()
@@ -57,3 +93,10 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows:
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def _pieces_of_crowded_buckets(rows: DataFrame, bucket: Column) -> dict[int, int]:
+    """Into how many pieces a bucket must be cut for none to exceed twice the mean bucket."""
+    counts = dict(rows.groupBy(bucket).count().collect())
+    limit = 2 * math.ceil(sum(counts.values()) / _BUCKETS)
+    return {number: math.ceil(count / limit) for number, count in counts.items() if count > limit}

@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.operators.dedupe import quick_to_sort
 from tallylake.operators.joins import lookup
 from tallylake.sources.scratch import materialize
 
@@ -37,7 +38,7 @@ def running_totals(
         rows.repartitionByRange(*group_by, *order_by).withColumn(_SLICE, F.spark_partition_id())
     )
     part = [_SLICE, *group_by]
-    ordered = Window.partitionBy(*part).orderBy(*order_by)
+    ordered = Window.partitionBy(*quick_to_sort(part)).orderBy(*order_by)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     entire = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import upper_case
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import lookup, salted_lookup
 from tallylake.quality.validation import deduplicate
 from tallylake.schemas import ACCOUNTS, TableSchema, text_columns
 from tallylake.sources.lake import Lake
@@ -92,7 +92,7 @@ def with_status_as_of(transactions: DataFrame, raw_accounts: DataFrame) -> DataF
     """Add the ``account_status`` of the latest snapshot up to ``txn_date`` that lists the account.
 
     That snapshot is named in ``snapshot_date``; both are null if there is none. Only the sightings
-    go through a window. The transactions meet them in a join, which can split a hot account.
+    go through a window. The transactions meet them in a join that splits hot accounts.
     """
     by_time = Window.partitionBy("account_id").orderBy("snapshot_date")
     spans = account_sightings(raw_accounts).select(
@@ -102,4 +102,5 @@ def with_status_as_of(transactions: DataFrame, raw_accounts: DataFrame) -> DataF
         F.lead("snapshot_date").over(by_time).alias("superseded_on"),
     )
     covers = F.expr("snapshot_date <= txn_date AND coalesce(txn_date < superseded_on, true)")
-    return lookup(transactions, spans, ["account_id"], "left", covers).drop("superseded_on")
+    dated = salted_lookup(transactions, spans, ["account_id"], "left", covers, spread_by=["txn_id"])
+    return dated.drop("superseded_on")

@@ -140,11 +140,11 @@ def write_fact(lake: Lake, typed: TypedLayer, months: Sequence[Month] | None = N
     table, owners = lake.curated(FACT), marts.owners_of(typed)
     # A broadcast join leaves the transactions grouped by month, as they were read.
     clustered = fits_broadcast(owners)
-    fact = marts.fact_transactions(typed.transactions, owners)
     if months is None:
-        table.replace(fact, clustered)
+        table.replace(marts.fact_transactions(typed.transactions, owners), clustered)
     else:
-        table.replace_partitions(fact.where(in_months(months)), months, clustered)
+        of_months = typed.transactions.where(in_months(months))
+        table.replace_partitions(marts.fact_transactions(of_months, owners), months, clustered)
 
 
 def _rebuild_from_transactions(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import cash_flow, combined_cash_flow, trade_value
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import lookup, salted_lookup
 from tallylake.schemas import (
     ACCOUNT_SUMMARY,
     CATEGORY_MONTHS,
@@ -14,6 +14,7 @@ from tallylake.schemas import (
     FACT,
     MONTH,
     PORTFOLIO_SUMMARY,
+    SPREAD,
 )
 from tallylake.sources.lake import TypedLayer
 
@@ -31,9 +32,9 @@ def account_owners(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(held, customers.select("customer_id", "segment", "city"), ["customer_id"])
 
 
-def with_owner(rows: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add account and customer attributes to rows; those of unknown accounts drop out."""
-    return lookup(rows, owners, ["account_id"])
+def with_owner(transactions: DataFrame, owners: DataFrame) -> DataFrame:
+    """Add their accounts' attributes to transactions; those of unknown accounts drop out."""
+    return salted_lookup(transactions, owners, ["account_id"], spread_by=SPREAD)
 
 
 def fact_transactions(transactions: DataFrame, owners: DataFrame) -> DataFrame:
@@ -78,9 +79,14 @@ def combined_account_totals() -> list[Column]:
     ]
 
 
+def owned_totals(transactions: DataFrame, owners: DataFrame, *split_by: str) -> DataFrame:
+    """The fact rows summed per account. Summing before the join leaves it no hot account."""
+    return lookup(account_totals(transactions, *split_by), owners, ["account_id"])
+
+
 def account_summary(transactions: DataFrame, owners: DataFrame) -> DataFrame:
-    """Each account's lifetime totals from the typed layer, joining totals instead of rows."""
-    return ACCOUNT_SUMMARY.conform(with_owner(account_totals(transactions), owners))
+    """Each account's lifetime totals, straight from the typed layer."""
+    return ACCOUNT_SUMMARY.conform(owned_totals(transactions, owners))
 
 
 def account_summary_from_subtotals(subtotals: DataFrame) -> DataFrame:

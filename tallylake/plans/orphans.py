@@ -53,7 +53,7 @@ def held_transactions(
     # As a date, the least value comes from a hash table; as text it would take a sort.
     first_day = F.min(F.col("ingest_date").cast("date")).cast("string")
     first_listed = raw_accounts.groupBy("account_id").agg(first_day.alias("released_on"))
-    dated = lookup(orphans, first_listed, ["account_id"], "left")
+    dated = lookup(materialize(orphans), first_listed, ["account_id"], "left")
     return dated.where("released_on IS NULL OR released_on > ingest_date")
 
 

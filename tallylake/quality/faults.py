@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import title_case
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import salted_lookup
 from tallylake.quality import validation
-from tallylake.schemas import MONTH, TRANSACTION_KEY, TRANSACTIONS, TableSchema, text_columns
+from tallylake.schemas import (
+    MONTH,
+    SPREAD,
+    TRANSACTION_KEY,
+    TRANSACTIONS,
+    TableSchema,
+    text_columns,
+)
 from tallylake.sources.tables import literal_rows
 
 # The share of rows that gets each fault. No row gets two.
@@ -56,13 +64,16 @@ def assign_faults(transactions: DataFrame, seed: int = 0) -> DataFrame:
     return transactions.withColumn("fault", F.coalesce(*faults))
 
 
-def corrupt(labelled: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Turn labelled transactions into delivered text with their faults applied."""
+def corrupt(labelled: DataFrame, *using_accounts: DataFrame) -> DataFrame:
+    """Turn labelled transactions into delivered text with their faults applied.
+
+    An orphan gets an ``account_id`` that occurs in none of the tables in `using_accounts`.
+    """
     fault, category = F.col("fault"), F.col("category")
     day, amount = F.col("txn_date").cast("string"), F.col("amount").cast("string")
 
     # Whatever extends the greatest id in use is greater still, and so cannot be in use.
-    ids = labelled.select("account_id").union(accounts.select("account_id"))
+    ids = reduce(DataFrame.union, (table.select("account_id") for table in using_accounts))
     greatest_id = ids.agg(F.max("account_id")).scalar()
     unknown_account = F.concat_ws("-", greatest_id, _draw("account", _LOTS))
 
@@ -96,7 +107,8 @@ def detection_score(transactions: DataFrame, accounts: DataFrame, seed: int = 0)
     Only rows that are valid to begin with take part, under ids made unique across months. The
     labels are dropped before validation and joined to its outcome afterwards.
     """
-    sound = lookup(transactions.where("amount > 0"), accounts, ["account_id"], "left_semi")
+    positive = transactions.where("amount > 0")
+    sound = salted_lookup(positive, accounts, ["account_id"], "left_semi", spread_by=SPREAD)
     labelled = assign_faults(sound.withColumn("txn_id", F.concat_ws("-", *TRANSACTION_KEY)), seed)
     origin = {name: F.lit("injected") for name in TRANSACTIONS.origin}
     batch = corrupt(labelled, accounts).select(*TRANSACTIONS.fields).withColumns(origin)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_debit, total
 from tallylake.operators.dedupe import repeated_rows
-from tallylake.operators.joins import flag_known, lookup
-from tallylake.schemas import MONTH, TOTAL
+from tallylake.operators.joins import flag_known, lookup, salted_lookup
+from tallylake.schemas import MONTH, SPREAD, TOTAL
 from tallylake.sources.lake import TypedLayer
 
 # What a transaction must satisfy, given its account's open_date. Null counts as a failure.
@@ -28,6 +28,7 @@ _TRANSACTION_CHECKS = {
 def run_checks(typed: TypedLayer) -> DataFrame:
     """One row per scheduled check, with the rows checked, the rows failed and PASS or FAIL."""
     accounts = typed.accounts.selectExpr("account_id", "open_date", "true AS account_known")
+    booked = salted_lookup(typed.transactions, accounts, ["account_id"], "left", spread_by=SPREAD)
     ids = typed.transactions.groupBy("txn_id").count()
 
     def customer_check(rows: DataFrame, name: str) -> DataFrame:
@@ -36,7 +37,7 @@ def run_checks(typed: TypedLayer) -> DataFrame:
         return _tally(owned, {name: "owner_known"}, F.col("count"))
 
     tallies = (
-        _tally(lookup(typed.transactions, accounts, ["account_id"], "left"), _TRANSACTION_CHECKS),
+        _tally(booked, _TRANSACTION_CHECKS),
         _tally(ids, {"txn_id_unique": "count = 1"}, F.col("count")),
         customer_check(typed.accounts, "account_customer_known"),
         customer_check(typed.investments, "investment_customer_known"),

@@ -75,7 +75,7 @@ def inject_faults(spark: SparkSession, export_dir: str) -> DataFrame:
     faulty = lake.table("drills", faults.FAULTY_TRANSACTIONS)
     run_together(
         spark,
-        lambda: faulty.replace(faults.corrupt(labelled, typed.accounts)),
+        lambda: faulty.replace(faults.corrupt(labelled, typed.accounts, typed.transactions)),
         lambda: lake.table("drills", faults.ANSWER_KEY).replace(faults.answer_key(labelled)),
     )
     return faulty.read()

@@ -23,10 +23,8 @@ def fact_rows(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def owned_totals(spark: SparkSession, export_dir: str, *split_by: str) -> DataFrame:
-    """The fact rows summed per account. Summing first leaves the join one row per account."""
     typed = typed_layer(spark, export_dir)
-    totals = marts.account_totals(typed.transactions, *split_by)
-    return marts.with_owner(totals, marts.owners_of(typed))
+    return marts.owned_totals(typed.transactions, marts.owners_of(typed), *split_by)
 
 
 def lake_with_fact(spark: SparkSession, export_dir: str) -> Lake:

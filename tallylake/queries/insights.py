@@ -13,6 +13,7 @@ from tallylake.queries.inputs import fact_rows, owned_totals, stored_transaction
 from tallylake.reports import accounts, business, customers, outliers, spending
 from tallylake.schemas import ACCOUNTS, CUSTOMERS, INVESTMENTS, TRANSACTIONS
 from tallylake.sources.export import Export
+from tallylake.sources.scratch import materialize
 
 
 def account_status_as_of(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -21,7 +22,8 @@ def account_status_as_of(spark: SparkSession, export_dir: str) -> DataFrame:
     snapshots = export.raw(ACCOUNTS)
     checked = validation.validate(TRANSACTIONS, export.raw(TRANSACTIONS), snapshots)
     shown = ["ingest_date", "txn_id", "account_id", "txn_date"]
-    return with_status_as_of(validation.accepted(TRANSACTIONS, checked).select(shown), snapshots)
+    valid = materialize(validation.accepted(TRANSACTIONS, checked).select(shown))
+    return with_status_as_of(valid, snapshots)
 
 
 def account_running_balance(spark: SparkSession, export_dir: str) -> DataFrame:

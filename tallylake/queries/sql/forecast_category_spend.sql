@@ -16,7 +16,9 @@ WITH monthly AS (
     GROUP BY segment, category, month_no
 ), lines AS (
     SELECT segment, category, avg(spend) AS level, avg(month_no) AS middle,
-        CASE WHEN count(*) > 1 THEN regr_slope(spend, month_no) ELSE 0 END AS slope,
+        (count(*) * sum(month_no * spend) - sum(month_no)::BIGINT * sum(spend))
+            / greatest(count(*) * sum(month_no * month_no) - sum(month_no) * sum(month_no), 1)
+            AS slope,
         max(month_no) + unnest([1, 2, 3]) AS ahead
     FROM filled
     GROUP BY segment, category

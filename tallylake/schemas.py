@@ -20,6 +20,8 @@ MEAN = "decimal(13,2)"
 
 MONTH = ("year", "month")
 TRANSACTION_KEY = ("txn_id", *MONTH)
+# Two narrow columns that tell most transactions of one account apart, for spreading them evenly.
+SPREAD = ("txn_date", "amount")
 
 
 @dataclass(frozen=True)

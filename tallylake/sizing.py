@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -17,5 +17,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     Spark estimates a join as the product of its sides, so by itself it would shuffle all the rows
     before it noticed that a table made of two small dimensions is small too.
     """
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(table) <= _broadcast_threshold(table.sparkSession)
+
+
+def fits_per_partition(table: DataFrame) -> bool:
+    """Whether an even share of a table per shuffle partition is within the broadcast threshold."""
+    spark = table.sparkSession
+    return input_bytes(table) <= _broadcast_threshold(spark) * shuffle_partitions(spark)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallylake.functions.money import is_debit, is_plain_credit
-from tallylake.operators.joins import lookup, sieve
+from tallylake.operators.joins import salted_lookup, sieve
 from tallylake.schemas import AMOUNT, TableSchema, text_columns
 from tallylake.sources.lake import Lake
 
@@ -89,9 +89,10 @@ def _pair_up(candidates: DataFrame) -> DataFrame:
     debits = side("debit", candidates.where(is_debit()))
     credits = side("credit", candidates.where(is_plain_credit()))
     credit_day = [*_PAYMENT, "credit_date"]
+    days = credits.select(*credit_day).distinct()
     in_time = F.datediff("credit_date", "debit_date").between(0, REFUND_DAYS)
     return (
-        lookup(debits, credits.select(*credit_day).distinct(), _PAYMENT, where=in_time)
+        salted_lookup(debits, days, _PAYMENT, where=in_time, spread_by=["debit_txn_id"])
         .join(credits, credit_day)
         .withColumn("micro_batch", F.greatest("credit_arrival", "debit_arrival"))
     )

@@ -77,6 +77,29 @@ def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(hot_rows):
     assert largest_task(joined) < 6_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(shuffling_spark, how):
+    keys = ["hot"] * 40 + ["unlisted"] * 20 + [None] * 20 + ["rare"]
+    rows = frame(shuffling_spark, "n int, key string", enumerate(keys))
+    entries = enumerate(["hot", "rare", None, "unused"])
+    table = frame(shuffling_spark, "value int, key string", entries)
+    salted = joins.salted_lookup(rows, table, ["key"], how, spread_by=["n"])
+    assert "_salt" in plan_of(salted)
+    assert rows_of(salted) == rows_of(joins.lookup(rows, table, ["key"], how))
+
+
+def test_salting_splits_a_hot_key_without_adaptive_execution(hot_rows):
+    hot_rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    table = hot_rows.select("key").distinct()
+    assert largest_task(joins.lookup(hot_rows, table, ["key"])) > 20_000
+    assert largest_task(joins.salted_lookup(hot_rows, table, ["key"], spread_by=["id"])) < 4_000
+
+
+def test_salting_refuses_keys_that_would_hash_differently(hot_rows):
+    with pytest.raises(TypeError, match="same types"):
+        joins.salted_lookup(hot_rows, hot_rows.selectExpr("int(key)"), ["key"], spread_by=["id"])
+
+
 def test_a_sieve_steps_aside_beyond_its_capacity(spark):
     rows, wanted = spark.range(100), spark.range(95, 200)
     assert rows_of(joins.sieve(rows, wanted, ["id"], 105)) == [(n,) for n in range(95, 100)]
