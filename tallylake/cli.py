@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -103,13 +104,12 @@ def _parser() -> ArgumentParser:
     report.add_argument("--period", type=Period.parse, help="2026, 2026-03 or 2025-10..2026-06")
     add("audit", _audit).add_argument("name", choices=AUDITS)
 
-    for command in commands.choices.values():
-        command.add_argument("--base", required=True, help="the lake's folder, on any Spark store")
-
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    query.add_argument("--export", required=True, help="the folder of the exported tables")
+    query.add_argument("--set", action="append", default=[], help="a parameter, as in year=2025")
 
+    for command in commands.choices.values():
+        command.add_argument("--base", required=True, help="the lake's folder, on any Spark store")
     for command in map(commands.choices.get, ("restate-segments", "report", "audit", "query")):
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
         command.add_argument("--rows", type=int, default=50, help="or print this many of its rows")
@@ -170,10 +170,17 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Inspect the lake's deliveries, tables or files."""
+    """Inspect the lake's own bookkeeping: deliveries, ledger, files or control totals."""
     return AUDITS[args.name](Lake(spark, args.base))
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query over an export of a lake."""
-    return QUERIES[args.name](spark, args.export)
+    """Run a ready-made query over a lake or an export of one, changing neither."""
+    query, settings = QUERIES[args.name], {}
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    kinds = {parameter.name: type(parameter.default) for parameter in parameters}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in kinds:
+            raise SystemExit(f"{args.name} takes {sorted(kinds) or 'no parameters'}, not {name!r}")
+        settings[name] = date.fromisoformat(text) if kinds[name] is date else kinds[name](text)
+    return query(spark, args.base, **settings)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from tallylake.quality import validation
 from tallylake.quality.reconciliation import Reconciliation, reconcile
 from tallylake.schemas import ACCOUNTS, CUSTOMERS, INVESTMENTS, Feed
 from tallylake.sources.lake import Lake
+from tallylake.sources.landing import today
 from tallylake.sources.scratch import staged
 from tallylake.sources.tables import no_rows
 
@@ -38,7 +38,7 @@ def load_snapshot(lake: Lake, feed: Feed, ingest_date: str | None = None) -> Rec
     If nothing was ever delivered, an existing table stays as it is.
     """
     table, quarantine = lake.typed(feed), lake.quarantine(feed)
-    snapshot = _newest_snapshot(lake, feed, ingest_date or date.today().isoformat())
+    snapshot = _newest_snapshot(lake, feed, ingest_date or today())
     if snapshot is None:
         log.warning("no snapshot of %s has been delivered", feed.name)
         if not table.exists():

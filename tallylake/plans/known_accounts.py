@@ -21,7 +21,7 @@ def known_accounts(lake: Lake) -> DataFrame:
     """
     snapshots = lake.landing.batches(ACCOUNTS.name)
     if not snapshots:
-        return lake.landing.read_flat(ACCOUNTS, None).select("account_id")
+        return lake.landing.read_flat(ACCOUNTS).select("account_id")
     index = lake.rolling(KNOWN_ACCOUNTS, "state")
     unread = sorted(set(snapshots) - set(index.progress() or ()))
     listed = lake.landing.read(ACCOUNTS, unread).select("account_id")

@@ -32,7 +32,7 @@ def add_new_rows(lake: Lake, clean: DataFrame, batches: Sequence[str]) -> Mappin
     if not sizes:
         return {}
     stored = table.read_partitions(sizes)
-    additions = new_rows(clean, stored_rivals(table, clean, sizes))
+    additions = new_rows(clean, stored_rivals(table, clean, sizes), len(batches) > 1)
     before, _ = run_together(
         lake.spark,
         lambda: rows_per_batch(of_batches(stored, batches)),
@@ -41,19 +41,17 @@ def add_new_rows(lake: Lake, clean: DataFrame, batches: Sequence[str]) -> Mappin
     return rows_per_batch(of_batches(table.read_partitions(sizes), batches)) - before
 
 
-def new_rows(clean: DataFrame, stored: DataFrame) -> DataFrame:
+def new_rows(clean: DataFrame, stored: DataFrame, several_batches: bool = True) -> DataFrame:
     """The clean rows whose id does not stand in their month yet, stored or in an earlier batch.
 
     A key occurs at most once per batch, so it cannot be hot, and both steps share one shuffle.
     """
     key = list(TRANSACTION_KEY)
-    first_batch = F.min("ingest_date").over(Window.partitionBy(*key))
-    return (
-        clean.join(stored.select(*key), key, "left_anti")
-        .withColumn("first_batch", first_batch)
-        .where(F.col("ingest_date") == F.col("first_batch"))
-        .drop("first_batch")
-    )
+    unstored = clean.join(stored.select(*key), key, "left_anti")
+    if not several_batches:
+        return unstored
+    is_first = F.col("ingest_date") == F.min("ingest_date").over(Window.partitionBy(*key))
+    return unstored.withColumn("is_first", is_first).where("is_first").drop("is_first")
 
 
 def stored_rivals(table: ParquetTable, clean: DataFrame, sizes: Mapping[Month, int]) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from tallylake.schemas import CUSTOMERS, TRANSACTIONS, Feed
 from tallylake.sources.lake import Lake
 from tallylake.sources.landing import BATCH_PREFIX
 from tallylake.sources.ledger import LOAD_JOB
-from tallylake.sources.tables import no_rows
 
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
 
@@ -25,25 +22,17 @@ def batch_inventory(lake: Lake) -> DataFrame:
     A transaction batch is pending until the ledger lists it. Of any other dataset, only the newest
     snapshot is.
     """
-    ddl = "dataset string, ingest_date string, source_file string, pending boolean"
-    lines = [no_rows(lake.spark, ddl)]
+    pending = []
     for dataset in lake.landing.datasets():
-        if batches := lake.landing.batches(dataset):
-            incremental = dataset == TRANSACTIONS.name
-            pending = lake.ledger(LOAD_JOB).pending(batches) if incremental else batches[-1:]
-            lines.append(
-                lake.landing.lines(dataset, batches).select(
-                    F.lit(dataset), "ingest_date", "source_file", F.col("ingest_date").isin(pending)
-                )
-            )
+        batches = lake.landing.batches(dataset)
+        incremental = dataset == TRANSACTIONS.name
+        due = lake.ledger(LOAD_JOB).pending(batches) if incremental else batches[-1:]
+        pending += [f"{dataset}/{batch}" for batch in due]
     return (
-        reduce(DataFrame.union, lines)
+        lake.landing.lines()
         .groupBy("dataset", "ingest_date")
-        .agg(
-            F.count_distinct("source_file").alias("files"),
-            F.count("*").alias("line_count"),
-            F.bool_or("pending").alias("pending"),
-        )
+        .agg(F.count_distinct("file_path").alias("files"), F.count("*").alias("line_count"))
+        .withColumn("pending", F.concat_ws("/", "dataset", "ingest_date").isin(pending))
     )
 
 
@@ -99,6 +88,51 @@ def conflicting_duplicates(raw: DataFrame, feed: Feed = TRANSACTIONS) -> DataFra
     )
 
 
+def unparsable_shapes(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The numbers and dates that cannot be parsed, grouped by what they look like.
+
+    In a ``shape``, 9 stands for a digit and a for a word. A million rejects then read as a few
+    lines, such as ``99/99/9999`` since one batch, that the feed's owner can act on.
+    """
+    parsers = validation.RULES[feed.name].parsers
+    failures = (F.when(parse(F.col(f)).isNull(), F.col(f)).alias(f) for f, parse in parsers.items())
+    shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), "[0-9]", "9")
+    return (
+        raw.select("ingest_date", *failures)
+        .unpivot("ingest_date", list(parsers), "field", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy(F.lit(feed.name).alias("dataset"), "field", shape.alias("shape"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("value").alias("example"),
+            F.min("ingest_date").alias("first_seen"),
+            F.max("ingest_date").alias("last_seen"),
+        )
+    )
+
+
+def standardization_profile(raw: DataFrame, feed: Feed = TRANSACTIONS) -> DataFrame:
+    """Per batch and text field: the values that standardizing changes, and spellings it merges."""
+    standardizers = validation.RULES[feed.name].standardizers
+    delivered, rows = F.col("delivered"), F.col("count")
+    standardized = F.coalesce(
+        *(F.when(F.col("field") == field, tidy(delivered)) for field, tidy in standardizers.items())
+    )
+    return (
+        raw.unpivot("ingest_date", list(standardizers), "field", "delivered")
+        .where(delivered.isNotNull())
+        .groupBy("ingest_date", "field", "delivered")
+        .count()
+        .groupBy("ingest_date", "field")
+        .agg(
+            F.sum(rows).alias("filled"),
+            F.sum(F.when(delivered != standardized, rows).otherwise(0)).alias("changed"),
+            F.count("*").alias("spellings_before"),
+            F.count_distinct(standardized).alias("spellings_after"),
+        )
+    )
+
+
 def snapshot_changes(checked: DataFrame, stored: DataFrame, feed: Feed = CUSTOMERS) -> DataFrame:
     """What loading a validated snapshot would do to the stored table, one row per id that differs.
 

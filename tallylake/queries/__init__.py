@@ -1,6 +1,6 @@
-"""Ready-made queries over an export, each a function of ``(spark, export_dir)``.
+"""Ready-made queries, each a function of ``(spark, folder)``: a lake's base or an export of one.
 
-A query that only reads works on the export directly. One that runs a job does so in a new lake
-under ``spark.checkpoint.dir`` and answers from what the job wrote there; the export never changes.
-Where a result can be stated in SQL, ``sql/<query>.sql`` states it.
+Nothing in that folder ever changes. A query that runs a job rehearses it in a new lake under
+``spark.checkpoint.dir`` and answers from what the job wrote there. Where a result can be stated in
+SQL, ``sql/<query>.sql`` states it.
 """

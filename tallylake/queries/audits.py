@@ -1,76 +1,90 @@
-"""Data-quality audits of an export's deliveries and typed tables."""
+"""Data-quality audits of the deliveries and the typed tables."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.concurrency import run_together
 from tallylake.plans.transactions import preview_load
 from tallylake.quality import deliveries, faults, reconciliation, stored, validation
 from tallylake.queries.inputs import stored_transactions, typed_layer
-from tallylake.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from tallylake.sources.export import Export
+from tallylake.schemas import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS
+from tallylake.sources.contents import contents_of
 from tallylake.sources.lake import Lake
 from tallylake.sources.ledger import newest_batch
 
 
-def batch_reconciliation(spark: SparkSession, export_dir: str) -> DataFrame:
+def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of every row of every batch: duplicate, rejected, new or already present."""
-    export = Export(spark, export_dir)
-    return preview_load(export.raw(TRANSACTIONS), export.raw(ACCOUNTS), export.stored(TRANSACTIONS))
+    source = contents_of(spark, folder)
+    return preview_load(source.raw(TRANSACTIONS), source.raw(ACCOUNTS), source.stored(TRANSACTIONS))
 
 
-def reject_profile(spark: SparkSession, export_dir: str) -> DataFrame:
+def reject_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rejects by batch and reason, to show which delivery went wrong and how."""
-    return reconciliation.reject_profile(_checked_transactions(Export(spark, export_dir)))
+    return reconciliation.reject_profile(_checked_transactions(spark, folder))
 
 
-def clean_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
+def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every batch's valid rows, typed and standardized, as they stand before the merge."""
-    checked = _checked_transactions(Export(spark, export_dir))
+    checked = _checked_transactions(spark, folder)
     return TRANSACTIONS.typed.conform(validation.accepted(TRANSACTIONS, checked))
 
 
-def conflicting_duplicates(spark: SparkSession, export_dir: str) -> DataFrame:
+def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The ids whose copies within a batch disagree, so that deduplication loses data."""
-    return deliveries.conflicting_duplicates(Export(spark, export_dir).raw(TRANSACTIONS))
+    return deliveries.conflicting_duplicates(contents_of(spark, folder).raw(TRANSACTIONS))
+
+
+def unparsable_value_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the unparsable numbers and dates of all feeds look like, and since when they come."""
+    source = contents_of(spark, folder)
+    shapes = (deliveries.unparsable_shapes(source.raw(feed), feed) for feed in FEEDS)
+    return reduce(DataFrame.unionByName, shapes)
+
+
+def standardization_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many types, categories and merchants of each batch the load has to tidy."""
+    return deliveries.standardization_profile(contents_of(spark, folder).raw(TRANSACTIONS))
 
 
-def customer_snapshot_changes(spark: SparkSession, export_dir: str) -> DataFrame:
+def customer_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What the newest customer snapshot would add, remove and change in the stored table."""
-    export = Export(spark, export_dir)
-    checked = validation.validate(CUSTOMERS, newest_batch(export.raw(CUSTOMERS)))
-    return deliveries.snapshot_changes(checked, export.stored(CUSTOMERS))
+    source = contents_of(spark, folder)
+    checked = validation.validate(CUSTOMERS, newest_batch(source.raw(CUSTOMERS)))
+    return deliveries.snapshot_changes(checked, source.stored(CUSTOMERS))
 
 
-def fact_join_losses(spark: SparkSession, export_dir: str) -> DataFrame:
+def fact_join_losses(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and money that the fact join drops, per month and account."""
-    return stored.fact_join_losses(typed_layer(spark, export_dir))
+    return stored.fact_join_losses(typed_layer(spark, folder))
 
 
-def repeated_txn_id_audit(spark: SparkSession, export_dir: str) -> DataFrame:
+def repeated_txn_id_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction ids that stand in several months, and the money counted twice."""
-    return stored.repeated_txn_ids(stored_transactions(spark, export_dir))
+    return stored.repeated_txn_ids(stored_transactions(spark, folder))
 
 
-def possible_double_charges(spark: SparkSession, export_dir: str) -> DataFrame:
+def possible_double_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Debits that are stored several times under different ids."""
-    return stored.double_charges(stored_transactions(spark, export_dir))
+    return stored.double_charges(stored_transactions(spark, folder))
 
 
-def late_arrival_profile(spark: SparkSession, export_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How late each month's transactions arrive, and how many batches write to that month."""
-    return stored.late_arrivals(stored_transactions(spark, export_dir))
+    return stored.late_arrivals(stored_transactions(spark, folder))
 
 
-def stored_layer_checks(spark: SparkSession, export_dir: str) -> DataFrame:
+def stored_layer_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Nine scheduled checks across the typed tables."""
-    return stored.run_checks(typed_layer(spark, export_dir))
+    return stored.run_checks(typed_layer(spark, folder))
 
 
-def inject_faults(spark: SparkSession, export_dir: str) -> DataFrame:
+def inject_faults(spark: SparkSession, folder: str) -> DataFrame:
     """The stored transactions as text with labelled faults, written beside their answer key."""
-    typed, lake = typed_layer(spark, export_dir), Lake.in_scratch(spark)
+    typed, lake = typed_layer(spark, folder), Lake.in_scratch(spark)
     labelled = faults.assign_faults(typed.transactions)
     faulty = lake.table("drills", faults.FAULTY_TRANSACTIONS)
     run_together(
@@ -81,16 +95,17 @@ def inject_faults(spark: SparkSession, export_dir: str) -> DataFrame:
     return faulty.read()
 
 
-def fault_answer_key(spark: SparkSession, export_dir: str) -> DataFrame:
+def fault_answer_key(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows `inject_faults` gives each fault, without producing them."""
-    return faults.answer_key(faults.assign_faults(stored_transactions(spark, export_dir)))
+    return faults.answer_key(faults.assign_faults(stored_transactions(spark, folder)))
 
 
-def fault_detection_score(spark: SparkSession, export_dir: str) -> DataFrame:
+def fault_detection_score(spark: SparkSession, folder: str) -> DataFrame:
     """Whether validation catches every injected fault and raises no false alarm."""
-    typed = typed_layer(spark, export_dir)
+    typed = typed_layer(spark, folder)
     return faults.detection_score(typed.transactions, typed.accounts)
 
 
-def _checked_transactions(export: Export) -> DataFrame:
-    return validation.validate(TRANSACTIONS, export.raw(TRANSACTIONS), export.raw(ACCOUNTS))
+def _checked_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    source = contents_of(spark, folder)
+    return validation.validate(TRANSACTIONS, source.raw(TRANSACTIONS), source.raw(ACCOUNTS))

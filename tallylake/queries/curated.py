@@ -1,4 +1,4 @@
-"""Build and maintain the curated layer from an export, and return what was written."""
+"""Rehearse building and maintaining the curated layer, and return what was written."""
 
 from __future__ import annotations
 
@@ -27,56 +27,56 @@ from tallylake.schemas import (
     TableSchema,
 )
 from tallylake.sources.catalog import Catalog
-from tallylake.sources.export import Export
+from tallylake.sources.contents import contents_of
 from tallylake.sources.lake import Lake
 from tallylake.sources.ledger import CURATED_JOB, of_batches
 from tallylake.sources.tables import literal_rows
 
 
-def fact_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
+def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction with its account's and customer's attributes, written by month."""
-    return lake_with_fact(spark, export_dir).curated(FACT).read()
+    return lake_with_fact(spark, folder).curated(FACT).read()
 
 
-def monthly_spend_by_customer(spark: SparkSession, export_dir: str) -> DataFrame:
+def monthly_spend_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's transaction count, debits, credits and net flow, written by month."""
-    return _written(CUSTOMER_MONTHS, marts.monthly_spend_by_customer(fact_rows(spark, export_dir)))
+    return _written(CUSTOMER_MONTHS, marts.monthly_spend_by_customer(fact_rows(spark, folder)))
 
 
-def category_summary_monthly(spark: SparkSession, export_dir: str) -> DataFrame:
+def category_summary_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's count, total, mean and largest amount, written by month."""
-    return _written(CATEGORY_MONTHS, marts.category_summary_monthly(fact_rows(spark, export_dir)))
+    return _written(CATEGORY_MONTHS, marts.category_summary_monthly(fact_rows(spark, folder)))
 
 
-def account_summary(spark: SparkSession, export_dir: str) -> DataFrame:
+def account_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's lifetime count, debits, credits and first and last transaction date."""
-    typed = typed_layer(spark, export_dir)
+    typed = typed_layer(spark, folder)
     summary = marts.account_summary(typed.transactions, marts.owners_of(typed))
     return _written(ACCOUNT_SUMMARY, summary)
 
 
-def portfolio_summary(spark: SparkSession, export_dir: str) -> DataFrame:
+def portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's trades, units and money invested per product."""
-    typed = typed_layer(spark, export_dir)
+    typed = typed_layer(spark, folder)
     return _written(PORTFOLIO_SUMMARY, marts.portfolio_summary(typed.investments, typed.customers))
 
 
-def build_curated(spark: SparkSession, export_dir: str) -> DataFrame:
+def build_curated(spark: SparkSession, folder: str) -> DataFrame:
     """Build all five curated tables from scratch and return their control totals."""
     lake = Lake.in_scratch(spark)
-    curated.build_curated(spark, lake.base, source=typed_layer(spark, export_dir))
+    curated.build_curated(spark, lake.base, source=typed_layer(spark, folder))
     return control_totals(lake)
 
 
-def refresh_curated(spark: SparkSession, export_dir: str, until: str = "2026-05-31") -> DataFrame:
+def refresh_curated(spark: SparkSession, folder: str, until: str = "2026-05-31") -> DataFrame:
     """Each month of the curated layer after an incremental refresh up to a cut-off batch.
 
-    The layer is first brought to the state that the export's ledger describes. ``lost_rows`` is
+    The layer is first brought to the state that the source's ledger describes. ``lost_rows`` is
     what the join dropped from a ``rebuilt`` month.
     """
-    export, lake = Export(spark, export_dir), Lake.in_scratch(spark)
-    typed = export.typed_layer()
-    built = of_batches(typed.transactions, export.finished_batches(CURATED_JOB))
+    source, lake = contents_of(spark, folder), Lake.in_scratch(spark)
+    typed = source.typed_layer()
+    built = of_batches(typed.transactions, source.finished_batches(CURATED_JOB))
     curated.build_curated(spark, lake.base, source=typed._replace(transactions=built))
     refresh = curated.build_curated(spark, lake.base, until, source=typed)
 
@@ -94,18 +94,18 @@ def refresh_curated(spark: SparkSession, export_dir: str, until: str = "2026-05-
     )
 
 
-def affected_months(spark: SparkSession, export_dir: str) -> DataFrame:
+def affected_months(spark: SparkSession, folder: str) -> DataFrame:
     """The months that the next curated build will redo, the batches that cause it and the cost."""
-    export = Export(spark, export_dir)
-    return curated.preview_build(export.stored(TRANSACTIONS), export.finished_batches(CURATED_JOB))
+    source = contents_of(spark, folder)
+    return curated.preview_build(source.stored(TRANSACTIONS), source.finished_batches(CURATED_JOB))
 
 
-def register_catalog_tables(spark: SparkSession, export_dir: str) -> DataFrame:
+def register_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Register the curated tables without their latest month, then build and register that too.
 
     Returns each table's partitions in the catalog after either step, and its final rows.
     """
-    typed, lake = typed_layer(spark, export_dir), Lake.in_scratch(spark)
+    typed, lake = typed_layer(spark, folder), Lake.in_scratch(spark)
     catalog = Catalog(lake, f"lake_{uuid.uuid4().hex}")
     months = lake.curated(FACT).partitions_of(marts.fact_of(typed))
 
@@ -133,13 +133,13 @@ def register_catalog_tables(spark: SparkSession, export_dir: str) -> DataFrame:
     )
 
 
-def account_summary_incremental(spark: SparkSession, export_dir: str) -> DataFrame:
+def account_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime account totals, started from the built batches with the others folded in.
 
     The newest batch is then offered a second time, as a retry would, which must change nothing.
     """
-    export, lake = Export(spark, export_dir), Lake.in_scratch(spark)
-    typed, built = export.typed_layer(), export.finished_batches(CURATED_JOB)
+    source, lake = contents_of(spark, folder), Lake.in_scratch(spark)
+    typed, built = source.typed_layer(), source.finished_batches(CURATED_JOB)
     account_totals.start_account_totals(spark, lake.base, built, typed)
     fold = partial(account_totals.fold_account_totals, spark, lake.base, source=typed)
     folded = fold()
@@ -147,10 +147,10 @@ def account_summary_incremental(spark: SparkSession, export_dir: str) -> DataFra
     return lake.rolling(account_totals.ACCOUNT_TOTALS).read()
 
 
-def restate_segments(spark: SparkSession, export_dir: str) -> DataFrame:
+def restate_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The volume that moves between segments when old months get the newest snapshot's segments."""
-    export = Export(spark, export_dir)
-    lake, typed = export.restore(Lake.in_scratch(spark), raw=[CUSTOMERS]), export.typed_layer()
+    source = contents_of(spark, folder)
+    lake, typed = source.restore(raw=[CUSTOMERS]), source.typed_layer()
     old_months = marts.monthly_spend_by_customer(marts.fact_of(typed))
     run_together(
         spark,
@@ -161,9 +161,9 @@ def restate_segments(spark: SparkSession, export_dir: str) -> DataFrame:
     return restatement.restate_segments(spark, lake.base)
 
 
-def account_history(spark: SparkSession, export_dir: str) -> DataFrame:
+def account_history(spark: SparkSession, folder: str) -> DataFrame:
     """The versions of each account's owner and status, with the newest snapshot merged in last."""
-    lake = Export(spark, export_dir).restore(Lake.in_scratch(spark), raw=[ACCOUNTS])
+    lake = contents_of(spark, folder).restore(raw=[ACCOUNTS])
     for until in lake.landing.batches(ACCOUNTS.name)[-2:]:
         history.update_account_history(spark, lake.base, until)
     return lake.rolling(history.ACCOUNT_HISTORY).read()

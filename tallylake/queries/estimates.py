@@ -1,4 +1,4 @@
-"""Approximate answers over an export, from mergeable sketches."""
+"""Approximate answers from mergeable sketches."""
 
 from __future__ import annotations
 
@@ -7,28 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.queries.inputs import fact_rows, stored_transactions
 from tallylake.reports import estimates
 from tallylake.schemas import TRANSACTIONS
-from tallylake.sources.export import Export
+from tallylake.sources.contents import contents_of
 from tallylake.sources.lake import Lake
 
 
-def approx_active_customers(spark: SparkSession, export_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Active customers by segment per month, year and ever, from written monthly sketches alone."""
     sketches = Lake.in_scratch(spark).curated(estimates.ACTIVITY_SKETCHES)
-    sketches.replace(estimates.activity_sketches(fact_rows(spark, export_dir)))
+    sketches.replace(estimates.activity_sketches(fact_rows(spark, folder)))
     return estimates.active_customers(sketches.read())
 
 
-def approx_amount_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The median and upper percentiles of debit amounts per month and category."""
-    return estimates.amount_quantiles(stored_transactions(spark, export_dir))
+    return estimates.amount_quantiles(stored_transactions(spark, folder))
 
 
-def approx_frequent_keys(spark: SparkSession, export_dir: str) -> DataFrame:
+def approx_frequent_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts and merchants that stand in at least half a percent of the transactions."""
-    transactions = stored_transactions(spark, export_dir)
+    transactions = stored_transactions(spark, folder)
     return estimates.frequent_values(transactions, ["account_id", "merchant"])
 
 
-def approx_raw_column_profile(spark: SparkSession, export_dir: str) -> DataFrame:
+def approx_raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, lengths and distinct values of every column of every transaction batch."""
-    return estimates.column_profile(Export(spark, export_dir).raw(TRANSACTIONS))
+    return estimates.column_profile(contents_of(spark, folder).raw(TRANSACTIONS))

@@ -1,4 +1,4 @@
-"""The views of an export that many queries start from."""
+"""The views of a lake's contents that many queries start from."""
 
 from __future__ import annotations
 
@@ -6,29 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans import curated, marts
 from tallylake.schemas import TRANSACTIONS
-from tallylake.sources.export import Export
+from tallylake.sources.contents import contents_of
 from tallylake.sources.lake import Lake, TypedLayer
 
 
-def typed_layer(spark: SparkSession, export_dir: str) -> TypedLayer:
-    return Export(spark, export_dir).typed_layer()
+def typed_layer(spark: SparkSession, folder: str) -> TypedLayer:
+    return contents_of(spark, folder).typed_layer()
 
 
-def stored_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
-    return Export(spark, export_dir).stored(TRANSACTIONS)
+def stored_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return contents_of(spark, folder).stored(TRANSACTIONS)
 
 
-def fact_rows(spark: SparkSession, export_dir: str) -> DataFrame:
-    return marts.fact_of(typed_layer(spark, export_dir))
+def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.fact_of(typed_layer(spark, folder))
 
 
-def owned_totals(spark: SparkSession, export_dir: str, *split_by: str) -> DataFrame:
-    typed = typed_layer(spark, export_dir)
+def owned_totals(spark: SparkSession, folder: str, *split_by: str) -> DataFrame:
+    typed = typed_layer(spark, folder)
     return marts.owned_totals(typed.transactions, marts.owners_of(typed), *split_by)
 
 
-def lake_with_fact(spark: SparkSession, export_dir: str) -> Lake:
+def lake_with_fact(spark: SparkSession, folder: str) -> Lake:
     """A new lake that holds nothing but the written fact table."""
     lake = Lake.in_scratch(spark)
-    curated.write_fact(lake, typed_layer(spark, export_dir))
+    curated.write_fact(lake, typed_layer(spark, folder))
     return lake

@@ -1,4 +1,4 @@
-"""Deeper looks at the accounts, customers and spending in an export."""
+"""Deeper looks at accounts, customers and spending."""
 
 from __future__ import annotations
 
@@ -12,87 +12,87 @@ from tallylake.quality import validation
 from tallylake.queries.inputs import fact_rows, owned_totals, stored_transactions, typed_layer
 from tallylake.reports import accounts, business, customers, outliers, spending
 from tallylake.schemas import ACCOUNTS, CUSTOMERS, INVESTMENTS, TRANSACTIONS
-from tallylake.sources.export import Export
+from tallylake.sources.contents import contents_of
 from tallylake.sources.scratch import materialize
 
 
-def account_status_as_of(spark: SparkSession, export_dir: str) -> DataFrame:
+def account_status_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid delivered transaction with the status that its account had on its date."""
-    export = Export(spark, export_dir)
-    snapshots = export.raw(ACCOUNTS)
-    checked = validation.validate(TRANSACTIONS, export.raw(TRANSACTIONS), snapshots)
+    source = contents_of(spark, folder)
+    snapshots = source.raw(ACCOUNTS)
+    checked = validation.validate(TRANSACTIONS, source.raw(TRANSACTIONS), snapshots)
     shown = ["ingest_date", "txn_id", "account_id", "txn_date"]
     valid = materialize(validation.accepted(TRANSACTIONS, checked).select(shown))
     return with_status_as_of(valid, snapshots)
 
 
-def account_running_balance(spark: SparkSession, export_dir: str) -> DataFrame:
+def account_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Statement lines: each account's balance after every one of its transactions."""
-    typed = typed_layer(spark, export_dir)
+    typed = typed_layer(spark, folder)
     return accounts.statement_lines(typed.transactions, typed.accounts)
 
 
 def dormant_accounts(
-    spark: SparkSession, export_dir: str, as_of: date = date(2026, 6, 30)
+    spark: SparkSession, folder: str, as_of: date = date(2026, 6, 30)
 ) -> DataFrame:
     """The accounts that still hold a balance but have had no transaction for 180 days."""
-    typed = typed_layer(spark, export_dir)
+    typed = typed_layer(spark, folder)
     return accounts.dormant_accounts(typed.transactions, typed.accounts, as_of)
 
 
-def recurring_payments(spark: SparkSession, export_dir: str) -> DataFrame:
+def recurring_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Standing orders: the same debit to the same merchant in three or more months running."""
-    return accounts.recurring_payments(stored_transactions(spark, export_dir))
+    return accounts.recurring_payments(stored_transactions(spark, folder))
 
 
-def linked_customers(spark: SparkSession, export_dir: str) -> DataFrame:
+def linked_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customer records that belong to one person."""
-    return customers.linked_customers(Export(spark, export_dir).stored(CUSTOMERS))
+    return customers.linked_customers(contents_of(spark, folder).stored(CUSTOMERS))
 
 
-def customer_overview(spark: SparkSession, export_dir: str) -> DataFrame:
+def customer_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One row per customer that combines accounts, cash flow and investments."""
-    return customers.customer_overview(typed_layer(spark, export_dir))
+    return customers.customer_overview(typed_layer(spark, folder))
 
 
-def rolling_customer_spend(spark: SparkSession, export_dir: str) -> DataFrame:
+def rolling_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's debit spending over the trailing thirty days."""
-    return customers.rolling_spend(fact_rows(spark, export_dir))
+    return customers.rolling_spend(fact_rows(spark, folder))
 
 
-def cohort_retention(spark: SparkSession, export_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers of each signup month are active in each later month."""
-    return customers.cohort_retention(typed_layer(spark, export_dir))
+    return customers.cohort_retention(typed_layer(spark, folder))
 
 
-def portfolio_positions(spark: SparkSession, export_dir: str) -> DataFrame:
+def portfolio_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's holding and average cost per product, from one trading day to the next."""
-    return customers.portfolio_positions(Export(spark, export_dir).stored(INVESTMENTS))
+    return customers.portfolio_positions(contents_of(spark, folder).stored(INVESTMENTS))
 
 
-def spend_decile_migration(spark: SparkSession, export_dir: str, year: int = 2026) -> DataFrame:
+def spend_decile_migration(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
     """How customers move between spending deciles from the year before to a year."""
-    return business.decile_migration(owned_totals(spark, export_dir, "year"), year - 1, year)
+    return business.decile_migration(owned_totals(spark, folder, "year"), year - 1, year)
 
 
-def spend_dashboard_cube(spark: SparkSession, export_dir: str) -> DataFrame:
+def spend_dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Debit spending by every combination of month, segment and category, with subtotals."""
-    typed = typed_layer(spark, export_dir)
+    typed = typed_layer(spark, folder)
     return spending.spend_cube(typed.transactions, marts.owners_of(typed))
 
 
-def top_merchants_by_category(spark: SparkSession, export_dir: str) -> DataFrame:
+def top_merchants_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's five leading merchants in every category, with their share of its debits."""
-    return spending.top_merchants(stored_transactions(spark, export_dir))
+    return spending.top_merchants(stored_transactions(spark, folder))
 
 
-def robust_outliers(spark: SparkSession, export_dir: str, year: int = 2026) -> DataFrame:
+def robust_outliers(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
     """A year's debits above the far fence of their category's exact quartiles."""
-    debits = outliers.categorized_debits(fact_rows(spark, export_dir), year)
+    debits = outliers.categorized_debits(fact_rows(spark, folder), year)
     return outliers.quartile_outliers(debits)
 
 
-def clipped_category_baselines(spark: SparkSession, export_dir: str, year: int = 2026) -> DataFrame:
+def clipped_category_baselines(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
     """Each category's mean and deviation once the three-sigma rule removes nothing more."""
-    debits = outliers.categorized_debits(stored_transactions(spark, export_dir), year)
+    debits = outliers.categorized_debits(stored_transactions(spark, folder), year)
     return outliers.clipped_baselines(debits)

@@ -1,4 +1,4 @@
-"""Look at an export's delivered files the way the loads will see them."""
+"""Look at the delivered files the way the loads will see them."""
 
 from __future__ import annotations
 
@@ -6,36 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.quality import deliveries
 from tallylake.schemas import CUSTOMERS, TRANSACTIONS
-from tallylake.sources.export import Export
+from tallylake.sources.contents import contents_of
 from tallylake.sources.lake import Lake
 from tallylake.sources.ledger import LOAD_JOB
 from tallylake.sources.text_files import write_text_files
 
 
-def discover_batches(spark: SparkSession, export_dir: str) -> DataFrame:
+def discover_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The batches and snapshots in the landing folders, and which the next run loads."""
-    return deliveries.batch_inventory(_lake_with_files(spark, export_dir, LOAD_JOB))
+    return deliveries.batch_inventory(_lake_with_files(spark, folder, LOAD_JOB))
 
 
-def read_transaction_files(spark: SparkSession, export_dir: str) -> DataFrame:
+def read_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered transaction as untouched text, with the file and batch that it came in."""
-    landing = _lake_with_files(spark, export_dir).landing
+    landing = _lake_with_files(spark, folder).landing
     return landing.read(TRANSACTIONS, landing.batches(TRANSACTIONS.name)).drop("malformed")
 
 
-def read_customer_files(spark: SparkSession, export_dir: str) -> DataFrame:
+def read_customer_files(spark: SparkSession, folder: str) -> DataFrame:
     """The newest customer snapshot as untouched text, with broken lines marked ``malformed``."""
-    landing = _lake_with_files(spark, export_dir).landing
+    landing = _lake_with_files(spark, folder).landing
     return landing.read(CUSTOMERS, landing.batches(CUSTOMERS.name)[-1:]).drop("source_file")
 
 
-def landing_file_audit(spark: SparkSession, export_dir: str) -> DataFrame:
+def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction file's header check and its blank, short and long lines."""
-    return deliveries.audit_csv_files(Export(spark, export_dir).landing_lines())
+    return deliveries.audit_csv_files(contents_of(spark, folder).landing_lines())
 
 
-def _lake_with_files(spark: SparkSession, export_dir: str, *jobs: str) -> Lake:
-    export = Export(spark, export_dir)
-    lake = export.restore(Lake.in_scratch(spark), jobs=jobs)
-    write_text_files(export.landing_lines(), lake.base)
+def _lake_with_files(spark: SparkSession, folder: str, *jobs: str) -> Lake:
+    source = contents_of(spark, folder)
+    lake = source.restore(jobs=jobs)
+    write_text_files(source.landing_lines(), lake.base)
     return lake

@@ -30,49 +30,49 @@ HALF_YEAR = PeriodQuestion(
 QUESTIONS = (QUARTER, NINE_MONTHS, HALF_YEAR)
 
 
-def quarter_category_spend(spark: SparkSession, export_dir: str) -> DataFrame:
+def quarter_category_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Debit spending by category in January to March 2026, from those months of the fact table."""
-    return QUARTER.answer(lake_with_fact(spark, export_dir))
+    return QUARTER.answer(lake_with_fact(spark, folder))
 
 
-def period_top_customers(spark: SparkSession, export_dir: str) -> DataFrame:
+def period_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The top ten spenders of October 2025 to June 2026, from those months of the fact table."""
-    return NINE_MONTHS.answer(lake_with_fact(spark, export_dir))
+    return NINE_MONTHS.answer(lake_with_fact(spark, folder))
 
 
-def period_top_customers_from_summary(spark: SparkSession, export_dir: str) -> DataFrame:
+def period_top_customers_from_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The top ten spenders of October 2025 to June 2026, from the monthly customer table."""
     lake = Lake.in_scratch(spark)
-    summary = marts.monthly_spend_by_customer(fact_rows(spark, export_dir))
+    summary = marts.monthly_spend_by_customer(fact_rows(spark, folder))
     lake.curated(CUSTOMER_MONTHS).replace(summary)
     return NINE_MONTHS.answer(lake, "summary")
 
 
-def half_year_segment_spend(spark: SparkSession, export_dir: str) -> DataFrame:
+def half_year_segment_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly debits by segment in July to December 2025, from those months of the fact table."""
-    return HALF_YEAR.answer(lake_with_fact(spark, export_dir))
+    return HALF_YEAR.answer(lake_with_fact(spark, folder))
 
 
-def flat_fact_copy(spark: SparkSession, export_dir: str) -> DataFrame:
+def flat_fact_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the fact table into an unpartitioned catalog table and compare the two."""
-    catalog = Catalog(lake_with_fact(spark, export_dir), f"lake_{uuid.uuid4().hex}")
+    catalog = Catalog(lake_with_fact(spark, folder), f"lake_{uuid.uuid4().hex}")
     catalog.register(FACT)
     catalog.create_flat_fact()
     partitioned = periods.fact_fingerprint(catalog.table(FACT), "partitioned")
     return partitioned.unionByName(periods.fact_fingerprint(catalog.table(FLAT_FACT), "flat"))
 
 
-def layout_equivalence(spark: SparkSession, export_dir: str) -> DataFrame:
+def layout_equivalence(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every layout gives the same answers to the three questions as the flat table."""
-    return periods.compare_layouts(_lake_with_layouts(spark, export_dir), QUESTIONS)
+    return periods.compare_layouts(_lake_with_layouts(spark, folder), QUESTIONS)
 
 
-def scan_report(spark: SparkSession, export_dir: str) -> DataFrame:
+def scan_report(spark: SparkSession, folder: str) -> DataFrame:
     """The files and bytes that each question has to open under each layout."""
-    return periods.scan_report(_lake_with_layouts(spark, export_dir), QUESTIONS)
+    return periods.scan_report(_lake_with_layouts(spark, folder), QUESTIONS)
 
 
-def _lake_with_layouts(spark: SparkSession, export_dir: str) -> Lake:
-    lake = lake_with_fact(spark, export_dir)
+def _lake_with_layouts(spark: SparkSession, folder: str) -> Lake:
+    lake = lake_with_fact(spark, folder)
     periods.write_other_layouts(lake)
     return lake

@@ -1,4 +1,4 @@
-"""Rehearse the loads on an export and return what they leave behind."""
+"""Rehearse the loads and return what they leave behind."""
 
 from __future__ import annotations
 
@@ -26,31 +26,31 @@ from tallylake.schemas import (
     TRANSACTIONS,
     Feed,
 )
-from tallylake.sources.export import RESTORED_RUN, Export
+from tallylake.sources.contents import RESTORED_RUN, contents_of
 from tallylake.sources.lake import Lake
 from tallylake.sources.ledger import LOAD_JOB, ROW_COUNTS, batches_in
 from tallylake.sources.scratch import materialize
 from tallylake.sources.tables import literal_rows
 
 
-def load_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
+def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The typed transaction table after the pending batches have been loaded into it."""
-    lake = _lake_before_load(spark, export_dir)
+    lake = _lake_before_load(spark, folder)
     transactions.load_transactions(spark, lake.base)
     return lake.typed(TRANSACTIONS).read()
 
 
-def load_ledger(spark: SparkSession, export_dir: str) -> DataFrame:
+def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The audit trail that a load leaves: each batch's row counts as its ledger records them."""
-    lake = _lake_before_load(spark, export_dir)
+    lake = _lake_before_load(spark, folder)
     transactions.load_transactions(spark, lake.base)
     entries = lake.ledger(LOAD_JOB).entries()
     return entries.where(F.col("recorded_by") != RESTORED_RUN).select("ingest_date", *ROW_COUNTS)
 
 
-def compact_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
+def compact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's files and rows before and after merging the small files that a load leaves."""
-    lake = _lake_before_load(spark, export_dir)
+    lake = _lake_before_load(spark, folder)
 
     def measure(moment: str) -> DataFrame:
         layout = compaction.file_layout(lake.typed(TRANSACTIONS))
@@ -62,24 +62,24 @@ def compact_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
     return before.join(measure("after"), list(MONTH), "full")
 
 
-def load_customers(spark: SparkSession, export_dir: str) -> DataFrame:
+def load_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The typed customers of the newest snapshot."""
-    return _load_snapshots(spark, export_dir, CUSTOMERS)
+    return _load_snapshots(spark, folder, CUSTOMERS)
 
 
-def load_accounts(spark: SparkSession, export_dir: str) -> DataFrame:
+def load_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The typed accounts of the newest snapshot whose owners are valid customers."""
-    return _load_snapshots(spark, export_dir, CUSTOMERS, ACCOUNTS)
+    return _load_snapshots(spark, folder, CUSTOMERS, ACCOUNTS)
 
 
-def load_investments(spark: SparkSession, export_dir: str) -> DataFrame:
+def load_investments(spark: SparkSession, folder: str) -> DataFrame:
     """The typed investments of the newest snapshot that belong to valid customers."""
-    return _load_snapshots(spark, export_dir, CUSTOMERS, INVESTMENTS)
+    return _load_snapshots(spark, folder, CUSTOMERS, INVESTMENTS)
 
 
-def load_dimensions(spark: SparkSession, export_dir: str) -> DataFrame:
+def load_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The reconciliation of each dataset in the snapshot load."""
-    lake = Export(spark, export_dir).restore(Lake.in_scratch(spark), raw=SNAPSHOT_FEEDS)
+    lake = contents_of(spark, folder).restore(raw=SNAPSHOT_FEEDS)
     return literal_rows(
         spark,
         [asdict(result) for result in dimensions.load_dimensions(spark, lake.base)],
@@ -88,38 +88,38 @@ def load_dimensions(spark: SparkSession, export_dir: str) -> DataFrame:
     )
 
 
-def rejected_dimension_rows(spark: SparkSession, export_dir: str) -> DataFrame:
+def rejected_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
     """What the snapshot load quarantines: each row's id, reason and offending value."""
-    lake = Export(spark, export_dir).restore(Lake.in_scratch(spark), raw=SNAPSHOT_FEEDS)
+    lake = contents_of(spark, folder).restore(raw=SNAPSHOT_FEEDS)
     dimensions.load_dimensions(spark, lake.base)
     rejects = (explain_rejects(feed, lake.quarantine(feed).read()) for feed in SNAPSHOT_FEEDS)
     return reduce(DataFrame.unionByName, rejects)
 
 
-def rejected_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
+def rejected_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of every delivered batch, loaded or not, with reasons and source files."""
-    export, quarantine = Export(spark, export_dir), Lake.in_scratch(spark).quarantine(TRANSACTIONS)
-    raw = export.raw(TRANSACTIONS)
-    checked = validation.validate(TRANSACTIONS, raw, export.raw(ACCOUNTS))
+    source, quarantine = contents_of(spark, folder), Lake.in_scratch(spark).quarantine(TRANSACTIONS)
+    raw = source.raw(TRANSACTIONS)
+    checked = validation.validate(TRANSACTIONS, raw, source.raw(ACCOUNTS))
     folders = [(batch,) for batch in batches_in(raw)]
     quarantine.replace_partitions(validation.rejected(TRANSACTIONS, checked), folders)
     return quarantine.read()
 
 
-def raw_to_curated(spark: SparkSession, export_dir: str) -> DataFrame:
+def raw_to_curated(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals by segment, from a curated layer that all three jobs have just produced."""
-    lake = _lake_before_load(spark, export_dir, raw=FEEDS)
+    lake = _lake_before_load(spark, folder, raw=FEEDS)
     end_to_end.raw_to_curated(spark, lake.base)
     return segment_months(lake.curated(CUSTOMER_MONTHS).read())
 
 
-def resume_transaction_load(spark: SparkSession, export_dir: str) -> DataFrame:
+def resume_transaction_load(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop the load between a batch's write and its record, then restart it.
 
     The stop hits the second pending batch, or the only one. Returns every batch of the final
     ledger with the run that recorded it and the rows and money that it has in the table.
     """
-    lake = _lake_before_load(spark, export_dir)
+    lake = _lake_before_load(spark, folder)
     interrupted = transactions.pending_batches(lake)[:2][-1:]
 
     def interrupt(results: Sequence[Reconciliation]) -> None:
@@ -140,36 +140,35 @@ def resume_transaction_load(spark: SparkSession, export_dir: str) -> DataFrame:
     return recorded.join(per_batch, "ingest_date", "left").fillna(0)
 
 
-def upsert_transaction_corrections(spark: SparkSession, export_dir: str) -> DataFrame:
+def upsert_transaction_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction table after the pending batches were applied as corrections.
 
     ``action`` is ``insert``, ``update`` or ``unchanged``, or ``kept`` if no batch had the id.
     """
-    lake = _lake_before_load(spark, export_dir)
+    lake = _lake_before_load(spark, folder)
     corrections.load_corrections(spark, lake.base)
     table, log = lake.typed(TRANSACTIONS).read(), lake.correction_log().read()
     return table.join(log.select("txn_id", "action"), "txn_id", "left").fillna({"action": "kept"})
 
 
-def replay_orphan_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
+def replay_orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions held for an unknown account, and the snapshot that releases each."""
-    export, lake = Export(spark, export_dir), Lake.in_scratch(spark)
+    source, lake = contents_of(spark, folder), Lake.in_scratch(spark)
     held = orphans.replay_orphans(
-        lake, export.raw(TRANSACTIONS), export.raw(ACCOUNTS), export.stored(ACCOUNTS)
+        lake, source.raw(TRANSACTIONS), source.raw(ACCOUNTS), source.stored(ACCOUNTS)
     )
     return held.select("ingest_date", "txn_id", "account_id", "txn_date", "amount", "released_on")
 
 
 def _lake_before_load(
-    spark: SparkSession, export_dir: str, raw: Sequence[Feed] = (TRANSACTIONS, ACCOUNTS)
+    spark: SparkSession, folder: str, raw: Sequence[Feed] = (TRANSACTIONS, ACCOUNTS)
 ) -> Lake:
-    export = Export(spark, export_dir)
-    return export.restore(Lake.in_scratch(spark), raw=raw, typed=[TRANSACTIONS], jobs=[LOAD_JOB])
+    return contents_of(spark, folder).restore(raw=raw, typed=[TRANSACTIONS], jobs=[LOAD_JOB])
 
 
-def _load_snapshots(spark: SparkSession, export_dir: str, *feeds: Feed) -> DataFrame:
+def _load_snapshots(spark: SparkSession, folder: str, *feeds: Feed) -> DataFrame:
     """Load some snapshots in order and return the typed table of the last."""
-    lake = Export(spark, export_dir).restore(Lake.in_scratch(spark), raw=feeds)
+    lake = contents_of(spark, folder).restore(raw=feeds)
     for feed in feeds:
         dimensions.load_snapshot(lake, feed)
     return lake.typed(feeds[-1]).read()

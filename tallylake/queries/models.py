@@ -1,4 +1,4 @@
-"""Train the models on an export and return what they find."""
+"""Train the models and return what they find."""
 
 from __future__ import annotations
 
@@ -22,47 +22,47 @@ from tallylake.queries.inputs import fact_rows, stored_transactions
 HELD_OUT_FROM = date(2026, 4, 1)
 
 
-def category_basket_sets(spark: SparkSession, export_dir: str) -> DataFrame:
+def category_basket_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The combinations of categories that at least 2% of all customer-months contain."""
-    return baskets.frequent_category_sets(fact_rows(spark, export_dir))
+    return baskets.frequent_category_sets(fact_rows(spark, folder))
 
 
-def customer_spend_clusters(spark: SparkSession, export_dir: str) -> DataFrame:
+def customer_spend_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Five behavioural segments, learned from the mix of categories in which customers spend."""
-    return clusters.spend_clusters(fact_rows(spark, export_dir))
+    return clusters.spend_clusters(fact_rows(spark, folder))
 
 
 def predict_category(
-    spark: SparkSession, export_dir: str, train_before: date = HELD_OUT_FROM
+    spark: SparkSession, folder: str, train_before: date = HELD_OUT_FROM
 ) -> DataFrame:
     """A predicted category for the uncategorized transactions and those of the latest months."""
-    predicted = categories.fill_categories(stored_transactions(spark, export_dir), train_before)
+    predicted = categories.fill_categories(stored_transactions(spark, folder), train_before)
     return predicted.select("txn_id", "txn_date", "category", "predicted_category")
 
 
 def predict_account_inactivity(
     spark: SparkSession,
-    export_dir: str,
+    folder: str,
     learn_at: date = date(2026, 1, 1),
     score_at: date = HELD_OUT_FROM,
 ) -> DataFrame:
     """Each account's risk of staying silent for the held-out quarter, beside the actual outcome."""
-    return inactivity.score_inactivity(stored_transactions(spark, export_dir), learn_at, score_at)
+    return inactivity.score_inactivity(stored_transactions(spark, folder), learn_at, score_at)
 
 
-def forecast_category_spend(spark: SparkSession, export_dir: str) -> DataFrame:
+def forecast_category_spend(spark: SparkSession, folder: str) -> DataFrame:
     """The trend of debit spending per segment and category, extended over the next quarter."""
-    return forecast.forecast_spend(fact_rows(spark, export_dir))
+    return forecast.forecast_spend(fact_rows(spark, folder))
 
 
 def recommend_merchants(
-    spark: SparkSession, export_dir: str, train_before: date = HELD_OUT_FROM
+    spark: SparkSession, folder: str, train_before: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Five new merchants for each customer, learned from the payments before the latest months."""
-    history = fact_rows(spark, export_dir).where(F.col("txn_date") < train_before)
+    history = fact_rows(spark, folder).where(F.col("txn_date") < train_before)
     return merchants.recommend_merchants(history)
 
 
-def learned_anomaly_scores(spark: SparkSession, export_dir: str) -> DataFrame:
+def learned_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every debit, scored by how unusual its amount, merchant and timing are for its customer."""
-    return anomalies.anomaly_scores(fact_rows(spark, export_dir))
+    return anomalies.anomaly_scores(fact_rows(spark, folder))

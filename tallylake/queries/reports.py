@@ -1,4 +1,4 @@
-"""The standard business reports, answered straight from an export's typed tables."""
+"""The standard business reports, answered straight from the typed tables."""
 
 from __future__ import annotations
 
@@ -9,48 +9,48 @@ from tallylake.queries.inputs import fact_rows, owned_totals, typed_layer
 from tallylake.reports import business, outliers
 
 
-def monthly_volume(spark: SparkSession, export_dir: str) -> DataFrame:
+def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """How transaction counts and money out and in develop month by month."""
-    return business.monthly_volume(fact_rows(spark, export_dir))
+    return business.monthly_volume(fact_rows(spark, folder))
 
 
-def mom_growth(spark: SparkSession, export_dir: str) -> DataFrame:
+def mom_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Whether debit spending grows or shrinks from one month to the next."""
-    return business.mom_growth(fact_rows(spark, export_dir))
+    return business.mom_growth(fact_rows(spark, folder))
 
 
-def top_customers(spark: SparkSession, export_dir: str) -> DataFrame:
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers with the highest debit spending of all time."""
-    return business.top_customers(owned_totals(spark, export_dir))
+    return business.top_customers(owned_totals(spark, folder))
 
 
-def category_share(spark: SparkSession, export_dir: str) -> DataFrame:
+def category_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's share of all money moved."""
-    return business.category_share(marts.category_summary_monthly(fact_rows(spark, export_dir)))
+    return business.category_share(marts.category_summary_monthly(fact_rows(spark, folder)))
 
 
-def account_type_cashflow(spark: SparkSession, export_dir: str) -> DataFrame:
+def account_type_cashflow(spark: SparkSession, folder: str) -> DataFrame:
     """Which account types have net inflow or outflow, and how active they are."""
-    return business.account_type_cashflow(owned_totals(spark, export_dir))
+    return business.account_type_cashflow(owned_totals(spark, folder))
 
 
-def segment_profile(spark: SparkSession, export_dir: str) -> DataFrame:
+def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How much the average customer in each segment spends."""
-    return business.segment_profile(owned_totals(spark, export_dir))
+    return business.segment_profile(owned_totals(spark, folder))
 
 
-def portfolio_by_segment(spark: SparkSession, export_dir: str) -> DataFrame:
+def portfolio_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """The investment products of each segment, ranked by money invested."""
-    typed = typed_layer(spark, export_dir)
+    typed = typed_layer(spark, folder)
     holdings = marts.portfolio_summary(typed.investments, typed.customers)
     return business.portfolio_by_segment(holdings)
 
 
-def outlier_transactions(spark: SparkSession, export_dir: str, year: int = 2026) -> DataFrame:
+def outlier_transactions(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
     """The twenty debits of a year that lie furthest beyond three deviations of their category."""
-    return outliers.sigma_outliers(outliers.categorized_debits(fact_rows(spark, export_dir), year))
+    return outliers.sigma_outliers(outliers.categorized_debits(fact_rows(spark, folder), year))
 
 
-def spend_concentration(spark: SparkSession, export_dir: str) -> DataFrame:
+def spend_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """The share of all spending that each tenth of the customers accounts for."""
-    return business.spend_concentration(owned_totals(spark, export_dir))
+    return business.spend_concentration(owned_totals(spark, folder))

@@ -1,6 +1,6 @@
 """What the queries return, stated a second time in plain SQL for DuckDB.
 
-Each file in ``sql/`` is one statement over the export's tables. It may also select from another
+Each file in ``sql/`` is one statement over an export's tables. It may also select from another
 file by that file's name, as if it were a view.
 """
 

@@ -1,4 +1,4 @@
-"""Replay an export through the streaming jobs, with a restart midway, and return their tables."""
+"""Replay a lake through the streaming jobs, with a restart midway, and return their tables."""
 
 from __future__ import annotations
 
@@ -10,55 +10,55 @@ from tallylake.plans import marts
 from tallylake.queries.inputs import stored_transactions, typed_layer
 from tallylake.reports.outliers import categorized_debits
 from tallylake.schemas import ACCOUNTS, TRANSACTIONS
-from tallylake.sources.export import Export
+from tallylake.sources.contents import contents_of
 from tallylake.sources.lake import Lake
 from tallylake.streaming import alerts, load, refunds, totals
 from tallylake.streaming.runner import replay
 
 
-def stream_load_transactions(spark: SparkSession, export_dir: str) -> DataFrame:
+def stream_load_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The typed table that continuous loading builds from all delivered transactions."""
-    export, lake = Export(spark, export_dir), Lake.in_scratch(spark)
-    job = partial(load.load_transactions, lake=lake, accounts=lambda: export.raw(ACCOUNTS))
-    replay(export.raw(TRANSACTIONS), job)
+    source, lake = contents_of(spark, folder), Lake.in_scratch(spark)
+    job = partial(load.load_transactions, lake=lake, accounts=lambda: source.raw(ACCOUNTS))
+    replay(source.raw(TRANSACTIONS), job)
     return lake.table("transformed", load.STREAMED).read().select(*TRANSACTIONS.typed.columns)
 
 
-def stream_validation_counts(spark: SparkSession, export_dir: str) -> DataFrame:
+def stream_validation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The live counts of valid and invalid rows for each delivered file."""
-    export, lake = Export(spark, export_dir), Lake.in_scratch(spark)
-    job = partial(totals.validation_counts, lake=lake, accounts=lambda: export.raw(ACCOUNTS))
-    replay(export.raw(TRANSACTIONS), job)
+    source, lake = contents_of(spark, folder), Lake.in_scratch(spark)
+    job = partial(totals.validation_counts, lake=lake, accounts=lambda: source.raw(ACCOUNTS))
+    replay(source.raw(TRANSACTIONS), job)
     return lake.rolling(totals.VALIDATION_COUNTS).read()
 
 
-def stream_daily_segment_volume(spark: SparkSession, export_dir: str) -> DataFrame:
+def stream_daily_segment_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The running daily totals per customer segment, late rows included."""
-    typed, lake = typed_layer(spark, export_dir), Lake.in_scratch(spark)
+    typed, lake = typed_layer(spark, folder), Lake.in_scratch(spark)
     job = partial(totals.daily_segment_volume, lake=lake, owners=lambda: marts.owners_of(typed))
     replay(typed.transactions.drop("txn_id", "category", "merchant"), job)
     return lake.rolling(totals.DAILY_SEGMENT_VOLUME).read()
 
 
-def stream_account_totals(spark: SparkSession, export_dir: str) -> DataFrame:
+def stream_account_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's running net flow and latest transaction."""
     lake = Lake.in_scratch(spark)
-    movements = stored_transactions(spark, export_dir).drop("category", "merchant")
+    movements = stored_transactions(spark, folder).drop("category", "merchant")
     replay(movements, partial(totals.account_flows, lake=lake))
     return lake.curated(totals.ACCOUNT_FLOWS).read().drop("shard")
 
 
-def stream_outlier_alerts(spark: SparkSession, export_dir: str, year: int = 2026) -> DataFrame:
+def stream_outlier_alerts(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
     """The arriving debits more than three deviations above their category's stored year."""
-    export, lake = Export(spark, export_dir), Lake.in_scratch(spark)
-    alerts.publish_baselines(lake, categorized_debits(export.stored(TRANSACTIONS), year))
-    replay(export.raw(TRANSACTIONS), partial(alerts.outlier_alerts, lake=lake))
+    source, lake = contents_of(spark, folder), Lake.in_scratch(spark)
+    alerts.publish_baselines(lake, categorized_debits(source.stored(TRANSACTIONS), year))
+    replay(source.raw(TRANSACTIONS), partial(alerts.outlier_alerts, lake=lake))
     return lake.curated(alerts.OUTLIER_ALERTS).read()
 
 
-def stream_refund_matches(spark: SparkSession, export_dir: str) -> DataFrame:
+def stream_refund_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of a credit and a debit that it may refund, whichever arrived first."""
     lake = Lake.in_scratch(spark)
-    payments = stored_transactions(spark, export_dir).drop("category")
+    payments = stored_transactions(spark, folder).drop("category")
     replay(payments, partial(refunds.refund_matches, lake=lake))
     return lake.curated(refunds.REFUND_MATCHES).read().drop("micro_batch")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallylake.functions.months import Period
 from tallylake.plans.compaction import file_layout
-from tallylake.quality import curated, deliveries, stored
+from tallylake.quality import curated, deliveries
 from tallylake.reports import business, outliers, periods
 from tallylake.schemas import (
     ACCOUNT_SUMMARY,
@@ -45,11 +45,6 @@ REPORTS: dict[str, tuple[TableSchema, periods.Report]] = {
 AUDITS: dict[str, Callable[[Lake], DataFrame]] = {
     "deliveries": deliveries.batch_inventory,
     "ledger": lambda lake: lake.ledger(LOAD_JOB).entries().orderBy("ingest_date"),
-    "checks": lambda lake: stored.run_checks(lake.typed_layer()),
-    "join_losses": lambda lake: stored.fact_join_losses(lake.typed_layer()),
-    "repeated_ids": lambda lake: stored.repeated_txn_ids(lake.typed(TRANSACTIONS).read()),
-    "double_charges": lambda lake: stored.double_charges(lake.typed(TRANSACTIONS).read()),
-    "late_arrivals": lambda lake: stored.late_arrivals(lake.typed(TRANSACTIONS).read()),
     "file_layout": lambda lake: file_layout(lake.typed(TRANSACTIONS)),
     "control_totals": curated.control_totals,
 }

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -36,6 +37,15 @@ _REPACKED_OPTIONS = {**CSV_OPTIONS, "multiLine": True, "lineSep": "\n"}
 # Such a file cannot be split between tasks, so none is allowed to grow large.
 _REPACKED_ROWS_PER_FILE = 200_000
 
+_LINES = (
+    "dataset string, ingest_date string, file_path string, line_no array<bigint>, line_text string"
+)
+
+
+def today() -> str:
+    """The ingest date of a delivery that does not state one."""
+    return date.today().isoformat()
+
 
 @dataclass(frozen=True)
 class LandingZone:
@@ -74,12 +84,12 @@ class LandingZone:
             parts.append(self._read_repacked(feed, repacked))
         return reduce(DataFrame.unionByName, parts) if parts else self._no_rows(feed)
 
-    def read_flat(self, feed: Feed, ingest_date: str | None) -> DataFrame:
-        """Like `read`, for a feed whose files lie directly in its folder, without batches."""
+    def read_flat(self, feed: Feed, ingest_date: str | None = None) -> DataFrame:
+        """Like `read`, for files directly in a feed's folder, taken as of a day or of today."""
         if not self.has_flat_files(feed):
             return self._no_rows(feed)
         rows = self._scan(self._reader(feed), feed.name, [self._folder(feed.name)], depth=1)
-        return self._parse(feed, rows.withColumn("ingest_date", F.lit(ingest_date).cast("string")))
+        return self._parse(feed, rows.withColumn("ingest_date", F.lit(ingest_date or today())))
 
     def has_flat_files(self, feed: Feed) -> bool:
         return files.any_data_file(self.spark, self._folder(feed.name)) is not None
@@ -90,10 +100,20 @@ class LandingZone:
         rows = self._reader(feed, reader).option("recursiveFileLookup", True).load(pattern)
         return self._parse(feed, self._with_origin(rows, feed.name, depth=2))
 
-    def lines(self, dataset: str, batches: Sequence[str]) -> DataFrame:
-        """Every line of one or more batches as ``value``, with its file and batch."""
-        folders = [self._batch_folder(dataset, batch) for batch in batches]
-        return self._scan(self.spark.read.format("text"), dataset, folders)
+    def lines(self) -> DataFrame:
+        """Every line of every batch, with its ``dataset``, ``ingest_date`` and ``file_path``.
+
+        A large file is read in parallel pieces, so its lines cannot be numbered outright. Instead
+        ``line_no`` is a pair that sorts them in file order.
+        """
+        position = F.array("_metadata.file_block_start", F.monotonically_increasing_id())
+        lines = no_rows(self.spark, _LINES)
+        for dataset in self.datasets():
+            if folders := [self._batch_folder(dataset, batch) for batch in self.batches(dataset)]:
+                text = self._scan(self.spark.read.format("text"), dataset, folders)
+                origin = F.lit(dataset), "ingest_date", "source_file"
+                lines = lines.union(text.select(*origin, position, "value"))
+        return lines
 
     def repack(self, feed: Feed, rows: DataFrame) -> None:
         """Write archived raw rows back as the batch folders of a feed that has no folder yet.

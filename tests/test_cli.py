@@ -1,6 +1,7 @@
 """The command line, from made-up deliveries to printed reports."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -79,10 +80,31 @@ def test_the_streaming_load_reads_the_landing_folders(spark, base):
 
 
 def test_a_query_runs_over_an_export(spark, export_dirs, capsys):
-    assert cli.main(["query", "top_customers", "--export", export_dirs["odd"]]) == 0
+    assert cli.main(["query", "top_customers", "--base", export_dirs["odd"]]) == 0
     assert "|C0 " in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "printed"),
+    [
+        ("dormant_accounts --set as_of=2027-02-10", "|2026-02-10   |365 "),
+        ("batch_reconciliation", "|2              |PASS"),
+        ("read_transaction_files", "|T3    |A9 "),
+        ("raw_to_curated", "|2026|2    |NULL   |1 "),
+    ],
+)
+def test_a_query_runs_over_a_live_lake_without_changing_it(base, capsys, command, printed):
+    before = set(Path(base).rglob("*"))
+    assert cli.main(["query", *command.split(), "--base", base]) == 0
+    assert printed in capsys.readouterr().out
+    assert set(Path(base).rglob("*")) == before
+
+
+def test_an_unknown_parameter_is_refused(spark):
+    with pytest.raises(SystemExit, match="takes .'year'."):
+        cli.main(["query", "robust_outliers", "--base", "unused", "--set", "month=1"])
+
+
 def test_a_failed_reconciliation_gives_exit_code_1(spark, monkeypatch):
     failed = Reconciliation("customers", BATCH, rows_read=1, status="FAIL")
     monkeypatch.setattr(cli, "load_dimensions", lambda *args: [failed])

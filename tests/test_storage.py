@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.concurrency import run_together
+from tallylake.quality.deliveries import audit_csv_files
 from tallylake.schemas import CUSTOMERS, TRANSACTIONS, TableSchema
 from tallylake.sources import files, scratch
-from tallylake.sources.export import Export
+from tallylake.sources.contents import contents_of
 from tallylake.sources.text_files import write_text_files
 from tests.builders import deliver, files_under, frame, stopped_at, write_lines
 from tests.comparison import rows_of
@@ -136,7 +137,10 @@ def test_a_line_cannot_name_a_file_outside_the_target(spark, folder):
         write_text_files(frame(spark, LINES, [("x/../../outside", 1, "a")]), str(folder))
 
 
-def test_an_export_is_not_restored_over_an_existing_lake(spark, lake, folder, export_dirs):
-    deliver(folder, TRANSACTIONS, "1")
-    with pytest.raises(FileExistsError):
-        Export(spark, export_dirs["odd"]).restore(lake, typed=[TRANSACTIONS])
+def test_the_header_of_a_file_is_found_even_if_it_is_read_in_pieces(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    deliver(folder, TRANSACTIONS, "1", *["T1,too short"] * 100, "")
+    write_lines(folder / "raw/transactions/ingest_date=1/b.csv", "", "amount,txn_id", ",,,,,,,")
+    audit = audit_csv_files(contents_of(session, str(folder)).landing_lines())
+    assert [row[2:] for row in rows_of(audit)] == [(True, 100, 1, 100, 0), (False, 1, 1, 0, 1)]
