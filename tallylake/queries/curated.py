@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import asdict
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.concurrency import run_together
 from tallylake.plans import account_history as history
@@ -117,20 +118,16 @@ def register_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
     before = register()
     curated.rebuild(lake, typed, months[-1:])
     after = register()
-    row_counts = run_together(spark, *(catalog.table(schema).count for schema in CURATED))
-    return literal_rows(
-        spark,
-        [
-            {
-                "table_name": schema.name,
-                "partitions_before": before.get(schema.name),
-                "partitions_after": after.get(schema.name),
-                "row_count": row_count,
-            }
-            for schema, row_count in zip(CURATED, row_counts)
-        ],
-        "table_name string, partitions_before bigint, partitions_after bigint, row_count bigint",
+    sizes = (
+        catalog.table(schema).agg(
+            F.lit(schema.name).alias("table_name"),
+            F.lit(before.get(schema.name)).cast("bigint").alias("partitions_before"),
+            F.lit(after.get(schema.name)).cast("bigint").alias("partitions_after"),
+            F.count("*").alias("row_count"),
+        )
+        for schema in CURATED
     )
+    return reduce(DataFrame.unionByName, sizes)
 
 
 def account_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:

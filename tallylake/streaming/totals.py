@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallylake.functions.money import cash_flow, signed_amount
+from tallylake.operators.dedupe import keep_first
 from tallylake.plans import marts
 from tallylake.quality import validation
 from tallylake.schemas import AMOUNT, CASH_FLOW_TYPES, NET, TRANSACTIONS, TableSchema, text_columns
 from tallylake.sources.lake import Lake
-from tallylake.sources.scratch import staged
 
 VALIDATION_COUNTS = TableSchema(
     "validation_counts",
@@ -31,14 +31,9 @@ ACCOUNT_FLOWS = TableSchema(
         "last_txn_date": "date",
         "last_txn_id": "string",
         "last_amount": AMOUNT,
-        "shard": "int",
     },
-    ("shard",),
 )
 
-# The folders of the account table, each of as many files as it needs. It is part of the layout.
-_ACCOUNT_SHARDS = 16
-
 
 def validation_counts(
     arrivals: DataFrame, lake: Lake, accounts: Callable[[], DataFrame]
@@ -108,15 +103,13 @@ def account_flows(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
         latest["txn_date"].alias("last_txn_date"),
         latest["txn_id"].alias("last_txn_id"),
         latest["amount"].alias("last_amount"),
-        F.pmod(F.xxhash64("account_id"), F.lit(_ACCOUNT_SHARDS)).alias("shard"),
     )
-    table = lake.curated(ACCOUNT_FLOWS)
+    table = lake.rolling(ACCOUNT_FLOWS)
 
-    def upsert(rows: DataFrame, _micro_batch: int) -> None:
-        with staged(rows) as changed:
-            shards = table.partitions_of(changed)
-            unchanged = table.read_partitions(shards).join(changed, "account_id", "left_anti")
-            table.replace_partitions(unchanged.unionByName(changed), shards)
+    def upsert(changed: DataFrame, micro_batch: int) -> None:
+        old_and_new = table.read().unionByName(changed)
+        # An account's count only grows, so the row with the greater one is the newer.
+        table.publish(keep_first(old_and_new, ["account_id"], [-F.col("txn_count")]), micro_batch)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     return writer.option("checkpointLocation", lake.stream_checkpoint(ACCOUNT_FLOWS.name))

@@ -80,10 +80,10 @@ def test_account_flows_survive_a_stop_and_keep_the_latest_row_not_the_last(spark
     first = [txn("T9", "2026-02-01", "5.00"), txn("T1", "2026-01-01", "3.00", account_id="A2")]
     feed(job, transactions(spark, first))
     second = [txn("T8", "2026-02-01", "20.00", "CREDIT"), txn("Z", "2025-01-01", "7.00", None)]
-    with stopped_at(ParquetTable, "replace_partitions", after=True):
+    with stopped_at(RollingTable, "publish", after=True):
         feed(job, transactions(spark, second))
     feed(job)
-    assert rows_of(lake.curated(totals.ACCOUNT_FLOWS).read().drop("shard")) == [
+    assert rows_of(lake.rolling(totals.ACCOUNT_FLOWS).read()) == [
         ("A1", 3, "15.00", "2026-02-01", "T9", "5.00"),
         ("A2", 1, "-3.00", "2026-01-01", "T1", "3.00"),
     ]
