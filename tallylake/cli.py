@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -36,14 +36,16 @@ log = logging.getLogger(__name__)
 
 Action = Callable[[SparkSession, Namespace], object]
 
+_PRINTED_ROWS = 50
+
 # Jobs that need nothing but the lake.
-_UPKEEP = {
-    "release-orphans": release_orphans,
-    "restate-segments": restate_segments,
-    "account-history": update_account_history,
-    "account-totals": fold_account_totals,
-    "compact": compact_transactions,
-}
+_UPKEEP = (
+    ("release-orphans", release_orphans, "Load quarantined rows whose account has since arrived."),
+    ("restate-segments", restate_segments, "Carry changed customer segments back into old months."),
+    ("account-history", update_account_history, "Merge new snapshots into the account history."),
+    ("account-totals", fold_account_totals, "Fold new batches into the lifetime account totals."),
+    ("compact", compact_transactions, "Merge the small files that many loads leave in a month."),
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -71,11 +73,18 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, action: Action, summary: str | None = None) -> ArgumentParser:
-        summary = (summary or action.__doc__).splitlines()[0]
+        summary = summary or _summary(action)
         command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(action=action)
+        command.add_argument("--base", required=True, help="the lake's folder, on any Spark store")
+        command.set_defaults(action=action, output=None, rows=_PRINTED_ROWS)
         return command
 
+    _add_jobs(add)
+    _add_questions(add)
+    return parser
+
+
+def _add_jobs(add: Callable[..., ArgumentParser]) -> None:
     run = add("run", _run)
     run.add_argument("--database", help="register the curated tables in this catalog database")
     for command in (run, add("load-dimensions", _load_dimensions)):
@@ -96,24 +105,31 @@ def _parser() -> ArgumentParser:
     stream = add("stream-load", _stream_load)
     stream.add_argument("--every", help="an interval like '5 minutes'; default: catch up and stop")
 
-    for name, job in _UPKEEP.items():
-        add(name, partial(_upkeep, job), job.__doc__)
+    for name, job, summary in _UPKEEP:
+        add(name, partial(_upkeep, job), summary)
+
 
+def _add_questions(add: Callable[..., ArgumentParser]) -> None:
     report = add("report", _report)
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--period", type=Period.parse, help="2026, 2026-03 or 2025-10..2026-06")
-    add("audit", _audit).add_argument("name", choices=AUDITS)
+
+    audit = add("audit", _audit)
+    audit.add_argument("name", choices=AUDITS)
 
     query = add("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {_summary(job)}" for name, job in QUERIES.items())
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("--set", action="append", default=[], help="a parameter, as in year=2025")
 
-    for command in commands.choices.values():
-        command.add_argument("--base", required=True, help="the lake's folder, on any Spark store")
-    for command in map(commands.choices.get, ("restate-segments", "report", "audit", "query")):
+    for command in (report, audit, query):
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
-        command.add_argument("--rows", type=int, default=50, help="or print this many of its rows")
-    return parser
+        command.add_argument("--rows", type=int, help=f"or print this many rows ({_PRINTED_ROWS})")
+
+
+def _summary(function: Callable) -> str:
+    return (function.__doc__ or "").partition("\n")[0]
 
 
 def iso_day(text: str) -> str:

@@ -13,6 +13,7 @@ from tallylake.schemas import AMOUNT, TOTAL
 
 
 def is_debit() -> Column:
+    """Whether a transaction takes money out; null if it has no type."""
     return F.col("txn_type") == "DEBIT"
 
 
@@ -57,6 +58,7 @@ def trade_value() -> Column:
 
 
 def in_cents(amount: Column) -> Column:
+    """An amount as a whole number of cents."""
     return (amount * 100).cast("bigint")
 
 
@@ -70,4 +72,5 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column
 
 
 def percent(part: Column, whole: Column, digits: int) -> Column:
+    """A `rounded_ratio` in percent."""
     return rounded_ratio(part * 100, whole, digits)

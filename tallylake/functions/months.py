@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -39,9 +39,12 @@ def month_label(number: Column) -> Column:
     return F.when(number.isNotNull(), F.format_string("%04d-%02d", *parts))
 
 
-def in_months(months: Iterable[Month]) -> Column:
+def in_months(months: Collection[Month]) -> Column:
     """A filter on the partition columns alone, so that other months' files are never opened."""
-    return month_number().isin([_number(month) for month in months])
+    exact = month_number().isin([year * 12 + month - 1 for year, month in months])
+    # Parquet's statistics can only be held against plain columns, so those are named as well.
+    years, of_year = ({month[part] for month in months} for part in (0, 1))
+    return F.col("year").isin(sorted(years)) & F.col("month").isin(sorted(of_year)) & exact
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,3 @@ class Period:
         """Select the period by ``txn_date``, for tables without month folders."""
         start, end = F.lit(date(*self.first, 1)), F.last_day(F.lit(date(*self.last, 1)))
         return F.col("txn_date").between(start, end)
-
-
-def _number(month: Month) -> int:
-    return month[0] * 12 + month[1] - 1

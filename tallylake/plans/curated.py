@@ -26,6 +26,7 @@ from tallylake.schemas import (
 from tallylake.sizing import fits_broadcast
 from tallylake.sources.lake import Lake, TypedLayer
 from tallylake.sources.ledger import CURATED_JOB, LOAD_JOB, batches_in, of_batches
+from tallylake.sources.tables import partition_sizes
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,7 @@ class CuratedBuild:
 
     @property
     def status(self) -> str:
+        """``PASS`` if the fact join kept every transaction of the rebuilt months, else ``FAIL``."""
         complete = all(month.transactions == month.fact_rows for month in self.months)
         return "PASS" if complete else "FAIL"
 
@@ -129,7 +131,7 @@ def rebuild(lake: Lake, typed: TypedLayer, months: Sequence[Month]) -> list[Join
     fact_rows, transactions, _ = run_together(
         lake.spark,
         lambda: _rebuild_from_transactions(lake, typed, months),
-        lambda: lake.curated(FACT).partition_sizes(typed.transactions.where(in_months(months))),
+        lambda: partition_sizes(typed.transactions.where(in_months(months)), MONTH),
         lambda: lake.curated(PORTFOLIO_SUMMARY).replace(portfolio),
     )
     return [JoinCheck(*m, transactions.get(m, 0), fact_rows.get(m, 0)) for m in months]
@@ -159,7 +161,7 @@ def _rebuild_from_transactions(
         lambda: _refresh_account_summary(lake, months),
         lambda: by_customer.replace_partitions(marts.monthly_spend_by_customer(rebuilt), months),
         lambda: by_category.replace_partitions(marts.category_summary_monthly(rebuilt), months),
-        lambda: lake.curated(FACT).partition_sizes(rebuilt),
+        lambda: partition_sizes(rebuilt, MONTH),
     )
     return fact_rows
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tallylake.concurrency import run_together
 from tallylake.functions.months import Month, in_months
 from tallylake.operators.joins import SIEVE_CAPACITY, lookup, sieve
-from tallylake.schemas import TRANSACTION_KEY, TRANSACTIONS
+from tallylake.schemas import MONTH, TRANSACTION_KEY, TRANSACTIONS
 from tallylake.sources.lake import Lake
 from tallylake.sources.ledger import of_batches, rows_per_batch
 from tallylake.sources.scratch import staged
-from tallylake.sources.tables import ParquetTable
+from tallylake.sources.tables import ParquetTable, partition_sizes
 
 # Puts the clean rows of some batches into a lake and returns how many of each batch it wrote.
 Merge = Callable[[Lake, DataFrame, Sequence[str]], Mapping[str, int]]
@@ -28,11 +28,11 @@ def add_new_rows(lake: Lake, clean: DataFrame, batches: Sequence[str]) -> Mappin
     a scan of its month's ids instead of a rewrite of the month, and a replay finds nothing to add.
     """
     table = lake.typed(TRANSACTIONS)
-    sizes = table.partition_sizes(clean)
+    sizes = partition_sizes(clean, MONTH)
     if not sizes:
         return {}
     stored = table.read_partitions(sizes)
-    additions = new_rows(clean, stored_rivals(table, clean, sizes), len(batches) > 1)
+    additions = new_rows(clean, stored_rivals(stored, clean, sizes), len(batches) > 1)
     before, _ = run_together(
         lake.spark,
         lambda: rows_per_batch(of_batches(stored, batches)),
@@ -54,7 +54,7 @@ def new_rows(clean: DataFrame, stored: DataFrame, several_batches: bool = True)
     return unstored.withColumn("is_first", is_first).where("is_first").drop("is_first")
 
 
-def stored_rivals(table: ParquetTable, clean: DataFrame, sizes: Mapping[Month, int]) -> DataFrame:
+def stored_rivals(stored: DataFrame, clean: DataFrame, sizes: Mapping[Month, int]) -> DataFrame:
     """The stored rows that may share a key with a clean row, given the clean rows per month.
 
     Other months are not opened. A batch tends to fill one or two months and sprinkle late rows
@@ -62,10 +62,10 @@ def stored_rivals(table: ParquetTable, clean: DataFrame, sizes: Mapping[Month, i
     """
     months = sorted(sizes, key=sizes.get)
     totals = [n for n in accumulate(map(sizes.get, months)) if n <= SIEVE_CAPACITY]
-    sprinkled, filled = months[: len(totals)], months[len(totals) :]
-    late = clean.where(in_months(sprinkled))
-    sieved = sieve(table.read_partitions(sprinkled), late, ["txn_id"], max(totals, default=0))
-    return sieved.union(table.read_partitions(filled))
+    sprinkled, filled = in_months(months[: len(totals)]), in_months(months[len(totals) :])
+    late_rows = max(totals, default=0)
+    sieved = sieve(stored.where(sprinkled), clean.where(sprinkled), ["txn_id"], late_rows)
+    return sieved.union(stored.where(filled))
 
 
 def swap_rows(table: ParquetTable, outgoing: DataFrame, incoming: DataFrame) -> None:

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.concurrency import run_together
 from tallylake.plans.known_accounts import known_accounts
-from tallylake.plans.merge import Merge, add_new_rows, new_rows
+from tallylake.plans.merge import Merge, add_new_rows, new_rows, stored_rivals
 from tallylake.quality import validation
 from tallylake.quality.reconciliation import Reconciliation, reconcile
-from tallylake.schemas import TRANSACTIONS
+from tallylake.schemas import MONTH, TRANSACTIONS
 from tallylake.sources.lake import Lake
 from tallylake.sources.ledger import LOAD_JOB
 from tallylake.sources.scratch import materialize, staged
+from tallylake.sources.tables import partition_sizes
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,8 @@ def load_transactions(
     otherwise it stays pending while the others go on. `gate` sees each step's reconciliations
     just before they are recorded, and can stop the run there by raising.
     """
+    if batches_per_commit is not None and batches_per_commit < 1:
+        raise ValueError("batches_per_commit must be at least 1")
     lake = Lake(spark, base)
     pending = pending_batches(lake)
     if not pending:
@@ -68,7 +71,8 @@ def preview_load(raw: DataFrame, accounts: DataFrame, stored: DataFrame) -> Data
     checked = materialize(validation.validate(TRANSACTIONS, raw, accounts))
     clean = validation.accepted(TRANSACTIONS, checked)
     rejects = validation.rejected(TRANSACTIONS, checked)
-    counts = reconcile(TRANSACTIONS, raw, clean, rejects, new_rows=new_rows(clean, stored))
+    additions = new_rows(clean, stored_rivals(stored, clean, partition_sizes(clean, MONTH)))
+    counts = reconcile(TRANSACTIONS, raw, clean, rejects, new_rows=additions)
     return counts.selectExpr("* EXCEPT (status)", "valid - new_rows AS already_present", "status")
 
 

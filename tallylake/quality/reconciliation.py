@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +32,13 @@ class Reconciliation:
         return self.status == "PASS"
 
     def report(self) -> None:
-        log.log(logging.INFO if self.passed else logging.ERROR, "%s", self)
+        """Log the counts, as an error if they do not add up."""
+        message = (
+            "%(dataset)s of %(ingest_date)s: %(rows_read)d read, %(valid)d valid, "
+            "%(rejected)d rejected, %(duplicates)d duplicates: %(status)s"
+        )
+        written = "" if self.new_rows is None else "; %(new_rows)d written"
+        log.log(logging.INFO if self.passed else logging.ERROR, message + written, asdict(self))
 
 
 def reconcile(

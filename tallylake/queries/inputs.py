@@ -19,10 +19,12 @@ def stored_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions of known accounts and customers, joined on the fly."""
     return marts.fact_of(typed_layer(spark, folder))
 
 
 def owned_totals(spark: SparkSession, folder: str, *split_by: str) -> DataFrame:
+    """The fact rows summed per account and any further columns."""
     typed = typed_layer(spark, folder)
     return marts.owned_totals(typed.transactions, marts.owners_of(typed), *split_by)
 

@@ -5,7 +5,8 @@ WITH fields AS (
         unnest([typed_type, typed_category, typed_merchant]) AS standardized
     FROM parsed_transactions
 )
-SELECT ingest_date, field, count(*) AS filled, count(*) FILTER (delivered <> standardized) AS changed,
+SELECT ingest_date, field, count(*) AS filled,
+    count(*) FILTER (delivered <> standardized) AS changed,
     count(DISTINCT delivered) AS spellings_before, count(DISTINCT standardized) AS spellings_after
 FROM fields WHERE delivered IS NOT NULL
 GROUP BY ingest_date, field

@@ -71,6 +71,7 @@ class PeriodQuestion:
 
     @property
     def layouts(self) -> list[str]:
+        """The layouts that can answer this question."""
         return [layout for layout in LAYOUTS if layout != "summary" or self.from_summary]
 
     def scope(self, table: DataFrame, layout: str) -> DataFrame:
@@ -78,6 +79,7 @@ class PeriodQuestion:
         return table if layout == "flat" else table.where(self.period.by_partition())
 
     def answer(self, lake: Lake, layout: str = "partitioned") -> DataFrame:
+        """Ask the question of one of a lake's written layouts."""
         if layout not in self.layouts:
             raise ValueError(f"{self.name} can be answered from {self.layouts}, not {layout!r}")
         rows = self.scope(lake.curated(LAYOUTS[layout]).read(), layout)

@@ -79,16 +79,19 @@ class Feed:
 
     @property
     def raw(self) -> TableSchema:
+        """The rows as they were delivered: all text."""
         return TableSchema(self.name, text_columns(*self.fields, *self.origin))
 
     @property
     def typed(self) -> TableSchema:
+        """The valid rows as the typed layer stores them."""
         months = MONTH if self.incremental else ()
         types = {**self.types, "ingest_date": "string", **dict.fromkeys(months, "int")}
         return TableSchema(self.name, types, months)
 
     @property
     def rejected(self) -> TableSchema:
+        """The invalid rows as the quarantine stores them."""
         types = text_columns(*self.fields, "reject_reason", *self.origin)
         return TableSchema(self.name, types, ("ingest_date",) if self.incremental else ())
 

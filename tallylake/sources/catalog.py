@@ -17,6 +17,7 @@ class Catalog:
         self._database = _identifier(database)
 
     def name(self, schema: TableSchema) -> str:
+        """A table's qualified name, quoted for SQL."""
         return f"{self._database}.{_identifier(schema.name)}"
 
     def table(self, schema: TableSchema) -> DataFrame:

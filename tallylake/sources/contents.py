@@ -31,6 +31,8 @@ def contents_of(spark: SparkSession, folder: str) -> Contents:
 
 @dataclass(frozen=True)
 class Contents(ABC):
+    """The deliveries, typed tables and ledgers in one folder."""
+
     spark: SparkSession
     folder: str
 

@@ -54,18 +54,21 @@ class Lake:
         return cls(spark, new_folder(spark, "lake"))
 
     def typed(self, feed: Feed) -> ParquetTable:
+        """A feed's valid rows."""
         return self.table("transformed", feed.typed)
 
     def typed_layer(self) -> TypedLayer:
         return TypedLayer(**{feed.name: self.typed(feed).read() for feed in FEEDS})
 
     def quarantine(self, feed: Feed) -> ParquetTable:
+        """A feed's invalid rows."""
         return self.table("rejected", feed.rejected)
 
     def curated(self, schema: TableSchema) -> ParquetTable:
         return self.table("curated", schema)
 
     def rolling(self, schema: TableSchema, layer: str = "curated") -> RollingTable:
+        """A table that each run computes from its own previous state."""
         return RollingTable(self.spark, f"{self.base}/{layer}/{schema.name}", schema)
 
     def ledger(self, job: str) -> Ledger:

@@ -55,6 +55,7 @@ class LandingZone:
     base: str
 
     def datasets(self) -> list[str]:
+        """The names of all datasets that have a folder, known feeds or not."""
         return files.subfolders(self.spark, f"{self.base}/raw")
 
     def batches(self, dataset: str) -> list[str]:

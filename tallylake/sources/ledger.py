@@ -43,6 +43,7 @@ class Ledger:
         self._taken_over = f"{folder}/{job}_processed.json"
 
     def entries(self) -> DataFrame:
+        """Every entry ever made, with its time, its run and any row counts."""
         return self._table.read()
 
     def finished(self) -> set[str]:

@@ -37,6 +37,12 @@ def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
     return literal_rows(spark, [], ddl).limit(0)
 
 
+def partition_sizes(rows: DataFrame, partition_by: Sequence[str]) -> dict[Partition, int]:
+    """How many rows fall into each partition: no more entries than a table has folders."""
+    counts = rows.groupBy(*partition_by).count().collect()
+    return {tuple(partition): count for *partition, count in counts}
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A folder of Snappy Parquet files. A table that was never written reads as empty.
@@ -84,12 +90,7 @@ class ParquetTable:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that some rows fall into, sorted."""
-        return sorted(self.partition_sizes(rows))
-
-    def partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
-        """How many of some rows fall into each partition: one entry for each folder."""
-        counts = rows.groupBy(*self.schema.partition_by).count().collect()
-        return {tuple(partition): count for *partition, count in counts}
+        return sorted(partition_sizes(rows, self.schema.partition_by))
 
     def data_files(self) -> DataFrame:
         """Each file with rows: its partition, ``file_path``, ``file_size`` and ``row_count``."""

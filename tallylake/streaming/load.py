@@ -15,7 +15,7 @@ from tallylake.quality import validation
 from tallylake.schemas import MONTH, TRANSACTION_KEY, TRANSACTIONS, TableSchema, text_columns
 from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import staged
-from tallylake.sources.tables import ParquetTable
+from tallylake.sources.tables import ParquetTable, partition_sizes
 
 # A stored row has to be ranked against copies that arrive later, so it keeps its file and any
 # delivered text that differs from the typed value. Nearly all of these columns are null.
@@ -71,13 +71,13 @@ def _precedence() -> list[Column]:
 
 def _merge(table: ParquetTable, clean: DataFrame) -> None:
     """Add unseen keys, and replace the stored rows that a newcomer outranks."""
-    sizes, key = table.partition_sizes(clean), list(TRANSACTION_KEY)
+    sizes, key = partition_sizes(clean, MONTH), list(TRANSACTION_KEY)
     candidates = keep_first(clean, key, _precedence())
     if sizes.keys().isdisjoint(table.partitions()):
         table.append(candidates)
         return
-    rank = sort_key(_precedence())
-    rivals = stored_rivals(table, clean, sizes).select(*key, rank.alias("stored_rank"))
+    rank, stored = sort_key(_precedence()), table.read_partitions(sizes)
+    rivals = stored_rivals(stored, clean, sizes).select(*key, rank.alias("stored_rank"))
     unseen = F.col("stored_rank").isNull()
     ahead = candidates.join(rivals, key, "left").where(unseen | (rank < F.col("stored_rank")))
     with staged(ahead) as winners:

@@ -15,6 +15,7 @@ from tallylake.functions.money import is_debit, is_plain_credit
 from tallylake.operators.joins import salted_lookup, sieve
 from tallylake.schemas import AMOUNT, TableSchema, text_columns
 from tallylake.sources.lake import Lake
+from tallylake.sources.tables import partition_sizes
 
 REFUND_DAYS = 30
 
@@ -57,7 +58,7 @@ def refund_matches(arrivals: DataFrame, lake: Lake, max_lag_days: int = 35) -> D
 
     def match(rows: DataFrame, micro_batch: int) -> None:
         rows = rows.withColumn("micro_batch", F.lit(micro_batch))
-        sizes = candidates.partition_sizes(rows)
+        sizes = partition_sizes(rows, REFUND_CANDIDATES.partition_by)
         candidates.replace_partitions(rows, list(sizes), clustered=True)
         stretches = {(stretch + step,) for stretch, _ in sizes for step in (-1, 0, 1)}
         arrived, around = candidates.read_partitions(sizes), candidates.read_partitions(stretches)

@@ -27,7 +27,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(work / "checkpoints"),
         "spark.sql.warehouse.dir": str(work / "warehouse"),
-        # Tiny inputs never repay the optimizing compiler or the recording of Python call sites.
+        # Tiny inputs never repay large memory pages, the optimizing compiler or call-site records.
+        "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
