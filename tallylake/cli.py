@@ -92,6 +92,7 @@ def _add_jobs(add: Callable[..., ArgumentParser]) -> None:
 
     load = add("load-transactions", _load_transactions)
     load.add_argument("--as-corrections", action="store_true", help="let re-sent rows replace old")
+    load.add_argument("--check-headers", action="store_true", help="fail on reordered columns")
     load.add_argument("--batches-per-commit", type=int, help="work through a backlog in steps")
 
     build = add("build-curated", _build_curated)
@@ -149,8 +150,14 @@ def _load_dimensions(spark: SparkSession, args: Namespace) -> None:
 
 def _load_transactions(spark: SparkSession, args: Namespace) -> None:
     """Load the pending transaction batches into the typed layer."""
-    merge, step = upsert_rows if args.as_corrections else add_new_rows, args.batches_per_commit
-    require_reconciled(load_transactions(spark, args.base, merge=merge, batches_per_commit=step))
+    results = load_transactions(
+        spark,
+        args.base,
+        merge=upsert_rows if args.as_corrections else add_new_rows,
+        check_headers=args.check_headers,
+        batches_per_commit=args.batches_per_commit,
+    )
+    require_reconciled(results)
 
 
 def _build_curated(spark: SparkSession, args: Namespace) -> None:

@@ -32,6 +32,7 @@ def load_transactions(
     base: str,
     *,
     merge: Merge = add_new_rows,
+    check_headers: bool = False,
     batches_per_commit: int | None = None,
     gate: Callable[[Sequence[Reconciliation]], None] | None = None,
     run_name: str | None = None,
@@ -39,7 +40,8 @@ def load_transactions(
     """Load every pending batch of the lake at `base` and return the reconciliations.
 
     By default all pending batches share one pass, with the same outcome as loading them oldest
-    first. `batches_per_commit` cuts a long backlog into steps that are recorded one by one.
+    first. `batches_per_commit` cuts a long backlog into steps that are recorded one by one. Fields
+    bind by position; with `check_headers`, a wrong header fails its step before any row is stored.
 
     A batch is recorded, under `run_name`, only once it is written and its counts add up;
     otherwise it stays pending while the others go on. `gate` sees each step's reconciliations
@@ -56,7 +58,9 @@ def load_transactions(
     step = batches_per_commit or len(pending)
     loaded = []
     for start in range(0, len(pending), step):
-        results = _load_batches(lake, pending[start : start + step], accounts, merge)
+        batches = pending[start : start + step]
+        raw = lake.landing.read(TRANSACTIONS, batches, check_headers)
+        results = _load_batches(lake, batches, raw, accounts, merge)
         for result in results:
             result.report()
         if gate:
@@ -77,9 +81,8 @@ def preview_load(raw: DataFrame, accounts: DataFrame, stored: DataFrame) -> Data
 
 
 def _load_batches(
-    lake: Lake, batches: Sequence[str], accounts: DataFrame, merge: Merge
+    lake: Lake, batches: Sequence[str], raw: DataFrame, accounts: DataFrame, merge: Merge
 ) -> list[Reconciliation]:
-    raw = lake.landing.read(TRANSACTIONS, batches)
     quarantine, folders = lake.quarantine(TRANSACTIONS), [(batch,) for batch in batches]
     with staged(validation.validate(TRANSACTIONS, raw, accounts)) as checked:
         clean = validation.accepted(TRANSACTIONS, checked)

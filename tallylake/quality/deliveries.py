@@ -10,7 +10,7 @@ from tallylake.operators.dedupe import repeated_rows
 from tallylake.quality import validation
 from tallylake.schemas import CUSTOMERS, TRANSACTIONS, Feed
 from tallylake.sources.lake import Lake
-from tallylake.sources.landing import BATCH_PREFIX
+from tallylake.sources.landing import batch_of
 from tallylake.sources.ledger import LOAD_JOB
 
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
@@ -44,7 +44,7 @@ def audit_csv_files(lines: DataFrame, feed: Feed = TRANSACTIONS) -> DataFrame:
     the aggregation, so no file is ever sorted or gathered.
     """
     text, width = F.col("line_text"), len(feed.fields)
-    batch = F.regexp_extract("file_path", rf"\Araw/{feed.name}/{BATCH_PREFIX}([^/]+)/[^/]+\z", 1)
+    batch = batch_of(feed, F.col("file_path"))
     commas = F.regexp_count(F.regexp_replace(text, _QUOTED_FIELD, ""), F.lit(","))
     fields = F.when(~is_blank(text), commas + 1)
     measured = lines.withColumns({"ingest_date": batch, "width": fields})
@@ -57,7 +57,7 @@ def audit_csv_files(lines: DataFrame, feed: Feed = TRANSACTIONS) -> DataFrame:
         return F.count_if(holds) - of_header(holds).cast("int")
 
     return (
-        measured.where(F.col("ingest_date") != "")
+        measured.where(F.col("ingest_date").isNotNull())
         .groupBy("file_path", "ingest_date")
         .agg(
             of_header(text == ",".join(feed.fields)).alias("header_ok"),

@@ -27,11 +27,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return resolve(spark, path)[1].toString()
 
 
-def url_path(spark: SparkSession, path: str) -> str:
-    """A path without scheme and host, percent-encoded as in Spark's ``_metadata.file_path``."""
-    return resolve(spark, path)[1].toUri().getRawPath()
-
-
 def literal(path: str) -> str:
     """A path that Spark's readers take as it is rather than as a wildcard pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -49,10 +44,14 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one file directly in a folder that Spark would read, if there is one."""
-    for name, is_folder in _entries(spark, folder):
-        if not is_folder and not name.startswith(("_", ".")):
-            return f"{folder}/{name}"
-    return None
+    return next(_data_files(spark, folder), None)
+
+
+def direct_files(spark: SparkSession, folder: str) -> list[str]:
+    """What to give a reader so that it takes a folder's own files but none of a subfolder."""
+    store, location = resolve(spark, folder)
+    has_subfolders = store.getContentSummary(location).getDirectoryCount() > 1
+    return list(map(literal, _data_files(spark, folder) if has_subfolders else [folder]))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -100,6 +99,12 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def _data_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    for name, is_folder in _entries(spark, folder):
+        if not is_folder and not name.startswith(("_", ".")):
+            yield f"{folder}/{name}"
+
+
 def _entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
     store, location = resolve(spark, folder)
     if not store.isDirectory(location):

@@ -41,12 +41,20 @@ _LINES = (
     "dataset string, ingest_date string, file_path string, line_no array<bigint>, line_text string"
 )
 
+_Reader = DataFrameReader | DataStreamReader
+
 
 def today() -> str:
     """The ingest date of a delivery that does not state one."""
     return date.today().isoformat()
 
 
+def batch_of(feed: Feed, path: Column) -> Column:
+    """The ingest date of a file that lies directly in one of a feed's batch folders, else null."""
+    pattern = rf"\Araw/{feed.name}/{BATCH_PREFIX}([^/]+)/[^/]+\z"
+    return F.nullif(F.regexp_extract(path, pattern, 1), F.lit(""))
+
+
 @dataclass(frozen=True)
 class LandingZone:
     """The ``raw`` folder of the lake at `base`."""
@@ -69,18 +77,20 @@ class LandingZone:
             and files.any_data_file(self.spark, f"{folder}/{name}")
         ]
 
-    def read(self, feed: Feed, batches: Sequence[str]) -> DataFrame:
+    def read(self, feed: Feed, batches: Sequence[str], check_headers: bool = False) -> DataFrame:
         """The rows of some batches, every field as text, with ``source_file`` and ``ingest_date``.
 
         ``malformed`` marks the lines of a JSON feed that are not one JSON object; their fields
-        are null.
+        are null. With `check_headers`, a CSV file that names other columns, or the same in another
+        order, fails the read instead of shifting its values.
         """
-        folders = [self._batch_folder(feed.name, batch) for batch in batches]
-        repacked = [f for f in folders if files.exists(self.spark, f"{f}/{_REPACKED_MARKER}")]
-        delivered = sorted(set(folders) - set(repacked))
+        repacked = [b for b in batches if files.exists(self.spark, self._marker(feed, b))]
+        delivered = sorted(set(batches) - set(repacked))
         parts = []
         if delivered:
-            parts.append(self._parse(feed, self._scan(self._reader(feed), feed.name, delivered)))
+            reader = _configured(self.spark.read, feed, "ingest_date")
+            reader = reader.option("enforceSchema", not check_headers)
+            parts.append(_parse(feed, self._scan(reader, feed.name, delivered)))
         if repacked:
             parts.append(self._read_repacked(feed, repacked))
         return reduce(DataFrame.unionByName, parts) if parts else self._no_rows(feed)
@@ -89,17 +99,24 @@ class LandingZone:
         """Like `read`, for files directly in a feed's folder, taken as of a day or of today."""
         if not self.has_flat_files(feed):
             return self._no_rows(feed)
-        rows = self._scan(self._reader(feed), feed.name, [self._folder(feed.name)], depth=1)
-        return self._parse(feed, rows.withColumn("ingest_date", F.lit(ingest_date or today())))
+        paths = files.direct_files(self.spark, self._folder(feed.name))
+        origin = {"source_file": _file_in(feed.name), "ingest_date": F.lit(ingest_date or today())}
+        return _parse(feed, _configured(self.spark.read, feed).load(paths).withColumns(origin))
 
     def has_flat_files(self, feed: Feed) -> bool:
         return files.any_data_file(self.spark, self._folder(feed.name)) is not None
 
     def read_stream(self, feed: Feed, reader: DataStreamReader) -> DataFrame:
         """Like `read`, for the files of all present and future batches as they arrive."""
-        pattern = f"{files.literal(self._folder(feed.name))}/{BATCH_PREFIX}*"
-        rows = self._reader(feed, reader).option("recursiveFileLookup", True).load(pattern)
-        return self._parse(feed, self._with_origin(rows, feed.name, depth=2))
+        path = _unquote(F.substring_index("_metadata.file_path", "/", -4))
+        # A nested folder may turn up at any time and would make partition discovery fail.
+        rows = (
+            _configured(reader, feed)
+            .option("recursiveFileLookup", True)
+            .load(f"{files.literal(self._folder(feed.name))}/{BATCH_PREFIX}*")
+            .withColumns({"source_file": path, "ingest_date": batch_of(feed, path)})
+        )
+        return _parse(feed, rows.where(F.col("ingest_date").isNotNull()))
 
     def lines(self) -> DataFrame:
         """Every line of every batch, with its ``dataset``, ``ingest_date`` and ``file_path``.
@@ -110,8 +127,8 @@ class LandingZone:
         position = F.array("_metadata.file_block_start", F.monotonically_increasing_id())
         lines = no_rows(self.spark, _LINES)
         for dataset in self.datasets():
-            if folders := [self._batch_folder(dataset, batch) for batch in self.batches(dataset)]:
-                text = self._scan(self.spark.read.format("text"), dataset, folders)
+            if batches := self.batches(dataset):
+                text = self._scan(_as_lines(self.spark.read, "ingest_date"), dataset, batches)
                 origin = F.lit(dataset), "ingest_date", "source_file"
                 lines = lines.union(text.select(*origin, position, "value"))
         return lines
@@ -129,49 +146,22 @@ class LandingZone:
             return
         writer.options(**_REPACKED_OPTIONS).csv(self._folder(feed.name))
         for batch in self.batches(feed.name):
-            marker = f"{self._batch_folder(feed.name, batch)}/{_REPACKED_MARKER}"
-            files.write_note(self.spark, marker, "")
+            files.write_note(self.spark, self._marker(feed, batch), "")
 
-    def _read_repacked(self, feed: Feed, folders: Sequence[str]) -> DataFrame:
+    def _read_repacked(self, feed: Feed, batches: Sequence[str]) -> DataFrame:
         fields = [*feed.fields, "original_file"] if feed.incremental else feed.fields
-        reader = self.spark.read.format("csv").schema(_all_text(fields))
-        rows = self._scan(reader.options(**_REPACKED_OPTIONS), feed.name, folders)
+        reader = self.spark.read.format("csv").schema(_all_text([*fields, "ingest_date"]))
+        rows = self._scan(reader.options(**_REPACKED_OPTIONS), feed.name, batches)
         if feed.incremental:
             rows = rows.withColumn("source_file", F.col("original_file"))
-        return self._parse(feed, rows)
+        return _parse(feed, rows)
 
-    def _reader(
-        self, feed: Feed, reader: DataStreamReader | None = None
-    ) -> DataFrameReader | DataStreamReader:
-        reader = reader or self.spark.read
-        if feed.file_format == "json":
-            return reader.format("text")
-        return reader.format("csv").schema(_all_text(feed.fields)).options(**CSV_OPTIONS)
-
-    def _scan(
-        self, reader: DataFrameReader, dataset: str, folders: Sequence[str], depth: int = 2
-    ) -> DataFrame:
-        # Recursive lookup turns partition discovery off, which a nested folder would make fail.
-        reader = reader.option("recursiveFileLookup", True)
-        return self._with_origin(reader.load(list(map(files.literal, folders))), dataset, depth)
-
-    def _with_origin(self, rows: DataFrame, dataset: str, depth: int) -> DataFrame:
-        """Keep the files exactly `depth` levels below a dataset's folder and name each row's."""
-        folder = files.url_path(self.spark, self._folder(dataset))
-        url = F.col("_metadata.file_path")
-        at_depth = F.substring_index(url, "/", -(folder.count("/") + depth))
-        source_file = _unquote(F.substring_index(url, "/", -(2 + depth)))
-        batch_folder = F.substring_index(F.substring_index("source_file", "/", -2), "/", 1)
-        return (
-            rows.where(at_depth.startswith(f"{folder[1:]}/"))
-            .withColumn("source_file", source_file)
-            .withColumn("ingest_date", F.substr(batch_folder, F.lit(len(BATCH_PREFIX) + 1)))
-        )
-
-    def _parse(self, feed: Feed, rows: DataFrame) -> DataFrame:
-        if feed.file_format == "json":
-            return _parse_json_lines(rows, feed.fields)
-        return rows.selectExpr(*feed.fields, "false AS malformed", "source_file", "ingest_date")
+    def _scan(self, reader: DataFrameReader, dataset: str, batches: Sequence[str]) -> DataFrame:
+        folders = (self._batch_folder(dataset, batch) for batch in batches)
+        paths = [path for folder in folders for path in files.direct_files(self.spark, folder)]
+        rows = reader.option("basePath", self._folder(dataset)).load(paths)
+        batch_folder = F.lit(BATCH_PREFIX), F.col("ingest_date"), F.lit("/")
+        return rows.withColumn("source_file", _file_in(dataset, *batch_folder))
 
     def _no_rows(self, feed: Feed) -> DataFrame:
         ddl = f"{_all_text(feed.fields)}, malformed boolean, source_file string, ingest_date string"
@@ -183,6 +173,27 @@ class LandingZone:
     def _batch_folder(self, dataset: str, batch: str) -> str:
         return f"{self._folder(dataset)}/{BATCH_PREFIX}{batch}"
 
+    def _marker(self, feed: Feed, batch: str) -> str:
+        return f"{self._batch_folder(feed.name, batch)}/{_REPACKED_MARKER}"
+
+
+def _configured(reader: _Reader, feed: Feed, *folder_columns: str) -> _Reader:
+    """A reader of a feed's files. Naming a folder's column keeps it from being typed as a date."""
+    if feed.file_format == "json":
+        return _as_lines(reader, *folder_columns)
+    schema = _all_text([*feed.fields, *folder_columns])
+    return reader.format("csv").schema(schema).options(**CSV_OPTIONS)
+
+
+def _as_lines(reader: _Reader, *folder_columns: str) -> _Reader:
+    return reader.format("text").schema(_all_text(["value", *folder_columns]))
+
+
+def _parse(feed: Feed, rows: DataFrame) -> DataFrame:
+    if feed.file_format == "json":
+        return _parse_json_lines(rows, feed.fields)
+    return rows.selectExpr(*feed.fields, "false AS malformed", "source_file", "ingest_date")
+
 
 def _parse_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     # Spark's JSON parser stops after the first object of a line, so two records glued together
@@ -201,6 +212,11 @@ def _parse_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def _file_in(dataset: str, *subfolder: Column) -> Column:
+    """The path of a row's file relative to the lake, which stays right if the lake is moved."""
+    return F.concat(F.lit(f"raw/{dataset}/"), *subfolder, _unquote(F.col("_metadata.file_name")))
+
+
 def _unquote(url: Column) -> Column:
     """Undo percent-encoding. In a path, unlike in a form, a plus sign is not a space."""
     decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))

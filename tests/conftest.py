@@ -52,7 +52,7 @@ def shuffling_spark(spark) -> SparkSession:
 @pytest.fixture
 def folder(tmp_path) -> Path:
     """The local folder of `lake`, with characters that need escaping in URLs."""
-    return tmp_path / "my lake+1"
+    return tmp_path / "my läke+100%"
 
 
 @pytest.fixture

@@ -14,7 +14,7 @@ from tallylake.queries.statements import statement
 from tallylake.schemas import ACCOUNTS, TRANSACTIONS
 from tallylake.sources.ledger import CURATED_JOB, Ledger
 from tallylake.sources.tables import ParquetTable
-from tests.builders import deliver, files_under, stopped_at, transactions, txn
+from tests.builders import deliver, files_under, stopped_at, transactions, txn, write_lines
 from tests.comparison import asks, rows_of
 
 FIRST, SECOND, THIRD = "2026-03-01", "2026-03-08", "2026-03-15"
@@ -134,6 +134,15 @@ def test_a_batch_whose_counts_do_not_add_up_stays_pending(spark, lake, folder, m
     assert pending_batches(lake) == [FIRST]
 
 
+def test_swapped_columns_are_refused_on_request(spark, lake, folder):
+    deliver(folder, TRANSACTIONS, FIRST, line("T1"))
+    swapped = "txn_id,account_id,txn_date,amount,txn_type,merchant,category"
+    write_lines(folder / f"raw/transactions/ingest_date={SECOND}/a.csv", swapped, line("T2"))
+    with pytest.raises(Exception, match="header does not conform"):
+        load_transactions(spark, lake.base, check_headers=True, batches_per_commit=1)
+    assert stored(lake, "txn_id") == [("T1",)] and pending_batches(lake) == [SECOND]
+
+
 def test_batches_without_a_valid_row_are_recorded_all_the_same(spark, lake, folder):
     deliver(folder, TRANSACTIONS, FIRST, line("T1", amount=""))
     deliver(folder, TRANSACTIONS, SECOND)
