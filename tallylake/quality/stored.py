@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_debit, total
-from tallylake.operators.dedupe import repeated_rows
+from tallylake.operators.dedupe import sieve_repeats
 from tallylake.operators.joins import flag_known, lookup, salted_lookup
 from tallylake.schemas import MONTH, SPREAD, TOTAL
 from tallylake.sources.lake import TypedLayer
@@ -78,7 +78,7 @@ def repeated_txn_ids(transactions: DataFrame) -> DataFrame:
     original_amount = F.min_by("amount", F.struct("ingest_date", "txn_date"))
     payment = F.struct("account_id", "amount")
     return (
-        repeated_rows(transactions, ["txn_id"])
+        sieve_repeats(transactions, ["txn_id"])
         .groupBy("txn_id")
         .agg(
             F.count("*").alias("copies"),
@@ -87,6 +87,7 @@ def repeated_txn_ids(transactions: DataFrame) -> DataFrame:
             (F.sum("amount") - original_amount).cast(TOTAL).alias("excess_amount"),
             (F.min(payment) == F.max(payment)).alias("same_payment"),
         )
+        .where(F.col("copies") > 1)
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_debit, signed_amount
 from tallylake.functions.months import month_number
+from tallylake.operators.dedupe import sieve_repeats
 from tallylake.operators.running import running_totals
 from tallylake.schemas import NET
 
@@ -69,8 +70,9 @@ def recurring_payments(transactions: DataFrame, min_months: int = 3) -> DataFram
     Payments are counted per month first, so the window holds one row per month at most.
     """
     payment = ["account_id", "merchant", "amount"]
+    debits = transactions.where(is_debit() & F.col("merchant").isNotNull())
     monthly = (
-        transactions.where(is_debit() & F.col("merchant").isNotNull())
+        sieve_repeats(debits, payment, at_least=min_months)
         .groupBy(*payment, month_number().alias("month_no"))
         .agg(
             F.min("txn_date").alias("first_txn_date"),

@@ -9,6 +9,7 @@ from tallylake.functions.money import combined_cash_flow, is_debit, total, trade
 from tallylake.functions.months import month_label, month_number, month_number_of
 from tallylake.functions.text import lower_case
 from tallylake.operators.components import connected_components
+from tallylake.operators.dedupe import quick_to_sort
 from tallylake.operators.joins import lookup
 from tallylake.plans import marts
 from tallylake.schemas import INVESTED, TOTAL
@@ -78,7 +79,7 @@ def rolling_spend(fact: DataFrame, days: int = 30) -> DataFrame:
         .groupBy("customer_id", "txn_date")
         .agg(F.sum("amount").alias("day_spend"), F.count("*").alias("day_txns"))
     )
-    by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("txn_date"))
+    by_day = Window.partitionBy(*quick_to_sort(["customer_id"])).orderBy(F.unix_date("txn_date"))
     trailing = by_day.rangeBetween(1 - days, Window.currentRow)
     return daily.select(
         "customer_id",
