@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import Relay
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,13 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least node itself gets no row, like a node without links.
     """
     one, other = edges.columns
-    links = materialize(
+    passes = Relay()
+    links = passes.advance(
         edges.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.advance(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

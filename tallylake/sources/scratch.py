@@ -36,11 +36,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and return them from a working table that lasts until Spark exits."""
-    folder = new_folder(rows.sparkSession, "rows")
-    written = _write_and_read(rows, folder)
-    store, location = files.resolve(rows.sparkSession, folder)
-    store.deleteOnExit(location)
-    return written
+    return Relay().advance(rows)
+
+
+class Relay:
+    """A chain of working tables, each computed from the one before, which it then replaces."""
+
+    def __init__(self) -> None:
+        self._previous = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write the next table and remove the last. The final one lasts until Spark exits."""
+        folder = new_folder(rows.sparkSession, "rows")
+        written = _write_and_read(rows, folder)
+        store, location = files.resolve(rows.sparkSession, folder)
+        store.deleteOnExit(location)
+        if self._previous is not None:
+            store.delete(self._previous, True)
+        self._previous = location
+        return written
 
 
 @contextmanager
