@@ -1,0 +1,71 @@
+"""Give every row the values of the next one in a whole table's id order, in a single shuffle."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallylake.llm.columns import pack, unpack
+from tallylake.sizing import shuffle_partitions
+
+_LAST_ID = (1 << 63) - 1
+
+
+def with_successor(rows: DataFrame, id_column: str, **values: Column) -> DataFrame:
+    """Add each value as ``<name>``, and the next row's as ``next_<name>``.
+
+    Rows ascend by their integer id, null last, then by the values. The last row is followed by the
+    first, and a lone row by itself. The values are computed after the shuffle and once per row.
+
+    The ids are cut into ranges at their quantiles, one per shuffle partition. The row that opens a
+    range is also sent to the range before, as a guest that closes it.
+    """
+    position = F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID))
+    starts = _range_starts(rows, position)
+    home, guest = F.col("home"), F.col("guest")
+    opens = F.col("position") == F.get(_literal(starts), home)
+    dealt = (
+        pack(rows, position=position, home=_range_of(position, starts))
+        .withColumn("guest", F.explode(F.sequence(F.lit(0), opens.cast("int"))))
+        .withColumn("range", F.pmod(home - guest, F.lit(len(starts))))
+        .repartitionById(len(starts), "range")
+    )
+    seat = "_" * max(map(len, [*rows.columns, *values])) + "seat"
+    valued = dealt.select(F.struct("*").alias(seat), "row.*").select(
+        f"{seat}.*", F.struct(*(value.alias(name) for name, value in values.items())).alias("own")
+    )
+    in_order = Window.partitionBy("range").orderBy("guest", "position", "own")
+    followed = valued.withColumn("next", F.lead("own").over(in_order)).where(guest == 0)
+    return unpack(
+        followed,
+        **{name: F.col("own")[name] for name in values},
+        **{f"next_{name}": F.col("next")[name] for name in values},
+    )
+
+
+def _range_starts(rows: DataFrame, position: Column) -> list[int]:
+    """Ascending positions that occur in the rows, from the least on."""
+    ranges = shuffle_partitions(rows.sparkSession)
+    shares = F.expr(f"array({', '.join(f'{i / ranges}D' for i in range(ranges))})")
+    quantiles = F.percentile_approx(position, shares, max(1000, 4 * ranges))
+    least, cuts = rows.agg(F.min(position), quantiles).first()
+    if least is None:
+        return [_LAST_ID]
+    # Quantiles pass through doubles, so a very large one need not be an id that exists.
+    rough = _range_of(position, sorted({least, *(cut for cut in cuts if cut > least)}))
+    return sorted(first for _, first in rows.groupBy(rough).agg(F.min(position)).collect())
+
+
+def _range_of(position: Column, starts: list[int]) -> Column:
+    """The index of the last start that does not exceed a position, by binary search."""
+    strides = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
+    table = _literal(starts)
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda at, step: F.when(F.get(table, at + step) <= position, at + step).otherwise(at),
+    )
+
+
+def _literal(numbers: list[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")
