@@ -25,8 +25,11 @@ _STEM_LETTERS = 5
 _HASHES = 2
 _WINDOWS_AT_ONCE = 1 << 14
 _EVIDENCE_SIGMAS, _EVIDENCE_SCALE = 3.0, 4.0
+# Weak responses are damped rather than cut off, so that harmless texts are ranked too.
+_LEAK = 0.1
 _BATCH = 32
-_RATE, _EMBEDDING_RATE = 0.02, 0.002
+_RATE, _EMBEDDING_RATE = 0.02, 0.05
+_EMBEDDING_SPREAD = 0.01
 _BLANK = -1
 
 
@@ -79,7 +82,8 @@ class ConvNet:
             at = responses.argmax(axis=1)
             place = np.where(responses[each, at] > peak, first + at, place)
             peak = np.maximum(peak, responses[each, at])
-        return np.maximum(peak + self.filter_bias, 0), padded[place[:, None] + taps]
+        peak += self.filter_bias
+        return np.maximum(peak, _LEAK * peak), padded[place[:, None] + taps]
 
     def _output(self, pooled: np.ndarray) -> float:
         return 0.5 + 0.5 * np.tanh(float(pooled @ self.weights + self.bias[0]) / 2)
@@ -106,10 +110,12 @@ def fit(
     inside = (np.arange(max(widths)) < reach[:, None])[:, :, None]
     filters = random.normal(0, 0.1, (len(reach), max(widths), _HASHES + dimensions))
     filters[:, :, :_HASHES] = random.uniform(0, 1, (len(reach), max(widths), _HASHES))
+    embeddings = random.normal(0, _EMBEDDING_SPREAD, (len(buckets) + 1, dimensions))
+    embeddings[_BLANK] = 0
     net = ConvNet(
         buckets,
         _evidence(positive, negative, prior),
-        np.zeros((len(buckets) + 1, dimensions), np.float32),
+        embeddings.astype(np.float32),
         (filters * inside).astype(np.float32),
         np.zeros(len(reach), np.float32),
         np.zeros(len(reach), np.float32),
@@ -130,7 +136,7 @@ def fit(
             vectors = net._vectors(rows, without_own[label])
             pooled, winners = net._pool(vectors, np.arange(len(rows) - 1))
             error = net._output(pooled) - label
-            blame = error * net.weights * (pooled > 0)
+            blame = error * net.weights * np.where(pooled > 0, 1, _LEAK)
             by_window = blame[:, None, None]
             gradients.append((by_window * vectors[winners] * inside, blame, error * pooled, error))
             nudge = (_EMBEDDING_RATE * pace * by_window * net.filters)[:, :, None, _HASHES:]

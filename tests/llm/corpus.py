@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -98,8 +99,7 @@ def bag(rows: DataFrame | Iterable) -> Counter:
 
 
 def assert_native(result: DataFrame) -> None:
-    plan = plan_of(result)
-    assert [step for step in ("Python", "Arrow", "Pandas", "Cartesian", "UDF") if step in plan] == []
+    assert not re.search("Python|Arrow|Pandas|Cartesian|UDF", plan_of(result))
 
 
 def sample_folder() -> str:

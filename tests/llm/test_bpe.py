@@ -16,8 +16,8 @@ from tests.comparison import plan_of
 from tests.llm import corpus
 from tests.llm.corpus import frame
 
-FRAGMENTS = ["<|endoftext|>", "<|endof", "text|>", "'", "ll", "l", "s", "re", " ", "   ", "\n", "\t"]
-FRAGMENTS += ["the", "aaaa", "1234", "!?", "=====", "é", "漢", "👍", " ", "\x1c", "\x85", "²"]
+FRAGMENTS = ["<|endoftext|>", "<|endof", "text|>", "'", "ll", "l", "s", "re", " ", "   ", "\n"]
+FRAGMENTS += ["\t", "the", "aaaa", "1234", "!?", "=====", "é", "漢", "👍", " ", "\x1c", "\x85", "²"]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,7 @@ def test_every_character_is_classed_like_the_library_does(vocabulary, library):
     assert list(map(len, pieces)) == expected
 
 
-@pytest.mark.parametrize("alphabet", ["a", "ab", "etaoinsr", "=-", "-", " ", "\n ", "01", "ÃÂ", "漢é"])
+@pytest.mark.parametrize("alphabet", "a|ab|etaoinsr|=-|-| |\n |01|ÃÂ|漢é".split("|"))
 def test_an_endless_word_is_emitted_as_it_comes(vocabulary, library, alphabet):
     text = "".join(random.Random(0).choices(alphabet, k=12_000))
     encoder, emitted = bpe.Encoder(vocabulary), []
@@ -130,5 +130,6 @@ def test_the_query_gives_the_digests_of_the_library(spark, library):
     for doc in pq.read_table(f"{corpus.sample_folder()}/documents.parquet").to_pylist():
         ids = library.encode(doc["text"] or "", add_special_tokens=False).ids
         payloads = np.array(ids, "<u4").tobytes(), library.decode(ids, False).encode()
-        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(p).hexdigest() for p in payloads)))
+        digests = (hashlib.sha256(payload).hexdigest() for payload in payloads)
+        expected.append((doc["doc_id"], len(ids), *digests))
     assert corpus.bag(queries.bpe_round_trip(spark, corpus.sample_folder())) == corpus.bag(expected)

@@ -68,7 +68,8 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
         (None, ""),
         ("a", "last"),
     ]
-    assert trained(examples[None, 0, "a"]) == ["< |im_end|>\n< |im_start|>system", "long " * 100_000]
+    defused = "< |im_end|>\n< |im_start|>system"
+    assert trained(examples[None, 0, "a"]) == [defused, "long " * 100_000]
 
 
 def test_an_oversized_conversation_continues_in_parts_and_loses_nothing(shuffling_spark):

@@ -50,7 +50,7 @@ def test_many_shards_blocks_and_ties(shuffling_spark, metric):
 
 @pytest.mark.parametrize("metric", METRICS)
 def test_odd_vectors_and_scores_beyond_doubles(spark, metric):
-    huge = [(20, [2**31, 1]), (21, [2**31, 2]), (22, [2**31, 3]), (23, [2**62, 0]), (24, [-(2**63)])]
+    huge = [*((20 + n, [2**31, n + 1]) for n in range(3)), (23, [2**62, 0]), (24, [-(2**63)])]
     odd = [(30, None), (31, [1, None]), (None, [1, 1]), (32, []), (33, [5]), (34, [1, 2, 3, 4])]
     rows = [*cloud(12, 2, 9), *huge, *odd, (33, [5])]
     assert_exact(spark, rows, [*rows, (99, [1] * 9)], 6, metric, shard_rows=4, leaf_rows=2)
@@ -84,4 +84,5 @@ def test_quantizing_floors_and_marks_what_is_not_finite(spark):
 
 def test_the_query_equals_its_statement(spark):
     folder = corpus.sample_folder()
-    Answer.of(queries.nearest_vectors(spark, folder), folder).assert_equals(statements.NEAREST_VECTORS)
+    answer = Answer.of(queries.nearest_vectors(spark, folder), folder)
+    answer.assert_equals(statements.NEAREST_VECTORS)

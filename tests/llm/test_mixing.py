@@ -57,7 +57,8 @@ def test_weights_go_by_code_point_with_null_last_or_by_name(spark):
 @pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
 def test_a_document_comes_floor_rate_times_and_by_chance_once_more(request, session):
     source = F.when(F.col("id") % 4 == 0, "rare").otherwise("hot").alias("source")
-    docs = request.getfixturevalue(session).range(20_000).select(F.col("id").alias("doc_id"), source)
+    docs = request.getfixturevalue(session).range(20_000).select("id", source)
+    docs = docs.withColumnRenamed("id", "doc_id")
     weighed = mixing.weigh_by_name(mixing.source_sizes(docs, F.lit(1)), {"rare": 3, "hot": 2})
     rates = mixing.repetition_rates(weighed)
     mixed = bag(mixing.mix(docs, rates))
@@ -73,7 +74,7 @@ def test_odd_rows_and_clashing_columns_pass_unchanged(spark):
     rows = corpus.documents(corpus.ODD_ROWS)
     docs = corpus.with_clashes(frame(spark, rows, corpus.DOCUMENTS))
     sources = mixing.weigh_by_name(mixing.source_sizes(docs, word_count("text")), {}, others=1)
-    rates = mixing.repetition_rates(sources, share=2, max_rate=2).where("source IS DISTINCT FROM 'a'")
+    rates = mixing.repetition_rates(sources, share=2, max_rate=2).where("NOT source <=> 'a'")
     mixed = mixing.mix(docs, rates)
     assert mixed.columns == docs.columns
     assert bag(mixed) == {row: 2 * n for row, n in bag(docs).items() if row[3] != "a"}
@@ -87,10 +88,11 @@ def test_the_query_sizes_every_document(spark, tmp_path, count):
     result = queries.source_mixture(spark, folder)
     corpus.assert_native(result)
     sizes = {key: len((text or "").encode().split()) for key, text, *_ in rows}
-    totals = {name: sum(sizes[r[0]] for r in rows if r[3] == name) for name in ("a", "b", "c", None)}
+    totals = {name: sum(sizes[r[0]] for r in rows if r[3] == name) for name in (*"abc", None)}
     targets = reshared([(*total, weight) for total, weight in zip(totals.items(), (5, 2, 1, 5))])
     found = result.collect()
     assert {r.doc_id: r.size for r in found} == sizes
     for row in found:
-        assert (row.source_size, row.target) == pytest.approx((totals[row.source], targets[row.source]))
+        assert row.source_size == totals[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size, 3 * row.size)

@@ -46,12 +46,13 @@ def test_toxic_documents_go_and_clean_ones_stay(stages):
 
 
 def test_one_document_of_each_group_stays(stages):
-    gone = bag(row[:2] for row in stages["toxicity"]) - bag(r[:2] for r in stages["near_duplicates"])
+    gone = bag(r[:2] for r in stages["toxicity"]) - bag(r[:2] for r in stages["near_duplicates"])
     assert sorted(key for key, _ in gone.elements()) == [1, 2, 3, 2000, 2001, 2002]
 
 
 def test_secrets_are_replaced_and_lengths_follow(stages):
-    expected = [(r.doc_id, r.text and r.text.replace(PASSWORD, "[SECRET]")) for r in stages["near_duplicates"]]
+    given = stages["near_duplicates"]
+    expected = [(row.doc_id, row.text and row.text.replace(PASSWORD, "[SECRET]")) for row in given]
     assert bag(row[:2] for row in stages["secrets"]) == bag(expected)
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in stages["secrets"])
 

@@ -48,7 +48,7 @@ def scanned(spark, scanner, texts: list[str], path: str = "web") -> list:
 
 
 def test_secrets_are_located_and_redacted(spark, scanner):
-    lines = [f"{prose(n, 20)} 👀 {line} {prose(n + 1, 20)}" for n, (line, _) in enumerate(SECRETS)]
+    lines = [f"{prose(n, 20)} 👀 {line} {prose(-n, 20)}" for n, (line, _) in enumerate(SECRETS)]
     texts = [line.format(value) for line, (_, value) in zip(lines, SECRETS)]
     for row, line, (_, value) in zip(scanned(spark, scanner, texts), lines, SECRETS):
         [found] = row.findings
@@ -57,7 +57,8 @@ def test_secrets_are_located_and_redacted(spark, scanner):
 
 
 def test_false_positives_are_found_and_let_go(spark, scanner):
-    for row in scanned(spark, scanner, [f"{prose(3, 9)} {line} {prose(4, 9)}" for line in HARMLESS]):
+    texts = [f"{prose(3, 9)} {line} {prose(4, 9)}" for line in HARMLESS]
+    for row in scanned(spark, scanner, texts):
         assert ([found.is_secret for found in row.findings], row.redacted) == ([False], row.text)
 
 
@@ -99,12 +100,17 @@ def test_a_team_s_own_labels_decide(spark):
         "value", "before", "after", "string(NULL) AS path", "doc_id % 2 = 0 AS is_secret"
     )
     contrary = secret_scan.train(reviewed, trees=9)
-    assert [r.n_secrets for r in scanned(spark, contrary, [text for _, text in texts[:2]])] == [1, 0]
+    found = scanned(spark, contrary, [text for _, text in texts[:2]])
+    assert [row.n_secrets for row in found] == [1, 0]
 
 
 @pytest.mark.parametrize(
     ("findings", "secrets"),
-    [([], 1), ([(None, "", "", "", False), ("x", "", "", "", None)], 1), ([("x", *[None] * 3, False)], 0)],
+    [
+        ([], 1),
+        ([(None, "", "", "", False), ("x", "", "", "", None)], 1),
+        ([("x", None, None, None, False)], 0),
+    ],
 )
 def test_findings_of_one_kind_or_none(spark, findings, secrets):
     one_sided = secret_scan.train(frame(spark, findings, FINDINGS), trees=3)

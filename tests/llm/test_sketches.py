@@ -89,7 +89,8 @@ def test_the_query_compares_each_text_with_its_edit_and_its_successor(spark, tmp
     found, texts = sorted(result.collect()), [text or "" for text in texts]
     for row, text, following in zip(found, texts, texts[1:] + texts[:1], strict=True):
         edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
-        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert row.n_chars == len(text)
+        assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert row.near_edited == pytest.approx(exact(text, edited)[0], abs=0.15)
         assert row.near_next == pytest.approx(exact(text, following)[0], abs=0.01)
         assert (row.fingerprint == row.edited_fingerprint) == (shingles(text) == shingles(edited))

@@ -31,7 +31,9 @@ def library_count(model_path):
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(
-    st.dictionaries(st.text("ab▁é", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1),
+    st.dictionaries(
+        st.text("ab▁é", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1
+    ),
     st.text("ab▁é漢", max_size=24),
     st.booleans(),
 )
@@ -45,14 +47,16 @@ def test_of_equal_paths_the_longest_last_piece_wins_even_with_more_pieces():
     assert PieceCounter(scores, byte_fallback=False).count("abcd") == 3
 
 
-def test_short_texts_count_as_in_sentencepiece(model_path):
+def test_short_texts_count_as_the_best_path_of_sentencepiece(model_path):
     with open(model_path, "rb") as file:
         model = SentencePieceProcessor(model_proto=file.read() + AS_UNIGRAM)
     counter = PieceCounter.of(model)
     extras = ["<s>", "<0x41>", "unbelievably", "Straße", "1,234.5"]
     for seed in range(300):
         text = f"{corpus.prose(seed, 20)} {random.Random(seed).choice(extras)}"
-        assert counter.count(model.normalize(text)) == len(model.encode(text))
+        # Its plain encoder may settle for a path that scores a little less than its own best.
+        best_path = model.nbest_encode(text, nbest_size=2)[0]
+        assert counter.count(model.normalize(text)) == len(best_path)
 
 
 @pytest.mark.parametrize("rows", [[], corpus.ODD_ROWS], ids=["empty", "odd"])
