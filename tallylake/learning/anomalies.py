@@ -7,11 +7,13 @@ kinds add up to one score.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_debit
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import salted_lookup
 from tallylake.sources.scratch import materialize
 
 # How many of a customer's own debits it takes to outweigh everyone's habits.
@@ -33,8 +35,9 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
     shown = ["txn_id", "txn_date", "customer_id", "category", "merchant", "amount"]
     debits = materialize(fact.where(is_debit()).select(*shown))
     debits = debits.withColumns({"size": F.log1p("amount"), "part": part})
-    learned = lookup(debits, _category_habits(debits), ["customer_id", "category"])
-    learned = lookup(learned, _merchant_surprises(debits), ["customer_id", "merchant"])
+    attach = partial(salted_lookup, spread_by=["txn_id"], origin=debits)
+    learned = attach(debits, _category_habits(debits), ["customer_id", "category"])
+    learned = attach(learned, _merchant_surprises(debits), ["customer_id", "merchant"])
     kinds = ("amount", "merchant", "timing")
     surprises = [F.col(f"{kind}_surprise") for kind in kinds]
     causes = (F.when(s == F.greatest(*surprises), kind) for kind, s in zip(kinds, surprises))
@@ -60,7 +63,7 @@ def _category_habits(debits: DataFrame) -> DataFrame:
         F.expr("sum(own_sum) / sum(own_n) AS usual_size"),
         F.expr("sum(own_squares) / sum(own_n) AS usual_square"),
     )
-    return lookup(own, everyone, ["category"])
+    return salted_lookup(own, everyone, ["category"], spread_by=["customer_id"])
 
 
 def _amount_surprise() -> Column:
@@ -91,12 +94,13 @@ def _merchant_surprises(debits: DataFrame) -> DataFrame:
     chance = (F.col("visits") - 1 + MERCHANT_PRIOR * F.col("at_merchant") / all_visits) / (
         F.col("by_customer") - 1 + MERCHANT_PRIOR
     )
-    rarities = lookup(lookup(visits, popularity, ["merchant"]), activity, ["customer_id"]).select(
+    attach = partial(salted_lookup, spread_by=["customer_id", "merchant"], origin=visits)
+    rarities = attach(attach(visits, popularity, ["merchant"]), activity, ["customer_id"]).select(
         "customer_id", "merchant", "visits", (-F.log(chance)).alias("rarity")
     )
     typical = rarities.groupBy("customer_id").agg(
         F.expr("sum(rarity * visits) / sum(visits) AS typical")
     )
-    return lookup(rarities, typical, ["customer_id"]).selectExpr(
+    return attach(rarities, typical, ["customer_id"]).selectExpr(
         "customer_id", "merchant", "greatest(rarity - typical, 0) AS merchant_surprise"
     )

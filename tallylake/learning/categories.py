@@ -7,12 +7,13 @@ merchants and nothing is ever collected.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.dedupe import top_per_group
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import lookup, salted_lookup
 from tallylake.sources.scratch import materialize
 
 _SHAPE = ["txn_type", "amount_band"]
@@ -58,8 +59,9 @@ def predict(model: DataFrame, transactions: DataFrame) -> DataFrame:
     shape_likelihood = (F.zeroifnull("shape") + _SHAPE_PRIOR) / (F.col("overall") + _CATEGORY_PRIOR)
     scored = candidates.withColumn("posterior", F.col("with_merchant") * shape_likelihood)
 
-    guessed = lookup(rows, materialize(best(scored, _FEATURES, "posterior")), _FEATURES, "left")
-    guessed = lookup(guessed, materialize(best(with_shape, _SHAPE, "shape")), _SHAPE, "left")
+    attach = partial(salted_lookup, spread_by=["txn_id"], origin=rows)
+    guessed = attach(rows, materialize(best(scored, _FEATURES, "posterior")), _FEATURES, "left")
+    guessed = attach(guessed, materialize(best(with_shape, _SHAPE, "shape")), _SHAPE, "left")
     commonest = overall.orderBy(F.desc("overall"), "category").limit(1).select("category")
     prediction = F.coalesce("by_posterior", "by_shape", commonest.scalar())
     return guessed.select(*transactions.columns, prediction.alias("predicted_category"))

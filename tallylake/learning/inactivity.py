@@ -14,17 +14,16 @@ from tallylake.sources.scratch import materialize
 
 HORIZON_MONTHS = 3
 
-# Signs of an account falling silent, the most telling first, each with the least weight that the
-# model may give it. So a few odd accounts cannot teach it that idleness is harmless, or that
-# activity predicts silence.
+# Signs of an account falling silent, each with the least weight that the model may give it. So a
+# few odd accounts cannot teach it that idleness is harmless, or that activity predicts silence.
 _WARNING_SIGNS = {
     "log1p(idle_days)": 0.1,
     "-log1p(recent_txns)": 0.0,
     "log1p(idle_days * txns / age_days)": 0.0,
     "-ln(txns / (age_days + 30))": 0.0,
 }
-# The usual rule against overfitting: ten accounts with the rarer outcome for each sign used.
-_ACCOUNTS_PER_SIGN = 10
+# The ridge penalty is this over the accounts with the rarer outcome: strong while they are few.
+_PENALTY = 2.0
 
 
 def account_histories(transactions: DataFrame, cutoff: date) -> DataFrame:
@@ -61,14 +60,14 @@ def _learn_risk(histories: DataFrame) -> Column:
     outcomes = [count for _, count in histories.groupBy("inactive").count().collect()]
     if len(outcomes) < 2:
         return F.col("idle_days") / (F.col("idle_days") + 30 * HORIZON_MONTHS)
-    signs = list(_WARNING_SIGNS)[: max(1, min(outcomes) // _ACCOUNTS_PER_SIGN)]
+    signs, penalty = list(_WARNING_SIGNS), _PENALTY / min(outcomes)
     examples = histories.select(
         array_to_vector(F.array(*map(F.expr, signs))).alias("features"),
         F.col("inactive").cast("double").alias("label"),
     )
-    least_weights = Matrices.dense(1, len(signs), [_WARNING_SIGNS[sign] for sign in signs])
+    least_weights = Matrices.dense(1, len(signs), list(_WARNING_SIGNS.values()))
     model = LogisticRegression(
-        regParam=0.01, maxIter=30, tol=1e-4, lowerBoundsOnCoefficients=least_weights
+        regParam=penalty, maxIter=30, tol=1e-4, lowerBoundsOnCoefficients=least_weights
     ).fit(examples)
     terms = (F.expr(sign) * float(weight) for sign, weight in zip(signs, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

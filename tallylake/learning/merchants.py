@@ -1,29 +1,34 @@
 """Recommend new merchants from what similar customers pay.
 
-A customer belongs to a few circles: the regulars of each of their favourite merchants, the people
-of their city, and everyone. Each circle ranks merchants by the share of its members who pay them,
-and a merchant's score for a customer is the best such share in any of their circles. The work is
-linear in the payments, as neither customers nor merchants are ever paired with each other.
+A customer belongs to three circles: those of the same taste, the people of their city, and
+everyone. Tastes are the communities of the graph of customers and merchants, found by label
+propagation, so every merchant in a history has a say in them. Each circle ranks merchants by the
+share of its members who pay them, and a merchant's score for a customer is the best such share in
+any of their circles. The work is linear in the payments, as neither customers nor merchants are
+ever paired with each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_debit
 from tallylake.operators.dedupe import quick_to_sort, top_per_group
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import salted_lookup
 from tallylake.operators.running import number_rows
-from tallylake.sizing import fits_broadcast, shuffle_partitions
-from tallylake.sources.scratch import materialize
+from tallylake.sizing import shuffle_partitions
+from tallylake.sources.scratch import Relay, materialize
 
-FAVOURITES = 3
 # Every circle is given this many imaginary members with everyone's habits, to steady small ones.
 PRIOR_MEMBERS = 10
 
-# Circles go by number: the hash of their merchant or city, or this one.
+# Circles go by number: the hash of their first merchant or of their city, or this one.
 _EVERYONE = 0
+# Who chooses a taste in each step of the propagation, from the tastes of the other side.
+_STEPS = ("customer_id", "merchant", "customer_id")
 
 
 def recommend_merchants(fact: DataFrame, count: int = 5) -> DataFrame:
@@ -41,10 +46,10 @@ def recommend_merchants(fact: DataFrame, count: int = 5) -> DataFrame:
     customers = materialize(_customer_circles(paid))
     rankings = materialize(_rank_merchants(paid, customers))
 
-    offers = _offers(customers, rankings, count)
     known = paid.select("customer_id", "merchant", F.lit(None).alias("share"))
     new = (
-        offers.unionByName(known)
+        offers(customers, rankings, count)
+        .unionByName(known)
         .groupBy("customer_id", "merchant")
         .agg(F.max("share").alias("score"), F.bool_or(F.isnull("share")).alias("is_paid"))
         .where("NOT is_paid")
@@ -53,51 +58,74 @@ def recommend_merchants(fact: DataFrame, count: int = 5) -> DataFrame:
     return best.select("customer_id", "position", "merchant")
 
 
-def _offers(customers: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
-    """The head of each circle's ranking for each member, long enough to hold `count` new ones."""
-    # Spark's size estimates ignore that exploding multiplies rows. Left alone, it would give the
-    # work to a few tasks and might even broadcast the outcome.
-    if not fits_broadcast(rankings):
-        rankings = rankings.hint("merge")
+def offers(customers: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """The head of each circle's ranking for each member, long enough to hold `count` new ones.
+
+    A ranking is cut into pages of doubling length, so a member asks for a few pages however long
+    their history is. Everyone asks for the same first ones, so the join is salted.
+    """
+    reach = F.col("merchants_paid") + count
+    # Spark's size estimates ignore that the join multiplies rows, and would leave it to few tasks.
     wanted = (
         customers.repartition(shuffle_partitions(customers.sparkSession), "customer_id")
         .withColumn("circle", F.explode("circles"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("merchants_paid") + count)))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(reach))))
     )
-    return lookup(wanted, rankings, ["circle", "place"]).select("customer_id", "merchant", "share")
+    pages, within = rankings.withColumn("page", _page_of(F.col("place"))), F.col("place") <= reach
+    keys = ["circle", "page"]
+    heads = salted_lookup(wanted, pages, keys, where=within, spread_by=["customer_id"])
+    return heads.select("customer_id", "merchant", "share")
+
+
+def _page_of(place: Column) -> Column:
+    return F.length(F.bin(F.shiftright(place, 3))) - 1
 
 
 def _customer_circles(paid: DataFrame) -> DataFrame:
-    """Each customer's few ``circles``, and the number of merchants that they have paid."""
-    by_habit = [F.desc("payments"), "merchant"]
-    regulars = (
-        top_per_group(paid, ["customer_id"], by_habit, FAVOURITES)
-        .groupBy("customer_id")
-        .agg(F.collect_list(F.xxhash64("merchant")).alias("regular_at"))
-    )
+    """Each customer's ``circles``, and the number of merchants that they have paid."""
     customers = paid.groupBy("customer_id").agg(
         F.count("*").alias("merchants_paid"), F.max("city_circle").alias("city_circle")
     )
-    circles = F.array_compact(F.concat("regular_at", F.array("city_circle", F.lit(_EVERYONE))))
-    return customers.join(regulars, "customer_id").select(
+    circles = F.array_compact(F.array("taste", "city_circle", F.lit(_EVERYONE)))
+    return customers.join(_tastes(paid), "customer_id").select(
         "customer_id", "merchants_paid", circles.alias("circles")
     )
 
 
+def _tastes(paid: DataFrame) -> DataFrame:
+    """Each customer's ``taste``. Every merchant starts as one; then the sides choose in turn.
+
+    A node takes the taste to which it has the most payments, over the root of all the payments that
+    the taste has. Without that root, the largest would swallow the others.
+    """
+    tastes = paid.select("merchant", F.xxhash64("merchant").alias("taste")).distinct()
+    steps = Relay()
+    for chooser in _STEPS:
+        linked = salted_lookup(paid, tastes, tastes.columns[:1], spread_by=[chooser])
+        ties = steps.advance(linked.groupBy(chooser, "taste").agg(F.sum("payments").alias("tie")))
+        sizes = ties.groupBy("taste").agg(F.sum("tie").alias("size"))
+        weighed = salted_lookup(ties, sizes, ["taste"], spread_by=[chooser])
+        by_pull = [(F.col("tie") / F.sqrt("size")).desc(), "taste"]
+        chosen = top_per_group(weighed, quick_to_sort([chooser]), by_pull, 1)
+        tastes = chosen.select(chooser, "taste")
+    return tastes
+
+
 def _rank_merchants(paid: DataFrame, customers: DataFrame) -> DataFrame:
     """Every merchant that a circle pays, with its smoothed ``share`` and its ``place`` from 1."""
     circle, population = F.explode("circles").alias("circle"), customers.agg(F.count("*")).scalar()
     sizes = customers.select(circle).groupBy("circle").agg(F.count("*").alias("size"))
     reach = paid.groupBy("merchant").count()
     reach = reach.select("merchant", (F.col("count") / population).alias("reach"))
-    payers = (
-        lookup(paid, customers, ["customer_id"])
+    payers = materialize(
+        salted_lookup(paid, customers, ["customer_id"], spread_by=["merchant"])
         .select(circle, "merchant")
         .groupBy("circle", "merchant")
         .count()
     )
+    attach = partial(salted_lookup, spread_by=["circle", "merchant"], origin=payers)
     share = (F.col("count") + PRIOR_MEMBERS * F.col("reach")) / (F.col("size") + PRIOR_MEMBERS)
-    shares = lookup(lookup(payers, sizes, ["circle"]), reach, ["merchant"]).select(
+    shares = attach(attach(payers, sizes, ["circle"]), reach, ["merchant"]).select(
         "circle", "merchant", share.alias("share")
     )
     ranked = number_rows(shares, ["circle"], [F.desc("share"), "merchant"], "place")

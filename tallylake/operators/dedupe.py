@@ -7,12 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.sizing import fits_broadcast, input_bytes
-from tallylake.sources.scratch import materialize
-
-# In more input than this, even one repeat in a thousand rows would be too many to broadcast.
-_WORTH_SIEVING_BYTES = 30 * 1024**3
-
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """Per key, the least row by `order_by`, with nulls last. Null keys form one group.
@@ -51,20 +45,3 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
     return rows.withColumn("position", position).where(F.col("position") <= count)
-
-
-def sieve_repeats(rows: DataFrame, keys: Sequence[str], at_least: int = 2) -> DataFrame:
-    """Thin out rows ahead of an aggregation that only wants the keys that occur several times.
-
-    Every row of such a key stays. Counting shuffles nothing but hashes, and if the repeated ones
-    are few enough to broadcast, most rows are never shuffled at all. Otherwise all rows stay,
-    since an aggregation copes with a flood of copies better than a join would.
-    """
-    if input_bytes(rows) > _WORTH_SIEVING_BYTES:
-        return rows
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_repeated")).count()
-    repeated = materialize(counts.where(F.col("count") >= at_least).drop("count"))
-    if not fits_broadcast(repeated):
-        return rows
-    return rows.join(F.broadcast(repeated), key_hash == F.col("_repeated"), "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.sizing import fits_broadcast, fits_per_partition
+from tallylake.sources.scratch import materialize
 
 # The most keys that a sieve is built from. At eight bytes each, they make 4 MB.
 SIEVE_CAPACITY = 500_000
@@ -50,13 +51,15 @@ def salted_lookup(
     where: Column | None = None,
     *,
     spread_by: Sequence[str],
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Like `lookup`, but splitting hot keys by their rows instead of their bytes.
 
     Narrow rows of one key compress so well that adaptive execution overlooks them. So, unless the
     table is broadcast, the rows are first counted per bucket of keys, which is cheap if they come
-    straight from Parquet. Each crowded bucket is cut into pieces by the `spread_by` columns and
-    its entries are copied to every piece, which adds about half of the table at most.
+    straight from Parquet; otherwise name their `origin`, to be counted instead. Each crowded bucket
+    is cut into pieces by the `spread_by` columns and its entries are copied to every piece, which
+    adds about half of the table at most.
     """
     if fits_broadcast(table):
         return lookup(rows, table, keys, how, where)
@@ -64,7 +67,7 @@ def salted_lookup(
         # Hashing the entries saves sorting the rows, but only a sort could spill to disk.
         table = table.hint("shuffle_hash")
     bucket = F.pmod(F.hash(*keys), F.lit(_BUCKETS))
-    crowded = _pieces_of_crowded_buckets(rows, bucket)
+    crowded = _pieces_of_crowded_buckets(rows if origin is None else origin, bucket)
     if not crowded:
         return lookup(rows, table, keys, how, where)
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
@@ -76,11 +79,31 @@ def salted_lookup(
     return lookup(salted, copied, [*keys, "_salt"], how, where).drop("_salt")
 
 
-def flag_known(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add whether each row's key occurs in `known`, which may repeat it. Null is never known."""
-    ids = known.select(key).where(F.col(key).isNotNull()).distinct()
-    flagged = lookup(rows, ids.withColumn(flag, F.lit(True)), [key], "left")
-    return flagged.withColumn(flag, F.col(flag).isNotNull())
+def unknown_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of some rows that `known` lacks, null included, as a working table.
+
+    They are usually few enough to broadcast when the known ones are not, so a test of membership
+    shuffles each key once rather than each row.
+    """
+    keys = rows.select(key).distinct()
+    return materialize(keys.join(known.select(key).distinct(), key, "left_anti").hint("rebalance"))
+
+
+def flag_known(
+    rows: DataFrame, known: DataFrame, key: str, flag: str, origin: DataFrame | None = None
+) -> DataFrame:
+    """Add whether each row's key occurs in `known`, which may repeat it. Null is never known.
+
+    `origin` holds every key of the rows and is cheaper to read, such as what they were cut from.
+    """
+    if fits_broadcast(known):
+        ids = known.select(key).where(F.col(key).isNotNull()).distinct()
+        flagged = lookup(rows, ids.withColumn(flag, F.lit(True)), [key], "left")
+        return flagged.withColumn(flag, F.col(flag).isNotNull())
+    unknown = unknown_keys(rows if origin is None else origin, known, key)
+    marks = unknown.withColumn(flag, F.lit(False))
+    flagged = salted_lookup(rows, marks, [key], "left", spread_by=rows.columns, origin=origin)
+    return flagged.withColumn(flag, F.col(flag).isNull())
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:

@@ -49,18 +49,21 @@ class RuleSet:
     rules: Sequence[Rule]
     standardizers: Mapping[str, Conversion]
 
-    def check(self, rows: DataFrame, parents: DataFrame | None = None) -> DataFrame:
+    def check(
+        self, rows: DataFrame, parents: DataFrame | None = None, origin: DataFrame | None = None
+    ) -> DataFrame:
         """Add ``reject_reason``: that of the first rule a row breaks, null for a valid row.
 
         The delivered text stays beside the parsed values, for `accepted` and `rejected` to choose
-        from. `parents` holds the ids that the orphan rule looks for.
+        from. `parents` holds the ids that the orphan rule looks for, and `origin` what the rows
+        were cut from, if that is cheaper to search for orphans.
         """
-        checked = self._with_parsed(rows)
         links = [rule.field for rule in self.rules if rule.broken_if is is_orphan]
         for field in links:
             if parents is None:
                 raise ValueError(f"checking {field} needs the rows that it points to")
-            checked = flag_known(checked, parents, field, f"known_{field}")
+            rows = flag_known(rows, parents, field, f"known_{field}", origin)
+        checked = self._with_parsed(rows)
         reasons = (F.when(rule.broken_if(rule.field), rule.reason) for rule in self.rules)
         checked = checked.withColumn("reject_reason", F.coalesce(*reasons))
         return checked.drop(*(f"known_{field}" for field in links))

@@ -103,13 +103,19 @@ def with_tile(
 
 
 def exact_quantiles(
-    rows: DataFrame, group_by: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
+    rows: DataFrame,
+    group_by: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, Fraction],
+    copies: str | None = None,
 ) -> DataFrame:
     """Per group and quantile q, the least value that a share q of the values do not exceed.
 
     Null values are ignored. Equal values are counted first, so only distinct ones are sorted.
+    If a row stands for several, the column `copies` says for how many.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*group_by, value).count()
+    equals = rows.where(F.col(value).isNotNull()).groupBy(*group_by, value)
+    histogram = equals.agg(F.sum(copies or F.lit(1)).alias("count"))
     ranked = running_totals(histogram, group_by, [value], {"_seen": F.col("count")})
     seen, size = F.col("_seen"), F.col("_seen_total")
     return ranked.groupBy(*group_by).agg(

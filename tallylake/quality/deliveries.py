@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import is_blank, names_where
-from tallylake.operators.dedupe import sieve_repeats
 from tallylake.quality import validation
 from tallylake.schemas import CUSTOMERS, TRANSACTIONS, Feed
 from tallylake.sources.lake import Lake
@@ -72,11 +71,11 @@ def audit_csv_files(lines: DataFrame, feed: Feed = TRANSACTIONS) -> DataFrame:
 def conflicting_duplicates(raw: DataFrame, feed: Feed = TRANSACTIONS) -> DataFrame:
     """The ids whose copies within a batch disagree, and the fields in which they do."""
     keys, fields = ["ingest_date", feed.key], feed.fields[1:]
-    repeated = sieve_repeats(raw.where(F.col(feed.key).isNotNull()), keys)
     # Wrapped in a struct, null takes part in min and max like any other value.
     varies = {f: F.expr(f"min(struct(`{f}`)) != max(struct(`{f}`))") for f in fields}
     return (
-        repeated.groupBy(*keys, *fields)
+        raw.where(F.col(feed.key).isNotNull())
+        .groupBy(*keys, *fields)
         .count()
         .groupBy(*keys)
         .agg(

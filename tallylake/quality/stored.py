@@ -8,11 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.money import is_debit, total
-from tallylake.operators.dedupe import sieve_repeats
-from tallylake.operators.joins import flag_known, lookup, salted_lookup
-from tallylake.schemas import MONTH, SPREAD, TOTAL
-from tallylake.sources.lake import TypedLayer
+from tallylake.functions.money import is_debit, total, trade_value
+from tallylake.operators.joins import lookup, salted_lookup
+from tallylake.schemas import MONTH, SPREAD, TOTAL, TRANSACTIONS
+from tallylake.sources.lake import Lake, TypedLayer
 
 # What a transaction must satisfy, given its account's open_date. Null counts as a failure.
 _TRANSACTION_CHECKS = {
@@ -32,8 +31,7 @@ def run_checks(typed: TypedLayer) -> DataFrame:
     ids = typed.transactions.groupBy("txn_id").count()
 
     def customer_check(rows: DataFrame, name: str) -> DataFrame:
-        per_owner = rows.groupBy("customer_id").count()
-        owned = flag_known(per_owner, typed.customers, "customer_id", "owner_known")
+        owned = _with_owner_known(rows.groupBy("customer_id").count(), typed)
         return _tally(owned, {name: "owner_known"}, F.col("count"))
 
     tallies = (
@@ -46,6 +44,11 @@ def run_checks(typed: TypedLayer) -> DataFrame:
     return reduce(DataFrame.unionByName, tallies).withColumn("status", status)
 
 
+def _with_owner_known(rows: DataFrame, typed: TypedLayer) -> DataFrame:
+    customers = typed.customers.selectExpr("customer_id", "true AS owner_known")
+    return lookup(rows, customers, ["customer_id"], "left").fillna({"owner_known": False})
+
+
 def _tally(rows: DataFrame, checks: Mapping[str, str], weight: Column | None = None) -> DataFrame:
     """Evaluate several checks in one pass over rows that each stand for `weight` table rows."""
     weight = F.lit(1) if weight is None else weight
@@ -58,10 +61,26 @@ def _tally(rows: DataFrame, checks: Mapping[str, str], weight: Column | None = N
     return tallied.select("check_name", "rows_checked", "rows_failed")
 
 
+def stored_totals(lake: Lake) -> DataFrame:
+    """The rows of each typed table and of the quarantine, with the money in those that hold any."""
+    typed, money = lake.typed_layer(), "decimal(38,2)"
+    tables = {
+        "transactions": (typed.transactions, total("amount", money)),
+        "accounts": (typed.accounts, total("balance", money)),
+        "investments": (typed.investments, total(trade_value(), money)),
+        "customers": (typed.customers, F.lit(None)),
+        "quarantine": (lake.quarantine(TRANSACTIONS).read(), F.lit(None)),
+    }
+    figures = (
+        rows.agg(F.lit(f"stored_{name}"), F.count("*"), held)
+        for name, (rows, held) in tables.items()
+    )
+    return reduce(DataFrame.union, figures).toDF("table_name", "row_count", "control_total")
+
+
 def fact_join_losses(typed: TypedLayer) -> DataFrame:
     """Per month and account, the rows and money that the fact join drops, and why."""
-    accounts = typed.accounts.select("account_id", "customer_id")
-    accounts = flag_known(accounts, typed.customers, "customer_id", "owner_known")
+    accounts = _with_owner_known(typed.accounts.select("account_id", "customer_id"), typed)
     monthly = typed.transactions.groupBy(*MONTH, "account_id").agg(
         F.count("*").alias("lost_rows"), total("amount").alias("lost_amount")
     )
@@ -74,11 +93,15 @@ def fact_join_losses(typed: TypedLayer) -> DataFrame:
 
 
 def repeated_txn_ids(transactions: DataFrame) -> DataFrame:
-    """The ids that stand in several months, and the money beyond their first delivered row."""
+    """The ids that stand in several months, and the money beyond their first delivered row.
+
+    An id stands once in a month at most, so it cannot be hot, and nothing would combine before the
+    shuffle. Shuffling first spares a sort and sends rows instead of much wider partial results.
+    """
     original_amount = F.min_by("amount", F.struct("ingest_date", "txn_date"))
     payment = F.struct("account_id", "amount")
     return (
-        sieve_repeats(transactions, ["txn_id"])
+        transactions.repartition("txn_id")
         .groupBy("txn_id")
         .agg(
             F.count("*").alias("copies"),

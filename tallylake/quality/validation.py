@@ -83,7 +83,7 @@ def check(feed: Feed, raw: DataFrame, parents: DataFrame | None = None) -> DataF
 
 def validate(feed: Feed, raw: DataFrame, parents: DataFrame | None = None) -> DataFrame:
     """Deduplicate each batch and then check what is left, so dropped copies are never rejects."""
-    return check(feed, deduplicate(feed, raw), parents)
+    return RULES[feed.name].check(deduplicate(feed, raw), parents, origin=raw)
 
 
 def accepted(feed: Feed, checked: DataFrame) -> DataFrame:

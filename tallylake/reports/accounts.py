@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_debit, signed_amount
 from tallylake.functions.months import month_number
-from tallylake.operators.dedupe import sieve_repeats
+from tallylake.operators.dedupe import quick_to_sort
 from tallylake.operators.running import running_totals
 from tallylake.schemas import NET
 
@@ -72,8 +72,7 @@ def recurring_payments(transactions: DataFrame, min_months: int = 3) -> DataFram
     payment = ["account_id", "merchant", "amount"]
     debits = transactions.where(is_debit() & F.col("merchant").isNotNull())
     monthly = (
-        sieve_repeats(debits, payment, at_least=min_months)
-        .groupBy(*payment, month_number().alias("month_no"))
+        debits.groupBy(*payment, month_number().alias("month_no"))
         .agg(
             F.min("txn_date").alias("first_txn_date"),
             F.max("txn_date").alias("last_txn_date"),
@@ -81,9 +80,11 @@ def recurring_payments(transactions: DataFrame, min_months: int = 3) -> DataFram
         )
     )
     # Within a run, the month and its position rise in step.
-    run = F.col("month_no") - F.row_number().over(Window.partitionBy(*payment).orderBy("month_no"))
+    same_payment = Window.partitionBy(*quick_to_sort(payment))
+    run = F.col("month_no") - F.row_number().over(same_payment.orderBy("month_no"))
     return (
-        monthly.withColumn("run", run)
+        monthly.withColumns({"run": run, "all_months": F.count("*").over(same_payment)})
+        .where(F.col("all_months") >= min_months)
         .groupBy(*payment, "run")
         .agg(
             F.min("first_txn_date").alias("first_txn_date"),

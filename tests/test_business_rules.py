@@ -1,10 +1,16 @@
 """The edges of the reports' definitions, against figures worked out by hand."""
 
 from datetime import date
+from fractions import Fraction
 
+from tallylake.learning.baskets import frequent_category_sets
 from tallylake.learning.forecast import forecast_spend
 from tallylake.plans import marts
-from tallylake.reports import accounts, business, customers, outliers
+from tallylake.plans.account_history import with_status_as_of
+from tallylake.plans.orphans import replay_orphans
+from tallylake.quality import deliveries, stored, validation
+from tallylake.reports import accounts, business, customers, outliers, spending
+from tallylake.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tests.builders import frame, transactions, txn, typed_layer
 from tests.comparison import rows_of
 
@@ -116,3 +122,131 @@ def test_a_forecast_counts_empty_months_as_zero_and_never_goes_below_it(spark):
         ("Retail", "Food", 2026, 1, -3.0, 0.0),
         ("Retail", "Rent", 2026, 1, 3.0, 8.0),
     ]
+
+
+def test_a_cohort_counts_a_customer_once_a_month_and_not_before_signing_up(spark):
+    rows = [
+        txn("T0", "2024-12-31", "1.00"),
+        txn("T1", "2025-01-02", "1.00"),
+        txn("T2", "2025-01-03", "1.00", account_id="A2"),
+        txn("T3", "2026-02-01", "1.00"),
+        txn("T4", "2026-02-01", "1.00", None, account_id="A3"),
+    ]
+    assert rows_of(customers.cohort_retention(typed_layer(spark, rows))) == [
+        ("2025-01", 0, 2, 1, 0.5),
+        ("2025-01", 13, 2, 2, 1.0),
+    ]
+
+
+def test_the_cube_tells_a_null_segment_from_a_subtotal_and_counts_customers_once(spark):
+    rows = [txn("T1", "2026-01-01", "1.00"), txn("T2", "2026-02-01", "2.00", category="Rent")]
+    typed = typed_layer(spark, [*rows, txn("T3", "2026-01-01", "4.00", account_id="A3")])
+    cube = rows_of(spending.spend_cube(typed.transactions, marts.owners_of(typed)))
+    assert len(cube) == 3 + 3 + 2 + 2 + 3 + 2 + 2 + 1
+    assert cube[-5:] == [
+        (5, None, "Retail", None, 2, 1, "3.00"),
+        (5, None, None, None, 1, 1, "4.00"),
+        (6, None, None, "Food", 2, 2, "5.00"),
+        (6, None, None, "Rent", 1, 1, "2.00"),
+        (7, None, None, None, 3, 2, "7.00"),
+    ]
+
+
+def test_a_year_without_transactions_is_decile_0(spark):
+    spend = [("a", 2025, "9"), ("b", 2025, "5"), ("b", 2026, "7"), ("c", 2026, "0")]
+    totals = frame(spark, "customer_id string, year int, total_debit decimal(22,2)", spend)
+    assert rows_of(business.decile_migration(totals, 2025, 2026)) == [
+        (0, 2, 1, "0.00", "0.00"),
+        (1, 0, 1, "9.00", "0.00"),
+        (2, 1, 1, "5.00", "7.00"),
+    ]
+
+
+def test_snapshot_changes_ignore_what_standardizing_undoes(spark):
+    def person(customer_id, city="Oslo", segment="Retail", signup="2025-01-01") -> tuple:
+        return customer_id, "Ada", None, city, segment, signup, "2026-01-01"
+
+    old = frame(spark, CUSTOMERS.typed.ddl, map(person, ("same", "moved", "gone", "broken")))
+    new = [person("same", " Oslo", "RETAIL"), person("moved", None, "Premium"), person("new")]
+    new += [person("broken", signup="soon"), person("never valid", signup="soon")]
+    checked = validation.validate(CUSTOMERS, frame(spark, CUSTOMERS.raw.ddl, new))
+    assert rows_of(deliveries.snapshot_changes(checked, old)) == [
+        ("broken", "rejected", None),
+        ("gone", "removed", None),
+        ("moved", "changed", "city,segment"),
+        ("new", "added", None),
+    ]
+
+
+def snapshots(spark, *sightings: tuple):
+    """Delivered accounts from their id, status and snapshot."""
+    return frame(spark, ACCOUNTS.raw.ddl, [(s[0], *[None] * 4, *s[1:]) for s in sightings])
+
+
+def test_a_status_holds_from_its_snapshot_s_day_until_the_next_one_listing_it(spark):
+    seen = [("A1", " open", "2026-02-01"), ("A2", "X", "2026-03-01"), ("A1", "IDLE", "2026-04-01")]
+    days = ("2026-01-31", "2026-02-01", "2026-03-31", "2026-04-01")
+    rows = transactions(spark, [txn(day, day, "1.00") for day in days])
+    dated = with_status_as_of(rows, snapshots(spark, *seen))
+    statuses = [status for _, status in rows_of(dated, "txn_id", "account_status")]
+    assert statuses == [None, "OPEN", "OPEN", "IDLE"]
+
+
+def test_an_orphan_is_held_until_the_first_snapshot_after_its_batch_that_lists_it(spark, lake):
+    ids = ("stored", "listed in time", "listed later", "never listed", None)
+    raw = [(f"T{n}", a, "2026-01-05", "1", *[None] * 4, "2026-02-01") for n, a in enumerate(ids)]
+    listed = [("listed in time", None, "2026-02-01")]
+    listed += [("listed later", None, day) for day in ("2026-04-01", "2026-03-01")]
+    held = replay_orphans(
+        lake,
+        frame(spark, TRANSACTIONS.raw.ddl, raw),
+        snapshots(spark, *listed),
+        frame(spark, "account_id string", [("stored",)]),
+    )
+    assert rows_of(held, "txn_id", "released_on") == [("T2", "2026-03-01"), ("T3", None)]
+
+
+def test_a_row_is_late_from_its_eighth_day(spark):
+    rows = [txn(f"T{n}", "2026-01-01", "1.00", ingest_date="2026-01-08") for n in range(98)]
+    rows += [txn("late", "2026-01-01", "2.00", ingest_date="2026-01-09")]
+    rows += [txn("latest", "2026-01-02", "4.00", ingest_date="2026-02-01")]
+    assert rows_of(stored.late_arrivals(transactions(spark, rows))) == [
+        (2026, 1, 100, 3, "2026-02-01", 2, "6.00", 30, 8)
+    ]
+
+
+def test_each_scheduled_check_counts_its_own_failures(spark):
+    rows = [
+        txn("T1", "2026-01-01", "1.00"),
+        txn("T1", "2026-02-01", "0.00", "FEE", category=""),
+        txn("T2", "2024-12-31", "1.00", None, ingest_date="2024-12-30"),
+        txn("T3", "2026-01-01", "1.00", account_id="unknown"),
+    ]
+    assert rows_of(stored.run_checks(typed_layer(spark, rows)).drop("status")) == [
+        ("account_customer_known", 4, 1),
+        ("investment_customer_known", 3, 1),
+        ("txn_account_known", 4, 1),
+        ("txn_after_opening", 4, 1),
+        ("txn_amount_positive", 4, 1),
+        ("txn_category_filled", 4, 1),
+        ("txn_id_unique", 4, 2),
+        ("txn_not_in_future", 4, 1),
+        ("txn_type_known", 4, 2),
+    ]
+
+
+def test_the_overview_multiplies_neither_balances_nor_trades(spark):
+    rows = [txn("T1", "2026-01-01", "1.00"), txn("T2", "2026-01-02", "2.00")]
+    rows += [txn("T3", "2026-01-03", "4.00", "FEE", account_id="A2")]
+    assert rows_of(customers.customer_overview(typed_layer(spark, rows))) == [
+        ("C1", "Retail", 2, "100.00", 3, "3.00", "4.00", "2026-01-03", 2, "4020000000.00"),
+        ("C2", None, 1, "-5.00", 0, "0.00", "0.00", None, 0, "0.00"),
+    ]
+
+
+def test_a_category_set_at_exactly_the_least_support_is_frequent(spark):
+    baskets = {"01": "ABC", "02": "AAB", "03": "C", "04": "D"}
+    rows = [txn(c, f"2026-{m}-01", "1.00", category=c) for m, used in baskets.items() for c in used]
+    rows += [txn("no debit", "2026-03-01", "1.00", "CREDIT", category="A")]
+    found = frequent_category_sets(fact(spark, *rows), Fraction(1, 2))
+    assert rows_of(found) == [(["A", "B"], 2, 0.5)]

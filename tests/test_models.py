@@ -6,6 +6,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from tallylake.learning.anomalies import anomaly_scores
 from tallylake.learning.categories import fill_categories
@@ -115,6 +116,18 @@ def test_held_out_rows_have_no_bearing_on_the_inactivity_score(spark, export_dir
     assert with_future == pytest.approx(without)
 
 
+def test_even_two_accounts_are_fitted_with_every_warning_sign(spark, monkeypatch):
+    widths, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(
+        LogisticRegression, "fit", lambda *a: widths.append(len(a[1].first().features)) or fit(*a)
+    )
+    rows = [txn("T1", "2025-06-01", "1"), txn("T2", "2026-02-01", "1")]
+    rows += [txn("T3", "2025-03-01", "1", account_id="A2")]
+    scores = score_inactivity(transactions(spark, rows), date(2026, 1, 1), HELD_OUT_FROM)
+    (_, active), (_, silent) = rows_of(scores, "account_id", "score")
+    assert widths == [4] and active < silent
+
+
 def payments(answer, condition: str) -> dict[str, set[str]]:
     paid = answer.sql(f"""
         SELECT customer_id, list(merchant) FROM fact
@@ -159,6 +172,18 @@ def test_offers_follow_what_similar_customers_pay(spark):
     assert rows_of(offers) == [("new reader", 1, "Café"), ("new sailor", 1, "Chandler")]
 
 
+def test_merchants_beyond_the_three_favourites_change_the_offers(spark):
+    shops = {taste: [f"{taste} {n}" for n in range(12)] for taste in ("sails", "books")}
+    paid = [(f"{taste}{n}", shop) for taste in shops for n in range(9) for shop in shops[taste]]
+    favourites = ["Bakery", "Baths", "Bus"] * 2
+    paid += [(f"local {n}", shop) for n in range(30) for shop in favourites]
+    paid += [(f"new to {taste}", shop) for taste in shops for shop in favourites + shops[taste][1:]]
+    history = debits(spark, "customer_id string, merchant string", paid)
+    offers = recommend_merchants(history.selectExpr("*", "'Oslo' AS city"), count=1)
+    expected = [("new to books", 1, "books 0"), ("new to sails", 1, "sails 0")]
+    assert rows_of(offers.where("customer_id LIKE 'new%'")) == expected
+
+
 @asks("learned_anomaly_scores")
 def test_every_debit_gets_one_finite_anomaly_score(answer):
     answer.assert_same(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators import joins
 from tallylake.operators.components import connected_components
-from tallylake.operators.dedupe import keep_first, sieve_repeats, sort_key
+from tallylake.operators.dedupe import keep_first, sort_key
 from tallylake.operators.running import exact_quantiles, number_rows, running_totals, with_tile
 from tests.builders import frame
 from tests.comparison import in_order, plan_of, rows_of
@@ -52,15 +52,9 @@ def test_surplus_copies_are_dropped_before_the_shuffle(hot_rows):
     assert "WindowGroupLimit" in below_shuffle
 
 
-def test_single_keys_are_sieved_out_but_never_by_a_shuffled_join(spark, shuffling_spark):
-    rows = frame(spark, "id string, text string, n int", COPIES)
-    assert rows_of(sieve_repeats(rows, ["id"]), "n") == [(n,) for n in range(1, 8)]
-    assert rows_of(sieve_repeats(rows, ["id"], at_least=3), "n") == [(1,), (2,), (3,)]
-    too_many = frame(shuffling_spark, "id string, text string, n int", COPIES)
-    assert sieve_repeats(too_many, ["id"]) is too_many
-
-
-def test_a_null_key_is_never_known_and_repeats_do_not_multiply_rows(spark):
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_a_null_key_is_never_known_and_repeats_do_not_multiply_rows(request, session):
+    spark = request.getfixturevalue(session)
     rows = frame(spark, "id string", [("a",), ("A",), (None,)])
     known = frame(spark, "id string", [("a",), ("a",), (None,)])
     flagged = joins.flag_known(rows, known, "id", "known")
