@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
@@ -15,16 +16,20 @@ from tallylake.functions.months import Period
 from tallylake.plans.account_history import update_account_history
 from tallylake.plans.account_totals import fold_account_totals
 from tallylake.plans.compaction import compact_transactions
-from tallylake.plans.corrections import upsert_rows
+from tallylake.plans.corrections import propagate_corrections, upsert_rows
 from tallylake.plans.curated import build_curated
 from tallylake.plans.dimensions import load_dimensions
 from tallylake.plans.end_to_end import ReconciliationError, raw_to_curated, require_reconciled
+from tallylake.plans.erasure import erase_departed_customers
 from tallylake.plans.known_accounts import known_accounts
 from tallylake.plans.merge import add_new_rows
 from tallylake.plans.orphans import release_orphans
 from tallylake.plans.restatement import restate_segments
+from tallylake.plans.rollback import roll_back
+from tallylake.plans.summary import RunSummary
 from tallylake.plans.transactions import load_transactions
 from tallylake.queries.index import QUERIES
+from tallylake.reports.questions import QUESTIONS, ask
 from tallylake.reports.standard import AUDITS, REPORTS, run_report
 from tallylake.schemas import TRANSACTIONS
 from tallylake.sources.catalog import Catalog
@@ -41,6 +46,8 @@ _PRINTED_ROWS = 50
 # Jobs that need nothing but the lake.
 _UPKEEP = (
     ("release-orphans", release_orphans, "Load quarantined rows whose account has since arrived."),
+    ("correct", propagate_corrections, "Load batches as corrections and rebuild what they touch."),
+    ("erase-departed", erase_departed_customers, "Erase customers that the newest snapshot lacks."),
     ("restate-segments", restate_segments, "Carry changed customer segments back into old months."),
     ("account-history", update_account_history, "Merge new snapshots into the account history."),
     ("account-totals", fold_account_totals, "Fold new batches into the lifetime account totals."),
@@ -59,7 +66,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ReconciliationError as error:
         log.error("%s", error)
         return 1
-    if not isinstance(outcome, DataFrame):
+    if isinstance(outcome, RunSummary):
+        print(json.dumps(outcome.figures()))
+    elif not isinstance(outcome, DataFrame):
         log.info("%s is done", args.command)
     elif args.output:
         outcome.write.parquet(args.output)
@@ -103,7 +112,13 @@ def _add_jobs(add: Callable[..., ArgumentParser]) -> None:
     register.add_argument("--database", required=True)
     register.add_argument("--flat-copy", action="store_true", help="add an unpartitioned fact")
 
+    rollback = add("roll-back", _roll_back)
+    rollback.add_argument("--until", type=iso_day, required=True, help="the last batch to keep")
+
     stream = add("stream-load", _stream_load)
+    stream.add_argument("--bytes-per-trigger", type=int, default=runner.BYTES_PER_TRIGGER)
+    stream.add_argument("--partitions", type=int, help="fixed by the first start of the stream")
+    stream.add_argument("--max-file-age", type=int, help="days after which a file is not looked at")
     stream.add_argument("--every", help="an interval like '5 minutes'; default: catch up and stop")
 
     for name, job, summary in _UPKEEP:
@@ -115,6 +130,10 @@ def _add_questions(add: Callable[..., ArgumentParser]) -> None:
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--period", type=Period.parse, help="2026, 2026-03 or 2025-10..2026-06")
 
+    sql = add("ask", _ask)
+    sql.add_argument("--database", required=True)
+    sql.add_argument("--question", action="append", choices=QUESTIONS, help="default: all nine")
+
     audit = add("audit", _audit)
     audit.add_argument("name", choices=AUDITS)
 
@@ -148,21 +167,27 @@ def _load_dimensions(spark: SparkSession, args: Namespace) -> None:
     require_reconciled(load_dimensions(spark, args.base, args.ingest_date))
 
 
-def _load_transactions(spark: SparkSession, args: Namespace) -> None:
+def _load_transactions(spark: SparkSession, args: Namespace) -> RunSummary:
     """Load the pending transaction batches into the typed layer."""
-    results = load_transactions(
+    run = load_transactions(
         spark,
         args.base,
         merge=upsert_rows if args.as_corrections else add_new_rows,
         check_headers=args.check_headers,
         batches_per_commit=args.batches_per_commit,
     )
-    require_reconciled(results)
+    require_reconciled(run.reconciliations)
+    return run
 
 
-def _build_curated(spark: SparkSession, args: Namespace) -> None:
+def _build_curated(spark: SparkSession, args: Namespace) -> RunSummary:
     """Rebuild the curated months that pending batches have touched."""
-    build_curated(spark, args.base, args.until, full=args.full)
+    return build_curated(spark, args.base, args.until, full=args.full)
+
+
+def _roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw all batches after a cut-off, so that they can be loaded again."""
+    roll_back(spark, args.base, args.until)
 
 
 def _register(spark: SparkSession, args: Namespace) -> None:
@@ -176,9 +201,10 @@ def _register(spark: SparkSession, args: Namespace) -> None:
 def _stream_load(spark: SparkSession, args: Namespace) -> None:
     """Load transaction files one by one as they arrive, into a table of their own."""
     lake = Lake(spark, args.base)
-    arrivals = lake.landing.read_stream(TRANSACTIONS, runner.file_reader(spark))
+    reader = runner.file_reader(spark, args.bytes_per_trigger, args.max_file_age)
+    arrivals = lake.landing.read_stream(TRANSACTIONS, reader)
     job = streaming_load.load_transactions(arrivals, lake, partial(known_accounts, lake))
-    runner.start(spark, job, args.every).awaitTermination()
+    runner.start(spark, job, args.every, args.partitions).awaitTermination()
 
 
 def _upkeep(
@@ -192,6 +218,14 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_report(Lake(spark, args.base), args.name, args.period)
 
 
+def _ask(spark: SparkSession, args: Namespace) -> None:
+    """Register the curated tables and answer business questions from them in SQL."""
+    Catalog(Lake(spark, args.base), args.database).register()
+    for question, answer in ask(spark, args.database, *args.question or ()).items():
+        print(question)
+        answer.show(args.rows, truncate=False)
+
+
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Inspect the lake's own bookkeeping: deliveries, ledger, files or control totals."""
     return AUDITS[args.name](Lake(spark, args.base))

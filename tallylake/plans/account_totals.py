@@ -1,11 +1,13 @@
 """Keep lifetime account totals current by folding in new batches, without rereading history.
 
-This suits a typed layer whose batches never change once loaded. Start the totals afresh after
-loading corrections or releasing orphans.
+Folding is right only while the batches folded before stay as they were. So the totals remember each
+batch's size and the lake's revision, and are computed afresh when either has changed: after
+corrections, releases, rollbacks, erasures and the late files of a reopened batch.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tallylake.plans import marts
 from tallylake.schemas import LIFETIME_TYPES, TableSchema
 from tallylake.sources.lake import Lake, TypedLayer
-from tallylake.sources.ledger import batches_in, of_batches
+from tallylake.sources.ledger import of_batches, rows_per_batch
 
 ACCOUNT_TOTALS = TableSchema(
     "account_totals", {"account_id": "string", **LIFETIME_TYPES, "added_txns": "bigint"}
@@ -28,11 +30,12 @@ def start_account_totals(
     source: TypedLayer | None = None,
 ) -> None:
     """Compute the totals from scratch over some batches, all by default."""
-    lake = Lake(spark, base)
+    lake = Lake.recovered(spark, base)
     typed = source or lake.typed_layer()
-    covered = sorted(batches_in(typed.transactions) if batches is None else set(batches))
+    sizes = rows_per_batch(typed.transactions)
+    covered = sorted(sizes if batches is None else set(batches))
     totals = _totals_of(typed, covered).withColumn("added_txns", F.lit(0))
-    lake.rolling(ACCOUNT_TOTALS).publish(totals, covered)
+    lake.rolling(ACCOUNT_TOTALS).publish(totals, _progress(lake, sizes, covered))
 
 
 def fold_account_totals(
@@ -46,22 +49,36 @@ def fold_account_totals(
     ``added_txns`` says how many rows the latest fold added to an account. The totals and their
     list of batches change together, so a batch is counted once however often it is offered.
     """
-    lake = Lake(spark, base)
+    lake = Lake.recovered(spark, base)
     typed, table = source or lake.typed_layer(), lake.rolling(ACCOUNT_TOTALS)
-    covered = set(table.progress() or ())
-    fresh = sorted(set(batches_in(typed.transactions) if batches is None else batches) - covered)
-    if fresh:
+    sizes, progress = rows_per_batch(typed.transactions), table.progress()
+    covered = list(progress["batch_rows"]) if progress else []
+    fresh = sorted(set(sizes if batches is None else batches).difference(covered))
+    outdated = progress is not None and progress != _progress(lake, sizes, covered)
+    if fresh or outdated:
         added = _totals_of(typed, fresh).withColumn("added_txns", F.col("txn_count"))
-        saved = table.read().withColumn("added_txns", F.lit(0))
+        saved = _totals_of(typed, covered) if outdated else table.read()
         merged = (
-            saved.unionByName(added)
+            saved.withColumn("added_txns", F.lit(0))
+            .unionByName(added)
             .groupBy("account_id")
             .agg(*marts.combined_account_totals(), F.sum("added_txns").alias("added_txns"))
         )
-        table.publish(merged, sorted([*covered, *fresh]))
+        table.publish(merged, _progress(lake, sizes, [*covered, *fresh]))
     return fresh
 
 
+def follow_revisions(lake: Lake) -> None:
+    """Bring the totals in line with changes to the batches that they cover, if there are totals."""
+    if lake.rolling(ACCOUNT_TOTALS).progress():
+        fold_account_totals(lake.spark, lake.base, batches=())
+
+
+def _progress(lake: Lake, sizes: Counter[str], batches: Iterable[str]) -> dict:
+    batch_rows = {batch: sizes[batch] for batch in sorted(batches)}
+    return {"revision": lake.revisions.count(), "batch_rows": batch_rows}
+
+
 def _totals_of(typed: TypedLayer, batches: list[str]) -> DataFrame:
     summary = marts.account_summary(of_batches(typed.transactions, batches), marts.owners_of(typed))
     return summary.select("account_id", *LIFETIME_TYPES)

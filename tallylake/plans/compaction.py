@@ -18,25 +18,25 @@ def compact_transactions(
 ) -> list[Partition]:
     """Rewrite the months whose files are small on average, and return those months.
 
-    No row changes, so the curated layer stays current. Judging by the average means that a few
-    small files never cause a large month to be rewritten. Do not run it during a load.
+    The months are chosen from a listing, without opening a file. No row changes, so the curated
+    layer stays current. Judging by the average means that a few small files never cause a large
+    month to be rewritten. Do not run it during a load.
     """
-    table = Lake(spark, base).typed(TRANSACTIONS)
-    files, size = F.col("files"), F.col("bytes")
-    fragmented = file_layout(table).where((files > 1) & (size < files * small_file_bytes))
+    lake = Lake.recovered(spark, base)
+    table, files, size = lake.typed(TRANSACTIONS), F.col("files"), F.col("bytes")
+    fragmented = _file_sizes(table).where((files > 1) & (size < files * small_file_bytes))
     months = table.partitions_of(fragmented)
-    table.replace_partitions(table.read_partitions(months), months)
+    lake.rewrite(table, table.read_partitions(months), months)
     return months
 
 
 def file_layout(table: ParquetTable) -> DataFrame:
     """The ``files``, ``bytes`` and ``row_count`` of each partition that holds rows."""
-    return (
-        table.data_files()
-        .groupBy(*table.schema.partition_by)
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("file_size").alias("bytes"),
-            F.sum("row_count").alias("row_count"),
-        )
-    )
+    folders = list(table.schema.partition_by)
+    rows = table.read().groupBy(*folders).agg(F.count("*").alias("row_count"))
+    return _file_sizes(table).join(rows, folders)
+
+
+def _file_sizes(table: ParquetTable) -> DataFrame:
+    per_folder = table.data_files().groupBy(*table.schema.partition_by)
+    return per_folder.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))

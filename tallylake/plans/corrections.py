@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +11,37 @@ from pyspark.sql import functions as F
 from tallylake.concurrency import run_together
 from tallylake.operators.dedupe import top_per_group
 from tallylake.operators.joins import lookup, sieve
-from tallylake.plans.merge import swap_rows
-from tallylake.plans.transactions import load_transactions
-from tallylake.quality.reconciliation import Reconciliation
+from tallylake.plans.account_totals import ACCOUNT_TOTALS, fold_account_totals
+from tallylake.plans.curated import CuratedBuild, build_curated
+from tallylake.plans.end_to_end import require_reconciled
+from tallylake.plans.merge import are_built, swap_rows, tally
+from tallylake.plans.transactions import LoadRun, load_transactions
 from tallylake.schemas import MONTH, TRANSACTION_KEY, TRANSACTIONS
 from tallylake.sources.lake import Lake
-from tallylake.sources.ledger import rows_per_batch
 from tallylake.sources.scratch import staged
+from tallylake.sources.tables import Partition
 
 
-def load_corrections(spark: SparkSession, base: str) -> list[Reconciliation]:
+def load_corrections(spark: SparkSession, base: str) -> LoadRun:
     """Run the transaction load with `upsert_rows` in place of the merge that only adds."""
     return load_transactions(spark, base, merge=upsert_rows)
 
 
-def upsert_rows(lake: Lake, clean: DataFrame, batches: Sequence[str]) -> Mapping[str, int]:
+def propagate_corrections(spark: SparkSession, base: str) -> CuratedBuild:
+    """Load the pending batches as corrections and carry them into everything derived from them.
+
+    Every month that gained, changed or lost a row is rebuilt, so a replaced row counts nowhere.
+    Each step finds its work in the lake's state, so a run that stopped between two is completed by
+    the next.
+    """
+    require_reconciled(load_corrections(spark, base).reconciliations)
+    build = build_curated(spark, base)
+    if Lake(spark, base).rolling(ACCOUNT_TOTALS).progress():
+        fold_account_totals(spark, base)
+    return build
+
+
+def upsert_rows(lake: Lake, clean: DataFrame, batches: Sequence[str]) -> Counter[Partition]:
     """Replace the stored rows that clean rows correct, add the others, and log each decision.
 
     A correction may move a row from any month, so all are searched, but by their ids alone. Whole
@@ -37,13 +54,19 @@ def upsert_rows(lake: Lake, clean: DataFrame, batches: Sequence[str]) -> Mapping
         old_rows = lookup(months, resent, TRANSACTION_KEY, "left_semi")
         with staged(decide_corrections(clean, old_rows)) as decisions:
             changes = decisions.where(F.col("action") != "unchanged")
-            written, _ = run_together(
+            outgoing = decisions.select("txn_id", F.inline("old_months"))
+            written, revised, _ = run_together(
                 lake.spark,
-                lambda: rows_per_batch(changes),
+                lambda: tally(changes),
+                lambda: table.partitions_of(outgoing),
                 lambda: lake.correction_log().append(decisions),
             )
-            swap_rows(table, decisions.select("txn_id", F.inline("old_months")), changes)
-    return {batch: written[batch] for batch in batches}
+            if are_built(lake, batches):
+                revised += [(year, month) for _, year, month in written]
+            if revised:
+                lake.revisions.announce(revised)
+            swap_rows(lake, table, outgoing, changes)
+    return written
 
 
 def decide_corrections(clean: DataFrame, stored: DataFrame) -> DataFrame:

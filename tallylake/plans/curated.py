@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from tallylake.concurrency import run_together
 from tallylake.functions.months import Month, in_months
 from tallylake.plans import marts
+from tallylake.plans.merge import tally
+from tallylake.plans.summary import RunSummary
 from tallylake.schemas import (
     ACCOUNT_SUMMARY,
     CATEGORY_MONTHS,
@@ -23,15 +26,15 @@ from tallylake.schemas import (
     TRANSACTIONS,
     TableSchema,
 )
-from tallylake.sizing import fits_broadcast
 from tallylake.sources.lake import Lake, TypedLayer
-from tallylake.sources.ledger import CURATED_JOB, LOAD_JOB, batches_in, of_batches
+from tallylake.sources.ledger import CURATED_JOB, LOAD_JOB
 from tallylake.sources.tables import partition_sizes
 
 log = logging.getLogger(__name__)
 
-# Subtotals of the account summary, so that a build never rereads the years that did not change.
+# Subtotals of the account summary, so that a build reads no fact month but those that it rebuilds.
 ACCOUNT_YEARS = TableSchema("account_years", {**ACCOUNT_SUMMARY.types, "year": "int"}, ("year",))
+ACCOUNT_MONTHS = TableSchema("account_months", {**ACCOUNT_YEARS.types, "month": "int"}, MONTH)
 
 
 @dataclass(frozen=True)
@@ -45,10 +48,9 @@ class JoinCheck:
 
 
 @dataclass(frozen=True)
-class CuratedBuild:
-    """The batches that a build took and the months that it rebuilt."""
+class CuratedBuild(RunSummary):
+    """The summary of a build, for the fact table, with the join check of each rebuilt month."""
 
-    batches: Sequence[str] = ()
     months: Sequence[JoinCheck] = ()
 
     @property
@@ -79,31 +81,51 @@ def build_curated(
     """Bring the curated layer of the lake at `base` up to date with the batches up to `until`.
 
     Every month that a pending batch touched is rebuilt from all its rows, even those of later
-    batches; the files of other months stay. The batches are recorded last, so whatever a stopped
-    run left half done is redone by the next. Transactions of unknown accounts make the join check
-    fail, which is reported but does not stop the build.
+    batches, and so is every month that was revised; the files of other months stay. The batches are
+    recorded last, so whatever a stopped run left half done is redone by the next. Transactions of
+    unknown accounts make the join check fail, which is reported but does not stop the build.
 
     `full` treats every batch as pending, which carries changed accounts and customers into old
     months. `source` replaces the lake's own typed layer as the input, for example with an export.
     """
-    lake = Lake(spark, base)
-    typed, ledger = source or _loaded_layer(lake), lake.ledger(CURATED_JOB)
-    built = set() if full else ledger.finished()
-    available = batches_in(typed.transactions) if source else _loaded_batches(lake, not built)
-    batches = sorted(b for b in available if b not in built and (until is None or b <= until))
-    if not batches:
-        log.info("no batch is pending for the curated layer")
-        return CuratedBuild()
-
-    gained = of_batches(typed.transactions, batches).select(*MONTH)
-    lost = of_batches(lake.correction_log().read(), batches).select(F.inline("old_months"))
-    months = lake.curated(FACT).partitions_of(gained.union(lost))
-    build = CuratedBuild(batches, rebuild(lake, typed, months))
+    lake = Lake.recovered(spark, base)
+    typed = source or _loaded_layer(lake)
+    fact, ledger = lake.curated(FACT), lake.ledger(CURATED_JOB)
+    sizes, finished = tally(typed.transactions), sorted(ledger.finished())
+    # A batch that is delivered but not recorded as loaded may be half written.
+    loading = lake.ledger(LOAD_JOB).pending(lake.landing.batches(TRANSACTIONS.name))
+    available = sorted({batch for batch, *_ in sizes}.difference(loading))
+    due = {b for b in (available if full else ledger.pending(available)) if not until or b <= until}
+    revised = lake.revisions.unbuilt()
+    log.info("%d of %d batches are pending for the curated layer", len(due), len(available))
+    if not due and revised is None:
+        return CuratedBuild(fact, available, finished)
+
+    transactions, touched = Counter(), {*(revised or ()), *(fact.partitions() if full else ())}
+    for (batch, year, month), rows in sizes.items():
+        transactions[year, month] += rows
+        if batch in due:
+            touched.add((year, month))
+    months = sorted(touched)
+    before = fact.read_partitions(months).count() if fact.exists() else 0
+    fact_rows = rebuild(lake, typed, months)
+    checks = [JoinCheck(*month, transactions[month], fact_rows[month]) for month in months]
+    growth = fact_rows.total() - before
+    build = CuratedBuild(fact, available, finished, sorted(due), months, growth, checks)
     build.report()
-    ledger.record([{"ingest_date": batch} for batch in batches])
+    ledger.record([{"ingest_date": batch} for batch in build.pending])
+    lake.revisions.mark_built()
     return build
 
 
+def follow_revisions(lake: Lake) -> None:
+    """Rebuild the revised months, if the curated layer was ever built. No batch is recorded."""
+    months = lake.revisions.unbuilt()
+    if months is not None and (lake.ledger(CURATED_JOB).finished() or lake.curated(FACT).exists()):
+        rebuild(lake, _loaded_layer(lake), months)
+        lake.revisions.mark_built()
+
+
 def preview_build(transactions: DataFrame, built: Sequence[str]) -> DataFrame:
     """One row per month that the next build would redo, given the batches that are built.
 
@@ -125,28 +147,25 @@ def preview_build(transactions: DataFrame, built: Sequence[str]) -> DataFrame:
     )
 
 
-def rebuild(lake: Lake, typed: TypedLayer, months: Sequence[Month]) -> list[JoinCheck]:
-    """Rewrite some months and both lifetime tables, whatever the ledger says."""
+def rebuild(lake: Lake, typed: TypedLayer, months: Sequence[Month]) -> Counter[Month]:
+    """Rewrite some months and both lifetime tables, and return those months' fact rows."""
     portfolio = marts.portfolio_summary(typed.investments, typed.customers)
-    fact_rows, transactions, _ = run_together(
+    fact_rows, _ = run_together(
         lake.spark,
         lambda: _rebuild_from_transactions(lake, typed, months),
-        lambda: partition_sizes(typed.transactions.where(in_months(months)), MONTH),
         lambda: lake.curated(PORTFOLIO_SUMMARY).replace(portfolio),
     )
-    return [JoinCheck(*m, transactions.get(m, 0), fact_rows.get(m, 0)) for m in months]
+    return Counter(fact_rows)
 
 
 def write_fact(lake: Lake, typed: TypedLayer, months: Sequence[Month] | None = None) -> None:
     """Replace some months of the fact table, or all of it."""
     table, owners = lake.curated(FACT), marts.owners_of(typed)
-    # A broadcast join leaves the transactions grouped by month, as they were read.
-    clustered = fits_broadcast(owners)
     if months is None:
-        table.replace(marts.fact_transactions(typed.transactions, owners), clustered)
+        table.replace(marts.fact_transactions(typed.transactions, owners))
     else:
         of_months = typed.transactions.where(in_months(months))
-        table.replace_partitions(marts.fact_transactions(of_months, owners), months, clustered)
+        table.replace_partitions(marts.fact_transactions(of_months, owners), months)
 
 
 def _rebuild_from_transactions(
@@ -167,12 +186,22 @@ def _rebuild_from_transactions(
 
 
 def _refresh_account_summary(lake: Lake, months: Sequence[Month]) -> None:
-    fact, subtotals = lake.curated(FACT), lake.table("state", ACCOUNT_YEARS)
-    missing = {(year,) for year, _ in fact.partitions()} - set(subtotals.partitions())
-    years = sorted({(year,) for year, _ in months} | missing)
-    yearly = marts.account_totals(fact.read_partitions(years), "year", *marts.ACCOUNT_ATTRIBUTES)
-    subtotals.replace_partitions(yearly, years, clustered=True)
-    lake.curated(ACCOUNT_SUMMARY).replace(marts.account_summary_from_subtotals(subtotals.read()))
+    """Sum the rebuilt months per account, their years from the months, and all from the years."""
+    fact = lake.curated(FACT)
+    by_month, by_year = lake.table("state", ACCOUNT_MONTHS), lake.table("state", ACCOUNT_YEARS)
+    months = sorted({*months, *set(fact.partitions()).difference(by_month.partitions())})
+    monthly = marts.account_totals(fact.read_partitions(months), *MONTH, *marts.ACCOUNT_ATTRIBUTES)
+    by_month.replace_partitions(monthly, months)
+
+    years = sorted({(year,) for year, _ in months})
+    changed = by_month.read_partitions(years)
+    unchanged = by_year.read_partitions(set(by_year.partitions()).difference(years))
+    lifetime = marts.combine_subtotals(changed.drop("month").unionByName(unchanged))
+    run_together(
+        lake.spark,
+        lambda: by_year.replace_partitions(marts.combine_subtotals(changed, "year"), years),
+        lambda: lake.curated(ACCOUNT_SUMMARY).replace(lifetime),
+    )
 
 
 def _loaded_layer(lake: Lake) -> TypedLayer:
@@ -180,16 +209,3 @@ def _loaded_layer(lake: Lake) -> TypedLayer:
     if missing := [feed.name for feed in SNAPSHOT_FEEDS if not lake.typed(feed).exists()]:
         raise FileNotFoundError(f"load the snapshots first: {lake.base} has no typed {missing}")
     return lake.typed_layer()
-
-
-def _loaded_batches(lake: Lake, search_table: bool) -> set[str]:
-    """The batches that stand completely in the typed layer.
-
-    The load's ledger names them without any scan. Searching the table as well finds batches that
-    were put there by other means. One that is delivered but not recorded may be half written.
-    """
-    recorded = lake.ledger(LOAD_JOB).finished()
-    if not search_table:
-        return recorded
-    stored = set(batches_in(lake.typed(TRANSACTIONS).read()))
-    return recorded | (stored - set(lake.landing.batches(TRANSACTIONS.name)))

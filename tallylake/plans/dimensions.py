@@ -27,7 +27,7 @@ def load_dimensions(
     Customers go first, because the other two are checked against the written customers.
     `ingest_date` (today by default) labels a dataset that is delivered without snapshot folders.
     """
-    load = partial(load_snapshot, Lake(spark, base), ingest_date=ingest_date)
+    load = partial(load_snapshot, Lake.recovered(spark, base), ingest_date=ingest_date)
     customers = load(CUSTOMERS)
     return [customers, *run_together(spark, partial(load, ACCOUNTS), partial(load, INVESTMENTS))]
 
@@ -38,7 +38,7 @@ def load_snapshot(lake: Lake, feed: Feed, ingest_date: str | None = None) -> Rec
     If nothing was ever delivered, an existing table stays as it is.
     """
     table, quarantine = lake.typed(feed), lake.quarantine(feed)
-    snapshot = _newest_snapshot(lake, feed, ingest_date or today())
+    snapshot = newest_snapshot(lake, feed, ingest_date)
     if snapshot is None:
         log.warning("no snapshot of %s has been delivered", feed.name)
         if not table.exists():
@@ -58,9 +58,13 @@ def load_snapshot(lake: Lake, feed: Feed, ingest_date: str | None = None) -> Rec
     return result
 
 
-def _newest_snapshot(lake: Lake, feed: Feed, flat_label: str) -> tuple[str, DataFrame] | None:
+def newest_snapshot(
+    lake: Lake, feed: Feed, flat_date: str | None = None
+) -> tuple[str, DataFrame] | None:
+    """The date and the delivered rows of a feed's current snapshot, if it has one."""
     if batches := lake.landing.batches(feed.name):
         return batches[-1], lake.landing.read(feed, batches[-1:])
     if lake.landing.has_flat_files(feed):
-        return flat_label, lake.landing.read_flat(feed, flat_label)
+        label = flat_date or today()
+        return label, lake.landing.read_flat(feed, label)
     return None

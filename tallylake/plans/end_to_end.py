@@ -43,7 +43,7 @@ def raw_to_curated(
     `database`, the curated tables and their new months are then registered in the catalog.
     """
     snapshots = require_reconciled(load_dimensions(spark, base, ingest_date))
-    batches = require_reconciled(load_transactions(spark, base))
+    batches = require_reconciled(load_transactions(spark, base).reconciliations)
     build = build_curated(spark, base)
     if database:
         Catalog(Lake(spark, base), database).register()

@@ -1,4 +1,4 @@
-"""The accounts that a transaction may name: all that any delivered snapshot has ever listed.
+"""The accounts that a transaction may name: all that any delivered file has ever listed.
 
 An invalid row counts too, so that a transaction is not rejected for a fault in its account's row.
 """
@@ -6,24 +6,34 @@ An invalid row counts too, so that a transaction is not rejected for a fault in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallylake.schemas import ACCOUNTS, TableSchema
+from tallylake.schemas import ACCOUNTS, TableSchema, text_columns
 from tallylake.sources.lake import Lake
+from tallylake.sources.landing import FLAT
 
-KNOWN_ACCOUNTS = TableSchema("known_accounts", {"account_id": "string"})
+KNOWN_ACCOUNTS = TableSchema(
+    "account_index", text_columns("account_id", "first_snapshot", "last_snapshot")
+)
 
 
 def known_accounts(lake: Lake) -> DataFrame:
     """Bring the lake's index of account ids up to date and return it.
 
-    Full snapshots pile up far faster than transactions, so old ones are read only once. The newest
-    is read every time, because more of its files may still arrive.
+    Full snapshots pile up far faster than transactions, so the index remembers a signature of each
+    one's files and reads only those that are new or have changed, however old. If none has, nothing
+    is written. Ids come from whichever column a file's own header names ``account_id``.
     """
-    snapshots = lake.landing.batches(ACCOUNTS.name)
-    if not snapshots:
-        return lake.landing.read_flat(ACCOUNTS).select("account_id")
-    index = lake.rolling(KNOWN_ACCOUNTS, "state")
-    unread = sorted(set(snapshots) - set(index.progress() or ()))
-    listed = lake.landing.read(ACCOUNTS, unread).select("account_id")
-    index.publish(index.read().union(listed).distinct(), snapshots[:-1])
+    landing, index = lake.landing, lake.rolling(KNOWN_ACCOUNTS, "state")
+    snapshots = landing.batches(ACCOUNTS.name) + [FLAT] * landing.has_flat_files(ACCOUNTS)
+    signatures = {snapshot: landing.signature(ACCOUNTS.name, snapshot) for snapshot in snapshots}
+    indexed = index.progress() or {}
+    if changed := [s for s in snapshots if signatures[s] != indexed.get(s)]:
+        listed = landing.read_by_header(ACCOUNTS, changed, "account_id").dropna(subset="account_id")
+        span = dict.fromkeys(("first_snapshot", "last_snapshot"), F.col("ingest_date"))
+        sightings = index.read().union(KNOWN_ACCOUNTS.conform(listed.withColumns(span)))
+        # A task sees most ids once, so combining before the shuffle would only cost a sort.
+        spans = sightings.repartition("account_id").groupBy("account_id")
+        first, last = F.min("first_snapshot"), F.max("last_snapshot")
+        index.publish(spans.agg(first, last).toDF(*KNOWN_ACCOUNTS.columns), signatures)
     return index.read()

@@ -1,12 +1,18 @@
-"""The definitions of the curated tables, as functions from DataFrames to DataFrames."""
+"""The definitions of the curated tables, as functions from DataFrames to DataFrames.
+
+Where a function takes optional `owners`, its rows are fact rows without them. With them, they are
+typed transactions, of which only those of these accounts count; that spares it the fact join.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import cash_flow, combined_cash_flow, trade_value
-from tallylake.operators.joins import lookup, salted_lookup
+from tallylake.operators.joins import lookup, salted_lookup, unknown_keys
 from tallylake.schemas import (
     ACCOUNT_SUMMARY,
     CATEGORY_MONTHS,
@@ -15,7 +21,9 @@ from tallylake.schemas import (
     MONTH,
     PORTFOLIO_SUMMARY,
     SPREAD,
+    TOTAL,
 )
+from tallylake.sizing import fits_broadcast
 from tallylake.sources.lake import TypedLayer
 
 ACCOUNT_ATTRIBUTES = ("customer_id", "account_type", "account_status")
@@ -42,23 +50,55 @@ def fact_transactions(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     return FACT.conform(with_owner(transactions, owners))
 
 
-def monthly_spend_by_customer(fact: DataFrame) -> DataFrame:
+def fact_sums(
+    rows: DataFrame,
+    owners: DataFrame | None,
+    keys: Sequence[str],
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Sums and maxima of some terms over the fact rows, per keys that a transaction has itself.
+
+    All that the owners contribute here is which accounts count. If they are too many to broadcast,
+    the accounts without an owner seldom are, so no transaction is shuffled. Failing that too, the
+    rows are summed per account before the join, which leaves it no hot account.
+    """
+    maxima = maxima or {}
+    combine = [*(F.sum(n).alias(n) for n in sums), *(F.max(n).alias(n) for n in maxima)]
+    parts = rows.withColumns({**sums, **maxima})
+    if owners is not None:
+        accounts, count_if_listed = owners.select("account_id"), fits_broadcast(owners)
+        if not count_if_listed:
+            accounts = unknown_keys(rows, owners, "account_id")
+            if not fits_broadcast(accounts):
+                parts = parts.groupBy("account_id", *keys).agg(*combine)
+        # Spark may move a semi or anti join below the sums; an outer join stays where it is.
+        marked = lookup(parts, accounts.withColumn("listed", F.lit(True)), ["account_id"], "left")
+        parts = marked.where(F.col("listed").isNotNull() == count_if_listed)
+    return parts.groupBy(*keys).agg(*combine)
+
+
+def monthly_spend_by_customer(rows: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     """Each customer's transaction count, debits, credits and net flow per month."""
-    totals = fact.groupBy(*MONTH, "customer_id", "segment").agg(*cash_flow())
+    if owners is None:
+        parts, flows = rows, cash_flow()
+    else:
+        parts, flows = owned_totals(rows, owners, *MONTH), combined_cash_flow()
+    totals = parts.groupBy(*MONTH, "customer_id", "segment").agg(*flows)
     net_flow = F.col("total_credit") - F.col("total_debit")
     return CUSTOMER_MONTHS.conform(totals.withColumn("net_flow", net_flow))
 
 
-def category_summary_monthly(fact: DataFrame) -> DataFrame:
-    """Each category's count, total, mean and largest amount per month, over all types."""
-    return CATEGORY_MONTHS.conform(
-        fact.groupBy(*MONTH, "category").agg(
-            F.count("*").alias("txn_count"),
-            F.sum("amount").alias("total_amount"),
-            F.round(F.avg("amount"), 2).alias("avg_amount"),
-            F.max("amount").alias("max_amount"),
-        )
-    )
+def category_summary_monthly(rows: DataFrame, owners: DataFrame | None = None) -> DataFrame:
+    """Each category's count, total, mean and largest amount per month, over all types.
+
+    The mean is rounded to six decimals first, as Spark's own average of amounts is.
+    """
+    amount = F.col("amount")
+    sums = {"txn_count": F.lit(1), "total_amount": amount}
+    totals = fact_sums(rows, owners, [*MONTH, "category"], sums, {"max_amount": amount})
+    mean = F.round(F.col("total_amount").cast(TOTAL) / F.col("txn_count"), 6)
+    return CATEGORY_MONTHS.conform(totals.withColumn("avg_amount", F.round(mean, 2)))
 
 
 def account_totals(transactions: DataFrame, *attributes: str) -> DataFrame:
@@ -89,15 +129,15 @@ def account_summary(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     return ACCOUNT_SUMMARY.conform(owned_totals(transactions, owners))
 
 
-def account_summary_from_subtotals(subtotals: DataFrame) -> DataFrame:
-    """Each account's lifetime totals from `account_totals` of parts of a written fact table.
+def combine_subtotals(subtotals: DataFrame, *split_by: str) -> DataFrame:
+    """Each account's totals from `account_totals` of parts of a written fact table.
 
     Months that were built at different times may describe an account differently. It still gets
     one row, with the attributes of its latest transaction.
     """
     latest = F.max_by(F.struct(*ACCOUNT_ATTRIBUTES), "last_txn_date").alias("latest")
-    totals = subtotals.groupBy("account_id").agg(latest, *combined_account_totals())
-    return ACCOUNT_SUMMARY.conform(totals.select("*", "latest.*"))
+    totals = subtotals.groupBy("account_id", *split_by).agg(latest, *combined_account_totals())
+    return totals.select("*", "latest.*").drop("latest")
 
 
 def portfolio_summary(investments: DataFrame, customers: DataFrame) -> DataFrame:

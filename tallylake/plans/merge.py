@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
@@ -13,15 +14,25 @@ from tallylake.functions.months import Month, in_months
 from tallylake.operators.joins import SIEVE_CAPACITY, lookup, sieve
 from tallylake.schemas import MONTH, TRANSACTION_KEY, TRANSACTIONS
 from tallylake.sources.lake import Lake
-from tallylake.sources.ledger import of_batches, rows_per_batch
+from tallylake.sources.ledger import CURATED_JOB, of_batches
 from tallylake.sources.scratch import staged
-from tallylake.sources.tables import ParquetTable, partition_sizes
+from tallylake.sources.tables import ParquetTable, Partition, partition_sizes
 
-# Puts the clean rows of some batches into a lake and returns how many of each batch it wrote.
-Merge = Callable[[Lake, DataFrame, Sequence[str]], Mapping[str, int]]
+# Puts the clean rows of some batches into a lake and returns the `tally` of those that it wrote.
+Merge = Callable[[Lake, DataFrame, Sequence[str]], Counter[Partition]]
 
 
-def add_new_rows(lake: Lake, clean: DataFrame, batches: Sequence[str]) -> Mapping[str, int]:
+def tally(rows: DataFrame) -> Counter[Partition]:
+    """How many of some typed transactions there are per batch, year and month."""
+    return Counter(partition_sizes(rows, ("ingest_date", *MONTH)))
+
+
+def are_built(lake: Lake, batches: Sequence[str]) -> bool:
+    """Whether the curated layer would overlook more rows of some batch, as after reopening it."""
+    return not lake.ledger(CURATED_JOB).finished().isdisjoint(batches)
+
+
+def add_new_rows(lake: Lake, clean: DataFrame, batches: Sequence[str]) -> Counter[Partition]:
     """The usual merge: the first delivery of an id in a month wins and is never updated.
 
     Since stored rows never change, new ones are appended as files of their own. A late row costs
@@ -30,15 +41,17 @@ def add_new_rows(lake: Lake, clean: DataFrame, batches: Sequence[str]) -> Mappin
     table = lake.typed(TRANSACTIONS)
     sizes = partition_sizes(clean, MONTH)
     if not sizes:
-        return {}
+        return Counter()
+    if are_built(lake, batches):
+        lake.revisions.announce(sizes)
     stored = table.read_partitions(sizes)
     additions = new_rows(clean, stored_rivals(stored, clean, sizes), len(batches) > 1)
     before, _ = run_together(
         lake.spark,
-        lambda: rows_per_batch(of_batches(stored, batches)),
+        lambda: tally(of_batches(stored, batches)),
         lambda: table.append(additions),
     )
-    return rows_per_batch(of_batches(table.read_partitions(sizes), batches)) - before
+    return tally(of_batches(table.read_partitions(sizes), batches)) - before
 
 
 def new_rows(clean: DataFrame, stored: DataFrame, several_batches: bool = True) -> DataFrame:
@@ -68,7 +81,7 @@ def stored_rivals(stored: DataFrame, clean: DataFrame, sizes: Mapping[Month, int
     return sieved.union(stored.where(filled))
 
 
-def swap_rows(table: ParquetTable, outgoing: DataFrame, incoming: DataFrame) -> None:
+def swap_rows(lake: Lake, table: ParquetTable, outgoing: DataFrame, incoming: DataFrame) -> None:
     """Take the rows with the `outgoing` keys out of a table and put the `incoming` rows in.
 
     Only months that lose a row are rewritten; those that merely gain are appended to. After a stop
@@ -79,4 +92,4 @@ def swap_rows(table: ParquetTable, outgoing: DataFrame, incoming: DataFrame) ->
         losing = table.partitions_of(keys)
         table.append(incoming.where(~in_months(losing)))
         staying = lookup(table.read_partitions(losing), keys, TRANSACTION_KEY, "left_anti")
-        table.replace_partitions(staying.unionByName(incoming.where(in_months(losing))), losing)
+        lake.rewrite(table, staying.unionByName(incoming.where(in_months(losing))), losing)

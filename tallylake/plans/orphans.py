@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.concurrency import run_together
-from tallylake.operators.joins import lookup
+from tallylake.functions.months import Month
+from tallylake.operators.dedupe import keep_first, sort_key
+from tallylake.operators.joins import salted_lookup
+from tallylake.plans import account_totals, curated
 from tallylake.plans.known_accounts import known_accounts
-from tallylake.plans.merge import add_new_rows
+from tallylake.plans.merge import new_rows, stored_rivals
 from tallylake.quality import validation
-from tallylake.schemas import MONTH, TRANSACTIONS, TableSchema
+from tallylake.schemas import MONTH, TRANSACTION_KEY, TRANSACTIONS, TableSchema
 from tallylake.sources.lake import Lake
-from tallylake.sources.ledger import CURATED_JOB, batches_in, of_batches
+from tallylake.sources.ledger import batches_in, of_batches
 from tallylake.sources.scratch import materialize, staged
+from tallylake.sources.tables import partition_sizes
 
 RELEASED = TableSchema(
     "released_transactions", {**TRANSACTIONS.typed.types, "released_on": "string"}, MONTH
@@ -23,21 +25,43 @@ RELEASED = TableSchema(
 STILL_HELD = TableSchema("orphan_transactions", TRANSACTIONS.rejected.types, ("ingest_date",))
 
 
-def release_orphans(spark: SparkSession, base: str) -> Mapping[str, int]:
-    """Move the quarantined rows whose account has since been delivered into the typed layer.
+def release_orphans(spark: SparkSession, base: str) -> dict[Month, int]:
+    """Move the quarantined orphans whose account has since been delivered into the typed layer.
 
-    Returns the rows added per batch. Those batches become pending for the curated build again. The
-    rows leave the quarantine last, so a run that stopped midway is completed by the next.
+    Of several with one id in one month, the first delivered counts, and a stored row is never
+    replaced. Returns the rows added per month; those months of the curated layer are rebuilt. The
+    rows leave the quarantine only after the merge, so a run that stopped midway is completed by the
+    next.
     """
-    lake = Lake(spark, base)
+    lake = Lake.recovered(spark, base)
     quarantine = lake.quarantine(TRANSACTIONS)
-    with staged(validation.check(TRANSACTIONS, quarantine.read(), known_accounts(lake))) as checked:
-        clean = validation.accepted(TRANSACTIONS, checked)
-        batches = batches_in(clean)
-        added = add_new_rows(lake, clean, batches)
-        lake.ledger(CURATED_JOB).reopen(batches)
-        still_invalid = of_batches(validation.rejected(TRANSACTIONS, checked), batches)
-        quarantine.replace_partitions(still_invalid, [(batch,) for batch in batches])
+    is_orphan = F.col("reject_reason").eqNullSafe("orphan_account")
+    orphans, added = quarantine.read().where(is_orphan), {}
+    with staged(validation.check(TRANSACTIONS, orphans, known_accounts(lake))) as checked:
+        valid = F.col("reject_reason").isNull()
+        if batches := batches_in(checked.where(valid)):
+            added = _merge_released(lake, checked)
+            folders = [(batch,) for batch in batches]
+            held = of_batches(checked.where(~valid), batches)
+            held = held.withColumn("reject_reason", F.lit("orphan_account"))
+            others = quarantine.read_partitions(folders).where(~is_orphan)
+            lake.rewrite(quarantine, others.unionByName(quarantine.schema.conform(held)), folders)
+    curated.follow_revisions(lake)
+    account_totals.follow_revisions(lake)
+    return added
+
+
+def _merge_released(lake: Lake, checked: DataFrame) -> dict[Month, int]:
+    table = lake.typed(TRANSACTIONS)
+    delivered = map(F.col, ["ingest_date", *validation.precedence(TRANSACTIONS)])
+    clean = validation.accepted(TRANSACTIONS, checked.withColumn("rank", sort_key([*delivered])))
+    sizes = partition_sizes(clean, MONTH)
+    rivals = stored_rivals(table.read_partitions(sizes), clean, sizes)
+    firsts = keep_first(clean, TRANSACTION_KEY, ["rank"]).drop("rank")
+    with staged(new_rows(firsts, rivals, several_batches=False)) as additions:
+        if added := partition_sizes(additions, MONTH):
+            lake.revisions.announce(added)
+            table.append(additions)
     return added
 
 
@@ -53,7 +77,8 @@ def held_transactions(
     # As a date, the least value comes from a hash table; as text it would take a sort.
     first_day = F.min(F.col("ingest_date").cast("date")).cast("string")
     first_listed = raw_accounts.groupBy("account_id").agg(first_day.alias("released_on"))
-    dated = lookup(materialize(orphans), first_listed, ["account_id"], "left")
+    held = materialize(orphans)
+    dated = salted_lookup(held, first_listed, ["account_id"], "left", spread_by=["txn_id"])
     return dated.where("released_on IS NULL OR released_on > ingest_date")
 
 

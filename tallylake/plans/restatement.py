@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import total
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import lookup, salted_lookup
 from tallylake.schemas import CUSTOMER_MONTHS, CUSTOMERS, FACT, MONTH
-from tallylake.sizing import fits_broadcast
 from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import materialize, staged
 
@@ -22,7 +21,7 @@ def restate_segments(spark: SparkSession, base: str) -> DataFrame:
     What is out of date is read from the smaller monthly table. It is rewritten last, so a run
     that stopped midway is completed by the next.
     """
-    lake = Lake(spark, base)
+    lake = Lake.recovered(spark, base)
     fact, monthly = lake.curated(FACT), lake.curated(CUSTOMER_MONTHS)
     current = lake.typed(CUSTOMERS).read().selectExpr("customer_id", "segment AS new_segment")
     with staged(_outdated(monthly.read(), current).select(*MONTH, *current.columns)) as outdated:
@@ -30,29 +29,35 @@ def restate_segments(spark: SparkSession, base: str) -> DataFrame:
         moved = outdated.select(*current.columns).distinct()
         moves = materialize(segment_moves(fact.read_partitions(months), moved))
         for table in (fact, monthly):
-            restated = _restated(table.read_partitions(months), moved)
-            table.replace_partitions(restated, months, clustered=fits_broadcast(moved))
+            lake.rewrite(table, restated(table.read_partitions(months), moved), months)
     return moves
 
 
 def segment_moves(fact: DataFrame, segments: DataFrame) -> DataFrame:
-    """The fact volume that would change segment, given each customer's ``new_segment``."""
+    """The fact volume that would change segment, given each customer's ``new_segment``.
+
+    Rows are summed per customer and month first, which leaves the join no hot customer.
+    """
+    money = total("amount").alias("amount")
+    monthly = fact.groupBy(*MONTH, "customer_id", "segment").agg(F.count("*").alias("rows"), money)
     return (
-        _outdated(fact, segments)
+        _outdated(monthly, segments)
         .groupBy(*MONTH, F.col("segment").alias("old_segment"), "new_segment")
         .agg(
-            F.count_distinct("customer_id").alias("customers"),
-            F.count("*").alias("txn_count"),
+            F.count("*").alias("customers"),
+            F.sum("rows").alias("txn_count"),
             total("amount").alias("total_amount"),
         )
     )
 
 
+def restated(rows: DataFrame, segments: DataFrame) -> DataFrame:
+    """Rows with the ``new_segment`` of their customer, where there is one."""
+    marks = segments.withColumn("moved", F.lit(True))
+    marked = salted_lookup(rows, marks, ["customer_id"], "left", spread_by=rows.columns)
+    return marked.withColumn("segment", F.expr("if(moved, new_segment, segment)"))
+
+
 def _outdated(rows: DataFrame, segments: DataFrame) -> DataFrame:
     differs = ~F.col("segment").eqNullSafe(F.col("new_segment"))
     return lookup(rows, segments, ["customer_id"], where=differs)
-
-
-def _restated(rows: DataFrame, segments: DataFrame) -> DataFrame:
-    marked = lookup(rows, segments.withColumn("moved", F.lit(True)), ["customer_id"], "left")
-    return marked.withColumn("segment", F.expr("if(moved, new_segment, segment)"))

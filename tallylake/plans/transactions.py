@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.concurrency import run_together
+from tallylake.functions.months import Month
 from tallylake.plans.known_accounts import known_accounts
 from tallylake.plans.merge import Merge, add_new_rows, new_rows, stored_rivals
+from tallylake.plans.summary import RunSummary
 from tallylake.quality import validation
 from tallylake.quality.reconciliation import Reconciliation, reconcile
 from tallylake.schemas import MONTH, TRANSACTIONS
@@ -22,6 +26,21 @@ from tallylake.sources.tables import partition_sizes
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class LoadRun(RunSummary):
+    """The summary of a load, with the reconciliation of each batch that it took."""
+
+    reconciliations: Sequence[Reconciliation] = ()
+
+    @property
+    def already_present(self) -> int:
+        """The valid rows that were not written because the table had them."""
+        return sum(batch.valid for batch in self.reconciliations) - self.new_rows
+
+    def figures(self) -> dict[str, object]:
+        return super().figures() | {"already_present": self.already_present}
+
+
 def pending_batches(lake: Lake) -> list[str]:
     """The delivered batches that the next load takes, oldest first."""
     return lake.ledger(LOAD_JOB).pending(lake.landing.batches(TRANSACTIONS.name))
@@ -36,8 +55,8 @@ def load_transactions(
     batches_per_commit: int | None = None,
     gate: Callable[[Sequence[Reconciliation]], None] | None = None,
     run_name: str | None = None,
-) -> list[Reconciliation]:
-    """Load every pending batch of the lake at `base` and return the reconciliations.
+) -> LoadRun:
+    """Load every pending batch of the lake at `base` and return a summary of the run.
 
     By default all pending batches share one pass, with the same outcome as loading them oldest
     first. `batches_per_commit` cuts a long backlog into steps that are recorded one by one. Fields
@@ -49,25 +68,25 @@ def load_transactions(
     """
     if batches_per_commit is not None and batches_per_commit < 1:
         raise ValueError("batches_per_commit must be at least 1")
-    lake = Lake(spark, base)
-    pending = pending_batches(lake)
+    lake = Lake.recovered(spark, base)
+    table, ledger = lake.typed(TRANSACTIONS), lake.ledger(LOAD_JOB)
+    available, finished = lake.landing.batches(TRANSACTIONS.name), sorted(ledger.finished())
+    pending = ledger.pending(available)
+    log.info("%d of %d transaction batches are pending", len(pending), len(available))
     if not pending:
-        log.info("no transaction batch is pending")
-        return []
-    accounts = known_accounts(lake)
-    step = batches_per_commit or len(pending)
-    loaded = []
+        return LoadRun(table, available, finished)
+    step, loaded, months = batches_per_commit or len(pending), [], set()
     for start in range(0, len(pending), step):
-        batches = pending[start : start + step]
-        raw = lake.landing.read(TRANSACTIONS, batches, check_headers)
-        results = _load_batches(lake, batches, raw, accounts, merge)
+        results, touched = _load_batches(lake, pending[start : start + step], merge, check_headers)
         for result in results:
             result.report()
         if gate:
             gate(results)
-        lake.ledger(LOAD_JOB).record([asdict(r) for r in results if r.passed], run_name)
+        ledger.record([asdict(result) for result in results if result.passed], run_name)
         loaded += results
-    return loaded
+        months |= touched
+    written = sum(result.new_rows for result in loaded)
+    return LoadRun(table, available, finished, pending, sorted(months), written, loaded)
 
 
 def preview_load(raw: DataFrame, accounts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -81,10 +100,18 @@ def preview_load(raw: DataFrame, accounts: DataFrame, stored: DataFrame) -> Data
 
 
 def _load_batches(
-    lake: Lake, batches: Sequence[str], raw: DataFrame, accounts: DataFrame, merge: Merge
-) -> list[Reconciliation]:
+    lake: Lake, batches: Sequence[str], merge: Merge, check_headers: bool
+) -> tuple[list[Reconciliation], set[Month]]:
+    """The files are parsed once. Each later step reads only the columns that it needs of them."""
     quarantine, folders = lake.quarantine(TRANSACTIONS), [(batch,) for batch in batches]
-    with staged(validation.validate(TRANSACTIONS, raw, accounts)) as checked:
+    delivered = TRANSACTIONS.raw.conform(lake.landing.read(TRANSACTIONS, batches, check_headers))
+    with ExitStack() as working:
+        raw, accounts = run_together(
+            lake.spark,
+            lambda: working.enter_context(staged(delivered)),
+            lambda: known_accounts(lake),
+        )
+        checked = working.enter_context(staged(validation.validate(TRANSACTIONS, raw, accounts)))
         clean = validation.accepted(TRANSACTIONS, checked)
 
         def quarantine_and_count() -> dict[str, dict]:
@@ -95,11 +122,15 @@ def _load_batches(
         written, counts = run_together(
             lake.spark, lambda: merge(lake, clean, batches), quarantine_and_count
         )
-    return [
+    per_batch = Counter()
+    for (batch, *_), rows in written.items():
+        per_batch[batch] += rows
+    results = [
         Reconciliation(
             TRANSACTIONS.name,
             **counts.get(batch, {"ingest_date": batch}),
-            new_rows=written.get(batch, 0),
+            new_rows=per_batch[batch],
         )
         for batch in batches
     ]
+    return results, {(year, month) for _, year, month in written}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial, reduce
 
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.concurrency import run_together
+from tallylake.functions.months import Month
 from tallylake.plans import account_history as history
 from tallylake.plans import account_totals, curated, dimensions, marts, restatement
 from tallylake.quality.curated import control_totals, month_totals
-from tallylake.queries.inputs import fact_rows, lake_with_fact, typed_layer
+from tallylake.queries.inputs import lake_with_fact, typed_layer, unjoined_fact
 from tallylake.schemas import (
     ACCOUNT_SUMMARY,
     ACCOUNTS,
@@ -31,6 +32,7 @@ from tallylake.sources.catalog import Catalog
 from tallylake.sources.contents import contents_of
 from tallylake.sources.lake import Lake
 from tallylake.sources.ledger import CURATED_JOB, of_batches
+from tallylake.sources.scratch import materialize
 from tallylake.sources.tables import literal_rows
 
 
@@ -41,12 +43,12 @@ def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_spend_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's transaction count, debits, credits and net flow, written by month."""
-    return _written(CUSTOMER_MONTHS, marts.monthly_spend_by_customer(fact_rows(spark, folder)))
+    return _written(CUSTOMER_MONTHS, marts.monthly_spend_by_customer(*unjoined_fact(spark, folder)))
 
 
 def category_summary_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's count, total, mean and largest amount, written by month."""
-    return _written(CATEGORY_MONTHS, marts.category_summary_monthly(fact_rows(spark, folder)))
+    return _written(CATEGORY_MONTHS, marts.category_summary_monthly(*unjoined_fact(spark, folder)))
 
 
 def account_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,27 +109,25 @@ def register_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
     Returns each table's partitions in the catalog after either step, and its final rows.
     """
     typed, lake = typed_layer(spark, folder), Lake.in_scratch(spark)
-    catalog = Catalog(lake, f"lake_{uuid.uuid4().hex}")
     months = lake.curated(FACT).partitions_of(marts.fact_of(typed))
 
-    def register() -> dict[str, int]:
+    def register(catalog: Catalog, built: Sequence[Month]) -> dict[str, int]:
+        curated.rebuild(lake, typed, built)
         catalog.register()
         return {t.name: catalog.partition_count(t) for t in CURATED if t.partition_by}
 
-    curated.rebuild(lake, typed, months[:-1])
-    before = register()
-    curated.rebuild(lake, typed, months[-1:])
-    after = register()
-    sizes = (
-        catalog.table(schema).agg(
-            F.lit(schema.name).alias("table_name"),
-            F.lit(before.get(schema.name)).cast("bigint").alias("partitions_before"),
-            F.lit(after.get(schema.name)).cast("bigint").alias("partitions_after"),
-            F.count("*").alias("row_count"),
+    with Catalog.temporary(lake) as catalog:
+        before, after = register(catalog, months[:-1]), register(catalog, months[-1:])
+        sizes = (
+            catalog.table(schema).agg(
+                F.lit(schema.name).alias("table_name"),
+                F.lit(before.get(schema.name)).cast("bigint").alias("partitions_before"),
+                F.lit(after.get(schema.name)).cast("bigint").alias("partitions_after"),
+                F.count("*").alias("row_count"),
+            )
+            for schema in CURATED
         )
-        for schema in CURATED
-    )
-    return reduce(DataFrame.unionByName, sizes)
+        return materialize(reduce(DataFrame.unionByName, sizes))
 
 
 def account_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +148,7 @@ def restate_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The volume that moves between segments when old months get the newest snapshot's segments."""
     source = contents_of(spark, folder)
     lake, typed = source.restore(raw=[CUSTOMERS]), source.typed_layer()
-    old_months = marts.monthly_spend_by_customer(marts.fact_of(typed))
+    old_months = marts.monthly_spend_by_customer(typed.transactions, marts.owners_of(typed))
     run_together(
         spark,
         lambda: curated.write_fact(lake, typed),

@@ -18,11 +18,24 @@ from tallylake.queries import (
     models,
     reports,
     streams,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (loads, curated, reports, layouts, landing, audits, insights, streams, estimates, models)
+_MODULES = (
+    loads,
+    curated,
+    upkeep,
+    reports,
+    layouts,
+    landing,
+    audits,
+    insights,
+    streams,
+    estimates,
+    models,
+)
 
 # Every public function of those modules is a query.
 QUERIES: dict[str, Query] = {

@@ -23,6 +23,12 @@ def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     return marts.fact_of(typed_layer(spark, folder))
 
 
+def unjoined_fact(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The transactions and the accounts' owners, for reports that can spare most of the join."""
+    typed = typed_layer(spark, folder)
+    return typed.transactions, marts.owners_of(typed)
+
+
 def owned_totals(spark: SparkSession, folder: str, *split_by: str) -> DataFrame:
     """The fact rows summed per account and any further columns."""
     typed = typed_layer(spark, folder)

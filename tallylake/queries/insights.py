@@ -6,10 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.plans import marts
 from tallylake.plans.account_history import with_status_as_of
 from tallylake.quality import validation
-from tallylake.queries.inputs import fact_rows, owned_totals, stored_transactions, typed_layer
+from tallylake.queries.inputs import (
+    fact_rows,
+    owned_totals,
+    stored_transactions,
+    typed_layer,
+    unjoined_fact,
+)
 from tallylake.reports import accounts, business, customers, outliers, spending
 from tallylake.schemas import ACCOUNTS, CUSTOMERS, INVESTMENTS, TRANSACTIONS
 from tallylake.sources.contents import contents_of
@@ -77,8 +82,7 @@ def spend_decile_migration(spark: SparkSession, folder: str, year: int = 2026) -
 
 def spend_dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Debit spending by every combination of month, segment and category, with subtotals."""
-    typed = typed_layer(spark, folder)
-    return spending.spend_cube(typed.transactions, marts.owners_of(typed))
+    return spending.spend_cube(*unjoined_fact(spark, folder))
 
 
 def top_merchants_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +92,8 @@ def top_merchants_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def robust_outliers(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
     """A year's debits above the far fence of their category's exact quartiles."""
-    debits = outliers.categorized_debits(fact_rows(spark, folder), year)
-    return outliers.quartile_outliers(debits)
+    transactions, owners = unjoined_fact(spark, folder)
+    return outliers.quartile_outliers(outliers.categorized_debits(transactions, year), owners)
 
 
 def clipped_category_baselines(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallylake.plans.known_accounts import known_accounts
 from tallylake.quality import deliveries
-from tallylake.schemas import CUSTOMERS, TRANSACTIONS
+from tallylake.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tallylake.sources.contents import contents_of
 from tallylake.sources.lake import Lake
 from tallylake.sources.ledger import LOAD_JOB
@@ -34,6 +36,20 @@ def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.audit_csv_files(contents_of(spark, folder).landing_lines())
 
 
+def known_account_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts that the orphan check knows, with the first and last snapshot that list each.
+
+    As a drill, the snapshots are delivered in two parts: the open accounts first, then all others
+    in files with their columns reversed. An account is ``late`` if only the second made it known.
+    """
+    accounts, lake = contents_of(spark, folder).raw(ACCOUNTS), Lake.in_scratch(spark)
+    is_open = F.col("status").eqNullSafe("OPEN")
+    lake.landing.repack(ACCOUNTS, accounts.where(is_open))
+    early = known_accounts(lake).selectExpr("account_id", "false AS late")
+    lake.landing.repack(ACCOUNTS, accounts.where(~is_open), ACCOUNTS.fields[::-1])
+    return known_accounts(lake).join(early, "account_id", "left").fillna({"late": True})
+
+
 def _lake_with_files(spark: SparkSession, folder: str, *jobs: str) -> Lake:
     source = contents_of(spark, folder)
     lake = source.restore(jobs=jobs)

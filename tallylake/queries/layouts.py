@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.months import Period
 from tallylake.plans import marts
-from tallylake.queries.inputs import fact_rows, lake_with_fact
+from tallylake.queries.inputs import lake_with_fact, unjoined_fact
 from tallylake.reports import periods
 from tallylake.reports.periods import PeriodQuestion
 from tallylake.schemas import CUSTOMER_MONTHS, FACT, FLAT_FACT
 from tallylake.sources.catalog import Catalog
 from tallylake.sources.lake import Lake
+from tallylake.sources.scratch import materialize
 
 QUARTER = PeriodQuestion(
     "quarter_category_spend", Period((2026, 1), (2026, 3)), periods.category_spend
@@ -43,7 +42,7 @@ def period_top_customers(spark: SparkSession, folder: str) -> DataFrame:
 def period_top_customers_from_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The top ten spenders of October 2025 to June 2026, from the monthly customer table."""
     lake = Lake.in_scratch(spark)
-    summary = marts.monthly_spend_by_customer(fact_rows(spark, folder))
+    summary = marts.monthly_spend_by_customer(*unjoined_fact(spark, folder))
     lake.curated(CUSTOMER_MONTHS).replace(summary)
     return NINE_MONTHS.answer(lake, "summary")
 
@@ -55,11 +54,12 @@ def half_year_segment_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def flat_fact_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the fact table into an unpartitioned catalog table and compare the two."""
-    catalog = Catalog(lake_with_fact(spark, folder), f"lake_{uuid.uuid4().hex}")
-    catalog.register(FACT)
-    catalog.create_flat_fact()
-    partitioned = periods.fact_fingerprint(catalog.table(FACT), "partitioned")
-    return partitioned.unionByName(periods.fact_fingerprint(catalog.table(FLAT_FACT), "flat"))
+    with Catalog.temporary(lake_with_fact(spark, folder)) as catalog:
+        catalog.register(FACT)
+        catalog.create_flat_fact()
+        partitioned = periods.fact_fingerprint(catalog.table(FACT), "partitioned")
+        flat = periods.fact_fingerprint(catalog.table(FLAT_FACT), "flat")
+        return materialize(partitioned.unionByName(flat))
 
 
 def layout_equivalence(spark: SparkSession, folder: str) -> DataFrame:

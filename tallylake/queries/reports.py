@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.plans import marts
-from tallylake.queries.inputs import fact_rows, owned_totals, typed_layer
-from tallylake.reports import business, outliers
+from tallylake.plans import curated, marts
+from tallylake.queries.inputs import owned_totals, typed_layer, unjoined_fact
+from tallylake.reports import business, outliers, questions
+from tallylake.sources.catalog import Catalog
+from tallylake.sources.lake import Lake
+from tallylake.sources.scratch import materialize
+
+# What sums up a row of each answer: two keys, an amount of money and one more figure.
+_HEADLINES = {
+    "monthly_volume": ("year", "month", "debit_total", "txns"),
+    "mom_growth": ("year", "month", "spend", "mom_pct"),
+    "top_customers": ("customer_id", "segment", "total_spend", "txns"),
+    "category_share": ("category", "NULL", "total", "pct_of_total"),
+    "account_type_cashflow": ("account_type", "NULL", "net_flow", "accounts"),
+    "segment_profile": ("segment", "NULL", "total_spend", "spend_per_customer"),
+    "portfolio_by_segment": ("segment", "product", "invested", "rank_in_segment"),
+    "outlier_transactions": ("txn_id", "customer_id", "amount", "z_score"),
+    "spend_concentration": ("decile", "NULL", "spend", "pct_of_total"),
+}
 
 
 def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """How transaction counts and money out and in develop month by month."""
-    return business.monthly_volume(fact_rows(spark, folder))
+    return business.monthly_volume(*unjoined_fact(spark, folder))
 
 
 def mom_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Whether debit spending grows or shrinks from one month to the next."""
-    return business.mom_growth(fact_rows(spark, folder))
+    return business.mom_growth(*unjoined_fact(spark, folder))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +44,7 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's share of all money moved."""
-    return business.category_share(marts.category_summary_monthly(fact_rows(spark, folder)))
+    return business.category_share(marts.category_summary_monthly(*unjoined_fact(spark, folder)))
 
 
 def account_type_cashflow(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +66,31 @@ def portfolio_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_transactions(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
     """The twenty debits of a year that lie furthest beyond three deviations of their category."""
-    return outliers.sigma_outliers(outliers.categorized_debits(fact_rows(spark, folder), year))
+    transactions, owners = unjoined_fact(spark, folder)
+    return outliers.sigma_outliers(outliers.categorized_debits(transactions, year), owners)
 
 
 def spend_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """The share of all spending that each tenth of the customers accounts for."""
     return business.spend_concentration(owned_totals(spark, folder))
+
+
+def catalog_business_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine questions answered in SQL over the registered curated tables, as one long table."""
+
+    def headlines(question: str, answer: DataFrame) -> DataFrame:
+        first_key, second_key, amount, figure = _HEADLINES[question]
+        return answer.selectExpr(
+            f"'{question}' AS question",
+            f"string({first_key}) AS key_1",
+            f"string({second_key}) AS key_2",
+            f"CAST({amount} AS decimal(38,2)) AS amount",
+            f"double({figure}) AS figure",
+        )
+
+    lake = Lake.in_scratch(spark)
+    curated.build_curated(spark, lake.base, source=typed_layer(spark, folder))
+    with Catalog.temporary(lake) as catalog:
+        catalog.register()
+        answers = questions.ask(spark, catalog.database)
+        return materialize(reduce(DataFrame.union, map(headlines, answers, answers.values())))

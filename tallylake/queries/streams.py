@@ -45,7 +45,7 @@ def stream_account_totals(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.in_scratch(spark)
     movements = stored_transactions(spark, folder).drop("category", "merchant")
     replay(movements, partial(totals.account_flows, lake=lake))
-    return lake.rolling(totals.ACCOUNT_FLOWS).read()
+    return lake.upserted(totals.ACCOUNT_FLOWS).read()
 
 
 def stream_outlier_alerts(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:

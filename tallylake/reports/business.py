@@ -2,6 +2,7 @@
 
 Where a report takes `customer_totals`, any table with ``customer_id``, ``segment``, ``txn_count``
 and ``total_debit`` will do, whatever its grain: the monthly customer table, or totals per account.
+For `owners`, see `tallylake.plans.marts`.
 """
 
 from __future__ import annotations
@@ -18,28 +19,27 @@ from tallylake.functions.money import (
     total,
 )
 from tallylake.operators.running import with_tile
-from tallylake.schemas import MONTH
+from tallylake.plans.marts import fact_sums
+from tallylake.schemas import MONTH, TOTAL
 
 DECILES = 10
 
 
-def monthly_volume(fact: DataFrame) -> DataFrame:
+def monthly_volume(rows: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     """Transactions and plain debits and credits per month; a total is null if there are none."""
     amount = F.col("amount")
-    return (
-        fact.groupBy(*MONTH)
-        .agg(
-            F.count("*").alias("txns"),
-            F.sum(F.when(is_debit(), amount)).alias("debit_total"),
-            F.sum(F.when(is_plain_credit(), amount)).alias("credit_total"),
-        )
-        .orderBy(*MONTH)
-    )
+    money = {
+        "debit_total": F.when(is_debit(), amount),
+        "credit_total": F.when(is_plain_credit(), amount),
+    }
+    monthly = fact_sums(rows, owners, MONTH, {"txns": F.lit(1), **money})
+    return monthly.withColumns({name: F.col(name).cast(TOTAL) for name in money}).orderBy(*MONTH)
 
 
-def mom_growth(fact: DataFrame) -> DataFrame:
+def mom_growth(rows: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     """Each month's debit spending against that of the nearest earlier month with any."""
-    monthly = fact.where(is_debit()).groupBy(*MONTH).agg(F.sum("amount").alias("spend"))
+    monthly = fact_sums(rows.where(is_debit()), owners, MONTH, {"spend": F.col("amount")})
+    monthly = monthly.withColumn("spend", F.col("spend").cast(TOTAL))
     # This window has no partitions because it sees one row per month.
     spend, previous = F.col("spend"), F.lag("spend").over(Window.orderBy(*MONTH))
     return monthly.select(

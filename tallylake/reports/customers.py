@@ -12,7 +12,7 @@ from tallylake.operators.components import connected_components
 from tallylake.operators.dedupe import quick_to_sort
 from tallylake.operators.joins import lookup
 from tallylake.plans import marts
-from tallylake.schemas import INVESTED, TOTAL
+from tallylake.schemas import INVESTED, MONTH, TOTAL
 from tallylake.sources.lake import TypedLayer
 
 
@@ -97,7 +97,7 @@ def cohort_retention(typed: TypedLayer) -> DataFrame:
     )
     owners = lookup(typed.accounts.select("account_id", "customer_id"), signups, ["customer_id"])
     active = (
-        marts.with_owner(typed.transactions, owners)
+        lookup(typed.transactions.select("account_id", *MONTH).distinct(), owners, ["account_id"])
         .withColumn("months_since_signup", month_number() - F.col("cohort"))
         .where(F.col("months_since_signup") >= 0)
         .groupBy("cohort", "months_since_signup")

@@ -1,4 +1,8 @@
-"""Debits that are unusually large for their category, by three rules of rising robustness."""
+"""Debits that are unusually large for their category, by three rules of rising robustness.
+
+Given `owners` (see `tallylake.plans.marts`), a rule sets its thresholds without the fact join and
+looks up the customers of only those debits that exceed them.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,9 @@ from tallylake.functions.moments import deviation_cents, mean_cents, moment_term
 from tallylake.functions.money import in_cents, is_debit
 from tallylake.operators.joins import lookup
 from tallylake.operators.running import exact_quantiles, running_totals
-from tallylake.schemas import BALANCE
-from tallylake.sources.scratch import materialize
+from tallylake.plans.marts import fact_sums, with_owner
+from tallylake.schemas import BALANCE, SPREAD
+from tallylake.sources.scratch import Relay, materialize
 
 SIGMAS = 3
 FENCE_SPREADS = 3
@@ -24,10 +29,10 @@ def categorized_debits(transactions: DataFrame, year: int | None = None) -> Data
     return debits if year is None else debits.where(F.col("year") == year)
 
 
-def category_baselines(debits: DataFrame) -> DataFrame:
+def category_baselines(debits: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     """The ``mean_cents`` and ``deviation_cents`` of each category whose amounts vary at all."""
     terms = moment_terms(in_cents(F.col("amount")), F.lit(1))
-    sums = debits.groupBy("category").agg(*(F.sum(term).alias(n) for n, term in terms.items()))
+    sums = fact_sums(debits, owners, ["category"], terms)
     return sums.select(
         "category", mean_cents().alias("mean_cents"), deviation_cents().alias("deviation_cents")
     ).where(F.col("deviation_cents") > 0)
@@ -40,25 +45,36 @@ def beyond_baseline(debits: DataFrame, baselines: DataFrame) -> DataFrame:
     return unusual.select(*debits.columns, (excess / deviation).alias("z_score"))
 
 
-def sigma_outliers(debits: DataFrame, count: int = 20) -> DataFrame:
+def sigma_outliers(
+    debits: DataFrame, owners: DataFrame | None = None, count: int = 20
+) -> DataFrame:
     """The fact rows that lie furthest beyond three deviations, by z-score to one decimal."""
-    shown = ["txn_id", "customer_id", "category", "amount"]
+    unusual = beyond_baseline(debits, materialize(category_baselines(debits, owners)))
     return (
-        beyond_baseline(debits, materialize(category_baselines(debits)))
-        .select(*shown, F.round("z_score", 1).alias("z_score"))
+        _with_customer(unusual, owners, "txn_id", "customer_id", "category", "amount", "z_score")
+        .withColumn("z_score", F.round("z_score", 1))
         .orderBy(F.desc("z_score"), F.desc("amount"), "txn_id", "customer_id", "category")
         .limit(count)
     )
 
 
-def quartile_outliers(debits: DataFrame) -> DataFrame:
+def quartile_outliers(debits: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     """All fact rows above their category's far fence: q3 plus three times the quartiles' spread."""
     quartiles = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
     fence = F.col("q3") + FENCE_SPREADS * (F.col("q3") - F.col("q1"))
-    fences = exact_quantiles(debits, ["category"], "amount", quartiles)
+    amounts = fact_sums(debits, owners, ["category", "amount"], {"copies": F.lit(1)})
+    fences = exact_quantiles(amounts, ["category"], "amount", quartiles, "copies")
     fences = materialize(fences.withColumn("fence", fence.cast(BALANCE)))
-    shown = debits.select("txn_id", "txn_date", "customer_id", "category", "amount")
-    return lookup(shown, fences, ["category"], where=F.col("amount") > F.col("fence"))
+    above = lookup(debits, fences, ["category"], where=F.col("amount") > F.col("fence"))
+    shown = "txn_id", "txn_date", "customer_id", "category", "amount", "q1", "q3", "fence"
+    return _with_customer(above, owners, *shown)
+
+
+def _with_customer(outliers: DataFrame, owners: DataFrame | None, *shown: str) -> DataFrame:
+    if owners is not None:
+        needed = sorted({"account_id", *SPREAD, *shown} - {"customer_id"})
+        outliers = with_owner(materialize(outliers.select(*needed)), owners)
+    return outliers.select(*shown)
 
 
 def clipped_baselines(debits: DataFrame, block_size: int = 100_000) -> DataFrame:
@@ -88,9 +104,10 @@ def clipped_baselines(debits: DataFrame, block_size: int = 100_000) -> DataFrame
     walks = steps.where(F.col("removed") == 0).selectExpr(
         "category", "cents AS cutoff", "0 AS rounds", "false AS settled"
     )
+    passes = Relay()
     while not walks.where("NOT settled").isEmpty():
         moved = _walk_next_block(steps, walks.where("NOT settled"))
-        walks = materialize(walks.where("settled").unionByName(moved))
+        walks = passes.advance(walks.where("settled").unionByName(moved))
     final = lookup(steps, walks, ["category"], where=F.col("cents") == F.col("cutoff"))
     return final.select(
         "category", "rounds", "kept", "removed", "max_kept", "mean_amount", "sd_amount"

@@ -132,15 +132,21 @@ def compare_layouts(lake: Lake, questions: Sequence[PeriodQuestion]) -> DataFram
 def scan_report(lake: Lake, questions: Sequence[PeriodQuestion]) -> DataFrame:
     """Per question and layout: the rows, files and bytes in scope, and the saving against flat.
 
-    Sizes are those of the written files, of which no column is read.
+    Sizes come from a listing of the written files and rows from their footers; no column is read.
     """
-    inventories = {layout: lake.curated(schema).data_files() for layout, schema in LAYOUTS.items()}
+
+    def inventory(layout: str) -> DataFrame:
+        table = lake.curated(LAYOUTS[layout])
+        rows = table.read().groupBy(*table.schema.partition_by).count()
+        return table.data_files().unionByName(rows, allowMissingColumns=True)
+
+    inventories = {layout: inventory(layout) for layout in LAYOUTS}
     scopes = (
         question.scope(inventories[layout], layout).agg(
             F.lit(question.name).alias("question"),
             F.lit(layout).alias("layout"),
-            total("row_count", "bigint").alias("rows_in_scope"),
-            F.count("*").alias("files"),
+            total("count", "bigint").alias("rows_in_scope"),
+            F.count("file_path").alias("files"),
             total("file_size", "bigint").alias("bytes"),
         )
         for question in questions

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from tallylake.schemas import CURATED, FACT, FLAT_FACT, TableSchema
@@ -15,6 +19,17 @@ class Catalog:
         self._lake = lake
         self._spark = lake.spark
         self._database = _identifier(database)
+        self.database = database
+
+    @classmethod
+    @contextmanager
+    def temporary(cls, lake: Lake) -> Iterator[Catalog]:
+        """A database of a new name, which is dropped after the block. The tables' files stay."""
+        catalog = cls(lake, f"lake_{uuid.uuid4().hex}")
+        try:
+            yield catalog
+        finally:
+            lake.spark.sql(f"DROP DATABASE IF EXISTS {catalog._database} CASCADE")
 
     def name(self, schema: TableSchema) -> str:
         """A table's qualified name, quoted for SQL."""
@@ -32,7 +47,7 @@ class Catalog:
 
         Run it after every build. It neither recreates a table nor touches its data.
         """
-        home = _string(f"{self._lake.base}/catalog")
+        home = _string(f"{self._lake.base}/catalog/{self.database}")
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {home}")
         for schema in schemas or CURATED:
             name, table = self.name(schema), self._lake.curated(schema)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.concurrency import run_together
-from tallylake.schemas import FEEDS, Feed
+from tallylake.schemas import FEEDS, TRANSACTIONS, Feed
 from tallylake.sources import files
 from tallylake.sources.lake import Lake, TypedLayer
 
@@ -44,6 +44,10 @@ class Contents(ABC):
     def stored(self, feed: Feed) -> DataFrame:
         """A table of the typed layer."""
 
+    @abstractmethod
+    def quarantined(self) -> DataFrame:
+        """The transactions that earlier loads rejected."""
+
     @abstractmethod
     def landing_lines(self) -> DataFrame:
         """The delivered files as ``file_path`` and ``line_text``, ordered by ``line_no``."""
@@ -69,7 +73,7 @@ class Contents(ABC):
         return lake
 
     def _restore_table(self, lake: Lake, feed: Feed) -> None:
-        lake.typed(feed).replace(self.stored(feed), clustered=True)
+        lake.typed(feed).replace(self.stored(feed))
 
     def _restore_ledger(self, lake: Lake, job: str) -> None:
         entries = [{"ingest_date": batch} for batch in self.finished_batches(job)]
@@ -79,8 +83,8 @@ class Contents(ABC):
 class Export(Contents):
     """Plain Parquet tables in one folder.
 
-    They are ``raw_<dataset>``, ``stored_<dataset>``, ``landing_lines`` and ``load_state``, each
-    with the suffix ``.parquet``.
+    They are ``raw_<dataset>``, ``stored_<dataset>``, ``stored_quarantine``, ``landing_lines`` and
+    ``load_state``, each with the suffix ``.parquet``.
     """
 
     def raw(self, feed: Feed) -> DataFrame:
@@ -89,6 +93,9 @@ class Export(Contents):
     def stored(self, feed: Feed) -> DataFrame:
         return self._read(f"stored_{feed.name}", feed.typed.ddl)
 
+    def quarantined(self) -> DataFrame:
+        return self._read("stored_quarantine", TRANSACTIONS.rejected.ddl)
+
     def landing_lines(self) -> DataFrame:
         return self._read("landing_lines", "file_path string, line_no bigint, line_text string")
 
@@ -114,6 +121,9 @@ class LiveContents(Contents):
     def stored(self, feed: Feed) -> DataFrame:
         return self._lake().typed(feed).read()
 
+    def quarantined(self) -> DataFrame:
+        return self._lake().quarantine(TRANSACTIONS).read()
+
     def landing_lines(self) -> DataFrame:
         return self._lake().landing.lines().select("file_path", "line_no", "line_text")
 

@@ -10,10 +10,21 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+# The suffixes by which Spark's readers take a file to be compressed.
+_COMPRESSED_SUFFIX = re.compile(r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\Z", re.IGNORECASE)
+_NOT_IN_TEXT = re.compile(r"[\x00-\x08\x0e-\x1f\ufffd]")
+
+
+class File(NamedTuple):
+    name: str
+    size: int
+    modified: int
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds a path, and the fully qualified path in it."""
@@ -37,26 +48,68 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    return not any(_entries(spark, folder))
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    return resolve(spark, path)[1].toUri().toString()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folders in a folder; none if it does not exist."""
-    return sorted(name for name, is_folder in _entries(spark, folder) if is_folder)
+    return sorted(name for name, entry in _entries(spark, folder) if entry.isDirectory())
+
+
+def list_files(spark: SparkSession, folder: str) -> Iterator[File]:
+    """The files directly in a folder, whatever their names; none if it does not exist."""
+    for name, entry in _entries(spark, folder):
+        if not entry.isDirectory():
+            yield File(name, entry.getLen(), entry.getModificationTime())
 
 
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of one file directly in a folder that Spark would read, if there is one."""
-    return next(_data_files(spark, folder), None)
+    """The path of one file that Spark wrote rows to directly in a folder, if there is one."""
+    names = (name for name, entry in _entries(spark, folder) if not entry.isDirectory())
+    return next((f"{folder}/{name}" for name in names if not is_hidden(name)), None)
 
 
-def direct_files(spark: SparkSession, folder: str) -> list[str]:
-    """What to give a reader so that it takes a folder's own files but none of a subfolder."""
-    store, location = resolve(spark, folder)
-    has_subfolders = store.getContentSummary(location).getDirectoryCount() > 1
-    return list(map(literal, _data_files(spark, folder) if has_subfolders else [folder]))
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", "."))
+
+
+def poses_as_compressed(spark: SparkSession, path: str) -> bool:
+    """Whether a file is plain text although its name says otherwise."""
+    if not _COMPRESSED_SUFFIX.search(path):
+        return False
+    with _opened(spark, path) as stream:
+        start = bytes(stream.readNBytes(256)).decode(errors="replace")
+    # The last character may have been cut in two.
+    return not _NOT_IN_TEXT.search(start[:-1])
+
+
+def compression_suffix(spark: SparkSession, path: str) -> str:
+    """The suffix that names a file's compression, if it really is compressed."""
+    suffix = _COMPRESSED_SUFFIX.search(path)
+    return suffix[0] if suffix and not poses_as_compressed(spark, path) else ""
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a plain or compressed text file that is not blank; empty if none is."""
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+    codec = None if poses_as_compressed(spark, path) else codecs.getCodec(resolve(spark, path)[1])
+    with _opened(spark, path) as stream:
+        plain = codec.createInputStream(stream) if codec else stream
+        text = getattr(jvm, "java.io.InputStreamReader")(plain, "UTF-8")
+        lines = iter(getattr(jvm, "java.io.BufferedReader")(text).readLine, None)
+        return next(filter(str.strip, (line.removeprefix("\ufeff") for line in lines)), "")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is not taken yet."""
-    store, destination = resolve(spark, target)
+    store, destination = _without_checksums(spark, target)
     if store.exists(destination):
         raise FileExistsError(target)
     store.mkdirs(destination.getParent())
@@ -76,40 +129,61 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that is either complete or absent, whenever the job stops."""
-    draft = f"{path}.{uuid.uuid4().hex}"
-    store, location = resolve(spark, draft)
-    stream = store.create(location, False)
+    """Create or replace a small text file by a rename, so that it is never seen half written."""
+    store, draft = _without_checksums(spark, f"{path}.{uuid.uuid4().hex}")
+    stream = store.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, draft, path)
+    target = resolve(spark, path)[1]
+    # Only the local store lets a plain rename replace a file.
+    plainly = target.toUri().getScheme() == "file" or not store.exists(target)
+    if plainly and store.rename(draft, target):
+        return
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(target.toUri(), store.getConf()).rename(draft, target, options)
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
-    store, location = resolve(spark, path)
-    if not store.exists(location):
+    if not exists(spark, path):
         return None
+    with _opened(spark, path) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+@contextmanager
+def _opened(spark: SparkSession, path: str) -> Iterator[Any]:
+    store, location = _without_checksums(spark, path)
     stream = store.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        yield stream
     finally:
         stream.close()
 
 
-def _data_files(spark: SparkSession, folder: str) -> Iterator[str]:
-    for name, is_folder in _entries(spark, folder):
-        if not is_folder and not name.startswith(("_", ".")):
-            yield f"{folder}/{name}"
+def _without_checksums(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Like `resolve`, but past the layer that keeps a checksum file beside each local file.
+
+    That layer fails on a name with a colon, and on a file that another program has edited.
+    """
+    store, location = resolve(spark, path)
+    if location.toUri().getScheme() == "file":
+        gateway = spark.sparkContext._gateway
+        while is_instance_of(gateway, store, "org.apache.hadoop.fs.FilterFileSystem"):
+            store = store.getRawFileSystem()
+    return store, location
 
 
-def _entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
+def _entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, Any]]:
     store, location = resolve(spark, folder)
     if not store.isDirectory(location):
         return
     listing = store.listStatusIterator(location)
     while listing.hasNext():
         entry = listing.next()
-        yield entry.getPath().getName(), entry.isDirectory()
+        yield entry.getPath().getName(), entry

@@ -6,11 +6,12 @@
     transformed/<dataset>/             the typed layer: valid, standardized rows
     rejected/<dataset>/                the quarantine: invalid rows and why
     curated/<table>/                   the fact table and its aggregates
-    state/                             the batches that each job has finished, and its indexes
+    state/                             finished batches, revisions, journals and indexes
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,10 @@ from tallylake.schemas import FEEDS, Feed, TableSchema, text_columns
 from tallylake.sources import files
 from tallylake.sources.landing import LandingZone
 from tallylake.sources.ledger import Ledger
-from tallylake.sources.scratch import new_folder
-from tallylake.sources.tables import ParquetTable, RollingTable
+from tallylake.sources.revisions import Revisions
+from tallylake.sources.rewrites import Rewrites
+from tallylake.sources.scratch import session_folder
+from tallylake.sources.tables import ParquetTable, Partition, RollingTable, UpsertTable
 
 _CORRECTION_LOG = TableSchema(
     "corrections",
@@ -47,11 +50,28 @@ class Lake:
         self.spark = spark
         self.base = files.qualified(spark, base)
         self.landing = LandingZone(spark, self.base)
+        self.revisions = Revisions(spark, f"{self.base}/state/revisions.json")
+
+    @classmethod
+    def recovered(cls, spark: SparkSession, base: str) -> Lake:
+        """The lake as a job needs it: with any rewrite that an earlier one left completed."""
+        lake = cls(spark, base)
+        lake.recover()
+        return lake
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the shared working space."""
-        return cls(spark, new_folder(spark, "lake"))
+        """A new, empty lake in the shared working space, which lasts until Spark exits."""
+        return cls(spark, session_folder(spark, "lake"))
+
+    def recover(self) -> None:
+        Rewrites(self.spark, self.base).finish_all()
+
+    def rewrite(
+        self, table: ParquetTable, rows: DataFrame, partitions: Sequence[Partition] = ((),)
+    ) -> None:
+        """Replace some partitions, or a whole table, with rows that may be read from them."""
+        Rewrites(self.spark, self.base).apply(table, rows, partitions)
 
     def typed(self, feed: Feed) -> ParquetTable:
         """A feed's valid rows."""
@@ -71,6 +91,10 @@ class Lake:
         """A table that each run computes from its own previous state."""
         return RollingTable(self.spark, f"{self.base}/{layer}/{schema.name}", schema)
 
+    def upserted(self, schema: TableSchema) -> UpsertTable:
+        """A curated table of which each run changes a few rows."""
+        return UpsertTable(self.spark, f"{self.base}/curated/{schema.name}", schema)
+
     def ledger(self, job: str) -> Ledger:
         return Ledger(self.spark, f"{self.base}/state", job)
 
@@ -79,11 +103,7 @@ class Lake:
         return f"{self.base}/state/streams/{job}"
 
     def correction_log(self) -> ParquetTable:
-        """What each correction did, and from which months it removed rows.
-
-        Such a month may hold no row of the correcting batch, so without the log the curated build
-        could not tell that it has changed.
-        """
+        """What each correction did, and from which months it removed rows."""
         return self.table("state", _CORRECTION_LOG)
 
     def table(self, layer: str, schema: TableSchema) -> ParquetTable:

@@ -1,15 +1,23 @@
 """Delivered files under ``raw/<dataset>/ingest_date=<day>/``, read as text and never changed.
 
-Only files that lie directly in a batch folder count. Stray folders, deeper nesting and files that
-are merely named like a batch are passed over, as are Hadoop's hidden names (``_*`` and ``.*``).
+Every file that lies directly in a batch folder counts, whatever its name, except for what writers
+leave beside their data: empty markers, checksums and uploads in progress. Stray folders, deeper
+nesting and files that are merely named like a batch are passed over.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import hashlib
+import re
+import uuid
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +49,34 @@ _LINES = (
     "dataset string, ingest_date string, file_path string, line_no array<bigint>, line_text string"
 )
 
+# The batch of files that lie directly in a dataset's folder.
+FLAT = ""
+
+_SIDE_FILE = re.compile(r"\..*\.crc|.*\._COPYING_", re.S)
+# Names that Spark would skip, take for a URL or a pattern, or decode as a partition's value.
+_AWKWARD_NAME = re.compile(r"\A[_.]|[:\\*?\[\]{}]")
+_PLAIN_BATCH = re.compile(r"([0-9A-Za-z][\w.-]*)?")
+_HEADERS_AT_ONCE = 16
+
 _Reader = DataFrameReader | DataStreamReader
 
 
+class _Layout(NamedTuple):
+    """How to read some files, with every field as text."""
+
+    file_format: str
+    fields: Sequence[str]
+    options: Mapping[str, Any]
+
+    def configure(self, reader: _Reader, *folder_columns: str) -> _Reader:
+        """Naming a folder's column keeps it from being typed as a date."""
+        schema = _all_text([*self.fields, *folder_columns])
+        return reader.format(self.file_format).schema(schema).options(**self.options)
+
+
+_AS_LINES = _Layout("text", ["value"], {})
+
+
 def today() -> str:
     """The ingest date of a delivery that does not state one."""
     return date.today().isoformat()
@@ -68,14 +101,13 @@ class LandingZone:
 
     def batches(self, dataset: str) -> list[str]:
         """The ingest dates of a dataset, oldest first. A batch exists once it has a file."""
-        folder = self._folder(dataset)
-        return [
-            name.removeprefix(BATCH_PREFIX)
-            for name in files.subfolders(self.spark, folder)
-            if name.startswith(BATCH_PREFIX)
-            and name != BATCH_PREFIX
-            and files.any_data_file(self.spark, f"{folder}/{name}")
-        ]
+        folders = files.subfolders(self.spark, self._folder(dataset))
+        names = (name[len(BATCH_PREFIX) :] for name in folders if name.startswith(BATCH_PREFIX))
+        return [batch for batch in names if batch and any(self._files(dataset, batch))]
+
+    def signature(self, dataset: str, batch: str) -> str:
+        """A digest that changes when a file of a batch is added, replaced or taken away."""
+        return hashlib.sha256(repr(sorted(self._files(dataset, batch))).encode()).hexdigest()
 
     def read(self, feed: Feed, batches: Sequence[str], check_headers: bool = False) -> DataFrame:
         """The rows of some batches, every field as text, with ``source_file`` and ``ingest_date``.
@@ -84,34 +116,60 @@ class LandingZone:
         are null. With `check_headers`, a CSV file that names other columns, or the same in another
         order, fails the read instead of shifting its values.
         """
-        repacked = [b for b in batches if files.exists(self.spark, self._marker(feed, b))]
-        delivered = sorted(set(batches) - set(repacked))
+        repacked = [batch for batch in batches if self._is_repacked(feed, batch)]
         parts = []
-        if delivered:
-            reader = _configured(self.spark.read, feed, "ingest_date")
-            reader = reader.option("enforceSchema", not check_headers)
-            parts.append(_parse(feed, self._scan(reader, feed.name, delivered)))
+        if delivered := sorted(set(batches) - set(repacked)):
+            layout = _layout_of(feed, enforceSchema=not check_headers)
+            parts.append(_parse(feed, self._scan(layout, feed.name, dict.fromkeys(delivered))))
         if repacked:
             parts.append(self._read_repacked(feed, repacked))
         return reduce(DataFrame.unionByName, parts) if parts else self._no_rows(feed)
 
     def read_flat(self, feed: Feed, ingest_date: str | None = None) -> DataFrame:
         """Like `read`, for files directly in a feed's folder, taken as of a day or of today."""
-        if not self.has_flat_files(feed):
-            return self._no_rows(feed)
-        paths = files.direct_files(self.spark, self._folder(feed.name))
-        origin = {"source_file": _file_in(feed.name), "ingest_date": F.lit(ingest_date or today())}
-        return _parse(feed, _configured(self.spark.read, feed).load(paths).withColumns(origin))
+        rows = self.read(feed, [FLAT] if self.has_flat_files(feed) else [])
+        return rows.withColumn("ingest_date", F.lit(ingest_date or today()))
 
     def has_flat_files(self, feed: Feed) -> bool:
-        return files.any_data_file(self.spark, self._folder(feed.name)) is not None
+        return any(self._files(feed.name, FLAT))
+
+    def read_by_header(self, feed: Feed, batches: Sequence[str], field: str) -> DataFrame:
+        """One field of a CSV feed with ``ingest_date``, from wherever each file's header has it.
+
+        Only the headers are fetched ahead. Files that agree on the place share a scan, and those
+        without such a column give no rows.
+        """
+
+        def place_in(path: str) -> int | None:
+            header = next(csv.reader([files.first_line(self.spark, path)]), [])
+            names = [name.strip().lower() for name in header]
+            return names.index(field) if field in names else None
+
+        alike = defaultdict(lambda: defaultdict(list))
+        with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+            for batch in batches:
+                folder, repacked = self._folder(feed.name, batch), self._is_repacked(feed, batch)
+                names = [file.name for file in self._files(feed.name, batch)]
+                for name, place in zip(names, pool.map(place_in, (f"{folder}/{n}" for n in names))):
+                    if place is not None:
+                        alike[place, repacked][batch].append(name)
+        rows = no_rows(self.spark, _all_text([field, "ingest_date"]))
+        for (place, repacked), chosen in alike.items():
+            fields = [*(f"skipped_{before}" for before in range(place)), field]
+            layout = _Layout("csv", fields, _REPACKED_OPTIONS if repacked else CSV_OPTIONS)
+            rows = rows.union(self._scan(layout, feed.name, chosen).select(field, "ingest_date"))
+        return rows
 
     def read_stream(self, feed: Feed, reader: DataStreamReader) -> DataFrame:
-        """Like `read`, for the files of all present and future batches as they arrive."""
+        """Like `read`, for the files of all present and future batches as they arrive.
+
+        Spark finds these files by itself, so it passes over names that start with ``_`` or ``.``.
+        """
         path = _unquote(F.substring_index("_metadata.file_path", "/", -4))
         # A nested folder may turn up at any time and would make partition discovery fail.
         rows = (
-            _configured(reader, feed)
+            _layout_of(feed)
+            .configure(reader)
             .option("recursiveFileLookup", True)
             .load(f"{files.literal(self._folder(feed.name))}/{BATCH_PREFIX}*")
             .withColumns({"source_file": path, "ingest_date": batch_of(feed, path)})
@@ -124,22 +182,24 @@ class LandingZone:
         A large file is read in parallel pieces, so its lines cannot be numbered outright. Instead
         ``line_no`` is a pair that sorts them in file order.
         """
-        position = F.array("_metadata.file_block_start", F.monotonically_increasing_id())
+        position = F.array("block_start", F.monotonically_increasing_id())
         lines = no_rows(self.spark, _LINES)
         for dataset in self.datasets():
             if batches := self.batches(dataset):
-                text = self._scan(_as_lines(self.spark.read, "ingest_date"), dataset, batches)
+                text = self._scan(_AS_LINES, dataset, dict.fromkeys(batches))
                 origin = F.lit(dataset), "ingest_date", "source_file"
                 lines = lines.union(text.select(*origin, position, "value"))
         return lines
 
-    def repack(self, feed: Feed, rows: DataFrame) -> None:
-        """Write archived raw rows back as the batch folders of a feed that has no folder yet.
+    def repack(self, feed: Feed, rows: DataFrame, order: Sequence[str] | None = None) -> None:
+        """Write archived raw rows back as new files of a feed's batch folders.
 
         Spark chooses the files, so that even a huge delivery is written and read in parallel. A
-        transaction keeps the name of its original file in a trailing column.
+        transaction keeps the name of its original file in a trailing column. `order` rearranges
+        the fields, which only `read_by_header` will follow.
         """
-        writer = feed.raw.conform(rows).write.partitionBy("ingest_date")
+        arranged = feed.raw.conform(rows).select(*(order or feed.fields), *feed.origin)
+        writer = arranged.write.mode("append").partitionBy("ingest_date")
         writer = writer.option("maxRecordsPerFile", _REPACKED_ROWS_PER_FILE)
         if feed.file_format == "json":
             writer.json(self._folder(feed.name))
@@ -150,43 +210,97 @@ class LandingZone:
 
     def _read_repacked(self, feed: Feed, batches: Sequence[str]) -> DataFrame:
         fields = [*feed.fields, "original_file"] if feed.incremental else feed.fields
-        reader = self.spark.read.format("csv").schema(_all_text([*fields, "ingest_date"]))
-        rows = self._scan(reader.options(**_REPACKED_OPTIONS), feed.name, batches)
+        layout = _Layout("csv", fields, _REPACKED_OPTIONS)
+        rows = self._scan(layout, feed.name, dict.fromkeys(batches))
         if feed.incremental:
             rows = rows.withColumn("source_file", F.col("original_file"))
         return _parse(feed, rows)
 
-    def _scan(self, reader: DataFrameReader, dataset: str, batches: Sequence[str]) -> DataFrame:
-        folders = (self._batch_folder(dataset, batch) for batch in batches)
-        paths = [path for folder in folders for path in files.direct_files(self.spark, folder)]
-        rows = reader.option("basePath", self._folder(dataset)).load(paths)
-        batch_folder = F.lit(BATCH_PREFIX), F.col("ingest_date"), F.lit("/")
-        return rows.withColumn("source_file", _file_in(dataset, *batch_folder))
+    def _scan(
+        self, layout: _Layout, dataset: str, chosen: Mapping[str, Sequence[str] | None]
+    ) -> DataFrame:
+        """Read the chosen files of some batches, or all where None is chosen.
+
+        Besides its fields, a row has ``block_start``, ``source_file`` and ``ingest_date``.
+        """
+        paths, awkward = [], []
+        for batch, some in chosen.items():
+            folder = self._folder(dataset, batch)
+            names = some or [file.name for file in self._files(dataset, batch)]
+            plain = {name for name in names if self._is_plain(folder, batch, name)}
+            awkward += [f"{folder}/{name}" for name in names if name not in plain]
+            entire = not some and len(plain) == len(names)
+            if entire and not files.subfolders(self.spark, folder):
+                paths.append(folder)
+            else:
+                paths += [f"{folder}/{name}" for name in sorted(plain)]
+        parts = [self._scan_aliased(layout, awkward)] if awkward else []
+        if paths:
+            reader = layout.configure(self.spark.read, "ingest_date")
+            rows = reader.load(list(map(files.literal, paths)), basePath=self._folder(dataset))
+            folder = F.concat(F.lit(BATCH_PREFIX), "ingest_date")
+            path = F.lit(f"raw/{dataset}"), folder, _unquote(F.col("_metadata.file_name"))
+            parts.append(_with_origin(rows, layout, F.concat_ws("/", *path), F.col("ingest_date")))
+        return reduce(DataFrame.union, parts)
+
+    def _scan_aliased(self, layout: _Layout, paths: Sequence[str]) -> DataFrame:
+        """Read files in place under harmless names, through a Hadoop mount table of their own.
+
+        An alias is the file's path within the lake, in hex, so each row still knows its origin.
+        """
+
+        def alias_of(path: str) -> str:
+            within_lake = path.removeprefix(f"{self.base}/")
+            return within_lake.encode().hex() + files.compression_suffix(self.spark, path)
+
+        links = {alias_of(path): files.uri(self.spark, path) for path in paths}
+        table = "aliases" + hashlib.sha256(repr(links).encode()).hexdigest()[:32]
+        mounts = {f"fs.viewfs.mounttable.{table}.link./{alias}": to for alias, to in links.items()}
+        # The local store's checksum layer cannot name the checksum of a file with a colon.
+        mounts["fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
+        reader = layout.configure(self.spark.read).options(**mounts)
+        rows = reader.load([f"viewfs://{table}/{alias}" for alias in links])
+        path = F.unhex(F.substring_index("_metadata.file_name", ".", 1)).cast("string")
+        batch = F.regexp_extract(path, rf"/{BATCH_PREFIX}([^/]+)/[^/]+\z", 1)
+        return _with_origin(rows, layout, path, F.nullif(batch, F.lit(FLAT)))
+
+    def _is_plain(self, folder: str, batch: str, name: str) -> bool:
+        """Whether Spark reads a file rightly under its own path."""
+        if _AWKWARD_NAME.search(name) or not _PLAIN_BATCH.fullmatch(batch):
+            return False
+        return not files.poses_as_compressed(self.spark, f"{folder}/{name}")
+
+    def _files(self, dataset: str, batch: str) -> Iterator[files.File]:
+        for file in files.list_files(self.spark, self._folder(dataset, batch)):
+            is_marker = files.is_hidden(file.name) and not file.size
+            if not is_marker and not _SIDE_FILE.fullmatch(file.name):
+                yield file
 
     def _no_rows(self, feed: Feed) -> DataFrame:
         ddl = f"{_all_text(feed.fields)}, malformed boolean, source_file string, ingest_date string"
         return no_rows(self.spark, ddl)
 
-    def _folder(self, dataset: str) -> str:
-        return f"{self.base}/raw/{dataset}"
-
-    def _batch_folder(self, dataset: str, batch: str) -> str:
-        return f"{self._folder(dataset)}/{BATCH_PREFIX}{batch}"
+    def _folder(self, dataset: str, batch: str = FLAT) -> str:
+        return f"{self.base}/raw/{dataset}" + (f"/{BATCH_PREFIX}{batch}" if batch else "")
 
     def _marker(self, feed: Feed, batch: str) -> str:
-        return f"{self._batch_folder(feed.name, batch)}/{_REPACKED_MARKER}"
+        return f"{self._folder(feed.name, batch)}/{_REPACKED_MARKER}"
+
+    def _is_repacked(self, feed: Feed, batch: str) -> bool:
+        return files.exists(self.spark, self._marker(feed, batch))
 
 
-def _configured(reader: _Reader, feed: Feed, *folder_columns: str) -> _Reader:
-    """A reader of a feed's files. Naming a folder's column keeps it from being typed as a date."""
+def _layout_of(feed: Feed, **csv_options: Any) -> _Layout:
     if feed.file_format == "json":
-        return _as_lines(reader, *folder_columns)
-    schema = _all_text([*feed.fields, *folder_columns])
-    return reader.format("csv").schema(schema).options(**CSV_OPTIONS)
+        return _AS_LINES
+    return _Layout("csv", feed.fields, CSV_OPTIONS | csv_options)
 
 
-def _as_lines(reader: _Reader, *folder_columns: str) -> _Reader:
-    return reader.format("text").schema(_all_text(["value", *folder_columns]))
+def _with_origin(rows: DataFrame, layout: _Layout, path: Column, batch: Column) -> DataFrame:
+    """`path` is relative to the lake, so that it stays right if the lake is moved."""
+    block_start = F.col("_metadata.file_block_start").alias("block_start")
+    origin = block_start, path.alias("source_file"), batch.alias("ingest_date")
+    return rows.select(*layout.fields, *origin)
 
 
 def _parse(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -196,27 +310,30 @@ def _parse(feed: Feed, rows: DataFrame) -> DataFrame:
 
 
 def _parse_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    # Spark's JSON parser stops after the first object of a line, so two records glued together
-    # would lose the second unnoticed. Inside an envelope, "whole" is reached only if the line is
-    # exactly one value.
+    # Spark's JSON parser stops after the first value of a line and ignores the rest. So the line
+    # is put first in a list, before a seal, both under a name that no line can know. Only if it is
+    # exactly one value does the list parse without a fault and have the seal in its second place.
+    seal = f"seal_{uuid.uuid4().hex}"
     envelope = F.from_json(
-        F.concat(F.lit('{"record":'), "value", F.lit(',"whole":true}')),
-        f"record struct<{_all_text(fields)}>, whole boolean",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+        F.concat(F.lit(f'{{"{seal}":['), "value", F.lit(f',{{"{seal}":true}}]}}')),
+        f"{seal} array<struct<{_all_text(fields)}, {seal} boolean>>, fault string",
+        {
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+            "columnNameOfCorruptRecord": "fault",
+        },
     )
+    values = F.col(f"envelope.{seal}")
+    sealed = F.col("envelope.fault").isNull() & F.get(values, 1)[seal]
     return (
         lines.where(~is_blank(F.col("value")))
         .withColumn("envelope", envelope)
-        .withColumn("record", F.when(F.col("envelope.whole"), F.col("envelope.record")))
+        .withColumn("record", F.when(sealed, F.get(values, 0)))
         .selectExpr("record.*", "record IS NULL AS malformed", "source_file", "ingest_date")
+        .drop(seal)
     )
 
 
-def _file_in(dataset: str, *subfolder: Column) -> Column:
-    """The path of a row's file relative to the lake, which stays right if the lake is moved."""
-    return F.concat(F.lit(f"raw/{dataset}/"), *subfolder, _unquote(F.col("_metadata.file_name")))
-
-
 def _unquote(url: Column) -> Column:
     """Undo percent-encoding. In a path, unlike in a form, a plus sign is not a space."""
     decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))

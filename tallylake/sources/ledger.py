@@ -16,6 +16,7 @@ from tallylake.sources.tables import ParquetTable, literal_rows
 
 LOAD_JOB = "transactions"
 CURATED_JOB = "curated"
+FINISHED_KEY = "processed_ingest_dates"
 
 ROW_COUNTS = ("rows_read", "duplicates", "valid", "rejected", "new_rows")
 ENTRIES = TableSchema(
@@ -30,30 +31,24 @@ ENTRIES = TableSchema(
 
 
 class Ledger:
-    """An append-only table with one row per finished batch, so about one per delivery day.
+    """A job's finished batches, in a file that other tools can read and edit, and their history.
 
-    Entries are never rewritten, so a stop while recording cannot lose earlier ones. A lake that
-    is taken over with work already done may list those batches in ``<job>_processed.json``
-    beside the ledger, as ``{"processed_ingest_dates": [...]}``.
+    The file is ``<job>_processed.json``, as ``{"processed_ingest_dates": [...]}``, and it alone
+    decides: a batch that is deleted from it is pending again. The history is an append-only table
+    beside it, with a row for each time that a job finished or reopened a batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, job: str) -> None:
         self._spark = spark
         self._table = ParquetTable(spark, f"{folder}/{job}", ENTRIES)
-        self._taken_over = f"{folder}/{job}_processed.json"
+        self.path = f"{folder}/{job}_processed.json"
 
     def entries(self) -> DataFrame:
         """Every entry ever made, with its time, its run and any row counts."""
         return self._table.read()
 
     def finished(self) -> set[str]:
-        """The batches that were recorded and not reopened since."""
-        note = files.read_note(self._spark, self._taken_over)
-        reopened = dict.fromkeys(json.loads(note)["processed_ingest_dates"] if note else (), False)
-        if self._table.exists():
-            history = self.entries().select(F.unix_micros("recorded_at"), "ingest_date", "reopened")
-            reopened |= {entry.ingest_date: entry.reopened for entry in sorted(history.collect())}
-        return {batch for batch, is_open in reopened.items() if not is_open}
+        return set(self._state().get(FINISHED_KEY, ()))
 
     def pending(self, available: Iterable[str]) -> list[str]:
         """The available batches that are not finished, oldest first."""
@@ -61,15 +56,26 @@ class Ledger:
 
     def record(self, entries: Sequence[Mapping[str, Any]], run_name: str | None = None) -> None:
         """Mark batches as finished. An entry holds ``ingest_date`` and any row counts known."""
-        self._append([{**entry, "reopened": False} for entry in entries], run_name)
+        if entries:
+            self._append([{**entry, "reopened": False} for entry in entries], run_name)
+            self._save(self.finished() | {entry["ingest_date"] for entry in entries})
 
     def reopen(self, batches: Iterable[str], run_name: str | None = None) -> None:
         """Make finished batches pending again, because their rows have changed."""
-        self._append([{"ingest_date": batch, "reopened": True} for batch in batches], run_name)
+        finished = self.finished()
+        if again := sorted(finished.intersection(batches)):
+            self._append([{"ingest_date": batch, "reopened": True} for batch in again], run_name)
+            self._save(finished.difference(again))
+
+    def _state(self) -> dict[str, Any]:
+        note = files.read_note(self._spark, self.path)
+        return {} if note is None else json.loads(note)
+
+    def _save(self, finished: set[str]) -> None:
+        state = self._state() | {FINISHED_KEY: sorted(finished)}
+        files.write_note(self._spark, self.path, json.dumps(state, indent=2) + "\n")
 
     def _append(self, entries: Sequence[Mapping[str, Any]], run_name: str | None) -> None:
-        if not entries:
-            return
         stamp = {
             "recorded_by": F.lit(run_name or self._spark.sparkContext.applicationId),
             "recorded_at": F.current_timestamp(),

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,12 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallylake-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return "file://" + tempfile.mkdtemp(prefix="tallylake-")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -34,6 +39,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tallylake-{label}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder in the shared working space that lasts until Spark exits."""
+    folder = new_folder(spark, label)
+    store, location = files.resolve(spark, folder)
+    store.mkdirs(location)
+    store.deleteOnExit(location)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and return them from a working table that lasts until Spark exits."""
     return Relay().advance(rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import secrets
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -13,14 +13,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.operators.dedupe import keep_first
 from tallylake.schemas import TableSchema
 from tallylake.sizing import input_bytes
 from tallylake.sources import files
 
 Partition = tuple[Any, ...]
 
-# Less input than this is read by so few tasks that a shuffle speeds the write up.
-_ALWAYS_REBALANCED_BYTES = 16 * 1024 * 1024
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+_VERSIONS_BETWEEN_FOLDS = 16
 
 # The characters that Spark percent-encodes in the name of a partition's folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -47,9 +48,8 @@ def partition_sizes(rows: DataFrame, partition_by: Sequence[str]) -> dict[Partit
 class ParquetTable:
     """A folder of Snappy Parquet files. A table that was never written reads as empty.
 
-    Rows for a partitioned table are rebalanced, which gathers a small partition into one file and
-    spreads a large one over many tasks. A caller whose tasks already hold few partitions each,
-    such as after a plain scan of another monthly table, passes `clustered` to save that shuffle.
+    Rows for a partitioned table are always rebalanced, which gathers a small partition into one
+    file and spreads a large one over many tasks.
     """
 
     spark: SparkSession
@@ -58,9 +58,7 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether a write has ever been completed, as opposed to only begun."""
-        if self.schema.partition_by:
-            return bool(self.partitions())
-        return files.any_data_file(self.spark, self.path) is not None
+        return next(self._filled(()), None) is not None
 
     def read(self) -> DataFrame:
         """The table as it is now; read it again after a write."""
@@ -76,65 +74,71 @@ class ParquetTable:
         return reader.parquet(*present).selectExpr(*self.schema.columns)
 
     def partitions(self) -> list[Partition]:
-        """The partitions that have a folder, sorted."""
-        found: list[Partition] = [()]
-        for column in self.schema.partition_by:
-            parse = unquote if self.schema.types[column] == "string" else int
-            found = [
-                (*parent, parse(name.removeprefix(f"{column}=")))
-                for parent in found
-                for name in files.subfolders(self.spark, self._folder(parent))
-                if name.startswith(f"{column}=")
-            ]
-        return sorted(found)
+        """The partitions that have a file, sorted."""
+        return sorted(self._filled(()))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that some rows fall into, sorted."""
         return sorted(partition_sizes(rows, self.schema.partition_by))
 
     def data_files(self) -> DataFrame:
-        """Each file with rows: its partition, ``file_path``, ``file_size`` and ``row_count``."""
-        metadata = ["_metadata.file_path", "_metadata.file_size"]
-        file = metadata if self.exists() else ["'' AS file_path", "0L AS file_size"]
-        rows = self.read().selectExpr(*self.schema.partition_by, *file)
-        return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
-
-    def replace(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Each file's partition, ``file_path`` and ``file_size``, without opening any."""
+        types = {column: self.schema.types[column] for column in self.schema.partition_by}
+        listed = TableSchema("files", {**types, "file_path": "string", "file_size": "bigint"})
+        if not self.exists():
+            return no_rows(self.spark, listed.ddl)
+        listing = self.spark.read.format("binaryFile").load(files.literal(self.path))
+        names = {"path": "file_path", "length": "file_size"}
+        return listed.conform(listing.withColumnsRenamed(names))
+
+    def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. The rows must not be read from it."""
-        self._write(rows, clustered, "overwrite", {"partitionOverwriteMode": "static"})
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "static"})
 
-    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add rows in new files, touching no existing file."""
         # A killed application leaves finished task output under _temporary/<attempt>, and the
         # next write with the same attempt number would publish it along with its own.
         attempt = 1 + secrets.randbelow(2**31 - 1)
-        self._write(rows, clustered, "append", {"mapreduce.job.application.attempt.id": attempt})
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": attempt})
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Sequence[Partition], clustered: bool = False
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Make the given partitions hold exactly these rows, and leave all others untouched.
 
-        The rows must fall into those partitions and may be read from them: the old files go only
-        once all new ones are written. A partition that gets no row ends up empty.
+        The rows must fall into those partitions; one that gets no row is emptied. A stop during
+        the commit can lose a partition, so rows that exist nowhere else go through `Lake.rewrite`.
         """
         if not partitions:
             return
-        folders = map(self._folder, partitions) if files.exists(self.spark, self.path) else ()
-        old_files = {folder: files.any_data_file(self.spark, folder) for folder in folders}
-        self._write(rows, clustered, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        present = partitions if files.exists(self.spark, self.path) else ()
+        old_files = {p: files.any_data_file(self.spark, self._folder(p)) for p in present}
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
         # Spark passes over a partition without new rows, which shows in its old files remaining.
-        for folder, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                nothing = no_rows(self.spark, self.schema.ddl).drop(*self.schema.partition_by)
-                nothing.write.parquet(folder, "overwrite")
+        self.empty(p for p, file in old_files.items() if file and files.exists(self.spark, file))
+
+    def empty(self, partitions: Iterable[Partition] = ((),)) -> None:
+        """Overwrite some partitions, or the whole table, with no rows. No file remains."""
+        # Only a partitioned write does not insist on a file to hold the schema.
+        nothing = no_rows(self.spark, "part int, value int").write.partitionBy("part")
+        nothing = nothing.options(partitionOverwriteMode="static", **_NO_MARKER)
+        for partition in partitions:
+            nothing.parquet(self._folder(partition), "overwrite")
 
-    def _write(self, rows: DataFrame, clustered: bool, mode: str, options: dict[str, Any]) -> None:
+    def _write(self, rows: DataFrame, mode: str, options: dict[str, Any]) -> None:
         rows, folders = self.schema.conform(rows), list(self.schema.partition_by)
-        if folders and (not clustered or input_bytes(rows) < _ALWAYS_REBALANCED_BYTES):
-            rows = rows.hint("rebalance", *folders)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.options(**options).parquet(self.path, mode, folders or None, "snappy")
+        writer = (rows.hint("rebalance", *folders) if folders else rows).write
+        writer.options(**options, **_NO_MARKER).parquet(self.path, mode, folders or None, "snappy")
+
+    def _filled(self, parent: Partition) -> Iterator[Partition]:
+        folder, deeper = self._folder(parent), self.schema.partition_by[len(parent) :]
+        if not deeper:
+            yield from [parent] if files.any_data_file(self.spark, folder) else []
+            return
+        prefix = f"{deeper[0]}="
+        parse = unquote if self.schema.types[deeper[0]] == "string" else int
+        for name in files.subfolders(self.spark, folder):
+            if name.startswith(prefix):
+                yield from self._filled((*parent, parse(name.removeprefix(prefix))))
 
     def _folder(self, partition: Partition) -> str:
         values = (_ESCAPED_IN_FOLDERS.sub(_percent_encoded, str(value)) for value in partition)
@@ -170,6 +174,10 @@ class RollingTable:
         note = json.dumps({"version": version, "progress": progress})
         files.write_note(self.spark, self._note(version), note)
 
+    def forget_previous(self) -> None:
+        """Give up the state before the current one."""
+        self._copy(self._current()["version"] - 1).empty()
+
     def _copy(self, version: int) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.path}/copy-{version % 2}", self.schema)
 
@@ -185,5 +193,40 @@ class RollingTable:
         )
 
 
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table of one row per key, its first column, whose updates cost only what they change.
+
+    Each version writes its changed rows to a folder of its own, and a reader takes the newest row
+    of each key. Once the changes outweigh the settled rows, they are folded into those.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: TableSchema
+
+    def read(self) -> DataFrame:
+        settled = self._settled()
+        changes = self._changes().read().where(F.col("version") >= (settled.progress() or 0))
+        versions = changes.unionByName(settled.read(), allowMissingColumns=True)
+        return keep_first(versions, self.schema.columns[:1], [-F.col("version")]).drop("version")
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Store new values for some keys. Versions count up from 0; the last may be repeated."""
+        changes, settled = self._changes(), self._settled()
+        changes.replace_partitions(rows.withColumn("version", F.lit(version)), [(version,)])
+        due = (version + 1) % _VERSIONS_BETWEEN_FOLDS == 0
+        if due and input_bytes(changes.read()) >= input_bytes(settled.read()):
+            settled.publish(self.read(), version + 1)
+            changes.empty()
+
+    def _settled(self) -> RollingTable:
+        return RollingTable(self.spark, f"{self.path}/settled", self.schema)
+
+    def _changes(self) -> ParquetTable:
+        schema = TableSchema("changes", {**self.schema.types, "version": "bigint"}, ("version",))
+        return ParquetTable(self.spark, f"{self.path}/changes", schema)
+
+
 def _percent_encoded(character: re.Match[str]) -> str:
     return f"%{ord(character[0]):02X}"

@@ -44,13 +44,17 @@ def load_transactions(
     quarantine = lake.table("rejected", STREAMED_REJECTS)
 
     def load(raw: DataFrame, micro_batch: int) -> None:
-        with staged(validation.check(TRANSACTIONS, raw, accounts())) as checked:
+        lake.recover()
+        with (
+            staged(raw) as parsed,
+            staged(validation.check(TRANSACTIONS, parsed, accounts())) as checked,
+        ):
             rejects = validation.rejected(TRANSACTIONS, checked)
             rejects = rejects.withColumn("micro_batch", F.lit(micro_batch))
             run_together(
                 lake.spark,
                 lambda: quarantine.replace_partitions(rejects, [(micro_batch,)]),
-                lambda: _merge(table, _accepted_with_text(checked)),
+                lambda: _merge(lake, table, _accepted_with_text(checked)),
             )
 
     writer = arrivals.writeStream.foreachBatch(load)
@@ -69,7 +73,7 @@ def _precedence() -> list[Column]:
     return [F.col("ingest_date"), F.col("source_file"), *texts]
 
 
-def _merge(table: ParquetTable, clean: DataFrame) -> None:
+def _merge(lake: Lake, table: ParquetTable, clean: DataFrame) -> None:
     """Add unseen keys, and replace the stored rows that a newcomer outranks."""
     sizes, key = partition_sizes(clean, MONTH), list(TRANSACTION_KEY)
     candidates = keep_first(clean, key, _precedence())
@@ -81,4 +85,4 @@ def _merge(table: ParquetTable, clean: DataFrame) -> None:
     unseen = F.col("stored_rank").isNull()
     ahead = candidates.join(rivals, key, "left").where(unseen | (rank < F.col("stored_rank")))
     with staged(ahead) as winners:
-        swap_rows(table, winners.where(~unseen), winners)
+        swap_rows(lake, table, winners.where(~unseen), winners)

@@ -7,6 +7,8 @@ key-value operations per row and could not split a hot key.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,12 +17,15 @@ from tallylake.functions.money import is_debit, is_plain_credit
 from tallylake.operators.joins import salted_lookup, sieve
 from tallylake.schemas import AMOUNT, TableSchema, text_columns
 from tallylake.sources.lake import Lake
+from tallylake.sources.scratch import staged
 from tallylake.sources.tables import partition_sizes
 
 REFUND_DAYS = 30
+_STRETCH_DAYS = REFUND_DAYS + 1
 
 _PAYMENT_TYPES = {**text_columns("account_id", "merchant"), "amount": AMOUNT}
 _PAYMENT = list(_PAYMENT_TYPES)
+_CREDIT_DAY = [*_PAYMENT, "credit_date", "credit_is_new"]
 
 # Time is cut into stretches of one refund period, so a row's partners lie at most one away.
 REFUND_CANDIDATES = TableSchema(
@@ -51,49 +56,55 @@ REFUND_MATCHES = TableSchema(
 def refund_matches(arrivals: DataFrame, lake: Lake, max_lag_days: int = 35) -> DataStreamWriter:
     """Append each pair once, in the micro-batch that brings the later of its two rows.
 
-    Rows dated after their batch, or more than `max_lag_days` before it, are ignored, so older
-    stretches are never opened again. A replayed micro-batch overwrites its own folders.
+    Batches must arrive in order. Rows dated after their batch, or more than `max_lag_days` before
+    it, are ignored, so stretches that no later row can reach are emptied. A replayed micro-batch
+    overwrites its own folders.
     """
     candidates, matches = lake.table("state", REFUND_CANDIDATES), lake.curated(REFUND_MATCHES)
 
     def match(rows: DataFrame, micro_batch: int) -> None:
-        rows = rows.withColumn("micro_batch", F.lit(micro_batch))
-        sizes = partition_sizes(rows, REFUND_CANDIDATES.partition_by)
-        candidates.replace_partitions(rows, list(sizes), clustered=True)
-        stretches = {(stretch + step,) for stretch, _ in sizes for step in (-1, 0, 1)}
-        arrived, around = candidates.read_partitions(sizes), candidates.read_partitions(stretches)
-        pairs = _pair_up(sieve(around, arrived, _PAYMENT, sum(sizes.values())))
-        completed = pairs.where(F.col("micro_batch") == micro_batch)
-        matches.replace_partitions(completed, [(micro_batch,)])
+        sizes = partition_sizes(rows, ["stretch", "ingest_date"])
+        if not sizes:
+            return
+        folders = sorted({(stretch, micro_batch) for stretch, _ in sizes})
+        candidates.replace_partitions(rows.withColumn("micro_batch", F.lit(micro_batch)), folders)
+        near = {(stretch + step,) for stretch, _ in folders for step in (-1, 0, 1)}
+        arrived, around = candidates.read_partitions(folders), candidates.read_partitions(near)
+        debits, credits = _sides(sieve(around, arrived, _PAYMENT, sum(sizes.values())), micro_batch)
+        with staged(_with_credit_days(debits, credits)) as dated:
+            pairs = salted_lookup(dated, credits, _CREDIT_DAY, spread_by=["debit_txn_id"])
+            stamped = pairs.withColumn("micro_batch", F.lit(micro_batch))
+            matches.replace_partitions(stamped, [(micro_batch,)])
+        today = (date.fromisoformat(min(batch for _, batch in sizes)) - date(1970, 1, 1)).days
+        oldest = (today - max_lag_days - REFUND_DAYS) // _STRETCH_DAYS
+        candidates.empty({(stretch,) for stretch, _ in candidates.partitions() if stretch < oldest})
 
     lag = F.datediff(F.col("ingest_date").cast("date"), "txn_date")
     return (
         arrivals.where(lag.between(0, max_lag_days) & F.col("merchant").isNotNull())
         .where(is_debit() | is_plain_credit())
-        .withColumn("stretch", F.floor(F.unix_date("txn_date") / (REFUND_DAYS + 1)))
+        .withColumn("stretch", F.floor(F.unix_date("txn_date") / _STRETCH_DAYS))
         .writeStream.foreachBatch(match)
         .option("checkpointLocation", lake.stream_checkpoint(REFUND_MATCHES.name))
     )
 
 
-def _pair_up(candidates: DataFrame) -> DataFrame:
-    """Every credit with the debits of the same payment in the refund period before it.
-
-    A debit first meets the days on which its payment was credited, and only then the credits of
-    the days that fit. However often a payment repeats, no pair is formed just to be discarded.
-    """
-
+def _sides(candidates: DataFrame, micro_batch: int) -> tuple[DataFrame, DataFrame]:
     def side(name: str, rows: DataFrame) -> DataFrame:
         labels = f"txn_id AS {name}_txn_id", f"txn_date AS {name}_date"
-        return rows.selectExpr(*_PAYMENT, *labels, f"micro_batch AS {name}_arrival")
+        return rows.selectExpr(*_PAYMENT, *labels, f"micro_batch = {micro_batch} AS {name}_is_new")
+
+    debits, credits = candidates.where(is_debit()), candidates.where(is_plain_credit())
+    return side("debit", debits), side("credit", credits)
 
-    debits = side("debit", candidates.where(is_debit()))
-    credits = side("credit", candidates.where(is_plain_credit()))
-    credit_day = [*_PAYMENT, "credit_date"]
-    days = credits.select(*credit_day).distinct()
+
+def _with_credit_days(debits: DataFrame, credits: DataFrame) -> DataFrame:
+    """Each debit with the days of its refund period on which its payment was credited.
+
+    An old debit is given only days with new credits. So the credits that these days then stand for
+    all make new pairs: however often a payment repeats, none is formed just to be discarded.
+    """
+    days = credits.select(*_CREDIT_DAY).distinct()
     in_time = F.datediff("credit_date", "debit_date").between(0, REFUND_DAYS)
-    return (
-        salted_lookup(debits, days, _PAYMENT, where=in_time, spread_by=["debit_txn_id"])
-        .join(credits, credit_day)
-        .withColumn("micro_batch", F.greatest("credit_arrival", "debit_arrival"))
-    )
+    fits = in_time & (F.col("debit_is_new") | F.col("credit_is_new"))
+    return salted_lookup(debits, days, _PAYMENT, where=fits, spread_by=["debit_txn_id"])

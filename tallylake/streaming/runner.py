@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tallylake.settings import overridden
+from tallylake.sizing import input_bytes, shuffle_partitions
 from tallylake.sources import files
 from tallylake.sources.ledger import batches_in
 from tallylake.sources.scratch import shared_root
@@ -23,51 +26,61 @@ STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+BYTES_PER_TRIGGER = 64 * 1024**3
 
-def file_reader(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
-    """A reader of arriving files, taking up to `max_bytes` of them per micro-batch.
 
-    By default Spark skips files whose modification time is a week behind the newest it has seen,
-    which would lose a late delivery that was copied with its timestamps.
+def file_reader(
+    spark: SparkSession, max_bytes: int | None = BYTES_PER_TRIGGER, max_age_days: int | None = None
+) -> DataStreamReader:
+    """A reader of arriving files, taking about `max_bytes` of them per micro-batch; None for all.
+
+    Spark remembers the files that it has seen for `max_age_days` and skips any that are older. A
+    late delivery may have been copied with its timestamps, so by default none is ever forgotten.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", f"{max_age_days or 36_500}d")
     return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
 
 
-def start(spark: SparkSession, job: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession,
+    job: DataStreamWriter,
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Start a job that runs at an interval, or else ends once it has taken all that has arrived.
 
-    Unless the session says otherwise, the job gets `STATE_SETTINGS` and one partition per core.
+    The first start fixes `state_partitions` for the life of the checkpoint, so size it for the
+    state to come; it defaults to the session's shuffle partitions. Unless the session says
+    otherwise, the job gets `STATE_SETTINGS`.
     """
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    settings = {key: v for key, v in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    settings["spark.sql.shuffle.partitions"] = str(state_partitions or shuffle_partitions(spark))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A query copies the session's settings when it starts, so they can be put back at once.
-    try:
-        for key, value in unset.items():
-            spark.conf.set(key, value)
+    with overridden(spark, settings):
         return job.trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
-def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], waves: int = 2) -> None:
+def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Run a new streaming job over a table's rows as if they arrived in order of ``ingest_date``.
 
-    The batches arrive in a number of waves. The job is started for each wave, resumes from its
-    checkpoint and stops again, as it would under a scheduler. The rows are copied on the way, so
-    pass only the columns that the job reads.
+    The batches arrive in waves of about `BYTES_PER_TRIGGER`, two at least. The job is started for
+    each wave, resumes from its checkpoint and stops again, as it would under a scheduler. The rows
+    are copied on the way, so pass only the columns that the job reads.
     """
     spark, batches = rows.sparkSession, batches_in(rows)
     if not batches:
         return
-    firsts = {batches[len(batches) * wave // waves] for wave in range(waves)}
-    wave = sum((F.col("ingest_date") >= first).cast("int") for first in firsts)
+    waves = min(max(2, math.ceil(input_bytes(rows) / BYTES_PER_TRIGGER)), len(batches))
+    firsts = [batches[len(batches) * wave // waves] for wave in range(waves)]
+    wave = F.size(F.filter(F.lit(firsts), lambda first: first <= F.col("ingest_date")))
+    # This checkpoint ends with the replay, so the present cores are all that it has to suit.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+    partitions = int(partitions or spark.sparkContext.defaultParallelism)
     with files.temporary_folder(spark, shared_root(spark)) as folder:
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waiting")
-        for number in range(1, len(firsts) + 1):
+        for number in range(1, waves + 1):
             files.move(spark, f"{folder}/waiting/wave={number}", f"{folder}/arrived/{number}")
-            reader = file_reader(spark).schema(rows.schema).option("recursiveFileLookup", True)
-            start(spark, job(reader.parquet(f"{folder}/arrived"))).awaitTermination()
+            reader = file_reader(spark, None).schema(rows.schema)
+            arrivals = reader.option("recursiveFileLookup", True).parquet(f"{folder}/arrived")
+            start(spark, job(arrivals), state_partitions=partitions).awaitTermination()

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallylake.functions.money import cash_flow, signed_amount
-from tallylake.operators.dedupe import keep_first
 from tallylake.plans import marts
 from tallylake.quality import validation
 from tallylake.schemas import AMOUNT, CASH_FLOW_TYPES, NET, TRANSACTIONS, TableSchema, text_columns
@@ -93,8 +92,8 @@ def _accumulate(
 def account_flows(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep each account's transaction count, net flow and latest transaction.
 
-    The state store holds the totals and emits the accounts that changed. Those are full values
-    rather than increments, so writing them again after a stop does no harm.
+    The state store holds the totals and emits the accounts that changed, and only those are
+    written. They are full values rather than increments, so writing them again does no harm.
     """
     latest = F.max(F.struct("txn_date", "txn_id", "amount"))
     totals = arrivals.groupBy("account_id").agg(
@@ -104,12 +103,6 @@ def account_flows(arrivals: DataFrame, lake: Lake) -> DataStreamWriter:
         latest["txn_id"].alias("last_txn_id"),
         latest["amount"].alias("last_amount"),
     )
-    table = lake.rolling(ACCOUNT_FLOWS)
-
-    def upsert(changed: DataFrame, micro_batch: int) -> None:
-        old_and_new = table.read().unionByName(changed)
-        # An account's count only grows, so the row with the greater one is the newer.
-        table.publish(keep_first(old_and_new, ["account_id"], [-F.col("txn_count")]), micro_batch)
-
+    upsert = lake.upserted(ACCOUNT_FLOWS).upsert
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     return writer.option("checkpointLocation", lake.stream_checkpoint(ACCOUNT_FLOWS.name))

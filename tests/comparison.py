@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -89,9 +87,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text. After an action, it shows what adaptive execution did."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
+    explainer = frame.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(frame._jdf.queryExecution(), mode)
 
 
 def _same(a, b) -> bool:

@@ -6,12 +6,12 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallylake.queries.index import QUERIES
 from tallylake.sources.lake import Lake
 from tests import exports
-from tests.comparison import Answer
+from tests.comparison import Answer, plan_of
 
 _QUERIES_AT_ONCE = 6
 
@@ -68,18 +68,40 @@ def lake(spark, folder) -> Lake:
     return Lake(spark, str(folder))
 
 
+class _ExportDirs(dict):
+    """The generated exports, and the sample, whose folder only its own tests need to know."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / {"sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def export_dirs(tmp_path_factory) -> dict[str, str]:
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sample": str(samples / "sf0.01"),
-        "odd": exports.write_export(tmp_path_factory.mktemp("odd"), exports.odd_tables()),
-        "empty": exports.write_export(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return _ExportDirs(
+        odd=exports.write_export(tmp_path_factory.mktemp("odd"), exports.odd_tables()),
+        empty=exports.write_export(tmp_path_factory.mktemp("empty"), {}),
+    )
+
+
+@pytest.fixture(scope="module")
+def written_plans() -> Iterator[list[str]]:
+    """The plan of every Parquet write that a module's tests make with broadcasts turned off."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        if writer._spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+            plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
 
 
 @pytest.fixture(scope="module")
-def running_queries(request, spark, shuffling_spark, export_dirs) -> Iterator[dict[tuple, Future]]:
+def running_queries(
+    request, spark, shuffling_spark, export_dirs, written_plans
+) -> Iterator[dict[tuple, Future]]:
     """Start all queries that a module's selected tests ask for; one alone leaves cores idle."""
 
     def run(export: str, query: str) -> Answer:

@@ -19,6 +19,7 @@ from tallylake.schemas import FEEDS, TRANSACTIONS, text_columns
 _TABLE_TYPES = {
     **{f"raw_{feed.name}": feed.raw.types for feed in FEEDS},
     **{f"stored_{feed.name}": feed.typed.types for feed in FEEDS},
+    "stored_quarantine": TRANSACTIONS.rejected.types,
     "landing_lines": {"file_path": "string", "line_no": "bigint", "line_text": "string"},
     "load_state": text_columns("job", "ingest_date"),
 }
@@ -69,6 +70,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             *(("transactions", batch) for batch in batches[1:]),
             *(("curated", batch) for batch in [*batches[:4], *batches[5:-4]]),
         ],
+        "stored_quarantine": _stored_quarantine(dice, stored, batches),
     }
 
 
@@ -150,6 +152,15 @@ def _raw_transactions(dice: Random, stored: Sequence[tuple]) -> list[tuple]:
     return rows
 
 
+def _stored_quarantine(dice: Random, stored: Sequence[tuple], batches: list[str]) -> list[tuple]:
+    """Rejects of every kind, held for a reason that need not be the one that they deserve."""
+    reasons = ["orphan_account", "orphan_account", "invalid_date"]
+    return [
+        (*fields, dice.choice(reasons), file, dice.choice(batches[::5] + batches[-1:]))
+        for *fields, file, _ in _raw_transactions(dice, stored)
+    ]
+
+
 def _raw_snapshots(dice: Random) -> dict[str, list[tuple]]:
     def day() -> str:
         return _mostly(dice, _day(dice), _ODD_DATES)
@@ -191,17 +202,24 @@ def _landing_lines() -> list[tuple]:
         ],
         "transactions/ingest_date=2026-09-08/only header.txt": [header],
         "transactions/ingest_date=2026-09-08/only blank.csv": [" "],
+        "transactions/ingest_date=2026-09-08/_b.csv": [header, line],
+        "transactions/ingest_date=2026-09-08/a 10:00.csv": [header, line],
+        "transactions/ingest_date=2026-09-08/a.csv.gz": [header, line],
+        "transactions/ingest_date=2026-09-08/[*]${x}.csv": [header, line],
+        "transactions/ingest_date=2026-09-10/.c.csv": [header, line],
+        "transactions/ingest_date=10:00 %41/a.csv": [header, line],
         "transactions/ingest_date=2026-09-08/part=1/nested.csv": [header, line],
         "transactions/ingest_date=2026-09-09/deeper/nested.csv": [header, line],
         "transactions/old/ingest_date=2026-01-01/stray.csv": [header, line],
         "transactions/INGEST_DATE=2026-01-01/stray.csv": [header, line],
         "transactions/ingest_date=2026-09-30": [line],
         "customers/ingest_date=2026-08-01/a.json": [json.dumps(person)],
-        "customers/ingest_date=2026-09-01/a.json": [
+        "customers/ingest_date=2026-09-01/_a.json": [
             *(json.dumps(person), json.dumps(person), "", "{}", "not json", '{"customer_id": "C2'),
             '{"customer_id": 7, "name": true, "city": null, "Segment": "x", "more": {"name": 1}}',
             "{'customer_id': 'C3'}",
             '{"customer_id": "C4"} {"customer_id": "C5"}',
+            '{"customer_id": "C6"}, "name": "Ada"',
         ],
         "branches/ingest_date=someday/a.csv": ["anything"],
     }

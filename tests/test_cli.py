@@ -1,5 +1,6 @@
 """The command line, from made-up deliveries to printed reports."""
 
+import json
 import uuid
 from pathlib import Path
 
@@ -42,6 +43,17 @@ def test_a_report_is_printed_or_written(spark, base, tmp_path, capsys):
     assert rows_of(spark.read.parquet(output)) == [("Rent", "10.00", 100.0)]
 
 
+def test_a_job_prints_its_summary(base, capsys):
+    assert cli.main(["load-transactions", "--base", base]) == 0
+    summary = json.loads(capsys.readouterr().out)
+    assert (summary["finished"], summary["pending"], summary["table_rows"]) == ([BATCH], [], 2)
+
+
+def test_a_question_is_answered_in_sql(base, capsys):
+    cli.main(["ask", "--base", base, "--database", DATABASE, "--question", "mom_growth"])
+    assert "|25.0" in capsys.readouterr().out
+
+
 def test_lifetime_reports_take_no_period(base):
     with pytest.raises(ValueError, match="lifetime totals"):
         cli.main(["report", "account_type_cashflow", "--base", base, "--period", "2026"])
@@ -64,6 +76,9 @@ def test_every_audit_prints_a_table(base, audit, capsys):
         "account-history",
         "account-totals",
         "compact",
+        "correct",
+        "erase-departed",
+        f"roll-back --until {BATCH}",
     ],
     ids=lambda command: command.split()[0],
 )

@@ -59,7 +59,15 @@ def table(lake, schema, *columns: str) -> list[tuple]:
 def test_a_first_build_writes_all_tables_and_a_second_writes_nothing(spark, loaded, folder):
     build = build_curated(spark, loaded.base)
 
-    assert build == CuratedBuild([BATCH], [JoinCheck(2025, 12, 1, 1), JoinCheck(2026, 1, 4, 3)])
+    assert build.months == [JoinCheck(2025, 12, 1, 1), JoinCheck(2026, 1, 4, 3)]
+    assert build.figures() == {
+        "available": [BATCH],
+        "finished": [],
+        "pending": [BATCH],
+        "affected_months": ["2025-12", "2026-01"],
+        "new_rows": 4,
+        "table_rows": 4,
+    }
     assert build.status == "FAIL"
     assert table(loaded, FACT, "txn_id", "customer_id", "account_type", "city") == [
         ("T1", "C1", "Savings", "Oslo"),
@@ -86,39 +94,40 @@ def test_a_first_build_writes_all_tables_and_a_second_writes_nothing(spark, load
         ("C1", "Retail", "Bond", 2, 4_000_000_000, "4020000000.00", "1.01")
     ]
     written = files_under(folder)
-    assert build_curated(spark, loaded.base) == CuratedBuild()
+    assert build_curated(spark, loaded.base) == CuratedBuild(loaded.curated(FACT), [BATCH], [BATCH])
     assert files_under(folder) == written
 
 
-def test_a_refresh_neither_reads_nor_writes_the_other_years(spark, loaded, folder):
+def test_a_refresh_opens_no_other_curated_month(spark, loaded, folder):
     build_curated(spark, loaded.base)
-    last_year = {file for file in files_under(folder) if "year=2025" in file.parts}
-    for file in last_year - files_under(folder / "state") - files_under(folder / "transformed"):
+    others = {file for file in files_under(folder / "curated") if "month=" in str(file)}
+    others |= files_under(folder / "state/account_months/year=2025")
+    for file in others:
         file.write_text("corrupted for the test, so that opening this file would fail")
     load_more(loaded, txn("T6", "2026-02-02", "1.00"), txn("T7", "2026-02-20", "2.00"))
     load_more(loaded, txn("T8", "2026-03-01", "4.00"))
 
     build = build_curated(spark, loaded.base, until="2026-02-02")
 
-    assert build == CuratedBuild(["2026-02-02"], [JoinCheck(2026, 2, 2, 2)])
-    assert build.status == "PASS" and last_year < files_under(folder)
+    assert (build.pending, build.months) == (["2026-02-02"], [JoinCheck(2026, 2, 2, 2)])
+    assert build.status == "PASS" and others < files_under(folder)
     assert table(loaded, ACCOUNT_SUMMARY, "account_id", "total_debit")[0] == ("A1", "13.01")
-    volume = run_report(loaded, "monthly_volume", Period.parse("2026"))
-    assert rows_of(volume) == [(2026, 1, 3, "0.01", None), (2026, 2, 2, "3.00", None)]
+    volume = run_report(loaded, "monthly_volume", Period.parse("2026-02..2026"))
+    assert rows_of(volume) == [(2026, 2, 2, "3.00", None)]
 
 
 def test_a_build_that_stopped_midway_is_redone(spark, loaded):
     with stopped_at(ParquetTable, "replace_partitions", after=True):
         build_curated(spark, loaded.base)
     assert table(loaded, FACT) and not table(loaded, CUSTOMER_MONTHS)
-    assert build_curated(spark, loaded.base).batches == [BATCH]
+    assert build_curated(spark, loaded.base).pending == [BATCH]
     assert (len(table(loaded, FACT)), len(table(loaded, CUSTOMER_MONTHS))) == (4, 3)
 
 
 def test_a_batch_waits_until_the_load_has_recorded_it(spark, loaded, folder):
     deliver(folder, TRANSACTIONS, "2026-03-01")
     loaded.typed(TRANSACTIONS).append(transactions(spark, [txn("T6", "2026-03-01", "1.00")]))
-    assert build_curated(spark, loaded.base).batches == [BATCH]
+    assert build_curated(spark, loaded.base).pending == [BATCH]
 
 
 def test_a_build_refuses_to_run_before_the_snapshots_are_loaded(spark, lake):

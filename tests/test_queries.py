@@ -1,5 +1,8 @@
 """Every ready-made query against its statement in SQL, on realistic, awkward and empty tables."""
 
+import re
+from concurrent.futures import wait
+
 import pytest
 
 from tallylake.queries.index import QUERIES
@@ -7,6 +10,7 @@ from tallylake.queries.statements import has_statement, statement
 from tests.comparison import plan_of
 
 STATED = [name for name in QUERIES if has_statement(name)]
+UNWANTED_STEP = re.compile("Cartesian|NestedLoop|Python")
 SORTED = {
     "monthly_volume",
     "mom_growth",
@@ -33,8 +37,7 @@ def test_query_equals_its_statement(answer, query):
 @pytest.mark.parametrize("query", STATED)
 @pytest.mark.parametrize("export", ["odd"])
 def test_plan_has_no_cross_join_and_no_python(answer):
-    plan = plan_of(answer.frame)
-    assert [step for step in ("Cartesian", "NestedLoop", "Python") if step in plan] == []
+    assert not UNWANTED_STEP.search(plan_of(answer.frame))
 
 
 @pytest.mark.parametrize("query", [name for name in QUERIES if name not in STATED])
@@ -42,3 +45,10 @@ def test_plan_has_no_cross_join_and_no_python(answer):
 def test_query_without_a_statement_copes_with_empty_tables(answer, query):
     fixed_rows = {"scan_report": 7, "fault_answer_key": 7, "fault_detection_score": 7}
     assert answer.table.num_rows == fixed_rows.get(query, 0)
+
+
+@pytest.mark.parametrize(("export", "query"), [("odd", "build_curated")])
+def test_no_written_plan_has_a_cross_join_or_python(answer, running_queries, written_plans):
+    wait(running_queries.values())
+    assert any("SortMergeJoin" in plan for plan in written_plans)
+    assert [plan for plan in written_plans if UNWANTED_STEP.search(plan)] == []

@@ -14,8 +14,10 @@ from tallylake.queries.layouts import HALF_YEAR, NINE_MONTHS, QUARTER, QUESTIONS
 from tallylake.queries.statements import statement
 from tallylake.reports import periods
 from tallylake.reports.outliers import clipped_baselines
+from tallylake.reports.questions import ask
 from tallylake.reports.standard import REPORTS, run_report
 from tallylake.schemas import FACT, FLAT_FACT
+from tallylake.sources.catalog import Catalog
 from tallylake.sources.lake import Lake
 from tests.builders import files_under, frame
 from tests.comparison import Answer, asks, plan_of, rows_of
@@ -43,6 +45,15 @@ def test_the_curated_tables_give_the_same_answers_as_the_typed_ones(built, expor
     answer.assert_equals(statement(name), ordered=True)
 
 
+def test_the_questions_in_sql_give_every_column_in_order(spark, built, export_dirs):
+    with Catalog.temporary(built) as catalog:
+        catalog.register()
+        for name, rows in ask(spark, catalog.database).items():
+            Answer.of(rows, export_dirs["odd"]).assert_equals(statement(name), ordered=True)
+    assert spark.catalog.currentDatabase() == "default"
+    assert not spark.catalog.databaseExists(catalog.database) and built.curated(FACT).exists()
+
+
 def test_a_period_question_prunes_months_rows_and_columns_at_the_scan(built):
     plan = plan_of(QUARTER.answer(built), "formatted")
     scan = dict(line.split(": ", 1) for line in plan.splitlines() if ": " in line)

@@ -1,5 +1,7 @@
 """Tables, ledgers, working space and landing folders."""
 
+import gzip
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.concurrency import run_together
+from tallylake.plans.dimensions import load_snapshot
 from tallylake.quality.deliveries import audit_csv_files
 from tallylake.schemas import CUSTOMERS, TRANSACTIONS, TableSchema
 from tallylake.sources import files, scratch
 from tallylake.sources.contents import contents_of
+from tallylake.sources.lake import Lake
+from tallylake.sources.tables import ParquetTable
 from tallylake.sources.text_files import write_text_files
 from tests.builders import deliver, files_under, frame, stopped_at, write_lines
 from tests.comparison import rows_of
@@ -36,10 +41,46 @@ def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(spa
     table.replace_partitions(changed, [("changed",), ("10:00/50%",)])
 
     assert rows_of(table.read()) == [(1, "kept"), (20, "changed")]
-    assert table.partitions() == [("10:00/50%",), ("changed",), ("kept",)]
+    assert table.partitions() == [("changed",), ("kept",)] and len(files_under(folder)) == 2
     assert files_under(folder / "curated/numbers/part=kept") == untouched
 
 
+def test_a_rewrite_that_stopped_after_removing_a_partition_is_completed(spark, lake, folder):
+    table = lake.curated(NUMBERS)
+    table.replace(frame(spark, NUMBERS.ddl, [(1, "kept"), (2, "changed")]))
+    changed = table.read_partitions([("changed",)]).withColumn("n", F.col("n") * 10)
+    with stopped_at(ParquetTable, "replace_partitions"):
+        lake.rewrite(table, changed, [("changed",)])
+    table.empty([("changed",)])
+
+    for _ in range(2):
+        Lake.recovered(spark, lake.base)
+        assert rows_of(table.read()) == [(1, "kept"), (20, "changed")]
+    assert files_under(folder / "state") == set()
+
+
+def test_a_rewrite_that_stopped_before_its_note_is_abandoned(spark, lake, folder):
+    table = lake.curated(TOTAL)
+    table.replace(frame(spark, TOTAL.ddl, [(1,)]))
+    with stopped_at(files, "write_note"):
+        lake.rewrite(table, table.read().selectExpr("n + 1 AS n"))
+    lake.recover()
+    assert rows_of(table.read()) == [(1,)] and files_under(folder / "state") == set()
+    lake.rewrite(table, table.read().selectExpr("n + 1 AS n"))
+    assert rows_of(table.read()) == [(2,)]
+
+
+def test_upserts_are_folded_once_they_outweigh_the_settled_rows(spark, lake, folder):
+    schema = TableSchema("latest", NUMBERS.types)
+    table = lake.upserted(schema)
+    for version, rows in {14: [(1, "a"), (2, "a")], 15: [(2, "b")]}.items():
+        table.upsert(frame(spark, schema.ddl, rows), version)
+    assert files_under(folder / "curated/latest/changes") == set()
+    for version, rows in {15: [(2, "b")], 16: [(1, "c"), (3, "c")]}.items():
+        table.upsert(frame(spark, schema.ddl, rows), version)
+    assert rows_of(table.read()) == [(1, "c"), (2, "b"), (3, "c")]
+
+
 def test_an_append_ignores_the_leftovers_of_a_killed_write(spark, lake, folder):
     leftovers = folder / "curated/total/_temporary/0/task_202601010000_0001_m_000000"
     frame(spark, TOTAL.ddl, [(1,)]).write.parquet(str(leftovers))
@@ -61,7 +102,7 @@ def test_a_rolling_table_changes_rows_and_progress_together(spark, lake):
     assert (rows_of(table.read()), table.progress()) == ([(3,)], "third")
 
 
-def test_a_ledger_follows_its_latest_entry_for_each_batch(lake, folder):
+def test_a_ledger_keeps_its_file_current_and_follows_edits_to_it(lake, folder):
     write_lines(folder / "state/job_processed.json", '{"processed_ingest_dates": ["1", "2"]}')
     ledger, available = lake.ledger("job"), ["4", "3", "2", "1"]
     assert ledger.pending(available) == ["3", "4"]
@@ -71,6 +112,18 @@ def test_a_ledger_follows_its_latest_entry_for_each_batch(lake, folder):
     ledger.record([{"ingest_date": "4"}])
     assert ledger.pending(available) == ["1", "3"]
     assert lake.ledger("other job").finished() == set()
+    state = folder / "state/job_processed.json"
+    assert json.loads(state.read_text()) == {"processed_ingest_dates": ["2", "4"]}
+    state.write_text('{"processed_ingest_dates": ["2"]}')
+    assert ledger.pending(available) == ["1", "3", "4"]
+
+
+def test_a_relay_keeps_only_its_latest_table(spark):
+    relay = scratch.Relay()
+    first = relay.advance(spark.range(3, numPartitions=1))
+    second = relay.advance(first.selectExpr("id + 1 AS id"))
+    assert not Path(first.inputFiles()[0].removeprefix("file://")).parent.exists()
+    assert rows_of(second) == [(1,), (2,), (3,)]
 
 
 def test_staged_rows_live_in_the_shared_folder_for_the_length_of_the_block(spark):
@@ -110,6 +163,21 @@ def test_only_folders_with_a_file_are_batches(lake, folder):
     ]
 
 
+def test_files_are_read_in_place_whatever_their_names(lake, folder):
+    names = ["a.csv", "_b.csv", ".c.csv", "a 10:00.csv", "plain.csv.gz", "{é}*.csv"]
+    batch = folder / "raw/transactions/ingest_date=1"
+    for name in [*names, "upload.csv._COPYING_"]:
+        write_lines(batch / name, "txn_id", name)
+    for name in ("packed.csv.gz", "_packed.csv.gz"):
+        (batch / name).write_bytes(gzip.compress(f"txn_id\n{name}\n".encode()))
+        names.append(name)
+    expected = sorted((name, f"raw/transactions/ingest_date=1/{name}", "1") for name in names)
+    rows = lake.landing.read(TRANSACTIONS, ["1"])
+    assert rows_of(rows, "txn_id", "source_file", "ingest_date") == expected
+    by_header = lake.landing.read_by_header(TRANSACTIONS, ["1"], "txn_id")
+    assert rows_of(by_header) == [(name, "1") for name in sorted(names)]
+
+
 def test_a_stray_quote_spoils_one_line_only(lake, folder):
     # The broken line is made up for the test.
     deliver(folder, TRANSACTIONS, "1", 'T1,"A1,2026', 'T2,"",, 5 ,,,"The ""Inn"", Ltd",extra')
@@ -120,9 +188,23 @@ def test_a_stray_quote_spoils_one_line_only(lake, folder):
 def test_a_json_line_must_be_exactly_one_object(lake, folder):
     # The broken lines are made up for the test.
     broken = ['{"customer_id": "C2", "na', '{"customer_id": "C3"}{"customer_id": "C4"}', "oops"]
+    broken += [
+        '{"customer_id":"C1","signup_date":"2026-01-01"},"name":"Ada"',
+        '{"customer_id":"C2"},"record":{"customer_id":"C3"}',
+        '{"customer_id":"C4"},"whole":true} junk',
+        '{"customer_id":"C5"},{"customer_id":"C6"}',
+        '{"customer_id":"C7"},{}]} junk',
+        '{"customer_id":"C8"}],"list":[{"customer_id":"C9"}',
+        '],"list":[{"customer_id":"C10"}',
+        '{"customer_id":"C11","name":"\\q"}',
+        '{"customer_id":"C12",}',
+    ]
     deliver(folder, CUSTOMERS, "1", '{"customer_id": 1}', "{}", " ", *broken)
-    rows = rows_of(lake.landing.read(CUSTOMERS, ["1"]), "customer_id", "malformed")
-    assert rows == [("1", False), (None, False), *[(None, True)] * 3]
+    rows = rows_of(lake.landing.read(CUSTOMERS, ["1"]), *CUSTOMERS.fields, "malformed")
+    nulls = [None] * 5
+    assert rows == [("1", *nulls, False), (None, *nulls, False), *[(None, *nulls, True)] * 12]
+    load_snapshot(lake, CUSTOMERS)
+    assert rows_of(lake.typed(CUSTOMERS).read()) == []
 
 
 def test_lines_come_back_as_the_files_that_they_were(spark, folder):

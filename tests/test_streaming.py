@@ -2,13 +2,14 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallylake.plans import marts
 from tallylake.schemas import TRANSACTIONS
-from tallylake.sources.tables import ParquetTable, RollingTable
+from tallylake.sources.tables import ParquetTable, RollingTable, UpsertTable
 from tallylake.streaming import alerts, load, refunds, runner, totals
-from tests.builders import frame, stopped_at, transactions, txn, typed_layer
+from tests.builders import files_under, frame, stopped_at, transactions, txn, typed_layer
 from tests.comparison import rows_of
 
 
@@ -75,15 +76,18 @@ def test_totals_refuse_a_checkpoint_that_is_not_theirs(spark, lake, feed):
         feed(partial(totals.validation_counts, lake=lake, accounts=lambda: rows), rows)
 
 
-def test_account_flows_survive_a_stop_and_keep_the_latest_row_not_the_last(spark, lake, feed):
+def test_account_flows_write_only_what_changed_and_survive_a_stop(spark, lake, folder, feed):
     job = partial(totals.account_flows, lake=lake)
     first = [txn("T9", "2026-02-01", "5.00"), txn("T1", "2026-01-01", "3.00", account_id="A2")]
     feed(job, transactions(spark, first))
     second = [txn("T8", "2026-02-01", "20.00", "CREDIT"), txn("Z", "2025-01-01", "7.00", None)]
-    with stopped_at(RollingTable, "publish", after=True):
+    before = files_under(folder / "curated")
+    with stopped_at(UpsertTable, "upsert", after=True):
         feed(job, transactions(spark, second))
     feed(job)
-    assert rows_of(lake.rolling(totals.ACCOUNT_FLOWS).read()) == [
+    [added] = files_under(folder / "curated") ^ before
+    assert pq.read_table(added)["account_id"].to_pylist() == ["A1"]
+    assert rows_of(lake.upserted(totals.ACCOUNT_FLOWS).read()) == [
         ("A1", 3, "15.00", "2026-02-01", "T9", "5.00"),
         ("A2", 1, "-3.00", "2026-01-01", "T1", "3.00"),
     ]
@@ -124,3 +128,28 @@ def test_refunds_are_paired_once_whichever_row_arrives_first(spark, lake, feed):
         ("later credit", "next day"),
     ]
     assert [key for key in runner.STATE_SETTINGS if spark.conf.get(key, None)] == []
+
+
+def test_old_refund_pairs_are_not_formed_again_and_old_rows_expire(spark, lake, feed, monkeypatch):
+    job, formed, pair = partial(refunds.refund_matches, lake=lake), [], refunds._with_credit_days
+    monkeypatch.setattr(
+        refunds, "_with_credit_days", lambda *a: formed.append(pair(*a).count()) or pair(*a)
+    )
+    old = [txn("D1", "2026-01-10", "5.00"), txn("C1", "2026-01-11", "5.00", "CREDIT")]
+    feed(job, transactions(spark, old))
+    last_chance = txn("C2", "2026-02-09", "5.00", "CREDIT", ingest_date="2026-03-16")
+    feed(job, transactions(spark, [last_chance]))
+    feed(job, transactions(spark, [txn("D2", "2026-06-01", "5.00")]))
+    assert formed == [1, 1, 0]
+    assert rows_of(lake.table("state", refunds.REFUND_CANDIDATES).read(), "txn_id") == [("D2",)]
+
+
+def test_state_partitions_and_bytes_per_trigger_are_the_caller_s(spark, lake, folder, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for name in ("T1", "T2"):
+        transactions(spark, [txn(name, "2026-01-01", "1.00")]).write.parquet(inbox, "append")
+    arrivals = runner.file_reader(spark, max_bytes=1).schema(TRANSACTIONS.typed.ddl).parquet(inbox)
+    runner.start(spark, totals.account_flows(arrivals, lake), state_partitions=2).awaitTermination()
+    checkpoint = folder / "state/streams/account_flows"
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == 2
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 2

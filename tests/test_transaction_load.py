@@ -7,12 +7,13 @@ from tallylake.plans.compaction import compact_transactions
 from tallylake.plans.corrections import load_corrections
 from tallylake.plans.known_accounts import known_accounts
 from tallylake.plans.orphans import release_orphans
-from tallylake.plans.transactions import load_transactions, pending_batches
+from tallylake.plans.transactions import LoadRun, load_transactions, pending_batches
 from tallylake.quality import validation
 from tallylake.quality.reconciliation import Reconciliation
 from tallylake.queries.statements import statement
 from tallylake.schemas import ACCOUNTS, TRANSACTIONS
-from tallylake.sources.ledger import CURATED_JOB, Ledger
+from tallylake.sources.landing import LandingZone
+from tallylake.sources.ledger import Ledger
 from tallylake.sources.tables import ParquetTable
 from tests.builders import deliver, files_under, stopped_at, transactions, txn, write_lines
 from tests.comparison import asks, rows_of
@@ -57,7 +58,7 @@ def test_a_batch_is_split_into_duplicates_rejects_and_typed_rows(spark, lake, fo
     ]
     deliver(folder, TRANSACTIONS, FIRST, messy, messy, "T2,A1,2026-02-01,0.004,,,", *faulty)
 
-    results = load_transactions(spark, lake.base)
+    results = load_transactions(spark, lake.base).reconciliations
 
     assert results == [Reconciliation("transactions", FIRST, 10, 2, 2, 6, "PASS", new_rows=2)]
     assert stored(lake) == [
@@ -94,9 +95,18 @@ def test_the_first_delivery_of_an_id_in_a_month_wins(
     deliver(folder, TRANSACTIONS, FIRST, line("T2", "2026-02-11", "6"), line("T3", amount="7"))
     deliver(folder, TRANSACTIONS, SECOND, line("T3", amount="8"), line("T1", "2026-03-01", "9"))
 
-    results = load_transactions(spark, lake.base, batches_per_commit=batches_per_commit)
-
-    assert [(result.valid, result.new_rows) for result in results] == [(2, 1), (2, 1)]
+    run = load_transactions(spark, lake.base, batches_per_commit=batches_per_commit)
+
+    assert [(result.valid, result.new_rows) for result in run.reconciliations] == [(2, 1), (2, 1)]
+    assert run.figures() == {
+        "available": [FIRST, SECOND],
+        "finished": [],
+        "pending": [FIRST, SECOND],
+        "affected_months": ["2026-01", "2026-03"],
+        "new_rows": 2,
+        "already_present": 2,
+        "table_rows": 4,
+    }
     assert stored(lake, "txn_id", "month", "amount") == [
         ("T1", 1, "5.00"),
         ("T1", 3, "9.00"),
@@ -113,13 +123,15 @@ def test_a_stop_before_the_ledger_is_repaired_and_then_nothing_is_pending(spark,
     written = files_under(folder / "transformed")
     assert written and pending_batches(lake) == [FIRST]
 
-    assert [result.new_rows for result in load_transactions(spark, lake.base)] == [0]
+    rerun = load_transactions(spark, lake.base)
+    assert [result.new_rows for result in rerun.reconciliations] == [0]
     assert files_under(folder / "transformed") == written
     assert quarantined(lake, "txn_id") == [("T2",)]
 
     everything = files_under(folder)
     deliver(folder, TRANSACTIONS, FIRST, line("T3"), name="too late")
-    assert load_transactions(spark, lake.base) == []
+    idle = LoadRun(lake.typed(TRANSACTIONS), available=[FIRST], finished=[FIRST])
+    assert load_transactions(spark, lake.base) == idle
     assert files_under(folder) == everything
 
 
@@ -130,7 +142,8 @@ def test_a_batch_whose_counts_do_not_add_up_stays_pending(spark, lake, folder, m
     )
     deliver(folder, TRANSACTIONS, FIRST, line("T1"), line("T2"))
     deliver(folder, TRANSACTIONS, SECOND, line("T3"))
-    assert [result.status for result in load_transactions(spark, lake.base)] == ["FAIL", "PASS"]
+    results = load_transactions(spark, lake.base).reconciliations
+    assert [result.status for result in results] == ["FAIL", "PASS"]
     assert pending_batches(lake) == [FIRST]
 
 
@@ -146,17 +159,50 @@ def test_swapped_columns_are_refused_on_request(spark, lake, folder):
 def test_batches_without_a_valid_row_are_recorded_all_the_same(spark, lake, folder):
     deliver(folder, TRANSACTIONS, FIRST, line("T1", amount=""))
     deliver(folder, TRANSACTIONS, SECOND)
-    results = load_transactions(spark, lake.base)
+    results = load_transactions(spark, lake.base).reconciliations
     assert [(result.rows_read, result.rejected) for result in results] == [(1, 1), (0, 0)]
     assert stored(lake) == pending_batches(lake) == []
 
 
-def test_old_account_snapshots_are_read_once_and_the_newest_every_time(lake, folder):
+def test_only_account_snapshots_whose_files_changed_are_read_again(lake, folder, monkeypatch):
     deliver(folder, ACCOUNTS, SECOND, "A2")
     known_accounts(lake)
-    deliver(folder, ACCOUNTS, FIRST, "no longer read")
-    deliver(folder, ACCOUNTS, SECOND, "A3", name="b")
-    assert rows_of(known_accounts(lake).dropna()) == [("A1",), ("A2",), ("A3",)]
+    index, asked, read = files_under(folder), [], LandingZone.read_by_header
+    monkeypatch.setattr(LandingZone, "read_by_header", lambda *a: asked.append(a[2]) or read(*a))
+    known_accounts(lake)
+    assert files_under(folder) == index
+
+    late = folder / f"raw/accounts/ingest_date={FIRST}"
+    write_lines(late / "reordered.csv", "", '\ufeffstatus,"account_id"', "OPEN,A2", "OPEN,A3")
+    write_lines(late / "unrelated.csv", "branch,city", "B1,Oslo")
+    spans = [("A1", FIRST, FIRST), ("A2", FIRST, SECOND), ("A3", FIRST, FIRST)]
+    assert rows_of(known_accounts(lake)) == spans and asked == [[FIRST]]
+
+
+def test_an_account_added_to_an_older_snapshot_counts_for_loads_and_releases(spark, lake, folder):
+    deliver(folder, ACCOUNTS, SECOND, "A2")
+    deliver(folder, TRANSACTIONS, SECOND, line("T1", account="A9"))
+    load_transactions(spark, lake.base)
+    deliver(folder, ACCOUNTS, FIRST, "A9", name="late")
+    deliver(folder, TRANSACTIONS, THIRD, line("T2", account="A9"))
+    load_transactions(spark, lake.base)
+    assert (stored(lake, "txn_id"), quarantined(lake, "txn_id")) == ([("T2",)], [("T1",)])
+    assert release_orphans(spark, lake.base) == {(2026, 1): 1}
+    assert (stored(lake, "txn_id"), quarantined(lake)) == ([("T1",), ("T2",)], [])
+
+
+def test_a_load_parses_each_delivery_once(shuffling_spark, folder, written_plans, monkeypatch):
+    deliver(folder, TRANSACTIONS, FIRST, line("T1"), line("T1"), line("T2", account="A9"))
+    validate = validation.validate
+
+    def spoil_files_and_validate(*args):
+        deliver(folder, TRANSACTIONS, FIRST, *["overwritten for the test"] * 9)
+        return validate(*args)
+
+    monkeypatch.setattr(validation, "validate", spoil_files_and_validate)
+    run = load_transactions(shuffling_spark, str(folder))
+    assert run.reconciliations == [Reconciliation("transactions", FIRST, 3, 1, 1, 1, new_rows=1)]
+    assert sum(plan.count("FileScan csv") for plan in written_plans) == 2
 
 
 def test_corrections_replace_stored_rows_across_months(spark, lake, folder, two_months):
@@ -191,7 +237,6 @@ def test_orphans_are_released_once_their_account_is_delivered(spark, lake, folde
     held = [line("T1", account="A2"), line("T2", account="A3"), line("T3", "never", account="A2")]
     deliver(folder, TRANSACTIONS, FIRST, *held)
     load_transactions(spark, lake.base)
-    lake.ledger(CURATED_JOB).record([{"ingest_date": FIRST}])
     deliver(folder, ACCOUNTS, SECOND, "A2")
 
     with stopped_at(ParquetTable, "replace_partitions"):
@@ -200,7 +245,7 @@ def test_orphans_are_released_once_their_account_is_delivered(spark, lake, folde
 
     assert stored(lake, "txn_id", "amount", "ingest_date") == [("T1", "5.00", FIRST)]
     assert quarantined(lake, "txn_id") == [("T2",), ("T3",)]
-    assert lake.ledger(CURATED_JOB).finished() == set()
+    assert lake.revisions.unbuilt() == [(2026, 1)]
 
 
 def test_compaction_rewrites_only_months_of_several_small_files(spark, lake, folder, two_months):
@@ -211,6 +256,23 @@ def test_compaction_rewrites_only_months_of_several_small_files(spark, lake, fol
     assert len(files_under(folder / "transformed")) == 2 and stored(lake) == rows
 
 
+def test_the_next_job_restores_a_month_that_compaction_had_removed(spark, lake, two_months):
+    table = lake.typed(TRANSACTIONS)
+    table.append(transactions(spark, [txn("T3", "2026-01-11", "1.00")]))
+    rows = stored(lake)
+    with stopped_at(ParquetTable, "replace_partitions"):
+        compact_transactions(spark, lake.base)
+    table.empty([(2026, 1)])
+    load_transactions(spark, lake.base)
+    assert stored(lake) == rows
+
+
+def test_compaction_opens_no_file_of_the_months_that_it_leaves(spark, lake, folder, two_months):
+    for file in files_under(folder):
+        file.write_text("corrupted for the test, so that opening this file would fail")
+    assert compact_transactions(spark, lake.base) == []
+
+
 @asks("compact_transactions", "odd")
 def test_compaction_after_a_load_leaves_one_file_and_all_rows_in_each_month(answer):
     answer.assert_same(
