@@ -59,10 +59,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mixture takes from each document, beside its source's size and target."""
     docs = read_table(spark, folder, "documents")
-    sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
-    mixed = mixing.with_copies(sizes, defaults.mixture_rates(sizes, F.col("size")))
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    size, row = word_count("text").alias("size"), F.monotonically_increasing_id().alias("row")
+    sized = materialize(docs.select(row, "doc_id", "source", size))
+    rates = defaults.mixture_rates(sized, F.col("size"))
+    emitted = mixing.mix(sized, rates).groupBy("row").agg(F.sum("size").alias("taken"))
+    mixed = mixing.with_copies(sized, rates).join(emitted, "row", "left").fillna({"taken": 0})
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

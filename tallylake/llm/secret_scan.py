@@ -30,7 +30,7 @@ DICTIONARY = tuple(
     sample secret server service session set settings string test the this todo token true type
     update user util value view word write your""".split()
 )
-# Words beside a candidate that speak for a credential, for a mere reference, and for a sample.
+# Words beside a candidate that speak for a credential, for a mere identifier, and for a sample.
 _NEIGHBOURS = (
     "key|token|secret|pass|pwd|auth|bearer|credential|://",
     r"sha\d|md5|hash|checksum|digest|commit|revision|etag|integrity|cache|public|number|\bu*id\b",

@@ -27,7 +27,7 @@ _CREDENTIALS = (
     "Authorization: Bearer %s",
     "postgres://admin:%s@db.internal/shop",
 )
-_REFERENCES = (
+_CITATIONS = (
     "commit %s",
     "sha256: %s",
     "md5=%s",
@@ -74,7 +74,7 @@ _CASES = (
     (True, ("key_body",), _KEY_BLOCKS, _ANY_PATHS),
     (False, ("placeholder", "identifier"), _CREDENTIALS, _ANY_PATHS),
     (False, ("chosen",), _CREDENTIALS, _SAMPLE_PATHS),
-    (False, (*_RANDOM, "digits"), _REFERENCES, _ANY_PATHS),
+    (False, (*_RANDOM, "digits"), _CITATIONS, _ANY_PATHS),
     (False, _RANDOM, _SAMPLES, _ANY_PATHS),
     (False, ("hex", "uuid", "digits", "identifier", "shouting"), _PROSE, _ANY_PATHS),
     (False, ("letters", "base64"), _PROSE, _SAMPLE_PATHS + _PLAIN_PATHS),

@@ -77,9 +77,9 @@ def test_boxes_and_an_earlier_kth_result_spare_most_leaves(spark, monkeypatch):
 
 
 def test_quantizing_floors_and_marks_what_is_not_finite(spark):
-    values = [0.5, -0.0001, 0.9999, None, math.nan, math.inf, -math.inf]
+    values = [0.5, -0.0001, 0.9999, 3e38, None, math.nan, math.inf, -math.inf]
     rows = frame(spark, [(values,), (None,)], "v array<float>").select(kdtree.quantize("v"))
-    assert [row[0] for row in rows.collect()] == [[512, -1, 1023, None, None, None, None], None]
+    assert [row[0] for row in rows.collect()] == [[512, -1, 1023, 2**63 - 1, *[None] * 4], None]
 
 
 def test_the_query_equals_its_statement(spark):
