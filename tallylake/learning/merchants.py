@@ -27,6 +27,7 @@ PRIOR_MEMBERS = 10
 
 # Circles go by number: the hash of their first merchant or of their city, or this one.
 _EVERYONE = 0
+_LONGEST_PAGE = 1 << 16
 # Who chooses a taste in each step of the propagation, from the tastes of the other side.
 _STEPS = ("customer_id", "merchant", "customer_id")
 
@@ -61,8 +62,8 @@ def recommend_merchants(fact: DataFrame, count: int = 5) -> DataFrame:
 def offers(customers: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
     """The head of each circle's ranking for each member, long enough to hold `count` new ones.
 
-    A ranking is cut into pages of doubling length, so a member asks for a few pages however long
-    their history is. Everyone asks for the same first ones, so the join is salted.
+    A ranking is cut into pages whose length doubles up to a limit, so even a long history asks for
+    few pages. Everyone asks for the same first ones, so the join is salted.
     """
     reach = F.col("merchants_paid") + count
     # Spark's size estimates ignore that the join multiplies rows, and would leave it to few tasks.
@@ -78,7 +79,8 @@ def offers(customers: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
 
 
 def _page_of(place: Column) -> Column:
-    return F.length(F.bin(F.shiftright(place, 3))) - 1
+    doublings = F.length(F.bin(F.shiftright(F.least(place, F.lit(_LONGEST_PAGE - 1)), 3))) - 1
+    return (doublings + F.floor(place / _LONGEST_PAGE)).cast("int")
 
 
 def _customer_circles(paid: DataFrame) -> DataFrame:
