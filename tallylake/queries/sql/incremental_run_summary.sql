@@ -10,13 +10,13 @@ WITH typed AS (
     SELECT *, bool_or(NOT built) OVER (PARTITION BY label) AS rebuilt FROM typed
 ), jobs (job, seen, done, months, grown, present, size) AS (
     SELECT 'transactions', (SELECT list(DISTINCT ingest_date) FROM raw_transactions),
-        (SELECT list(ingest_date) FROM load_state WHERE job = 'transactions'),
+        (SELECT list(DISTINCT ingest_date) FROM load_state WHERE job = 'transactions'),
         list(DISTINCT label) FILTER (added), count(*) FILTER (added),
         (SELECT count(*) FROM pending_transactions) - count(*) FILTER (added), count(*)
     FROM typed
     UNION ALL
     SELECT 'curated', list(DISTINCT ingest_date),
-        (SELECT list(ingest_date) FROM load_state WHERE job = 'curated'),
+        (SELECT list(DISTINCT ingest_date) FROM load_state WHERE job = 'curated'),
         list(DISTINCT label) FILTER (rebuilt),
         count(*) FILTER (owned AND rebuilt AND (added OR NOT built)), NULL,
         count(*) FILTER (owned AND (rebuilt OR NOT added))
