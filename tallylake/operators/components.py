@@ -3,7 +3,7 @@
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of passes grows with the logarithm of a component's size, not with the length of its
 chains, and no step adds edges. Neighbourhoods are only ever reduced to their minimum, never
-gathered, so a node may have any number of them.
+gathered, and the joins are salted, so a node may have any number of them.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import salted_lookup
 from tallylake.sources.scratch import Relay
 
 
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(links):
-        links = passes.advance(_small_star(_large_star(links)))
+        links = passes.advance(_small_star(_large_star(links), origin=links))
     return links.toDF("node", "component")
 
 
@@ -36,17 +36,18 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node that it knows, itself included."""
     least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
     return (
-        lookup(links, least, ["low"], "left")
+        salted_lookup(links, least, ["low"], "left", spread_by=["high"])
         .select("high", F.coalesce("least", "low").alias("low"))
         .distinct()
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, origin: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return lookup(links, least, ["high"]).select(moved, "least").toDF("high", "low").distinct()
+    joined = salted_lookup(links, least, ["high"], spread_by=["low"], origin=origin)
+    return joined.select(moved, "least").toDF("high", "low").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

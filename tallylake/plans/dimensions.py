@@ -44,15 +44,18 @@ def load_snapshot(lake: Lake, feed: Feed, ingest_date: str | None = None) -> Rec
         if not table.exists():
             table.replace(no_rows(lake.spark, feed.typed.ddl))
         return Reconciliation(feed.name, None)
-    label, raw = snapshot
+    label, delivered = snapshot
     customers = None if feed is CUSTOMERS else lake.typed(CUSTOMERS).read()
-    with staged(validation.validate(feed, raw, customers)) as checked:
+    with (
+        staged(feed.raw.conform(delivered)) as raw,
+        staged(validation.validate(feed, raw, customers)) as checked,
+    ):
         run_together(
             lake.spark,
             lambda: table.replace(validation.accepted(feed, checked)),
             lambda: quarantine.replace(validation.rejected(feed, checked).hint("rebalance")),
         )
-    counts = reconcile(feed, raw, table.read(), quarantine.read()).collect()
+        counts = reconcile(feed, raw, table.read(), quarantine.read()).collect()
     result = Reconciliation(feed.name, **(counts[0].asDict() if counts else {"ingest_date": label}))
     result.report()
     return result
