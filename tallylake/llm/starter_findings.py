@@ -66,7 +66,7 @@ _RANDOM = ("hex", "letters", "base64", "uuid")
 # Whether it is a secret, for kinds of values in kinds of lines and paths.
 _CASES = (
     (True, _RANDOM, _CREDENTIALS, _ANY_PATHS),
-    (True, ("hex", "letters"), _CREDENTIALS, _ANY_PATHS),
+    (True, ("hex", "letters", "digits"), _CREDENTIALS, _ANY_PATHS),
     (True, ("chosen",), _CREDENTIALS, _SETTINGS_PATHS + _PLAIN_PATHS),
     (True, ("issued",), _CREDENTIALS + _PROSE, _ANY_PATHS),
     (True, ("issued",), _PROSE, _ANY_PATHS),
@@ -76,7 +76,8 @@ _CASES = (
     (False, ("chosen",), _CREDENTIALS, _SAMPLE_PATHS),
     (False, (*_RANDOM, "digits"), _CITATIONS, _ANY_PATHS),
     (False, _RANDOM, _SAMPLES, _ANY_PATHS),
-    (False, ("hex", "uuid", "digits", "identifier", "shouting"), _PROSE, _ANY_PATHS),
+    (False, ("hex", "uuid", "digits"), _PROSE, _ANY_PATHS),
+    (False, ("identifier", "shouting"), _PROSE, _ANY_PATHS),
     (False, ("letters", "base64"), _PROSE, _SAMPLE_PATHS + _PLAIN_PATHS),
 )
 
@@ -136,7 +137,7 @@ def _values() -> dict[str, Column]:
         "key_body": F.concat_ws("\n", F.array_repeat(noise, 1 + _draw("length", 8))),
         "placeholder": _pick("placeholder", _PLACEHOLDERS),
         "identifier": _pick("style", identifiers),
-        "shouting": F.upper(F.concat(first, second, third, first)),
+        "shouting": some(F.translate(digest, "0123456789abcdef", "AEEIOUCDHLMNRSTX"), 16, 32),
     }
 
 
