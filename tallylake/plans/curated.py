@@ -6,6 +6,7 @@ import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from tallylake.schemas import (
     TableSchema,
 )
 from tallylake.sources.lake import Lake, TypedLayer
-from tallylake.sources.ledger import CURATED_JOB, LOAD_JOB
+from tallylake.sources.ledger import CURATED_JOB, LOAD_JOB, batches_in
 from tallylake.sources.tables import partition_sizes
 
 log = logging.getLogger(__name__)
@@ -91,27 +92,27 @@ def build_curated(
     lake = Lake.recovered(spark, base)
     typed = source or _loaded_layer(lake)
     fact, ledger = lake.curated(FACT), lake.ledger(CURATED_JOB)
-    sizes, finished = tally(typed.transactions), sorted(ledger.finished())
+    available, finished = partial(batches_in, typed.transactions), sorted(ledger.finished())
+    # Parquet's dictionaries rule out the files that hold only built batches.
+    unbuilt = tally(typed.transactions.where(~F.col("ingest_date").isin([] if full else finished)))
     # A batch that is delivered but not recorded as loaded may be half written.
     loading = lake.ledger(LOAD_JOB).pending(lake.landing.batches(TRANSACTIONS.name))
-    available = sorted({batch for batch, *_ in sizes}.difference(loading))
-    due = {b for b in (available if full else ledger.pending(available)) if not until or b <= until}
+    due = sorted({b for b, *_ in unbuilt if b not in loading and (until is None or b <= until)})
     revised = lake.revisions.unbuilt()
-    log.info("%d of %d batches are pending for the curated layer", len(due), len(available))
+    log.info("%d batches are pending for the curated layer", len(due))
     if not due and revised is None:
         return CuratedBuild(fact, available, finished)
 
-    transactions, touched = Counter(), {*(revised or ()), *(fact.partitions() if full else ())}
-    for (batch, year, month), rows in sizes.items():
-        transactions[year, month] += rows
-        if batch in due:
-            touched.add((year, month))
-    months = sorted(touched)
+    gained = ((year, month) for batch, year, month in unbuilt if batch in due)
+    months = sorted({*gained, *(revised or ()), *(fact.partitions() if full else ())})
     before = fact.read_partitions(months).count() if fact.exists() else 0
-    fact_rows = rebuild(lake, typed, months)
-    checks = [JoinCheck(*month, transactions[month], fact_rows[month]) for month in months]
-    growth = fact_rows.total() - before
-    build = CuratedBuild(fact, available, finished, sorted(due), months, growth, checks)
+    fact_rows, transactions = run_together(
+        spark,
+        lambda: rebuild(lake, typed, months),
+        lambda: partition_sizes(typed.transactions.where(in_months(months)), MONTH),
+    )
+    checks = [JoinCheck(*month, transactions.get(month, 0), fact_rows[month]) for month in months]
+    build = CuratedBuild(fact, available, finished, due, months, fact_rows.total() - before, checks)
     build.report()
     ledger.record([{"ingest_date": batch} for batch in build.pending])
     lake.revisions.mark_built()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from tallylake.functions.months import Month
@@ -13,24 +13,24 @@ from tallylake.sources.tables import ParquetTable
 class RunSummary:
     """A job's batches as it found them, and the months and net rows that it wrote to its table.
 
-    `finished` is the job's whole state before the run, and `pending` what it took of `available`.
+    `finished` is the job's whole state before the run, and `pending` what it took of the batches
+    that were `available`. Those and the table's size can cost a scan, so they come on request.
     """
 
     table: ParquetTable
-    available: Sequence[str]
+    available: Callable[[], Sequence[str]]
     finished: Sequence[str]
     pending: Sequence[str] = ()
     affected_months: Sequence[Month] = ()
     new_rows: int = 0
 
     def table_rows(self) -> int:
-        """The table's size now. Counting opens every file, so it is done only on request."""
         return self.table.read().count()
 
     def figures(self) -> dict[str, object]:
         """The summary as plain values, with the table's size and with months as yyyy-MM."""
         return {
-            "available": list(self.available),
+            "available": list(self.available()),
             "finished": list(self.finished),
             "pending": list(self.pending),
             "affected_months": [f"{year:04}-{month:02}" for year, month in self.affected_months],

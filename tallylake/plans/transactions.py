@@ -20,7 +20,7 @@ from tallylake.quality.reconciliation import Reconciliation, reconcile
 from tallylake.schemas import MONTH, TRANSACTIONS
 from tallylake.sources.lake import Lake
 from tallylake.sources.ledger import LOAD_JOB
-from tallylake.sources.scratch import materialize, staged
+from tallylake.sources.scratch import materialize, released_afterwards, staged
 from tallylake.sources.tables import partition_sizes
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,7 @@ def load_transactions(
     pending = ledger.pending(available)
     log.info("%d of %d transaction batches are pending", len(pending), len(available))
     if not pending:
-        return LoadRun(table, available, finished)
+        return LoadRun(table, lambda: available, finished)
     step, loaded, months = batches_per_commit or len(pending), [], set()
     for start in range(0, len(pending), step):
         results, touched = _load_batches(lake, pending[start : start + step], merge, check_headers)
@@ -86,7 +86,7 @@ def load_transactions(
         loaded += results
         months |= touched
     written = sum(result.new_rows for result in loaded)
-    return LoadRun(table, available, finished, pending, sorted(months), written, loaded)
+    return LoadRun(table, lambda: available, finished, pending, sorted(months), written, loaded)
 
 
 def preview_load(raw: DataFrame, accounts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def _load_batches(
     """The files are parsed once. Each later step reads only the columns that it needs of them."""
     quarantine, folders = lake.quarantine(TRANSACTIONS), [(batch,) for batch in batches]
     delivered = TRANSACTIONS.raw.conform(lake.landing.read(TRANSACTIONS, batches, check_headers))
-    with ExitStack() as working:
+    with released_afterwards(), ExitStack() as working:
         raw, accounts = run_together(
             lake.spark,
             lambda: working.enter_context(staged(delivered)),

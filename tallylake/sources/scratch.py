@@ -10,13 +10,16 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources import files
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("working tables", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's working space. Only a local session may go without naming one."""
@@ -49,27 +52,45 @@ def session_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows now and return them from a working table that lasts until Spark exits."""
-    return Relay().advance(rows)
+    """Compute rows now and return them from a working table.
+
+    It lasts until Spark exits, or until the end of an enclosing `released_afterwards`.
+    """
+    table = Relay()
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(table.release)
+    return table.advance(rows)
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove what this thread materializes within the block, as a step that repeats should."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 class Relay:
     """A chain of working tables, each computed from the one before, which it then replaces."""
 
     def __init__(self) -> None:
-        self._previous = None
+        self._latest = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Write the next table and remove the last. The final one lasts until Spark exits."""
         folder = new_folder(rows.sparkSession, "rows")
         written = _write_and_read(rows, folder)
-        store, location = files.resolve(rows.sparkSession, folder)
+        self.release()
+        store, location = self._latest = files.resolve(rows.sparkSession, folder)
         store.deleteOnExit(location)
-        if self._previous is not None:
-            store.delete(self._previous, True)
-        self._previous = location
         return written
 
+    def release(self) -> None:
+        if self._latest:
+            (store, location), self._latest = self._latest, None
+            store.cancelDeleteOnExit(location)
+            store.delete(location, True)
+
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:

@@ -14,7 +14,7 @@ from tallylake.plans.merge import stored_rivals, swap_rows
 from tallylake.quality import validation
 from tallylake.schemas import MONTH, TRANSACTION_KEY, TRANSACTIONS, TableSchema, text_columns
 from tallylake.sources.lake import Lake
-from tallylake.sources.scratch import staged
+from tallylake.sources.scratch import released_afterwards, staged
 from tallylake.sources.tables import ParquetTable, partition_sizes
 
 # A stored row has to be ranked against copies that arrive later, so it keeps its file and any
@@ -46,6 +46,7 @@ def load_transactions(
     def load(raw: DataFrame, micro_batch: int) -> None:
         lake.recover()
         with (
+            released_afterwards(),
             staged(raw) as parsed,
             staged(validation.check(TRANSACTIONS, parsed, accounts())) as checked,
         ):

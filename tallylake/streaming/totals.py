@@ -13,6 +13,7 @@ from tallylake.plans import marts
 from tallylake.quality import validation
 from tallylake.schemas import AMOUNT, CASH_FLOW_TYPES, NET, TRANSACTIONS, TableSchema, text_columns
 from tallylake.sources.lake import Lake
+from tallylake.sources.scratch import materialize, released_afterwards
 
 VALIDATION_COUNTS = TableSchema(
     "validation_counts",
@@ -41,7 +42,8 @@ def validation_counts(
     keys = ["ingest_date", "source_file", "outcome"]
 
     def count(raw: DataFrame) -> DataFrame:
-        checked = validation.check(TRANSACTIONS, raw, accounts())
+        parsed = materialize(raw.drop("txn_type", "category", "merchant"))
+        checked = validation.check(TRANSACTIONS, parsed, accounts())
         outcomes = checked.withColumn("outcome", F.coalesce("reject_reason", F.lit("valid")))
         return outcomes.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
@@ -82,8 +84,9 @@ def _accumulate(
         if micro_batch != (0 if covered is None else covered + 1):
             raise RuntimeError(f"{table.path} and its stream's checkpoint do not belong together")
         sums = (F.sum(name).alias(name) for name in schema.columns if name not in keys)
-        old_and_new = table.read().unionByName(summarize(rows))
-        table.publish(old_and_new.groupBy(*keys).agg(*sums), micro_batch)
+        with released_afterwards():
+            old_and_new = table.read().unionByName(summarize(rows))
+            table.publish(old_and_new.groupBy(*keys).agg(*sums), micro_batch)
 
     writer = arrivals.writeStream.foreachBatch(add)
     return writer.option("checkpointLocation", lake.stream_checkpoint(schema.name))

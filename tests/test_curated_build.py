@@ -7,7 +7,7 @@ import pytest
 from tallylake.functions.months import Period
 from tallylake.plans.account_totals import ACCOUNT_TOTALS, fold_account_totals
 from tallylake.plans.corrections import load_corrections
-from tallylake.plans.curated import CuratedBuild, JoinCheck, build_curated, write_fact
+from tallylake.plans.curated import JoinCheck, build_curated, write_fact
 from tallylake.plans.restatement import restate_segments
 from tallylake.reports.standard import run_report
 from tallylake.schemas import (
@@ -94,7 +94,8 @@ def test_a_first_build_writes_all_tables_and_a_second_writes_nothing(spark, load
         ("C1", "Retail", "Bond", 2, 4_000_000_000, "4020000000.00", "1.01")
     ]
     written = files_under(folder)
-    assert build_curated(spark, loaded.base) == CuratedBuild(loaded.curated(FACT), [BATCH], [BATCH])
+    idle = {"finished": [BATCH], "pending": [], "affected_months": [], "new_rows": 0}
+    assert build_curated(spark, loaded.base).figures() == build.figures() | idle
     assert files_under(folder) == written
 
 

@@ -126,6 +126,24 @@ def test_a_relay_keeps_only_its_latest_table(spark):
     assert rows_of(second) == [(1,), (2,), (3,)]
 
 
+def test_a_repeating_step_releases_only_its_own_working_tables(spark):
+    def folder_of(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
+
+    lasting = folder_of(scratch.materialize(spark.range(1)))
+    with scratch.released_afterwards():
+        passing = folder_of(scratch.materialize(spark.range(1)))
+    assert lasting.exists() and not passing.exists()
+
+
+def test_a_note_is_replaced_on_a_store_other_than_the_local_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.notes.link./lake", tmp_path.as_uri())
+    for text in ("first", "second"):
+        files.write_note(session, "viewfs://notes/lake/note", text)
+        assert files.read_note(session, "viewfs://notes/lake/note") == text
+
+
 def test_staged_rows_live_in_the_shared_folder_for_the_length_of_the_block(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     with scratch.staged(spark.range(3, numPartitions=1)) as rows:

@@ -7,7 +7,7 @@ from tallylake.plans.compaction import compact_transactions
 from tallylake.plans.corrections import load_corrections
 from tallylake.plans.known_accounts import known_accounts
 from tallylake.plans.orphans import release_orphans
-from tallylake.plans.transactions import LoadRun, load_transactions, pending_batches
+from tallylake.plans.transactions import load_transactions, pending_batches
 from tallylake.quality import validation
 from tallylake.quality.reconciliation import Reconciliation
 from tallylake.queries.statements import statement
@@ -130,8 +130,8 @@ def test_a_stop_before_the_ledger_is_repaired_and_then_nothing_is_pending(spark,
 
     everything = files_under(folder)
     deliver(folder, TRANSACTIONS, FIRST, line("T3"), name="too late")
-    idle = LoadRun(lake.typed(TRANSACTIONS), available=[FIRST], finished=[FIRST])
-    assert load_transactions(spark, lake.base) == idle
+    idle = load_transactions(spark, lake.base)
+    assert idle.available() == idle.finished == [FIRST] and not idle.pending + idle.reconciliations
     assert files_under(folder) == everything
 
 
