@@ -23,7 +23,7 @@ from tallylake.llm.batches import hash_strings, offsets_of, split_terms
 
 _STEM_LETTERS = 5
 _HASHES = 2
-_WINDOWS_AT_ONCE = 1 << 14
+_WINDOWS_AT_ONCE, _EXAMPLES_AT_ONCE = 1 << 14, 1 << 10
 _EVIDENCE_SIGMAS, _EVIDENCE_SCALE = 3.0, 4.0
 # Weak responses are damped rather than cut off, so that harmless texts are ranked too.
 _LEAK = 0.1
@@ -61,8 +61,10 @@ class ConvNet:
 
     def _rows(self, buckets: np.ndarray) -> np.ndarray:
         """The rows of some words' buckets, and a blank word after them."""
-        found = pc.index_in(buckets.ravel(), pa.array(self.buckets)).fill_null(_BLANK).to_numpy()
-        return np.append(found, np.full(_HASHES, _BLANK, np.int32)).reshape(-1, _HASHES)
+        rows = np.searchsorted(self.buckets, buckets)
+        if len(self.buckets):
+            rows[self.buckets.take(rows, mode="clip") != buckets] = _BLANK
+        return np.vstack([rows, np.full(_HASHES, _BLANK)])
 
     def _vectors(self, rows: np.ndarray, evidence: np.ndarray) -> np.ndarray:
         word, stem = rows.T
@@ -110,12 +112,13 @@ def fit(
     inside = (np.arange(max(widths)) < reach[:, None])[:, :, None]
     filters = random.normal(0, 0.1, (len(reach), max(widths), _HASHES + dimensions))
     filters[:, :, :_HASHES] = random.uniform(0, 1, (len(reach), max(widths), _HASHES))
-    embeddings = random.normal(0, _EMBEDDING_SPREAD, (len(buckets) + 1, dimensions))
+    embeddings = random.standard_normal((len(buckets) + 1, dimensions), np.float32)
+    embeddings *= _EMBEDDING_SPREAD
     embeddings[_BLANK] = 0
     net = ConvNet(
         buckets,
         _evidence(positive, negative, prior),
-        embeddings.astype(np.float32),
+        embeddings,
         (filters * inside).astype(np.float32),
         np.zeros(len(reach), np.float32),
         np.zeros(len(reach), np.float32),
@@ -124,15 +127,12 @@ def fit(
     if len(set(labels)) < 2:
         return net
 
-    ends = offsets_of([len(example) for example in examples])[1:]
-    texts = np.split(net._rows(np.concatenate(examples)), ends)
-    blank = texts.pop()
     without_own = _evidence(positive, negative - 1, prior), _evidence(positive - 1, negative, prior)
     adam = _Adam(net.filters, net.filter_bias, net.weights, net.bias)
     for step in range(steps):
         gradients, pace = [], 1 - step / steps
-        for chosen in random.integers(len(texts), size=_BATCH):
-            rows, label = np.concatenate([texts[chosen], blank]), labels[chosen]
+        for chosen in random.integers(len(examples), size=_BATCH):
+            rows, label = net._rows(examples[chosen]), labels[chosen]
             vectors = net._vectors(rows, without_own[label])
             pooled, winners = net._pool(vectors, np.arange(len(rows) - 1))
             error = net._output(pooled) - label
@@ -148,17 +148,24 @@ def fit(
 
 def _texts_per_bucket(examples: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
     """The buckets of two or more examples, and how many positive and negative ones have each."""
-    distinct = [np.unique(example) for example in examples]
-    buckets, which = np.unique(np.concatenate([np.zeros(0, np.int32), *distinct]), False, True)
-    texts = np.bincount(which)
-    positive = np.bincount(which, np.repeat(labels, [len(own) for own in distinct]))
-    kept = texts >= 2
-    return buckets[kept], positive[kept], (texts - positive)[kept]
+    seen = np.zeros(0, np.int32)
+    for first in range(0, len(examples), _EXAMPLES_AT_ONCE):
+        seen = _distinct(np.concatenate(examples[first : first + _EXAMPLES_AT_ONCE]), seen)
+    negative, positive = texts = np.zeros((2, len(seen)), np.int32)
+    for example, label in zip(examples, labels):
+        texts[label, np.searchsorted(seen, _distinct(example))] += 1
+    kept = positive + negative >= 2
+    return seen[kept], positive[kept], negative[kept]
+
+
+def _distinct(*buckets: np.ndarray) -> np.ndarray:
+    ascending = np.sort(np.concatenate(buckets, axis=None))
+    return np.append(ascending[:1], ascending[1:][ascending[1:] != ascending[:-1]])
 
 
 def _evidence(positive: np.ndarray, negative: np.ndarray, prior: float) -> np.ndarray:
     """How far the lower Wilson bound of each bucket's positive share lies above the prior."""
-    positive, negative, z = np.maximum(positive, 0), np.maximum(negative, 0), _EVIDENCE_SIGMAS
+    positive, negative, z = np.maximum(positive, 0.0), np.maximum(negative, 0.0), _EVIDENCE_SIGMAS
     texts = positive + negative
     doubt = z * np.sqrt(positive * negative / np.maximum(texts, 1) + z * z / 4)
     lead = (positive + z * z / 2 - doubt) / (texts + z * z) - prior

@@ -46,7 +46,7 @@ def train(
         return as_lists(convnet.hash_words(terms.vocabulary)[terms.ids].ravel(), 2 * terms.lengths)
 
     bound_batches(docs.sparkSession)
-    shuffled = _verdicts(labels).orderBy(F.xxhash64("doc_id"), "doc_id")
+    shuffled = _known_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = shuffled.where("toxic").limit(max_toxic)
     chosen = chosen.union(shuffled.where("NOT toxic").limit(max_clean))
     texts = (
@@ -56,8 +56,10 @@ def train(
     )
     with staged(texts) as hashed:
         sample = _within_budget(hashed, max_toxic + max_clean, max_words)
-    examples = [row.values.to_numpy().reshape(-1, 2) for row in sample["buckets"]]
-    return convnet.fit(examples, sample["toxic"].to_pylist())
+    # Views of the fetched rows, in an order that does not depend on the tasks.
+    order = np.argsort(sample["draw"].to_numpy()).tolist()
+    examples = [sample["buckets"][at].values.to_numpy().reshape(-1, 2) for at in order]
+    return convnet.fit(examples, sample["toxic"].to_numpy()[order])
 
 
 def score(docs: DataFrame, model: convnet.ConvNet, text_column: str = "text") -> DataFrame:
@@ -83,7 +85,7 @@ def calibrate(scored: DataFrame, labels: DataFrame, *, min_examples: int = 20) -
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
     histogram = (
         scored.select("doc_id", "lang", step.alias("step"))
-        .join(_verdicts(labels), "doc_id")
+        .join(_known_labels(labels), "doc_id")
         .groupBy("lang", "step")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
@@ -133,13 +135,13 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return unpack(keyed.join(rejected, "identity", "left_anti"))
 
 
-def _verdicts(labels: DataFrame) -> DataFrame:
+def _known_labels(labels: DataFrame) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
     return known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
 
 
 def _within_budget(hashed: DataFrame, max_texts: int, max_words: int) -> pa.Table:
-    """The distinct texts in the order of their draws, for as long as the budgets last."""
+    """The distinct texts with the least draws, for as long as the budgets last."""
     words = F.size("buckets") / 2
     sized = hashed.where(words <= max_words / 10).withColumn("words", words)
     sizes = sized.select("draw", "words").distinct().orderBy("draw").limit(max_texts).toArrow()
@@ -147,4 +149,4 @@ def _within_budget(hashed: DataFrame, max_texts: int, max_words: int) -> pa.Tabl
     within = F.col("draw") <= int(affordable[-1]) if len(affordable) else F.lit(False)
     texts = sized.where(within).groupBy("draw")
     sample = texts.agg(F.bool_or("toxic").alias("toxic"), F.first("buckets").alias("buckets"))
-    return sample.toArrow().sort_by("draw")
+    return sample.toArrow()
