@@ -75,7 +75,7 @@ def json_state_handover(spark: SparkSession, folder: str) -> DataFrame:
         return json.loads(files.read_note(spark, state_file) or "{}").get(FINISHED_KEY, [])
 
     first = load()
-    reopened = set(first.finished).intersection(first.available)
+    reopened = set(first.finished).intersection(first.available())
     kept = [batch for batch in listed() if batch not in reopened]
     files.write_note(spark, state_file, json.dumps({FINISHED_KEY: kept}))
     loaded_in = dict.fromkeys(first.pending, 1) | dict.fromkeys(load().pending, 2)
