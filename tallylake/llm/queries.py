@@ -90,8 +90,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     Nothing is learned from the labels of the documents that are ``held_out``.
     """
-    docs = read_table(spark, folder, "documents")
-    return toxicity.screen(docs, defaults.training_labels(spark, folder)).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
+    return toxicity.screen(docs, defaults.training_labels(spark, folder), keep_text=False).select(
         "doc_id",
         defaults.held_out().alias("held_out"),
         "score",

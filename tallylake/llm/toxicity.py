@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import convnet
 from tallylake.llm.batches import as_lists, bound_batches, split_terms
-from tallylake.llm.columns import identity, pack, text_of, unpack
+from tallylake.llm.columns import pack, text_of, unpack
 from tallylake.operators.joins import salted_lookup
 from tallylake.sources.scratch import materialize, staged
 
@@ -116,23 +116,21 @@ def judge(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     return unpack(joined, threshold=threshold, rejected=F.col("score") >= threshold)
 
 
-def screen(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train, score, calibrate and judge, reading each text once for its score.
+def screen(docs: DataFrame, labels: DataFrame, *, keep_text: bool = True) -> DataFrame:
+    """Train, score, calibrate and judge: every row with ``score``, ``threshold`` and ``rejected``.
 
-    One row per row of `docs`: ``doc_id``, ``lang``, ``score``, ``threshold``, ``rejected`` and the
-    row's ``identity``. Other columns are ignored.
+    Each text is scored once and never shuffled. The scored rows wait in a working table while the
+    thresholds are found, which is far smaller without `keep_text`.
     """
-    used = "doc_id", "lang", "text"
-    rows = docs.select(*used, identity(*used).alias("identity"))
-    scored = materialize(score(rows, train(docs, labels)).drop("text"))
+    scored = score(docs, train(docs, labels))
+    scored = materialize(scored if keep_text else scored.drop("text"))
     return judge(scored, calibrate(scored, labels))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows that `screen` does not reject, unchanged, whether or not their ids are unique."""
-    rejected = materialize(screen(docs, labels).where("rejected").select("identity").distinct())
-    keyed = pack(docs, identity=identity("doc_id", "lang", "text"))
-    return unpack(keyed.join(rejected, "identity", "left_anti"))
+    packed = pack(docs, **{name: F.col(name) for name in ("doc_id", "lang", "text")})
+    return unpack(screen(packed, labels, keep_text=False).where("NOT rejected"))
 
 
 def _known_labels(labels: DataFrame) -> DataFrame:
