@@ -43,13 +43,6 @@ def running_sums(numbers: Column) -> Column:
     return bind(numbers, accumulate)
 
 
-def identity(id_column: str, *content: str) -> Column:
-    """A key that finds a row again even if its id is null or repeats. It sorts by id, null last."""
-    key = F.col(id_column)
-    digest = F.xxhash64(*content)
-    return F.struct(key.isNull().alias("unnamed"), key.alias("id"), digest.alias("digest"))
-
-
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """Put a caller's columns away in a struct ``row``, where no working column can clash."""
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.batches import bound_batches
-from tallylake.llm.columns import identity, pack, text_of, unpack
+from tallylake.llm.columns import pack, text_of, unpack
 from tallylake.llm.trie_join import hamming_links
 from tallylake.operators.components import connected_components
 from tallylake.operators.joins import salted_lookup
@@ -85,11 +85,14 @@ def drop_near_duplicates(
 
     Rows that tie are told apart by a hash of their content, so reruns keep the same one.
     """
-    keyed = pack(docs, doc_id=identity(id_column, text_column), text=F.col(text_column))
+    # This finds a row again even if its id is null or repeats, and sorts by id with null last.
+    identity = F.struct(F.isnull(id_column), id_column, F.xxhash64(text_column))
+    keyed = pack(docs, doc_id=identity, text=F.col(text_column), key=identity.cast("string"))
     classes = near_duplicate_classes(keyed, shingle_words=shingle_words, max_distance=max_distance)
-    keepers = materialize(classes.select(F.col("component_id").alias("doc_id")).distinct())
-    kept = keyed.drop("text").join(keepers, "doc_id", "left_semi")
-    repeats = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string")))
+    keepers = classes.select(F.col("component_id").cast("string").alias("key")).distinct()
+    # A plain key and an inner join let the window reuse the join's shuffle of the texts.
+    kept = keyed.select("row", "key").join(materialize(keepers), "key")
+    repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
     return unpack(kept.withColumn("copy", F.row_number().over(repeats)).where("copy = 1"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import queries, simhash
 from tallylake.llm.trie_join import hamming_links
+from tests.comparison import plan_of
 from tests.llm import corpus
 from tests.llm.corpus import bag, frame, prose
 
@@ -76,11 +77,11 @@ def test_odd_rows_get_their_fingerprints_and_classes(shuffling_spark):
     assert bag((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in found) == bag(expected)
 
 
-def test_exactly_one_row_of_each_class_stays(spark):
+def test_exactly_one_row_of_each_class_stays(shuffling_spark):
     copies = [(None, "again " * 50), (None, prose(3, 30)), *((50 + n, "ONE") for n in range(200))]
-    docs = corpus.with_clashes(frame(spark, [*corpus.ODD_ROWS, *copies]))
+    docs = corpus.with_clashes(frame(shuffling_spark, [*corpus.ODD_ROWS, *copies]))
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and plan_of(kept).count("Exchange") == 2
     expected = {row for row in corpus.ODD_ROWS if row[0] not in (1, 2)}
     assert bag(kept.select("doc_id", "text")) == bag(expected)
 
