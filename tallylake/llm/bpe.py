@@ -126,6 +126,9 @@ class Encoder:
         rest, self._unscanned = self._unscanned, ""
         return self._split(rest, last=True)
 
+    def encode(self, text: str) -> bytes:
+        return b"".join([*map(self.feed, _chunks(text)), self.finish()])
+
     def _split(self, text: str, last: bool) -> bytes:
         pieces, growing, self._unsplit = self._pieces(self._unsplit + text), "", ""
         if pieces and not last:
@@ -189,6 +192,9 @@ class Decoder:
         """Return U+FFFD for a character left unfinished, and get ready for another text."""
         return self._characters.decode(b"", final=True)
 
+    def decode(self, ids: np.ndarray) -> str:
+        return "".join([*(self.feed(chunk.tolist()) for chunk in _chunks(ids)), self.finish()])
+
 
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", output: str = "token_ids"
@@ -203,11 +209,7 @@ def encode(
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts in batches:
-            packed = [
-                b"".join([*map(encoder.feed, _chunks(text.as_py())), encoder.finish()])
-                for text in texts
-            ]
-            yield as_lists(np.frombuffer(b"".join(packed), "<i4"), [len(p) // 4 for p in packed])
+            yield _as_id_lists([encoder.encode(text.as_py()) for text in texts])
 
     bound_batches(docs.sparkSession)
     return docs.withColumn(output, bpe_encode(text_of(text_column)))
@@ -224,8 +226,7 @@ def decode(
     decoder = Decoder(vocabulary)
 
     def text(ids: pa.ListScalar) -> str:
-        chunks = _chunks(ids.values.drop_null().to_numpy()) if ids.is_valid else []
-        return "".join([*(decoder.feed(chunk.tolist()) for chunk in chunks), decoder.finish()])
+        return decoder.decode(ids.values.drop_null().to_numpy()) if ids.is_valid else ""
 
     # Spark would fuse a function over an iterator with the encoder, and encode again for the ids.
     @F.arrow_udf("string")
@@ -236,6 +237,33 @@ def decode(
     return docs.withColumn(output, bpe_decode(ids_column))
 
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", *, packed: bool = False
+) -> DataFrame:
+    """`encode` into ``token_ids`` and `decode` those into ``decoded``, in one worker per task.
+
+    With `packed`, the ids are ``binary``: little-endian unsigned 32-bit integers, as training
+    loaders map them. The two results replace columns of the same names.
+    """
+
+    @F.arrow_udf(f"token_ids {'binary' if packed else 'array<int>'}, decoded string")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+        for texts in batches:
+            ids = [encoder.encode(text.as_py()) for text in texts]
+            decoded = pa.array((decoder.decode(np.frombuffer(i, "<u4")) for i in ids), pa.string())
+            column = pa.array(ids, pa.binary()) if packed else _as_id_lists(ids)
+            yield pa.StructArray.from_arrays([column, decoded], ["token_ids", "decoded"])
+
+    bound_batches(docs.sparkSession)
+    both = bpe_round_trip(text_of(text_column))
+    return docs.withColumns({name: both[name] for name in ("token_ids", "decoded")})
+
+
+def _as_id_lists(packed: list[bytes]) -> pa.Array:
+    return as_lists(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])
+
+
 def _chunks(sequence: str | np.ndarray) -> Iterator:
     return (sequence[at : at + _CHUNK] for at in range(0, len(sequence), _CHUNK))
 

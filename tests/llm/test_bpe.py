@@ -120,6 +120,14 @@ def test_rows_make_the_round_trip_and_are_encoded_once(spark, vocabulary, librar
         assert (row.key, row.row) == (library.encode(row.text or "").ids, row.text or "")
 
 
+def test_both_directions_can_share_one_worker(spark, vocabulary, library):
+    docs = frame(spark, corpus.ODD_ROWS).selectExpr("*", "0 AS token_ids", "0 AS decoded")
+    both = bpe.round_trip(docs, vocabulary)
+    assert plan_of(both).count("bpe_round_trip") == 1
+    for _, text, ids, decoded in both.collect():
+        assert (ids, decoded) == (library.encode(text or "").ids, text or "")
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark, vocabulary):
     lists = frame(spark, [(None,), ([],), ([None, 64, -1, 10**6],)], "token_ids array<int>")
     assert [row.text for row in bpe.decode(lists, vocabulary).collect()] == ["", "", "a"]
