@@ -39,9 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's BPE ids, and whether they decode to its text again. A null text has no ids."""
-    vocabulary = defaults.bpe_vocabulary()
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary, output="decoded").select(
+    return bpe.round_trip(docs, defaults.bpe_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
