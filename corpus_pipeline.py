@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import bpe, defaults, mixing, secret_scan, simhash, toxicity
 from tallylake.llm.columns import text_of, word_count
-from tallylake.sources.scratch import Relay
+from tallylake.sources.scratch import Relay, released_afterwards
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +66,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, relay = defaults.read_table(spark, sf_dir, "documents"), Relay()
     for _, stage in STAGES:
-        docs = relay.advance(stage(spark, docs, sf_dir))
+        with released_afterwards():
+            docs = relay.advance(stage(spark, docs, sf_dir))
     return docs
