@@ -7,8 +7,8 @@ broadcast ever holds the model.
 
 A row per n-gram would spend more bytes on the row than on the n-gram. So documents travel in
 *blocks* of one Arrow batch, and the n-grams that a block has in one hash *shard* share a row, as
-arrays. A block sends each distinct n-gram once, with its count, which also keeps the most frequent
-ones from crowding a shard.
+arrays. A block sends each distinct n-gram once, with its count. The most frequent ones still come
+from every block, so a shard is counted as a stream and joined to one *lot* of blocks at a time.
 """
 
 from __future__ import annotations
@@ -38,7 +38,12 @@ from tallylake.sources.scratch import materialize
 
 _KEY_RANGE = 1 << 63
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BLOCKS_PER_LOT = 1 << 18
+# Let counting and joining share one shuffle by shard, and remove it before the next length's.
+_ONE_SHUFFLE_AT_A_TIME = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def backoff_scores(
@@ -80,14 +85,15 @@ def backoff_scores(
     corpus_words = _word_total(counted)
     most_words = corpus_words if leave_out else max(corpus_words, _word_total(blocks))
     shards = max(2 * shuffle_partitions(spark), math.ceil(most_words / shard_ngrams))
+    lots = max(1, math.ceil(blocks.count() / _BLOCKS_PER_LOT))
 
     joined = []
     for n in range(1, order + 1):
         ngrams = _explode(blocks, n, shards)
         # An n-gram that occurs once is known to no other document.
         table = _count(ngrams, 2) if leave_out else _count(_explode(counted, n, shards), 1)
-        with overridden(spark, _RELEASE_SHUFFLE_FILES):
-            joined.append(materialize(_join(ngrams, table).withColumn("n", F.lit(n))))
+        with overridden(spark, _ONE_SHUFFLE_AT_A_TIME):
+            joined.append(materialize(_join(ngrams, table, lots).withColumn("n", F.lit(n))))
 
     def sum_scores(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _sum_scores(block, counts, order, backoff, corpus_words, leave_out)
@@ -145,18 +151,21 @@ def _explode(blocks: DataFrame, n: int, shards: int) -> DataFrame:
 def _count(ngrams: DataFrame, least: int) -> DataFrame:
     """The count table: per shard, the n-grams that occur at least so often in all blocks."""
 
-    def count(shard: pa.Table) -> pa.Table:
-        rows = pa.table({"key": flat(shard["keys"]), "count": flat(shard["counts"])})
-        totals = rows.group_by("key", use_threads=False).aggregate([("count", "sum")])
-        totals = totals.filter(pc.greater_equal(totals["count_sum"], least))
-        keys, counts = (as_lists(totals[c].to_numpy(), [len(totals)]) for c in ("key", "count_sum"))
-        return pa.table({"shard": shard["shard"][:1], "keys": keys, "counts": counts})
+    def count(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = []
+        for batch in shard:
+            rows = {"key": flat(batch["keys"]), "count": flat(batch["counts"]).astype(np.int64)}
+            by_key = pa.concat_tables([*sums, pa.table(rows)]).group_by("key", use_threads=False)
+            sums = [by_key.aggregate([("count", "sum")]).rename_columns(["key", "count"])]
+        totals = sums[0].filter(pc.greater_equal(sums[0]["count"], least))
+        keys, counts = (as_lists(column.to_numpy(), [len(totals)]) for column in totals.columns)
+        yield pa.record_batch({"shard": batch["shard"][:1], "keys": keys, "counts": counts})
 
     schema = "shard long, keys array<long>, counts array<long>"
     return ngrams.groupBy("shard").applyInArrow(count, schema)
 
 
-def _join(ngrams: DataFrame, table: DataFrame) -> DataFrame:
+def _join(ngrams: DataFrame, table: DataFrame, lots: int) -> DataFrame:
     """A left join, shard by shard, that puts each n-gram's count, or 0, in the place of its key."""
 
     def join(wanted: pa.Table, known: pa.Table) -> pa.Table:
@@ -165,7 +174,10 @@ def _join(ngrams: DataFrame, table: DataFrame) -> DataFrame:
         sizes = pc.list_value_length(wanted["keys"]).to_numpy()
         return wanted.select(["block", "shard"]).append_column("counts", as_lists(counts, sizes))
 
-    together = ngrams.groupBy("shard").cogroup(table.groupBy("shard"))
+    asking = ngrams.withColumn("lot", F.pmod(F.hash("block"), F.lit(lots)))
+    every_lot = F.explode(F.sequence(F.lit(0), F.lit(lots - 1)))
+    answering = table.repartition("shard").withColumn("lot", every_lot)
+    together = asking.groupBy("shard", "lot").cogroup(answering.groupBy("shard", "lot"))
     return together.applyInArrow(join, "block long, shard long, counts array<long>")
 
 
@@ -185,9 +197,9 @@ def _sum_scores(
     block: pa.Table, joined: pa.Table, order: int, backoff: float, total: int, leave_out: bool
 ) -> pa.Table:
     lengths, penalty = flat(block["lengths"]), math.log10(backoff)
-    doc = np.repeat(np.arange(len(lengths)), lengths)
+    doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     context = np.maximum(total - lengths * leave_out, 1)[doc]
-    score, matched = -np.log10(context), np.zeros(len(doc), np.int64)
+    score, matched = -np.log10(context), np.zeros(len(doc), np.int16)
     for n in range(1, order + 1):
         keys, ends = _ngram_keys(block, n)
         by_key = np.argsort(keys, kind="stable")

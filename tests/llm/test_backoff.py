@@ -4,9 +4,10 @@ from collections import Counter
 import pytest
 import regex
 
-from tallylake.llm import queries, statements
+from tallylake.llm import backoff, queries, statements
 from tallylake.llm.backoff import backoff_scores
-from tests.comparison import Answer, assert_same_rows, in_order
+from tallylake.settings import overridden
+from tests.comparison import Answer, assert_same_rows, in_order, plan_of
 from tests.llm import corpus
 from tests.llm.corpus import frame, prose
 
@@ -43,7 +44,10 @@ def test_a_score_worked_out_by_hand(spark):
 
 
 @pytest.mark.parametrize(("order", "other_corpus"), [(1, False), (4, False), (2, True)])
-def test_scores_follow_the_definition_on_odd_rows(shuffling_spark, order, other_corpus):
+def test_scores_follow_the_definition_on_odd_rows(
+    shuffling_spark, monkeypatch, order, other_corpus
+):
+    monkeypatch.setattr(backoff, "_BLOCKS_PER_LOT", 1)
     rows = [*corpus.ODD_ROWS, *((100 + n, prose(n % 20, 10 + n)) for n in range(30))]
     counted = [(None, prose(n, 200)) for n in range(10)] if other_corpus else None
     docs = corpus.with_clashes(frame(shuffling_spark, rows)).repartition(3)
@@ -58,6 +62,23 @@ def test_a_corpus_with_nothing_to_count(spark, rows):
     assert_same_rows(in_order(scores.collect()), by_definition(rows, None, 2))
 
 
+def test_a_shard_that_arrives_in_many_batches_is_counted_whole(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    rows = [(n, f"the {prose(n % 5, 4)} the") for n in range(20)]
+    scores = backoff_scores(frame(session, rows), order=2)
+    assert_same_rows(in_order(scores.collect()), by_definition(rows, None, 2))
+
+
+def test_counting_and_joining_share_one_shuffle_of_the_ngrams(spark):
+    ngrams = backoff._explode(backoff._blocks(frame(spark, [(1, "a b a b")])), 2, shards=4)
+    with overridden(spark, backoff._ONE_SHUFFLE_AT_A_TIME):
+        joined = backoff._join(ngrams, backoff._count(ngrams, 1), lots=2)
+        joined.collect()
+    plan = plan_of(joined).partition("Initial Plan")[0]
+    assert (plan.count("- Exchange"), plan.count("ReusedExchange")) == (2, 1)
+
+
 def test_the_query_equals_its_statement(spark):
     folder = corpus.sample_folder()
     answer = Answer.of(queries.language_model_scores(spark, folder), folder)
