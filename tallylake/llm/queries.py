@@ -7,9 +7,6 @@ embedding). Every query covers its whole table.
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,19 +66,12 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array((hashlib.sha256(ids).hexdigest() for ids in packed), pa.string())
-
-    vocabulary = defaults.bpe_vocabulary(tokenizers)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_table(spark, folder, "documents")
+    return bpe.round_trip(docs, defaults.bpe_vocabulary(tokenizers), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
