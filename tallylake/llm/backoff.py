@@ -185,34 +185,53 @@ def _ngram_keys(block: pa.RecordBatch | pa.Table, n: int) -> tuple[np.ndarray, n
     """The 63-bit hashes of a block's n-grams, and the positions of their last words."""
     words = keys = flat(block["hashes"]).view(np.uint64)[flat(block["words"])]
     for _ in range(n - 1):
-        context = np.roll(keys, 1) * _GOLDEN_RATIO
-        keys = (context ^ (context >> np.uint64(29))) + words
-    lengths = flat(block["lengths"])
-    words_before = np.arange(len(words)) - np.repeat(offsets_of(lengths)[:-1], lengths)
-    ends = np.flatnonzero(words_before >= n - 1)
+        keys = np.roll(keys, 1)
+        keys *= _GOLDEN_RATIO
+        keys ^= keys >> np.uint64(29)
+        keys += words
+    starts = offsets_of(flat(block["lengths"]))
+    has_context = np.ones(len(words) + n, bool)
+    has_context[starts[:, None] + np.arange(n - 1)] = False
+    ends = np.flatnonzero(has_context[: len(words)]).astype(np.int32)
     return (keys[ends] >> np.uint64(1)).view(np.int64), ends
 
 
+def _counts_by_position(
+    block: pa.Table, n: int, per_key: np.ndarray, own_doc: np.ndarray | None
+) -> np.ndarray:
+    """The count of the n-gram that ends at each word, or -1 where none does.
+
+    `per_key` has the counts of the block's n-grams in the order of their keys. Given each word's
+    document, that document's own occurrences are taken off.
+    """
+    keys, ends = _ngram_keys(block, n)
+    ends = ends[np.argsort(keys, kind="stable")]
+    keys.sort()
+    new_key = np.diff(keys, prepend=-1) != 0
+    found = per_key[np.cumsum(new_key, dtype=np.int32) - 1]
+    if own_doc is not None:
+        run = np.cumsum(new_key | (np.diff(own_doc[ends], prepend=-1) != 0))
+        found -= np.bincount(run)[run]
+    count = np.full(len(flat(block["words"])), -1)
+    # An n-gram that the count table leaves out as unique has just been taken off 0.
+    count[ends] = np.maximum(found, 0, out=found)
+    return count
+
+
 def _sum_scores(
     block: pa.Table, joined: pa.Table, order: int, backoff: float, total: int, leave_out: bool
 ) -> pa.Table:
+    # Workers are reused, and NumPy cannot use what Arrow has kept from the earlier steps.
+    pa.default_memory_pool().release_unused()
     lengths, penalty = flat(block["lengths"]), math.log10(backoff)
     doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     context = np.maximum(total - lengths * leave_out, 1)[doc]
     score, matched = -np.log10(context), np.zeros(len(doc), np.int16)
     for n in range(1, order + 1):
-        keys, ends = _ngram_keys(block, n)
-        by_key = np.argsort(keys, kind="stable")
-        ends, new_key = ends[by_key], np.diff(keys[by_key], prepend=-1) != 0
         per_key = flat(joined.filter(pc.equal(joined["n"], n)).sort_by("shard")["counts"])
-        found = per_key[np.cumsum(new_key) - 1]
-        if leave_out:
-            run = np.cumsum(new_key | (np.diff(doc[ends], prepend=-1) != 0)) - 1
-            found -= np.bincount(run)[run]
-        count = np.zeros(len(doc), np.int64)
-        count[ends] = found
-        score[ends] += penalty
-        known = np.flatnonzero((count > 0) & (context > 0))
+        count = _counts_by_position(block, n, per_key, doc if leave_out else None)
+        score[count >= 0] += penalty
+        known = (count > 0) & (context > 0)
         score[known], matched[known] = np.log10(count[known] / context[known]), n
         context = np.roll(count, 1)
     tallies = np.bincount(doc * (order + 1) + matched, minlength=len(lengths) * (order + 1))
