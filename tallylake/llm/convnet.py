@@ -1,10 +1,11 @@
 """A convolutional text classifier (Kim 2014) over hashed words, in NumPy.
 
 A word is hashed twice, whole and by its first letters, and its vector is the sum of those two
-buckets' embeddings. Filters of several widths slide over the vectors, each keeps its strongest
-response anywhere in the text, and a logistic layer weighs those responses.
+buckets' embeddings. Filters of several widths slide over the vectors, each keeps its few strongest
+responses anywhere in the text (k-max pooling; Kalchbrenner et al. 2014), and a logistic layer
+weighs those. The runners-up tell one stray ambiguous word from a text that keeps using such words.
 
-Max pooling passes a gradient only to the window that won, so from a random start a rare word in a
+Max pooling passes a gradient only to the windows that won, so from a random start a rare word in a
 long text would hardly ever be found. Each bucket therefore has one more coordinate, its *evidence*:
 how surely it leans to the positive examples. While an example is being learned, its own label is
 left out of that evidence, so the filters come to trust it only as far as it holds for new texts.
@@ -49,7 +50,7 @@ class ConvNet:
     embeddings: np.ndarray
     filters: np.ndarray  # by filter, word of the window and coordinate; zero beyond its width
     filter_bias: np.ndarray
-    weights: np.ndarray
+    weights: np.ndarray  # by filter and rank of the response
     bias: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -71,24 +72,27 @@ class ConvNet:
         return np.hstack([evidence[rows], self.embeddings[word] + self.embeddings[stem]])
 
     def _pool(self, vectors: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest rectified response to a text, and the words that gave it."""
-        count, width, _ = self.filters.shape
-        margin = np.full(width - 1, _BLANK)
-        padded = np.concatenate([margin, ids, margin, [_BLANK]])
-        each, taps = np.arange(count), np.arange(width)
-        peak, place = np.full(count, -np.inf, np.float32), np.zeros(count, np.int64)
+        """Each filter's strongest rectified responses to a text, and the words that gave them."""
+        (count, peaks), width = self.weights.shape, self.filters.shape[1]
+        margin, taps = np.full(width - 1, _BLANK), np.arange(width)
+        padded = np.concatenate([margin, ids, margin, np.full(peaks, _BLANK)])
+        each, heights, places = np.arange(count), [], []
         for first in range(0, len(padded) - width + 1, _WINDOWS_AT_ONCE):
             stretch = vectors.take(padded[first : first + _WINDOWS_AT_ONCE + width - 1], axis=0)
             windows = np.hstack([stretch[tap : len(stretch) - width + 1 + tap] for tap in taps])
             responses = self.filters.reshape(count, -1) @ windows.T
-            at = responses.argmax(axis=1)
-            place = np.where(responses[each, at] > peak, first + at, place)
-            peak = np.maximum(peak, responses[each, at])
-        peak += self.filter_bias
-        return np.maximum(peak, _LEAK * peak), padded[place[:, None] + taps]
+            for _ in range(peaks):
+                at = responses.argmax(axis=1)
+                heights.append(responses[each, at])
+                places.append(first + at)
+                responses[each, at] = -np.inf
+        heights = np.array(heights) + self.filter_bias
+        best = np.argsort(-heights, axis=0, kind="stable")[:peaks], each
+        height, place = heights[best].T, np.array(places)[best].T
+        return np.maximum(height, _LEAK * height), padded[place[:, :, None] + taps]
 
     def _output(self, pooled: np.ndarray) -> float:
-        return 0.5 + 0.5 * np.tanh(float(pooled @ self.weights + self.bias[0]) / 2)
+        return 0.5 + 0.5 * np.tanh(float(np.vdot(pooled, self.weights) + self.bias[0]) / 2)
 
 
 def fit(
@@ -97,13 +101,15 @@ def fit(
     *,
     widths: Sequence[int] = (1, 2, 3),
     filters_per_width: int = 8,
+    peaks: int = 3,
     dimensions: int = 14,
     steps: int = 400,
     seed: int = 0,
 ) -> ConvNet:
     """Learn 0/1 labels from texts given as the `hash_words` of their words, by cross-entropy.
 
-    Unless both labels occur, the result gives every text the labels' smoothed mean.
+    Each filter keeps `peaks` responses; 1 is plain max pooling. Unless both labels occur, the
+    result gives every text the labels' smoothed mean.
     """
     random, labels = np.random.default_rng(seed), np.asarray(labels, np.int64)
     buckets, positive, negative = _texts_per_bucket(examples, labels)
@@ -121,7 +127,7 @@ def fit(
         embeddings,
         (filters * inside).astype(np.float32),
         np.zeros(len(reach), np.float32),
-        np.zeros(len(reach), np.float32),
+        np.zeros((len(reach), peaks), np.float32),
         np.array([np.log(prior / (1 - prior))], np.float32),
     )
     if len(set(labels)) < 2:
@@ -137,10 +143,11 @@ def fit(
             pooled, winners = net._pool(vectors, np.arange(len(rows) - 1))
             error = net._output(pooled) - label
             blame = error * net.weights * np.where(pooled > 0, 1, _LEAK)
-            by_window = blame[:, None, None]
-            gradients.append((by_window * vectors[winners] * inside, blame, error * pooled, error))
-            nudge = (_EMBEDDING_RATE * pace * by_window * net.filters)[:, :, None, _HASHES:]
-            np.subtract.at(net.embeddings, rows[winners], nudge.astype(np.float32))
+            by_window = blame[:, :, None, None].astype(np.float32)
+            by_filter = (by_window * vectors[winners]).sum(axis=1) * inside
+            gradients.append((by_filter, blame.sum(axis=1), error * pooled, error))
+            nudge = _EMBEDDING_RATE * pace * by_window * net.filters[:, None, :, _HASHES:]
+            np.subtract.at(net.embeddings, rows[winners], nudge[:, :, :, None])
             net.embeddings[_BLANK] = 0
         adam.step([np.mean(parts, axis=0) for parts in zip(*gradients)], _RATE * pace)
     return net
