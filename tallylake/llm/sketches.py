@@ -2,7 +2,7 @@
 
 A sketch is an ascending ``array<long>``. One that is shorter than k holds every shingle, so its
 estimates are exact; otherwise their error shrinks with the square root of k. The sketch of a union
-follows from the sketches of its parts. Everything here is a column expression or an aggregation.
+follows from the sketches of its parts. Everything here runs as Spark's built-in functions.
 
 A null text, like one without words, has the empty sketch, and a null sketch counts as empty. A
 text with fewer words than a shingle has one shingle. Repeated shingles count once.
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.columns import bind, words_of
+from tallylake.llm.columns import bind, pack, unpack, words_of
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
@@ -84,6 +84,31 @@ def distinct_shingles(hashes: Column | str, k: int = SKETCH_SIZE) -> Column:
     return F.coalesce(F.try_divide(F.lit(k - 1), place), F.size(hashes).cast("double"))
 
 
+def compare_versions(
+    docs: DataFrame,
+    versions: Sequence[str],
+    text_column: str = "text",
+    *,
+    k: int = SKETCH_SIZE,
+    shingle_words: int = SHINGLE_WORDS,
+) -> DataFrame:
+    """Fingerprint each row's text, and compare it with the texts in its `versions` columns.
+
+    Adds the text's ``sketch`` and ``distinct_shingles``, and for each version its
+    ``<version>_sketch``, the resemblance ``near_<version>`` and the share of the text that is
+    ``contained_in_<version>``. Every row stands by itself, repeated or not. The results replace
+    columns of the same names.
+    """
+    others = {f"other_{at}": sketch(name, k, shingle_words) for at, name in enumerate(versions)}
+    sketched = pack(docs, own=sketch(text_column, k, shingle_words), **others)
+    results = {"sketch": F.col("own"), "distinct_shingles": distinct_shingles("own", k)}
+    for name, other in zip(versions, others):
+        results[f"{name}_sketch"] = F.col(other)
+        results[f"near_{name}"] = resemblance("own", other, k)
+        results[f"contained_in_{name}"] = containment("own", other, k)
+    return unpack(sketched, **results)
+
+
 def as_hex(hashes: Column | str) -> Column:
     """A sketch as text, with 16 lower-case hex digits for each hash."""
     digits = F.transform(_or_empty(hashes), lambda h: F.lpad(F.hex(h), 16, "0"))

@@ -64,6 +64,23 @@ def test_merged_parts_equal_the_whole(shuffling_spark):
     assert shuffling_spark.range(1).select(sketches.merge(*halves)).first()[0] == by_id[2]
 
 
+def test_versions_are_compared_row_by_row_whatever_else_the_rows_hold(spark):
+    texts = [*corpus.ODD_TEXTS[:-1], prose(5, 40), prose(5, 60)]
+    rows = 2 * [*zip(texts, texts[1:] + texts[:1], texts)]
+    docs = corpus.with_clashes(frame(spark, rows, "text string, draft string, twin string"))
+    compared = sketches.compare_versions(docs.withColumn("sketch", F.lit(0)), ["draft", "twin"])
+    corpus.assert_native(compared)
+    assert "Exchange" not in plan_of(compared) and compared.columns.count("sketch") == 1
+    found = compared.collect()
+    assert bag((row.text, row.draft, row.twin) for row in found) == bag(rows)
+    for row in found:
+        figures = row.near_draft, row.contained_in_draft, row.distinct_shingles
+        assert figures == pytest.approx(exact(row.text, row.draft))
+        assert (row.twin_sketch, row.near_twin, row.contained_in_twin) == (row.sketch, 1, 1)
+    corpus.assert_clashes_survive(found)
+    assert sketches.compare_versions(docs.limit(0), ["draft"]).isEmpty()
+
+
 @pytest.mark.parametrize(
     "ids",
     [[], [7], [*range(-40, 90, 3)], [5, 5, 5, 1, None, None, 9], [2**62 + n for n in range(1, 30)]],
