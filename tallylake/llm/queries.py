@@ -23,9 +23,8 @@ from tallylake.llm import (
     toxicity,
     unigram,
 )
-from tallylake.llm.columns import text_of, word_count
+from tallylake.llm.columns import word_count
 from tallylake.llm.defaults import read_table
-from tallylake.llm.successors import with_successor
 from tallylake.sources.scratch import materialize
 
 
@@ -92,28 +91,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's sketch, and how alike it finds the next document and a blend of the two.
-
-    The blend replaces the last half of the text by as much of the start of the next one. Together
-    they show what the sketches make of partly and wholly different texts in this corpus.
-    """
-    docs = read_table(spark, folder, "documents").select("doc_id", text_of("text").alias("text"))
-    followed = with_successor(docs, "doc_id", text=F.col("text"), sketch=sketches.sketch("text"))
-    length = F.length("text")
-    half = F.shiftright(length, 1)
-    edited = F.concat(F.left(F.col("text"), length - half), F.left(F.col("next_text"), half))
-    blended = followed.withColumn("edited", edited).withColumn("blend", sketches.sketch("edited"))
-    return blended.select(
-        "doc_id",
-        length.cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        sketches.as_hex("sketch").alias("fingerprint"),
-        sketches.as_hex("blend").alias("edited_fingerprint"),
-        sketches.resemblance("sketch", "blend").alias("near_edited"),
-        sketches.resemblance("sketch", "next_sketch").alias("near_next"),
-        sketches.containment("sketch", "blend").alias("contained_in_edited"),
-        sketches.distinct_shingles("sketch").alias("distinct_shingles"),
-    )
+    """Each document's sketch as text, and the number of distinct shingles that it estimates."""
+    sketched = sketches.compare_versions(read_table(spark, folder, "documents"), [])
+    fingerprint = sketches.as_hex("sketch").alias("fingerprint")
+    return sketched.select("doc_id", fingerprint, "distinct_shingles")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,7 @@
-import hashlib
-
 import pytest
 from pyspark.sql import functions as F
 
 from tallylake.llm import queries, sketches
-from tallylake.llm.successors import with_successor
 from tests.comparison import plan_of
 from tests.llm import corpus
 from tests.llm.corpus import bag, frame, prose
@@ -81,34 +78,12 @@ def test_versions_are_compared_row_by_row_whatever_else_the_rows_hold(spark):
     assert sketches.compare_versions(docs.limit(0), ["draft"]).isEmpty()
 
 
-@pytest.mark.parametrize(
-    "ids",
-    [[], [7], [*range(-40, 90, 3)], [5, 5, 5, 1, None, None, 9], [2**62 + n for n in range(1, 30)]],
-    ids=["none", "one", "many", "repeated and null", "beyond doubles"],
-)
-def test_every_row_meets_the_next_and_the_last_the_first(spark, ids):
-    rows = [(key, f"text {at:02}") for at, key in enumerate(ids)]
-    ring = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1]))
-    followed = with_successor(corpus.with_clashes(frame(spark, rows)), "doc_id", text=F.col("text"))
-    expected = [(*row, after[1]) for row, after in zip(ring, ring[1:] + ring[:1])]
-    found = followed.collect()
-    assert bag((r.doc_id, r.text, r.next_text) for r in found) == bag(expected)
-    corpus.assert_clashes_survive(found)
-
-
-def test_the_query_compares_each_text_with_its_edit_and_its_successor(spark, tmp_path):
+def test_the_query_gives_equal_fingerprints_to_equal_shingles_only(spark, tmp_path):
     texts = [*corpus.ODD_TEXTS, prose(4, 50), prose(4, 50), prose(6, 20)]
-    rows = corpus.documents((3 * at, text) for at, text in enumerate(texts))
-    folder = corpus.write_tables(tmp_path, documents=corpus.table(rows[::-1], corpus.DOCUMENTS))
-    result = queries.document_fingerprints(spark, folder)
+    rows = corpus.table(corpus.documents(enumerate(texts)), corpus.DOCUMENTS)
+    result = queries.document_fingerprints(spark, corpus.write_tables(tmp_path, documents=rows))
     corpus.assert_native(result)
-    assert plan_of(result).count("Exchange") == 1
-    found, texts = sorted(result.collect()), [text or "" for text in texts]
-    for row, text, following in zip(found, texts, texts[1:] + texts[:1], strict=True):
-        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
-        assert row.n_chars == len(text)
-        assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert row.near_edited == pytest.approx(exact(text, edited)[0], abs=0.15)
-        assert row.near_next == pytest.approx(exact(text, following)[0], abs=0.01)
-        assert (row.fingerprint == row.edited_fingerprint) == (shingles(text) == shingles(edited))
-    assert found[-3].fingerprint == found[-2].fingerprint != found[-1].fingerprint
+    found = [*zip(sorted(result.collect()), map(shingles, texts), strict=True)]
+    for row, own in found:
+        assert row.distinct_shingles == pytest.approx(len(own), rel=0.3)
+        assert all((row.fingerprint == r.fingerprint) == (own == other) for r, other in found)
