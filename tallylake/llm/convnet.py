@@ -31,6 +31,8 @@ _LEAK = 0.1
 _BATCH = 32
 _RATE, _EMBEDDING_RATE = 0.02, 0.05
 _EMBEDDING_SPREAD = 0.01
+# An example predicted this closely would hardly move the embeddings, the costliest update.
+_LEARNED = 0.01
 _BLANK = -1
 
 
@@ -146,9 +148,10 @@ def fit(
             by_window = blame[:, :, None, None].astype(np.float32)
             by_filter = (by_window * vectors[winners]).sum(axis=1) * inside
             gradients.append((by_filter, blame.sum(axis=1), error * pooled, error))
-            nudge = _EMBEDDING_RATE * pace * by_window * net.filters[:, None, :, _HASHES:]
-            np.subtract.at(net.embeddings, rows[winners], nudge[:, :, :, None])
-            net.embeddings[_BLANK] = 0
+            if abs(error) > _LEARNED:
+                nudge = _EMBEDDING_RATE * pace * by_window * net.filters[:, None, :, _HASHES:]
+                np.subtract.at(net.embeddings, rows[winners], nudge[:, :, :, None])
+                net.embeddings[_BLANK] = 0
         adam.step([np.mean(parts, axis=0) for parts in zip(*gradients)], _RATE * pace)
     return net
 
