@@ -8,7 +8,8 @@ only their own words count for the loss. Examples are written in the ChatML layo
     <|im_start|>assistant
     Gladly.<|im_end|>
 
-The turns are shuffled once, before they are multiplied by the participants.
+The turns are shuffled before they are multiplied by the participants: once, unless their
+conversation is too large for a row.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ def rotate_perspectives(
 
     A conversation is one part unless it is too large for a row. Then it continues in further parts
     of at most `part_turns` turns and `part_chars` characters plus one turn; no turn is cut or lost.
-    A part is rendered for those who speak in it.
+    Every part is rendered for every participant of the conversation, without loss spans where they
+    are silent, so each participant's parts add up to the whole dialogue.
 
     The system speaker keeps that role in every example and gets none. Neither does a null speaker,
     who appears as the user ``unknown``; a conversation of only these two gives no row. A null text
@@ -60,13 +62,7 @@ def rotate_perspectives(
         F.col(speaker_column).cast("string").alias("speaker"),
         text_of(text_column).alias("text"),
     )
-    dialogues = (
-        _in_parts(plain, part_turns, part_chars)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
-    )
-    speakers = F.array_distinct(F.filter("turns.speaker", lambda name: name != system_speaker))
-    rotated = dialogues.withColumn("speaker", F.explode(speakers)).withColumn(
+    rotated = _parts_by_participant(plain, system_speaker, part_turns, part_chars).withColumn(
         "messages", F.transform("turns", lambda t: _message(t, F.col("speaker"), system_speaker))
     )
     rendered = rotated.withColumn("pieces", F.transform("messages", _render)).withColumn(
@@ -84,20 +80,37 @@ def rotate_perspectives(
     )
 
 
-def _in_parts(turns: DataFrame, part_turns: int, part_chars: int) -> DataFrame:
-    """Add each turn's ``part``. Only oversized conversations are ranked, over many tasks."""
+def _parts_by_participant(
+    turns: DataFrame, system_speaker: str, part_turns: int, part_chars: int
+) -> DataFrame:
+    """Each ``part`` with its ``turns``, once for every ``speaker`` of the whole conversation.
+
+    Only oversized conversations are ranked and joined to their participants, over many tasks.
+    """
     room = F.greatest(F.length("text").cast("long") * part_turns, F.lit(part_chars))
     capacity = part_turns * part_chars
     sizes = turns.groupBy("conv_id").agg(F.sum(room).alias("size"))
     oversized = materialize(sizes.where(F.col("size") > capacity))
-    whole = F.lit(0).cast("long").alias("part")
     if oversized.isEmpty():
-        return turns.select("*", whole)
+        return _whole_by_participant(turns, system_speaker)
     sized = salted_lookup(turns, oversized, ["conv_id"], "left", spread_by=["turn", "text"])
     ranked = running_totals(sized.where("size IS NOT NULL"), ["conv_id"], _ORDER, {"used": room})
-    part = F.call_function("div", F.col("used") - room, F.lit(capacity))
-    small = sized.where("size IS NULL").select(*turns.columns, whole)
-    return small.unionByName(ranked.select(*turns.columns, part.alias("part")))
+    parts = _gather(ranked, F.call_function("div", F.col("used") - room, F.lit(capacity)))
+    spoken = ranked.where(F.col("speaker") != system_speaker)
+    participants = materialize(spoken.select("conv_id", "speaker").distinct())
+    small = _whole_by_participant(sized.where("size IS NULL"), system_speaker)
+    return small.unionByName(salted_lookup(parts, participants, ["conv_id"], spread_by=["part"]))
+
+
+def _whole_by_participant(turns: DataFrame, system_speaker: str) -> DataFrame:
+    """A conversation of one part has all its participants in its row, so it needs no join."""
+    speakers = F.array_distinct(F.filter("turns.speaker", lambda name: name != system_speaker))
+    return _gather(turns, F.lit(0).cast("long")).withColumn("speaker", F.explode(speakers))
+
+
+def _gather(turns: DataFrame, part: Column) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER)))
+    return turns.withColumn("part", part).groupBy("conv_id", "part").agg(in_order.alias("turns"))
 
 
 def _message(turn: Column, assistant: Column, system_speaker: str) -> Column:

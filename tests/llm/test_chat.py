@@ -1,5 +1,7 @@
 """All dialogues here are made up for the tests."""
 
+import pytest
+
 from tallylake.llm import chat, queries
 from tests.llm import corpus
 from tests.llm.corpus import frame
@@ -85,6 +87,22 @@ def test_an_oversized_conversation_continues_in_parts_and_loses_nothing(shufflin
     assert sizes == {(1, 0): 100, (1, 1): 100, (1, 2): 50, (2, 0): 2, (2, 1): 2, (3, 0): 1}
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_a_participant_s_parts_add_up_to_the_whole_dialogue(request, session):
+    speakers = ["system", None, "ada", "ada", None, "system", "bob"]
+    late = [(key, n, who, f"line {n}") for key in (1, None) for n, who in enumerate(speakers)]
+    wordy = [(2, 0, "user", "x" * 100), (2, 1, "assistant", "Noted.")]
+    turns, spark = [*late, *wordy, (3, 0, "cy", "hi")], request.getfixturevalue(session)
+    whole, divided = rotated(spark, turns), rotated(spark, turns, part_turns=2, part_chars=100)
+    parts = {1: range(4), None: range(4), 2: range(2), 3: range(1)}
+    assert divided.keys() == {(key, part, who) for key, _, who in whole for part in parts[key]}
+    for (key, _, who), example in whole.items():
+        pieces = [divided[key, part, who] for part in parts[key]]
+        assert "".join(piece.text for piece in pieces) == example.text
+        assert [text for piece in pieces for text in trained(piece)] == trained(example)
+    assert (divided[1, 0, "bob"].loss_spans, divided[1, 0, "bob"].loss_chars) == ([], 0)
+
+
 def test_no_turns_give_no_examples(spark):
     assert rotated(spark, []) == {}
 
