@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.columns import pack, running_sums, text_of, unpack
+from tallylake.llm.columns import bind, pack, running_sums, text_of, unpack
 from tallylake.llm.forest import Forest
 from tallylake.sources.scratch import staged
 
@@ -161,17 +161,32 @@ def redact(
 
 
 def _with_candidates(rows: DataFrame) -> DataFrame:
-    """Cut ``text`` into the candidates' ``values`` and the ``gaps`` around them."""
+    """Cut ``text`` into the candidates' ``values`` and the ``gaps`` around them.
+
+    A candidate's context is the text on each side, other candidates included. It is joined from the
+    ends of the nearest pieces, since cutting it from the text would read that from its start for
+    every candidate. No candidate is empty, so as many pieces as characters always suffice.
+    """
     gaps, reach = F.col("gaps"), F.lit(_CONTEXT_CHARS)
+    tails = F.transform("values", lambda value, at: F.right(F.concat(gaps[at], value), reach))
+    heads = F.transform("values", lambda value, at: F.left(F.concat(value, gaps[at + 1]), reach))
+    edges = F.struct(tails.alias("tails"), heads.alias("heads"))
+
+    def in_context(near: Column) -> Column:
+        def candidate(value: Column, at: Column) -> Column:
+            back = F.least(at, reach)
+            earlier = F.slice(near["tails"], at - back + 1, back)
+            later = F.slice(near["heads"], at + 2, reach)
+            before = F.right(F.concat_ws("", earlier, gaps[at]), reach)
+            after = F.left(F.concat_ws("", gaps[at + 1], later), reach)
+            return F.struct(value.alias("value"), before.alias("before"), after.alias("after"))
 
-    def in_context(value: Column, at: Column) -> Column:
-        before, after = F.right(gaps[at], reach), F.left(gaps[at + 1], reach)
-        return F.struct(value.alias("value"), before.alias("before"), after.alias("after"))
+        return F.transform("values", candidate)
 
     return (
         rows.withColumn("values", F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
         .withColumn("gaps", F.when(F.size("values") > 0, F.split("text", _CANDIDATE)))
-        .withColumn("candidates", F.transform("values", in_context))
+        .withColumn("candidates", bind(edges, in_context))
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallylake.llm.secret_scan import DICTIONARY, list_candidates
 
 # Lines that hand over a credential, cite something, give an example, or say nothing of the value.
+# The second argument makes a variable's name long, and the third is the setting on the line before.
 _CREDENTIALS = (
     "password=%s",
     "passwd: %s",
@@ -26,6 +27,11 @@ _CREDENTIALS = (
     'client_secret = "%s"',
     "Authorization: Bearer %s",
     "postgres://admin:%s@db.internal/shop",
+    "%2$s_PASSWORD=%1$s",
+    "%2$s_ACCESS_KEY=%1$s",
+    '%2$s_SECRET: "%1$s"',
+    "%3$s\n%2$s_TOKEN=%1$s",
+    "%3$s\npassword=%1$s",
 )
 _CITATIONS = (
     "commit %s",
@@ -38,10 +44,16 @@ _CITATIONS = (
     "cache_key=%s",
     "public_key: %s",
     "the password form broke in revision %s",
+    "%2$s_CHECKSUM=%1$s",
+    "%2$s_PUBLIC_KEY=%1$s",
+    "%3$s\n%2$s_ID=%1$s",
+    "%3$s\ndigest: %1$s",
 )
 _SAMPLES = ("example token: %s", 'dummy_password = "%s"', "api_key=%s # a fake one")
 _PROSE = ("%s", "(%s)", "see %s.", "\n%s\n", "name: %s", 'title = "%s"')
 _KEY_BLOCKS = ("-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----",)
+_OWNERS = ("db", "app", "cloud", "kafka", "postgres", "analytics", "warehouse", "production")
+_SETTINGS = ("CACHE_SIZE=64", "CLIENT_ID=7", "HASH_ROUNDS=12", "USE_AUTH=1", "TOKEN_TTL=60")
 _FILLERS = ("", "and then we ran", "Hello,\n", "as agreed on Monday", "für den Zugang", "}\n")
 _PLACEHOLDERS = (
     "your_api_key_here",
@@ -88,17 +100,24 @@ def starter_findings(spark: SparkSession, lines: int = 8_000, seed: int = 0) ->
     drawn = spark.range(0, lines, numPartitions=1).select(
         F.sha2(origin, 256).alias("digest"), F.base64(F.unhex(F.sha2(origin, 384))).alias("noise")
     )
+    stem = F.upper(F.concat_ws("_", _pick("owner", _OWNERS), _pick("purpose", DICTIONARY)))
+    setting = _pick("setting", _SETTINGS)
     cases = [
         F.struct(
             F.lit(is_secret).alias("is_secret"),
-            F.printf(_pick("line", forms), _pick("kind", list(map(F.col, kinds)))).alias("line"),
+            _pick("line", forms).alias("form"),
+            _pick("kind", list(map(F.col, kinds))).alias("value"),
             _pick("path", paths).alias("path"),
         )
         for is_secret, kinds, forms, paths in _CASES
     ]
     chosen = drawn.withColumns(_values()).select("digest", _pick("case", cases).alias("case"))
-    text = F.concat_ws(" ", _pick("opening", _FILLERS), "case.line", _pick("ending", _FILLERS))
-    return list_candidates(chosen.select("case.path", "case.is_secret", text.alias("text")))
+    line = F.printf("case.form", "case.value", stem, setting)
+    text = F.concat_ws(" ", _pick("opening", _FILLERS), line, _pick("ending", _FILLERS))
+    texts = chosen.select("case.path", "case.is_secret", stem.alias("stem"), text.alias("text"))
+    # A long name is a candidate too, but never the secret. It is learned from the harmless lines.
+    names_a_secret = F.col("is_secret") & F.col("value").startswith(F.col("stem"))
+    return list_candidates(texts).where(~names_a_secret).drop("stem")
 
 
 def _values() -> dict[str, Column]:

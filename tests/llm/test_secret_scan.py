@@ -62,6 +62,36 @@ def test_false_positives_are_found_and_let_go(spark, scanner):
         assert ([found.is_secret for found in row.findings], row.redacted) == ([False], row.text)
 
 
+def test_the_context_is_the_text_itself_with_any_other_candidates(spark):
+    texts = [
+        f"DATABASE_PASSWORD={HEX}",
+        f"👀 {HEX[:16]} é {LETTERS[:16]}={HEX[:20]},{HEX} {prose(1, 30)} {LETTERS}",
+        "://a:bcde@" * 50,
+    ]
+    docs = frame(spark, enumerate(texts)).selectExpr("*", "'web' AS source")
+    located = secret_scan.scan(docs, secret_scan.train(frame(spark, [], FINDINGS))).collect()
+    spans = [(row.text, f.start, f.start + f.length) for row in located for f in row.findings]
+    assert len(spans) == 2 + 5 + 50
+    found = secret_scan.list_candidates(docs).select("before", "value", "after")
+    assert bag(found) == bag((text[:a][-40:], text[a:b], text[b:][:40]) for text, a, b in spans)
+
+
+def test_a_long_name_stays_and_tells_what_its_value_is(spark, scanner):
+    lines = [
+        ("AWS_SECRET_ACCESS_KEY={}", f"{LETTERS[:13]}/{LETTERS[13:39]}"),
+        ("DATABASE_PASSWORD={}", HEX[:32]),
+        ('export MAILER_WEBHOOK_TOKEN="{}"', LETTERS[:24]),
+        ("PAYMENT_GATEWAY_SECRET: {}", HEX),
+        ("billingServicePassword = '{}'", HEX[:20]),
+        ("BACKUP_STORAGE_KEY={0}\nREPLICATION_PASSWORD={0}\nSMTP_RELAY_PASSWORD={0}", HEX[:24]),
+        (f"LAST_COMMIT_HASH={HEX[:16]}\npassword={{}}\nREQUEST_CACHE_SIZE=20", HEX[8:]),
+        (f"RELEASE_COMMIT_HASH={HEX}", ""),
+        ("DATABASE_PASSWORD=your_password_here", ""),
+    ]
+    rows = scanned(spark, scanner, [line.format(value) for line, value in lines])
+    assert [row.redacted for row in rows] == [line.format("[SECRET]") for line, _ in lines]
+
+
 def test_the_path_counts(spark, scanner):
     in_settings, in_tests = (
         scanned(spark, scanner, ['password = "Admin123!"'], path)[0].n_secrets
