@@ -2,7 +2,7 @@
 
 The classifier is fitted on a bounded sample of labelled texts and then applied to every whole text
 where it lies. It sees nothing but the text. Since it is seldom equally sure in all languages, each
-language gets the threshold that serves its labelled documents best.
+language's threshold moves from the default as far as its labelled documents justify.
 
 Labels are a table of ``doc_id`` and ``toxic``. Null ids and null labels say nothing, any label but
 0 means toxic, and a document that is labelled both ways is toxic.
@@ -23,6 +23,8 @@ from tallylake.sources.scratch import materialize, staged
 
 DEFAULT_THRESHOLD = 0.7
 _THRESHOLD_STEPS = 100
+# A threshold may move this many steps from the default for one example's worth of F1.
+_STEPS_PER_EXAMPLE = 20
 
 
 def train(
@@ -76,11 +78,13 @@ def score(docs: DataFrame, model: convnet.ConvNet, text_column: str = "text") ->
     return docs.withColumn("score", toxicity(text_of(text_column)))
 
 
-def calibrate(scored: DataFrame, labels: DataFrame, *, min_examples: int = 20) -> DataFrame:
-    """Each ``lang``'s ``threshold``, in hundredths, with the best F1 over all its labelled rows.
+def calibrate(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each labelled ``lang``'s ``threshold``, in hundredths, from all its labelled rows.
 
-    Of equally good ones, the nearest to `DEFAULT_THRESHOLD` wins, then the lowest. Null is a
-    language. One with fewer than `min_examples` toxic or clean rows gets no threshold of its own.
+    A threshold's merit is its F1 times the number of toxic or clean rows, whichever are fewer, less
+    a cost for its distance from `DEFAULT_THRESHOLD`. So few labels move it only for a clear gain,
+    many take it to the best F1, and labels of one kind leave it. Of equally good ones, the nearest
+    to the default wins, then the lowest. Null is a language.
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
     histogram = (
@@ -99,11 +103,11 @@ def calibrate(scored: DataFrame, labels: DataFrame, *, min_examples: int = 20) -
             F.sum(reaches * F.col("toxic")).alias("caught"),
             F.sum(reaches * F.col("clean")).alias("wronged"),
         )
-        .where(F.least("toxic", "clean") >= max(min_examples, 1))
     )
-    f1 = F.expr("2 * caught / (toxic + caught + wronged)")
+    f1 = F.expr("2 * caught / greatest(toxic + caught + wronged, 1)")
     distance = F.abs(F.col("cut") - round(DEFAULT_THRESHOLD * _THRESHOLD_STEPS))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(f1.desc(), distance, "cut"))
+    merit = f1 * F.least("toxic", "clean") - distance / _STEPS_PER_EXAMPLE
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(merit.desc(), distance, "cut"))
     best = trials.withColumn("place", place).where("place = 1")
     return materialize(best.select("lang", (F.col("cut") / _THRESHOLD_STEPS).alias("threshold")))
 
