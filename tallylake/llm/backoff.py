@@ -44,6 +44,14 @@ _ONE_SHUFFLE_AT_A_TIME = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+# A row here can hold megabytes, and Spark decodes up to 4,096 rows of a row group at once. So a row
+# group is closed at 4 MiB, and before its first page is, while that size is still the decoded one.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
 
 def backoff_scores(
@@ -93,7 +101,8 @@ def backoff_scores(
         # An n-gram that occurs once is known to no other document.
         table = _count(ngrams, 2) if leave_out else _count(_explode(counted, n, shards), 1)
         with overridden(spark, _ONE_SHUFFLE_AT_A_TIME):
-            joined.append(materialize(_join(ngrams, table, lots).withColumn("n", F.lit(n))))
+            found = _join(ngrams, table, lots).withColumn("n", F.lit(n))
+            joined.append(materialize(found, _SMALL_ROW_GROUPS))
 
     def sum_scores(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _sum_scores(block, counts, order, backoff, corpus_words, leave_out)
@@ -121,7 +130,8 @@ def _blocks(ids_and_texts: DataFrame) -> DataFrame:
 
     schema = "doc_ids array<long>, lengths array<long>, words array<int>, hashes array<long>"
     blocks = ids_and_texts.toDF("doc_id", "text").mapInArrow(split, schema)
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    return materialize(numbered, _SMALL_ROW_GROUPS | {"parquet.block.row.count.limit": 1})
 
 
 def _word_total(blocks: DataFrame) -> int:

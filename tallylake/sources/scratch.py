@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -51,15 +51,16 @@ def session_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute rows now and return them from a working table.
 
     It lasts until Spark exits, or until the end of an enclosing `released_afterwards`.
+    `options` go to the Parquet writer.
     """
     table = Relay()
     if (scope := _SCOPE.get()) is not None:
         scope.callback(table.release)
-    return table.advance(rows)
+    return table.advance(rows, options)
 
 
 @contextmanager
@@ -76,10 +77,10 @@ class Relay:
     def __init__(self) -> None:
         self._latest = None
 
-    def advance(self, rows: DataFrame) -> DataFrame:
+    def advance(self, rows: DataFrame, options: Mapping[str, int] | None = None) -> DataFrame:
         """Write the next table and remove the last. The final one lasts until Spark exits."""
         folder = new_folder(rows.sparkSession, "rows")
-        written = _write_and_read(rows, folder)
+        written = _write_and_read(rows, folder, **(options or {}))
         self.release()
         store, location = self._latest = files.resolve(rows.sparkSession, folder)
         store.deleteOnExit(location)
@@ -100,6 +101,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, folder)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, **options: int) -> DataFrame:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))

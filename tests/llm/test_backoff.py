@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 import regex
 
@@ -83,3 +84,15 @@ def test_the_query_equals_its_statement(spark):
     folder = corpus.sample_folder()
     answer = Answer.of(queries.language_model_scores(spark, folder), folder)
     answer.assert_same("FROM answer", statements.LANGUAGE_MODEL_SCORES)
+
+
+def test_a_task_decodes_a_bounded_part_of_the_working_tables_at_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    text = "array_join(sequence(id * 1000, id * 1000 + 999), ' ') AS text"
+    docs = session.range(1200, numPartitions=1).selectExpr("id AS doc_id", text)
+    paths = backoff_scores(docs, order=1).inputFiles()
+    footers = [pq.read_metadata(path.removeprefix("file://")).to_dict() for path in paths]
+    groups = [group for footer in footers for group in footer["row_groups"]]
+    assert max(column["num_values"] for group in groups for column in group["columns"]) < 700_000
