@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.schemas import TRANSACTIONS
+from tallylake.schemas import MONTH, TRANSACTIONS
 from tallylake.sources.lake import Lake
 from tallylake.sources.tables import ParquetTable, Partition
 
@@ -26,7 +26,7 @@ def compact_transactions(
     table, files, size = lake.typed(TRANSACTIONS), F.col("files"), F.col("bytes")
     fragmented = _file_sizes(table).where((files > 1) & (size < files * small_file_bytes))
     months = table.partitions_of(fragmented)
-    lake.rewrite(table, table.read_partitions(months), months)
+    lake.rewrite(table, table.read_partitions(months).hint("rebalance", *MONTH), months)
     return months
 
 

@@ -160,13 +160,13 @@ def rebuild(lake: Lake, typed: TypedLayer, months: Sequence[Month]) -> Counter[M
 
 
 def write_fact(lake: Lake, typed: TypedLayer, months: Sequence[Month] | None = None) -> None:
-    """Replace some months of the fact table, or all of it."""
+    """Replace some months of the fact table, or all of it, straight from the tasks of the join."""
     table, owners = lake.curated(FACT), marts.owners_of(typed)
     if months is None:
-        table.replace(marts.fact_transactions(typed.transactions, owners))
+        table.replace(marts.fact_transactions(typed.transactions, owners), gather=False)
     else:
         of_months = typed.transactions.where(in_months(months))
-        table.replace_partitions(marts.fact_transactions(of_months, owners), months)
+        table.replace_partitions(marts.fact_transactions(of_months, owners), months, gather=False)
 
 
 def _rebuild_from_transactions(

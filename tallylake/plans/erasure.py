@@ -27,6 +27,7 @@ from tallylake.schemas import (
     SNAPSHOT_FEEDS,
     TRANSACTIONS,
 )
+from tallylake.sizing import fits_broadcast
 from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import staged
 from tallylake.sources.tables import ParquetTable, Partition, RollingTable
@@ -104,8 +105,8 @@ def _holding(table: ParquetTable, ids: DataFrame) -> list[Partition]:
     """The partitions with a row of the ids: ``[()]`` for such a table without partitions."""
     if not table.exists():
         return []
-    present = table.read().select(*ids.columns, *table.schema.partition_by).distinct()
-    hits = lookup(present, ids, ids.columns)
+    present = table.read().select(*ids.columns, *table.schema.partition_by)
+    hits = lookup(present if fits_broadcast(ids) else present.distinct(), ids, ids.columns)
     if table.schema.partition_by:
         return table.partitions_of(hits)
     return [] if hits.isEmpty() else [()]

@@ -1,4 +1,4 @@
-"""Session settings that hold for one step only."""
+"""Session settings that some steps depend on."""
 
 from __future__ import annotations
 
@@ -7,6 +7,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 25
+
+
+def write_unsorted(spark: SparkSession) -> None:
+    """Let a task fill two years of monthly folders at once, unless the session has its own limit.
+
+    By default Spark sorts all of a task's rows by folder first, in memory and then on disk. It
+    still does so for the rows that are left once the limit is reached.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -28,7 +28,10 @@ class Rewrites:
     base: str
 
     def apply(self, table: ParquetTable, rows: DataFrame, partitions: Sequence[Partition]) -> None:
-        """Make some partitions hold exactly these rows. ``[()]`` means the whole table."""
+        """Make some partitions hold exactly these rows. ``[()]`` means the whole table.
+
+        The rows are not shuffled, so they stay together as they were read.
+        """
         if not partitions:
             return
         place = table.path.removeprefix(f"{self.base}/")
@@ -51,16 +54,17 @@ class Rewrites:
             table = ParquetTable(self.spark, f"{self.base}/{intent['table']}", schema)
             rows, partitions = self._journal(name, schema).read(), intent["partitions"]
             if partitions == [[]]:
-                table.replace(rows)
+                table.replace(rows, gather=False)
             else:
-                table.replace_partitions(rows, list(map(tuple, partitions)))
+                table.replace_partitions(rows, list(map(tuple, partitions)), gather=False)
             # The note goes before the rows, which could otherwise be replayed in part.
             files.write_note(self.spark, f"{journal.path}/{_INTENT}", "")
         if not files.is_empty(self.spark, journal.path):
             journal.empty()
 
     def _journal(self, name: str, schema: TableSchema) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self._folder()}/{name}", TableSchema(name, schema.types))
+        flat = TableSchema(name, schema.types)
+        return ParquetTable(self.spark, f"{self._folder()}/{name}", flat, compression="zstd")
 
     def _folder(self) -> str:
         return f"{self.base}/state/rewrites"

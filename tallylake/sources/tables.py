@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.dedupe import keep_first
 from tallylake.schemas import TableSchema
+from tallylake.settings import write_unsorted
 from tallylake.sizing import input_bytes
 from tallylake.sources import files
 
@@ -46,15 +47,17 @@ def partition_sizes(rows: DataFrame, partition_by: Sequence[str]) -> dict[Partit
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Snappy Parquet files. A table that was never written reads as empty.
+    """A folder of Parquet files. A table that was never written reads as empty.
 
-    Rows for a partitioned table are always rebalanced, which gathers a small partition into one
-    file and spreads a large one over many tasks.
+    Rows for a partitioned table are rebalanced, which gathers a small partition into one file and
+    spreads a large one over many tasks. `gather=False` spares that shuffle for rows that come in
+    even, well-filled tasks already; each task then writes a file to each partition that it holds.
     """
 
     spark: SparkSession
     path: str
     schema: TableSchema
+    compression: str = "snappy"
 
     def exists(self) -> bool:
         """Whether a write has ever been completed, as opposed to only begun."""
@@ -91,9 +94,9 @@ class ParquetTable:
         names = {"path": "file_path", "length": "file_size"}
         return listed.conform(listing.withColumnsRenamed(names))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, *, gather: bool = True) -> None:
         """Replace the whole table. The rows must not be read from it."""
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "static"})
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "static"}, gather)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, touching no existing file."""
@@ -102,7 +105,9 @@ class ParquetTable:
         attempt = 1 + secrets.randbelow(2**31 - 1)
         self._write(rows, "append", {"mapreduce.job.application.attempt.id": attempt})
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Sequence[Partition], *, gather: bool = True
+    ) -> None:
         """Make the given partitions hold exactly these rows, and leave all others untouched.
 
         The rows must fall into those partitions; one that gets no row is emptied. A stop during
@@ -112,7 +117,7 @@ class ParquetTable:
             return
         present = partitions if files.exists(self.spark, self.path) else ()
         old_files = {p: files.any_data_file(self.spark, self._folder(p)) for p in present}
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, gather)
         # Spark passes over a partition without new rows, which shows in its old files remaining.
         self.empty(p for p, file in old_files.items() if file and files.exists(self.spark, file))
 
@@ -124,10 +129,16 @@ class ParquetTable:
         for partition in partitions:
             nothing.parquet(self._folder(partition), "overwrite")
 
-    def _write(self, rows: DataFrame, mode: str, options: dict[str, Any]) -> None:
+    def _write(
+        self, rows: DataFrame, mode: str, options: dict[str, Any], gather: bool = True
+    ) -> None:
         rows, folders = self.schema.conform(rows), list(self.schema.partition_by)
-        writer = (rows.hint("rebalance", *folders) if folders else rows).write
-        writer.options(**options, **_NO_MARKER).parquet(self.path, mode, folders or None, "snappy")
+        if folders and gather:
+            rows = rows.hint("rebalance", *folders)
+        elif folders:
+            write_unsorted(rows.sparkSession)
+        writer = rows.write.options(**options, **_NO_MARKER)
+        writer.parquet(self.path, mode, folders or None, self.compression)
 
     def _filled(self, parent: Partition) -> Iterator[Partition]:
         folder, deeper = self._folder(parent), self.schema.partition_by[len(parent) :]
