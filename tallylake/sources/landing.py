@@ -25,6 +25,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallylake.functions.text import is_blank
 from tallylake.schemas import Feed
+from tallylake.settings import write_unsorted
 from tallylake.sources import files
 from tallylake.sources.tables import no_rows
 
@@ -192,15 +193,16 @@ class LandingZone:
         return lines
 
     def repack(self, feed: Feed, rows: DataFrame, order: Sequence[str] | None = None) -> None:
-        """Write archived raw rows back as new files of a feed's batch folders.
+        """Write archived raw rows back as new, compressed files of a feed's batch folders.
 
         Spark chooses the files, so that even a huge delivery is written and read in parallel. A
         transaction keeps the name of its original file in a trailing column. `order` rearranges
         the fields, which only `read_by_header` will follow.
         """
         arranged = feed.raw.conform(rows).select(*(order or feed.fields), *feed.origin)
+        write_unsorted(rows.sparkSession)
         writer = arranged.write.mode("append").partitionBy("ingest_date")
-        writer = writer.option("maxRecordsPerFile", _REPACKED_ROWS_PER_FILE)
+        writer = writer.options(maxRecordsPerFile=_REPACKED_ROWS_PER_FILE, compression="gzip")
         if feed.file_format == "json":
             writer.json(self._folder(feed.name))
             return

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallylake.plans import curated, erasure
 from tallylake.queries.index import QUERIES
-from tallylake.schemas import CUSTOMERS, FACT, FEEDS
+from tallylake.schemas import CUSTOMERS, FACT, FEEDS, TRANSACTIONS
 from tallylake.sources.lake import Lake
 from tests.builders import deliver, txn, typed_layer
 from tests.comparison import plan_of
@@ -50,3 +50,12 @@ def test_an_erasure_rewrites_transactions_and_fact_without_regrouping_them(
     whole_rows = [plan for plan in written_plans[earlier:] if "merchant#" in plan]
     assert ["REBALANCE" in plan for plan in whole_rows] == [False] * 3
     assert [row.txn_id for row in lake.curated(FACT).read().collect()] == ["T1"]
+
+
+def test_repacked_deliveries_take_less_room_than_their_text(spark, lake, folder):
+    fields = [f"'some {name}' AS {name}" for name in (*TRANSACTIONS.fields, "source_file")]
+    rows = spark.range(1000, numPartitions=1).selectExpr(*fields, "'2026-01-01' AS ingest_date")
+    lake.landing.repack(TRANSACTIONS, rows)
+    assert sum(file.stat().st_size for file in folder.rglob("part-*")) < 10_000
+    delivered = TRANSACTIONS.raw.conform(lake.landing.read(TRANSACTIONS, ["2026-01-01"]))
+    assert delivered.collect() == TRANSACTIONS.raw.conform(rows).collect()
