@@ -73,7 +73,7 @@ class Contents(ABC):
         return lake
 
     def _restore_table(self, lake: Lake, feed: Feed) -> None:
-        lake.typed(feed).replace(self.stored(feed))
+        lake.typed(feed).replace(self.stored(feed), gather=False)
 
     def _restore_ledger(self, lake: Lake, job: str) -> None:
         entries = [{"ingest_date": batch} for batch in self.finished_batches(job)]

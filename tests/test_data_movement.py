@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tallylake.plans import curated, erasure
 from tallylake.queries.index import QUERIES
 from tallylake.schemas import CUSTOMERS, FACT, FEEDS, TRANSACTIONS
+from tallylake.sources.contents import contents_of
 from tallylake.sources.lake import Lake
 from tests.builders import deliver, txn, typed_layer
 from tests.comparison import plan_of
@@ -59,3 +60,10 @@ def test_repacked_deliveries_take_less_room_than_their_text(spark, lake, folder)
     assert sum(file.stat().st_size for file in folder.rglob("part-*")) < 10_000
     delivered = TRANSACTIONS.raw.conform(lake.landing.read(TRANSACTIONS, ["2026-01-01"]))
     assert delivered.collect() == TRANSACTIONS.raw.conform(rows).collect()
+
+
+def test_restoring_the_typed_layer_shuffles_nothing(shuffling_spark, export_dirs, written_plans):
+    source, earlier = contents_of(shuffling_spark, export_dirs["odd"]), len(written_plans)
+    restored = source.restore(typed=[TRANSACTIONS]).typed(TRANSACTIONS).read()
+    assert shuffles(written_plans[earlier:]) == [0]
+    assert restored.count() == source.stored(TRANSACTIONS).count()
