@@ -176,10 +176,11 @@ def _rebuild_from_transactions(
     # The aggregates each read a few columns of the written fact instead of repeating the join.
     rebuilt = lake.curated(FACT).read_partitions(months)
     by_customer, by_category = lake.curated(CUSTOMER_MONTHS), lake.curated(CATEGORY_MONTHS)
+    spend = marts.monthly_spend_by_customer(rebuilt)
     *_, fact_rows = run_together(
         lake.spark,
         lambda: _refresh_account_summary(lake, months),
-        lambda: by_customer.replace_partitions(marts.monthly_spend_by_customer(rebuilt), months),
+        lambda: by_customer.replace_partitions(spend, months, gather=False),
         lambda: by_category.replace_partitions(marts.category_summary_monthly(rebuilt), months),
         lambda: partition_sizes(rebuilt, MONTH),
     )
@@ -192,7 +193,7 @@ def _refresh_account_summary(lake: Lake, months: Sequence[Month]) -> None:
     by_month, by_year = lake.table("state", ACCOUNT_MONTHS), lake.table("state", ACCOUNT_YEARS)
     months = sorted({*months, *set(fact.partitions()).difference(by_month.partitions())})
     monthly = marts.account_totals(fact.read_partitions(months), *MONTH, *marts.ACCOUNT_ATTRIBUTES)
-    by_month.replace_partitions(monthly, months)
+    by_month.replace_partitions(monthly, months, gather=False)
 
     years = sorted({(year,) for year, _ in months})
     changed = by_month.read_partitions(years)

@@ -1,6 +1,7 @@
 """How often the lake's jobs shuffle, sort and write their rows. All rows here are made up."""
 
 from collections import defaultdict
+from functools import cache
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -18,6 +19,7 @@ from tests.comparison import plan_of
 def writes_of(spark, export_dirs):
     """The plans of a query's Parquet writes, by the last two levels of their folders."""
 
+    @cache
     def run(query: str) -> dict[str, list[str]]:
         plans, write = defaultdict(list), DataFrameWriter.parquet
 
@@ -67,3 +69,8 @@ def test_restoring_the_typed_layer_shuffles_nothing(shuffling_spark, export_dirs
     restored = source.restore(typed=[TRANSACTIONS]).typed(TRANSACTIONS).read()
     assert shuffles(written_plans[earlier:]) == [0]
     assert restored.count() == source.stored(TRANSACTIONS).count()
+
+
+@pytest.mark.parametrize("table", ["curated/monthly_spend_by_customer", "state/account_months"])
+def test_monthly_sums_are_written_from_their_one_shuffle(writes_of, table):
+    assert shuffles(writes_of("build_curated")[table]) == [1]
