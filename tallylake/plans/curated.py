@@ -196,14 +196,9 @@ def _refresh_account_summary(lake: Lake, months: Sequence[Month]) -> None:
     by_month.replace_partitions(monthly, months, gather=False)
 
     years = sorted({(year,) for year, _ in months})
-    changed = by_month.read_partitions(years)
-    unchanged = by_year.read_partitions(set(by_year.partitions()).difference(years))
-    lifetime = marts.combine_subtotals(changed.drop("month").unionByName(unchanged))
-    run_together(
-        lake.spark,
-        lambda: by_year.replace_partitions(marts.combine_subtotals(changed, "year"), years),
-        lambda: lake.curated(ACCOUNT_SUMMARY).replace(lifetime),
-    )
+    yearly = marts.combine_subtotals(by_month.read_partitions(years), "year")
+    by_year.replace_partitions(yearly, years, gather=False)
+    lake.curated(ACCOUNT_SUMMARY).replace(marts.combine_subtotals(by_year.read()))
 
 
 def _loaded_layer(lake: Lake) -> TypedLayer:

@@ -74,3 +74,9 @@ def test_restoring_the_typed_layer_shuffles_nothing(shuffling_spark, export_dirs
 @pytest.mark.parametrize("table", ["curated/monthly_spend_by_customer", "state/account_months"])
 def test_monthly_sums_are_written_from_their_one_shuffle(writes_of, table):
     assert shuffles(writes_of("build_curated")[table]) == [1]
+
+
+def test_monthly_subtotals_are_shuffled_for_their_years_only(writes_of):
+    writes = writes_of("build_curated")
+    assert shuffles(writes["state/account_years"]) == [1]
+    assert "month#" not in writes["curated/account_summary"][0]
