@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_debit, total
@@ -11,16 +13,21 @@ from tallylake.operators.dedupe import top_per_group
 from tallylake.operators.joins import lookup
 from tallylake.plans import marts
 from tallylake.schemas import MONTH
+from tallylake.sizing import input_bytes, shuffle_partitions
 from tallylake.sources.scratch import materialize
 
+# So much Parquet holds some 300,000 transactions, whose cells a task sorts in a few dozen MB.
+_INPUT_BYTES_PER_TASK = 4 << 20
+
 
 def spend_cube(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     """Debits and their distinct customers for every combination of month, segment and category.
 
     ``level`` adds 4 where the month is left out, 2 for the segment and 1 for the category.
 
-    Month and category are rolled up per customer, which turns the distinct count into a plain
-    one. A customer has one segment, so the subtotals over segments are mere sums of the rest.
+    A customer is counted in only their first cell of a month, of a category and of all, which turns
+    the distinct counts into plain sums. A customer has one segment, so that holds for the subtotals
+    over segments too, and no customer's rows are copied for each subtotal.
     """
     sums = F.sum("txns").alias("txns"), total("total_spend").alias("total_spend")
     finest = (
@@ -28,20 +35,37 @@ def spend_cube(transactions: DataFrame, owners: DataFrame) -> DataFrame:
         .groupBy("customer_id", "segment", month_number().alias("period"), "category")
         .agg(F.count("*").alias("txns"), F.sum("amount").alias("total_spend"))
     )
-    customer = ["customer_id", "segment"]
-    breakdowns = (["period", "category"], ["period"], ["category"], [])
-    per_segment = (
-        finest.groupingSets([customer + by for by in breakdowns], *customer, "period", "category")
-        .agg((F.grouping("period") * 4 + F.grouping("category")).alias("level"), *sums)
-        .groupBy("level", "period", "segment", "category")
-        .agg(F.count("*").alias("customers"), *sums)
+    tasks = math.ceil(input_bytes(transactions) / _INPUT_BYTES_PER_TASK)
+    tasks = max(tasks, shuffle_partitions(transactions.sparkSession))
+
+    def is_first(*within: str) -> Column:
+        window = Window.partitionBy("customer_id", "segment", *within)
+        rest = [name for name in ("period", "category") if name not in within]
+        return F.row_number().over(window.orderBy(*rest)) == 1
+
+    firsts = {
+        "overall": is_first(),
+        "in_period": is_first("period"),
+        "in_category": is_first("category"),
+    }
+    cells = (
+        finest.repartition(tasks, "customer_id")
+        .withColumns(firsts)
+        .groupBy("period", "segment", "category")
+        .agg(F.count("*").alias("in_cell"), *(F.count_if(n).alias(n) for n in firsts), *sums)
+    )
+    by_period, by_category = F.grouping("period") == 0, F.grouping("category") == 0
+    customers = (
+        F.when(by_period & by_category, F.sum("in_cell"))
+        .when(by_period, F.sum("in_period"))
+        .when(by_category, F.sum("in_category"))
+        .otherwise(F.sum("overall"))
     )
-    cell = ["level", "period", "category"]
     return (
-        per_segment.groupingSets([[*cell, "segment"], cell], *cell, "segment")
-        .agg(F.grouping("segment").alias("pooled"), F.sum("customers").alias("customers"), *sums)
+        cells.cube("period", "segment", "category")
+        .agg(F.grouping_id().alias("level"), customers.alias("customers"), *sums)
         .select(
-            (F.col("level") + F.col("pooled") * 2).cast("int").alias("level"),
+            F.col("level").cast("int"),
             month_label(F.col("period")).alias("period"),
             "segment",
             "category",

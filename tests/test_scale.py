@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallylake.learning import anomalies, categories, merchants
 from tallylake.plans import marts, restatement
 from tallylake.quality import validation
-from tallylake.reports import business, outliers
+from tallylake.reports import business, outliers, spending
 from tallylake.schemas import INVESTMENTS, TRANSACTIONS
 from tallylake.settings import overridden
 from tallylake.sizing import fits_broadcast
@@ -118,3 +118,10 @@ def test_only_outliers_are_joined_to_their_customers(fact, owners, rule, monkeyp
     )
     rule(typed(fact), owners)
     assert joined == [ROWS // 500]
+
+
+def test_the_cube_copies_no_row_of_a_customer_for_its_subtotals(fact, owners):
+    cube = spending.spend_cube(typed(fact), owners)
+    copies = [step for step in plan_of(cube).splitlines() if "Expand" in step]
+    assert len(copies) == 1 and "customer_id" not in copies[0]
+    assert cube.where("level = 7").first().customers == owners.count()
