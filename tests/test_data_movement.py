@@ -80,3 +80,7 @@ def test_monthly_subtotals_are_shuffled_for_their_years_only(writes_of):
     writes = writes_of("build_curated")
     assert shuffles(writes["state/account_years"]) == [1]
     assert "month#" not in writes["curated/account_summary"][0]
+
+
+def test_a_rollback_keeps_the_remaining_rows_without_shuffling_them(writes_of):
+    assert shuffles(writes_of("rollback_batches")["transformed/transactions"]) == [0, 0]
