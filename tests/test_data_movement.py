@@ -84,3 +84,7 @@ def test_monthly_subtotals_are_shuffled_for_their_years_only(writes_of):
 
 def test_a_rollback_keeps_the_remaining_rows_without_shuffling_them(writes_of):
     assert shuffles(writes_of("rollback_batches")["transformed/transactions"]) == [0, 0]
+
+
+def test_a_refresh_does_not_regroup_the_months_that_it_joins(writes_of):
+    assert shuffles(writes_of("refresh_curated")["curated/fact_transactions"]) == [0, 0]
