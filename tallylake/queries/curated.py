@@ -152,7 +152,7 @@ def restate_segments(spark: SparkSession, folder: str) -> DataFrame:
     run_together(
         spark,
         lambda: curated.write_fact(lake, typed),
-        lambda: lake.curated(CUSTOMER_MONTHS).replace(old_months),
+        lambda: lake.curated(CUSTOMER_MONTHS).replace(old_months, gather=False),
         lambda: dimensions.load_snapshot(lake, CUSTOMERS),
     )
     return restatement.restate_segments(spark, lake.base)

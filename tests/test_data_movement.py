@@ -88,3 +88,9 @@ def test_a_rollback_keeps_the_remaining_rows_without_shuffling_them(writes_of):
 
 def test_a_refresh_does_not_regroup_the_months_that_it_joins(writes_of):
     assert shuffles(writes_of("refresh_curated")["curated/fact_transactions"]) == [0, 0]
+
+
+def test_restated_rows_return_from_the_journal_without_a_shuffle(writes_of):
+    writes = writes_of("restate_segments")
+    assert shuffles(writes["curated/fact_transactions"]) == [0, 0]
+    assert shuffles(writes["curated/monthly_spend_by_customer"])[1:] == [0]
