@@ -148,7 +148,13 @@ def upsert_transaction_corrections(spark: SparkSession, folder: str) -> DataFram
     lake = _lake_before_load(spark, folder)
     corrections.load_corrections(spark, lake.base)
     table, log = lake.typed(TRANSACTIONS).read(), lake.correction_log().read()
-    return table.join(log.select("txn_id", "action"), "txn_id", "left").fillna({"action": "kept"})
+    actions = log.select("txn_id", "action")
+    # An inserted or updated row carries its batch, so older rows need meet only the unchanged ids.
+    is_recent = F.coalesce(F.col("ingest_date").isin(batches_in(log)), F.lit(False))
+    unchanged = materialize(actions.where(F.col("action") == "unchanged"))
+    recent = table.where(is_recent).join(actions, "txn_id", "left")
+    older = table.where(~is_recent).join(unchanged, "txn_id", "left")
+    return recent.unionByName(older).fillna({"action": "kept"})
 
 
 def replay_orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,3 +94,11 @@ def test_restated_rows_return_from_the_journal_without_a_shuffle(writes_of):
     writes = writes_of("restate_segments")
     assert shuffles(writes["curated/fact_transactions"]) == [0, 0]
     assert shuffles(writes["curated/monthly_spend_by_customer"])[1:] == [0]
+
+
+def test_older_rows_meet_only_the_ids_that_corrections_left_unchanged(spark, export_dirs):
+    result = QUERIES["upsert_transaction_corrections"](spark, export_dirs["odd"])
+    working = [path for path in result.inputFiles() if "/tallylake-rows-" in path]
+    assert working
+    unchanged = result.where("action = 'unchanged'").select("txn_id", "action")
+    assert sorted(spark.read.parquet(*working).collect()) == sorted(unchanged.collect())
