@@ -102,3 +102,7 @@ def test_older_rows_meet_only_the_ids_that_corrections_left_unchanged(spark, exp
     assert working
     unchanged = result.where("action = 'unchanged'").select("txn_id", "action")
     assert sorted(spark.read.parquet(*working).collect()) == sorted(unchanged.collect())
+
+
+def test_the_business_answers_build_their_fact_without_regrouping_it(writes_of):
+    assert shuffles(writes_of("catalog_business_answers")["curated/fact_transactions"]) == [0]
