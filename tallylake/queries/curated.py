@@ -109,7 +109,8 @@ def register_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
     Returns each table's partitions in the catalog after either step, and its final rows.
     """
     typed, lake = typed_layer(spark, folder), Lake.in_scratch(spark)
-    months = lake.curated(FACT).partitions_of(marts.fact_of(typed))
+    counts = marts.fact_sums(typed.transactions, marts.owners_of(typed), MONTH, {"rows": F.lit(1)})
+    months = lake.curated(FACT).partitions_of(counts)
 
     def register(catalog: Catalog, built: Sequence[Month]) -> dict[str, int]:
         curated.rebuild(lake, typed, built)

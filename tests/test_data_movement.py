@@ -6,7 +6,7 @@ from functools import cache
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallylake.plans import curated, erasure
+from tallylake.plans import curated, erasure, marts
 from tallylake.queries.index import QUERIES
 from tallylake.schemas import CUSTOMERS, FACT, FEEDS, TRANSACTIONS
 from tallylake.sources.contents import contents_of
@@ -106,3 +106,9 @@ def test_older_rows_meet_only_the_ids_that_corrections_left_unchanged(spark, exp
 
 def test_the_business_answers_build_their_fact_without_regrouping_it(writes_of):
     assert shuffles(writes_of("catalog_business_answers")["curated/fact_transactions"]) == [0]
+
+
+def test_registering_joins_transactions_only_to_write_them(writes_of, monkeypatch):
+    joins, join = [], marts.with_owner
+    monkeypatch.setattr(marts, "with_owner", lambda *a: joins.append(a) or join(*a))
+    assert len(writes_of("register_catalog_tables")["curated/fact_transactions"]) == len(joins) == 2
