@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import title_case
-from tallylake.operators.joins import salted_lookup
+from tallylake.operators.joins import flag_known
 from tallylake.quality import validation
 from tallylake.schemas import (
     MONTH,
-    SPREAD,
     TRANSACTION_KEY,
     TRANSACTIONS,
     TableSchema,
@@ -108,12 +107,13 @@ def detection_score(transactions: DataFrame, accounts: DataFrame, seed: int = 0)
     labels are dropped before validation and joined to its outcome afterwards.
     """
     positive = transactions.where("amount > 0")
-    sound = salted_lookup(positive, accounts, ["account_id"], "left_semi", spread_by=SPREAD)
+    sound = flag_known(positive, accounts, "account_id", "known").where("known").drop("known")
     labelled = assign_faults(sound.withColumn("txn_id", F.concat_ws("-", *TRANSACTION_KEY)), seed)
     origin = {name: F.lit("injected") for name in TRANSACTIONS.origin}
     batch = corrupt(labelled, accounts).select(*TRANSACTIONS.fields).withColumns(origin)
 
-    checked = validation.validate(TRANSACTIONS, batch, accounts)
+    # No id has more than two copies, so one shuffle by id serves deduplication and the join below.
+    checked = validation.validate(TRANSACTIONS, batch.repartition("txn_id"), accounts, batch)
     outcomes = (
         validation.RULES[TRANSACTIONS.name]
         .typed(checked)

@@ -81,9 +81,15 @@ def check(feed: Feed, raw: DataFrame, parents: DataFrame | None = None) -> DataF
     return RULES[feed.name].check(raw, parents)
 
 
-def validate(feed: Feed, raw: DataFrame, parents: DataFrame | None = None) -> DataFrame:
-    """Deduplicate each batch and then check what is left, so dropped copies are never rejects."""
-    return RULES[feed.name].check(deduplicate(feed, raw), parents, origin=raw)
+def validate(
+    feed: Feed, raw: DataFrame, parents: DataFrame | None = None, origin: DataFrame | None = None
+) -> DataFrame:
+    """Deduplicate each batch and then check what is left, so dropped copies are never rejects.
+
+    `origin` holds the same rows as `raw` and is cheaper to read, such as before their shuffle.
+    """
+    origin = raw if origin is None else origin
+    return RULES[feed.name].check(deduplicate(feed, raw), parents, origin=origin)
 
 
 def accepted(feed: Feed, checked: DataFrame) -> DataFrame:

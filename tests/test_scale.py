@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.learning import anomalies, categories, merchants
 from tallylake.plans import marts, restatement
-from tallylake.quality import validation
+from tallylake.quality import faults, validation
 from tallylake.reports import business, outliers, spending
 from tallylake.schemas import INVESTMENTS, TRANSACTIONS
 from tallylake.settings import overridden
@@ -125,3 +125,12 @@ def test_the_cube_copies_no_row_of_a_customer_for_its_subtotals(fact, owners):
     copies = [step for step in plan_of(cube).splitlines() if "Expand" in step]
     assert len(copies) == 1 and "customer_id" not in copies[0]
     assert cube.where("level = 7").first().customers == owners.count()
+
+
+def test_the_fault_score_shuffles_only_the_batch_and_its_labels(fact, owners):
+    with overridden(fact.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        score = faults.detection_score(typed(fact), owners)
+        assert not fits_broadcast(owners)
+        exchanges = plan_of(score).split("Exchange hashpartitioning(")[1:]
+    keys = [exchange.partition("#")[0] for exchange in exchanges]
+    assert keys.count("txn_id") == 2 and not [key for key in keys if "account_id" in key]
