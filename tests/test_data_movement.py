@@ -112,3 +112,12 @@ def test_registering_joins_transactions_only_to_write_them(writes_of, monkeypatc
     joins, join = [], marts.with_owner
     monkeypatch.setattr(marts, "with_owner", lambda *a: joins.append(a) or join(*a))
     assert len(writes_of("register_catalog_tables")["curated/fact_transactions"]) == len(joins) == 2
+
+
+def test_a_build_without_broadcasts_shuffles_transactions_for_the_join_alone(
+    shuffling_spark, export_dirs, written_plans
+):
+    earlier = len(written_plans)
+    QUERIES["build_curated"](shuffling_spark, export_dirs["odd"])
+    [fact] = [plan for plan in written_plans[earlier:] if "merchant#" in plan]
+    assert "Join" in fact and "REBALANCE" not in fact
