@@ -34,10 +34,12 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
     part = F.least(F.floor((F.dayofmonth("txn_date") - 1) / 5), F.lit(MONTH_PARTS - 1))
     shown = ["txn_id", "txn_date", "customer_id", "category", "merchant", "amount"]
     debits = materialize(fact.where(is_debit()).select(*shown))
-    debits = debits.withColumns({"size": F.log1p("amount"), "part": part})
+    features = {"size": F.log1p("amount"), "part": part}
+    habits = _category_habits(debits.withColumns(features))
     attach = partial(salted_lookup, spread_by=["txn_id"], origin=debits)
-    learned = attach(debits, _category_habits(debits), ["customer_id", "category"])
-    learned = attach(learned, _merchant_surprises(debits), ["customer_id", "merchant"])
+    # The wide habits and the features come last, so that no debit carries them through a shuffle.
+    learned = attach(debits, _merchant_surprises(debits), ["customer_id", "merchant"])
+    learned = attach(learned, habits, ["customer_id", "category"]).withColumns(features)
     kinds = ("amount", "merchant", "timing")
     surprises = [F.col(f"{kind}_surprise") for kind in kinds]
     causes = (F.when(s == F.greatest(*surprises), kind) for kind, s in zip(kinds, surprises))
@@ -95,12 +97,13 @@ def _merchant_surprises(debits: DataFrame) -> DataFrame:
         F.col("by_customer") - 1 + MERCHANT_PRIOR
     )
     attach = partial(salted_lookup, spread_by=["customer_id", "merchant"], origin=visits)
-    rarities = attach(attach(visits, popularity, ["merchant"]), activity, ["customer_id"]).select(
-        "customer_id", "merchant", "visits", (-F.log(chance)).alias("rarity")
-    )
-    typical = rarities.groupBy("customer_id").agg(
-        F.expr("sum(rarity * visits) / sum(visits) AS typical")
-    )
-    return attach(rarities, typical, ["customer_id"]).selectExpr(
+    choices = attach(visits, popularity, ["merchant"])
+
+    def rarities(customers: DataFrame) -> DataFrame:
+        return attach(choices, customers, ["customer_id"]).withColumn("rarity", -F.log(chance))
+
+    mean = F.expr("sum(rarity * visits) / sum(visits) AS typical")
+    typical = rarities(activity).groupBy("customer_id", "by_customer").agg(mean)
+    return rarities(typical).selectExpr(
         "customer_id", "merchant", "greatest(rarity - typical, 0) AS merchant_surprise"
     )

@@ -134,3 +134,10 @@ def test_the_fault_score_shuffles_only_the_batch_and_its_labels(fact, owners):
         exchanges = plan_of(score).split("Exchange hashpartitioning(")[1:]
     keys = [exchange.partition("#")[0] for exchange in exchanges]
     assert keys.count("txn_id") == 2 and not [key for key in keys if "account_id" in key]
+
+
+def test_no_debit_carries_its_customers_habits_through_a_shuffle(fact):
+    steps = plan_of(anomalies.anomaly_scores(fact), "formatted").split("\n\n")
+    shuffled = [step for step in steps if ") Exchange\n" in step and "txn_id#" in step]
+    assert len(shuffled) == 2
+    assert not [step for step in shuffled if "own_sum#" in step or "size#" in step]
