@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tallylake.settings import overridden
+from tallylake.settings import overridden, write_unsorted
 from tallylake.sizing import input_bytes, shuffle_partitions
 from tallylake.sources import files
 from tallylake.sources.ledger import batches_in
@@ -77,6 +77,7 @@ def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter]) -> Non
     # This checkpoint ends with the replay, so the present cores are all that it has to suit.
     partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
     partitions = int(partitions or spark.sparkContext.defaultParallelism)
+    write_unsorted(spark)
     with files.temporary_folder(spark, shared_root(spark)) as folder:
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waiting")
         for number in range(1, waves + 1):

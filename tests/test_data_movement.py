@@ -11,7 +11,8 @@ from tallylake.queries.index import QUERIES
 from tallylake.schemas import CUSTOMERS, FACT, FEEDS, TRANSACTIONS
 from tallylake.sources.contents import contents_of
 from tallylake.sources.lake import Lake
-from tests.builders import deliver, txn, typed_layer
+from tallylake.streaming.runner import replay
+from tests.builders import deliver, stopped_at, transactions, txn, typed_layer
 from tests.comparison import plan_of
 
 
@@ -121,3 +122,13 @@ def test_a_build_without_broadcasts_shuffles_transactions_for_the_join_alone(
     QUERIES["build_curated"](shuffling_spark, export_dirs["odd"])
     [fact] = [plan for plan in written_plans[earlier:] if "merchant#" in plan]
     assert "Join" in fact and "REBALANCE" not in fact
+
+
+@pytest.mark.parametrize(("own_limit", "limit"), [(None, "25"), ("3", "3")])
+def test_a_replay_lays_out_its_waves_without_sorting_them(spark, own_limit, limit):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if own_limit:
+        session.conf.set(setting, own_limit)
+    with stopped_at(DataFrameWriter, "parquet"):
+        replay(transactions(session, [txn("T1", "2026-01-01", "1.00")]), lambda r: r.writeStream)
+    assert session.conf.get(setting) == limit
