@@ -107,4 +107,6 @@ class Lake:
         return self.table("state", _CORRECTION_LOG)
 
     def table(self, layer: str, schema: TableSchema) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.base}/{layer}/{schema.name}", schema)
+        """Curated tables are Snappy, which any tool reads; others take the denser Zstandard."""
+        compression = "snappy" if layer == "curated" else "zstd"
+        return ParquetTable(self.spark, f"{self.base}/{layer}/{schema.name}", schema, compression)

@@ -37,7 +37,12 @@ class Rewrites:
         place = table.path.removeprefix(f"{self.base}/")
         journal = self._journal(place.replace("/", "-"), table.schema)
         journal.replace(rows)
-        intent = {"table": place, "schema": asdict(table.schema), "partitions": partitions}
+        intent = {
+            "table": place,
+            "schema": asdict(table.schema),
+            "compression": table.compression,
+            "partitions": partitions,
+        }
         files.write_note(self.spark, f"{journal.path}/{_INTENT}", json.dumps(intent))
         self._finish(journal.schema.name)
 
@@ -51,7 +56,8 @@ class Rewrites:
         if note := files.read_note(self.spark, f"{journal.path}/{_INTENT}"):
             intent = json.loads(note)
             schema = TableSchema(**intent["schema"])
-            table = ParquetTable(self.spark, f"{self.base}/{intent['table']}", schema)
+            compression = intent.get("compression", ParquetTable.compression)
+            table = ParquetTable(self.spark, f"{self.base}/{intent['table']}", schema, compression)
             rows, partitions = self._journal(name, schema).read(), intent["partitions"]
             if partitions == [[]]:
                 table.replace(rows, gather=False)

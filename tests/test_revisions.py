@@ -133,6 +133,18 @@ def test_withdrawn_batches_leave_no_trace_and_are_loaded_again(spark, lake, fold
     assert load_transactions(spark, lake.base).new_rows == 2
 
 
+def test_a_rollback_compresses_all_but_the_curated_tables_densely(spark, lake, folder):
+    roll_back(spark, lake.base, FIRST)
+
+    def codecs(layer: str) -> set[str]:
+        footers = map(pq.read_metadata, files_under(folder / layer))
+        return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+    for layer in ("transformed", "rejected", "state/account_months", "state/account_years"):
+        assert codecs(layer) == {"ZSTD"}, layer
+    assert codecs("curated") == {"SNAPPY"}
+
+
 def test_corrections_that_replaced_rows_are_not_rolled_back(spark, lake, folder):
     deliver(folder, TRANSACTIONS, THIRD, line("T1", "A1", "2025-12-05", "6"))
     load_corrections(spark, lake.base)
