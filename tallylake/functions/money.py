@@ -6,6 +6,8 @@ in. A transaction without a type is counted, but moves nothing.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,19 @@ def total(money: Column | str, decimal_type: str = TOTAL) -> Column:
     return F.coalesce(F.sum(money), F.lit(0)).cast(decimal_type)
 
 
+def compact_total(money: Column) -> Column:
+    """The `total` of money with two decimals, for groups so many that their shuffle matters.
+
+    Spark shuffles a partial sum of decimals in 32 bytes. Whole millions and the remaining cents
+    take 16, and cannot overflow in a group of under 90 billion rows.
+    """
+    millions = (money * Decimal("0.000001")).cast("bigint")
+    cents = in_cents(money - millions * Decimal(1_000_000))
+    # Zeros compress better than nulls that come and go from row to row.
+    high, low = (total(F.coalesce(part, F.lit(0)), "bigint") for part in (millions, cents))
+    return (high * Decimal(1_000_000) + low * Decimal("0.01")).cast(TOTAL)
+
+
 def cash_flow() -> list[Column]:
     """The aggregates ``txn_count``, ``total_debit`` and ``total_credit`` of transactions."""
     debit, amount = is_debit(), F.col("amount")
@@ -47,8 +62,8 @@ def combined_cash_flow() -> list[Column]:
     """The same aggregates as `cash_flow`, from rows that already hold them at a finer grain."""
     return [
         F.coalesce(F.sum("txn_count"), F.lit(0)).alias("txn_count"),
-        total("total_debit").alias("total_debit"),
-        total("total_credit").alias("total_credit"),
+        compact_total(F.col("total_debit")).alias("total_debit"),
+        compact_total(F.col("total_credit")).alias("total_credit"),
     ]
 
 

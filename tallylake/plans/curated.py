@@ -196,7 +196,7 @@ def _refresh_account_summary(lake: Lake, months: Sequence[Month]) -> None:
     by_month.replace_partitions(monthly, months, gather=False)
 
     years = sorted({(year,) for year, _ in months})
-    yearly = marts.combine_subtotals(by_month.read_partitions(years), "year")
+    yearly = marts.yearly_subtotals(by_month.read_partitions(years))
     by_year.replace_partitions(yearly, years, gather=False)
     lake.curated(ACCOUNT_SUMMARY).replace(marts.combine_subtotals(by_year.read()))
 

@@ -129,14 +129,23 @@ def account_summary(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     return ACCOUNT_SUMMARY.conform(owned_totals(transactions, owners))
 
 
-def combine_subtotals(subtotals: DataFrame, *split_by: str) -> DataFrame:
+def yearly_subtotals(monthly: DataFrame) -> DataFrame:
+    """Monthly `account_totals` summed per year, with a row for each description of an account.
+
+    Choosing the latest description would sort every monthly row, so `combine_subtotals` does that.
+    """
+    years = monthly.groupBy("account_id", "year", *ACCOUNT_ATTRIBUTES)
+    return years.agg(*combined_account_totals())
+
+
+def combine_subtotals(subtotals: DataFrame) -> DataFrame:
     """Each account's totals from `account_totals` of parts of a written fact table.
 
     Months that were built at different times may describe an account differently. It still gets
     one row, with the attributes of its latest transaction.
     """
     latest = F.max_by(F.struct(*ACCOUNT_ATTRIBUTES), "last_txn_date").alias("latest")
-    totals = subtotals.groupBy("account_id", *split_by).agg(latest, *combined_account_totals())
+    totals = subtotals.groupBy("account_id").agg(latest, *combined_account_totals())
     return totals.select("*", "latest.*").drop("latest")
 
 

@@ -91,6 +91,11 @@ def test_a_refresh_does_not_regroup_the_months_that_it_joins(writes_of):
     assert shuffles(writes_of("refresh_curated")["curated/fact_transactions"]) == [0, 0]
 
 
+def test_a_refresh_sums_its_years_without_sorting_their_months(writes_of):
+    plans = writes_of("refresh_curated")["state/account_years"]
+    assert ["Sort" in plan for plan in plans] == [False, False]
+
+
 def test_restated_rows_return_from_the_journal_without_a_shuffle(writes_of):
     writes = writes_of("restate_segments")
     assert shuffles(writes["curated/fact_transactions"]) == [0, 0]
