@@ -1,6 +1,7 @@
 """What the plans do when nothing fits a broadcast and one account holds a third of the rows."""
 
 import statistics
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.learning import anomalies, categories, merchants
 from tallylake.plans import marts, restatement
 from tallylake.quality import faults, validation
-from tallylake.reports import business, outliers, spending
+from tallylake.reports import business, outliers, questions, spending
 from tallylake.schemas import INVESTMENTS, TRANSACTIONS
 from tallylake.settings import overridden
 from tallylake.sizing import fits_broadcast
@@ -120,6 +121,16 @@ def test_only_outliers_are_joined_to_their_customers(fact, owners, rule, monkeyp
     assert joined == [ROWS // 500]
 
 
+def test_the_outlier_question_shuffles_only_each_tasks_largest_debits(fact):
+    fact.createOrReplaceTempView("fact_transactions")
+    answer = fact.sparkSession.sql(questions.question_sql("outlier_transactions"))
+    steps = plan_of(answer, "formatted").split("\n\n")
+    [feeding] = [a for a, b in pairwise(steps) if ") Exchange\n" in b and "txn_id#" in b]
+    assert "WindowGroupLimit" in feeding and "20, Partial" in feeding
+    tied = sorted(str(number) for number in range(1, ROWS, 500))
+    assert [row.txn_id for row in answer.collect()] == tied[:20]
+
+
 def test_the_cube_copies_no_row_of_a_customer_for_its_subtotals(fact, owners):
     cube = spending.spend_cube(typed(fact), owners)
     copies = [step for step in plan_of(cube).splitlines() if "Expand" in step]
