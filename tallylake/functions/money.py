@@ -53,8 +53,8 @@ def cash_flow() -> list[Column]:
     debit, amount = is_debit(), F.col("amount")
     return [
         F.count("*").alias("txn_count"),
-        total(F.when(debit, amount)).alias("total_debit"),
-        total(F.when(~debit, amount)).alias("total_credit"),
+        compact_total(F.when(debit, amount)).alias("total_debit"),
+        compact_total(F.when(~debit, amount)).alias("total_credit"),
     ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions import money
 from tallylake.schemas import TOTAL
-from tests.builders import frame
+from tests.builders import frame, transactions, txn
 from tests.comparison import rows_of
 
 
@@ -41,3 +41,11 @@ def test_subtotals_are_shuffled_as_integers(spark):
     sums = subtotals.agg(*money.combined_cash_flow())
     assert shuffled_types(sums) == ["bigint"] * 5
     assert rows_of(sums) == [(3, "2500001.00", "7.00")]
+
+
+def test_the_cash_flow_of_transactions_is_shuffled_as_integers(spark):
+    kinds = "DEBIT", "DEBIT", "FEE", None
+    rows = [txn(f"T{n}", "2026-01-01", "9999999999.99", kind) for n, kind in enumerate(kinds)]
+    sums = transactions(spark, rows).agg(*money.cash_flow())
+    assert shuffled_types(sums) == ["bigint"] * 5
+    assert rows_of(sums) == [(4, "19999999999.98", "9999999999.99")]
